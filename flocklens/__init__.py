@@ -1,3 +1,6 @@
 """Audience analytics for social-network groups, on Apache Spark."""
 
 __version__ = "0.1.0"
+
+HOME_GROUP = 1
+"""The group being promoted, unless a job is told otherwise."""

@@ -165,22 +165,24 @@ def reaction_totals(pages: DataFrame) -> DataFrame:
     )
 
 
-def missing_pages(pages: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
+def missing_pages(pages: DataFrame, keys: Sequence[str], step: int | Column) -> DataFrame:
     """Per listing, each ``missing_offset`` among 0, ``step``, ... below the declared count.
 
     A row of ``pages`` covers the offsets from ``offset`` to ``last_offset``. It also has the
-    ``count`` it declared and its ``page_offset`` and ``item_no``, which break ties.
+    ``count`` it declared and its ``page_offset`` and ``item_no``, which break ties. Null keys are
+    equal.
     """
-    declared = pages.groupBy(*keys).agg(F.max(_page_rank())["count"].alias("count"))
+    pages = pages.withColumn("step", F.lit(step).cast("bigint"))
+    declared = pages.groupBy(*keys, "step").agg(F.max(_page_rank())["count"].alias("count"))
     expected = declared.selectExpr(
-        *keys, f"explode(sequence(0L, greatest(count - 1, 0), {step})) AS missing_offset"
+        *keys, "explode(sequence(0L, greatest(count - 1, 0), step)) AS missing_offset"
     )
     covered = (
-        pages.withColumn("first", F.expr(f"offset + pmod(-offset, {step})"))
-        .where("first <= last_offset")
-        .selectExpr(*keys, f"explode(sequence(first, last_offset, {step})) AS missing_offset")
+        pages.withColumn("first_offset", F.expr("offset + pmod(-offset, step)"))
+        .where("first_offset <= last_offset")
+        .selectExpr(*keys, "explode(sequence(first_offset, last_offset, step))")
     )
-    return expected.join(covered, [*keys, "missing_offset"], "left_anti")
+    return expected.subtract(covered)
 
 
 def scan_freshness(targets: DataFrame, good_scans: DataFrame, responses: DataFrame) -> DataFrame:

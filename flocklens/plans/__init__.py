@@ -5,6 +5,3 @@ that writes takes ``out_dir`` or ``state_dir``; without one it makes a trial run
 under ``spark.checkpoint.dir``. Beside each module, ``*_sql.py`` states the same results in plain
 DuckDB SQL for the tests.
 """
-
-HOME_GROUP = 1
-"""The group being promoted, unless a job is told otherwise."""

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flocklens import HOME_GROUP
 from flocklens.functions.times import Moment, moment
 from flocklens.operators import audience, walls
 from flocklens.operators.bundles import frequent_bundles
 from flocklens.operators.overlap import shared_users
 from flocklens.operators.skew import outside, within
 from flocklens.operators.targets import monitored_groups
-from flocklens.plans import HOME_GROUP
 from flocklens.sources.outputs import save
 from flocklens.sources.scratch import materialize, new_folder
 from flocklens.sources.state import Run, StateFolder

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flocklens import HOME_GROUP
 from flocklens.operators import campaigns
 from flocklens.operators.audience import seed_members
-from flocklens.plans import HOME_GROUP
 from flocklens.sources.scratch import materialize, new_folder
 from flocklens.sources.tables import open_tables
 from flocklens.sources.text import write_id_list

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flocklens import HOME_GROUP
 from flocklens.operators import communities, graph
 from flocklens.operators.audience import follows, group_subscriptions, seed_members, with_membership
 from flocklens.operators.overlap import shared_users
 from flocklens.operators.skew import skew_join
-from flocklens.plans import HOME_GROUP
 from flocklens.sources.outputs import report_figures
 from flocklens.sources.scratch import materialize, new_folder
 from flocklens.sources.tables import open_tables

@@ -7,11 +7,11 @@ A job that can be judged on held-out data logs the result and writes it to ``qua
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flocklens import HOME_GROUP
 from flocklens.functions.times import Moment, moment
 from flocklens.models import churn, conversion, likes, lookalike, recommend, segments, suspicious
 from flocklens.models.training import classification_quality
 from flocklens.operators.audience import group_subscriptions, seed_interests, seed_members
-from flocklens.plans import HOME_GROUP
 from flocklens.sources.outputs import report_figures, save
 from flocklens.sources.scratch import materialize, new_folder
 from flocklens.sources.tables import open_tables

@@ -1,8 +1,7 @@
 """Reports on whether the scans and the stored tables can be trusted."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flocklens.operators import audits, growth, targets, walls
 from flocklens.operators.flatten import reaction_pages
@@ -52,27 +51,21 @@ def missing_pages(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
     """Write ``work_list``: the member, photo and reaction pages that the fetcher has yet to get."""
     out_dir = out_dir or new_folder(spark, "gaps")
     responses = open_tables(spark, data_dir)["responses"]
+    batch = ["method", "scan_id", "key_id", "count", "page_offset", "page_offset AS offset"]
+    members = replies(responses, "members").selectExpr(*batch, "last_offset")
+    photos = replies(responses, "photos").selectExpr(*batch)
+    reactions = reaction_pages(replies(responses, "reactions")).selectExpr(
+        "'reactions' AS method", "wall_id AS key_id", "* EXCEPT (wall_id, items)"
+    )
+    pages = materialize(
+        members.unionByName(photos, allowMissingColumns=True)
+        .unionByName(reactions, allowMissingColumns=True)
+        .withColumn("last_offset", F.coalesce("last_offset", "offset"))
+    )
+    step = F.map_from_arrays(F.lit(list(PAGE_SIZE)), F.lit(list(PAGE_SIZE.values())))
     listing = ["method", "scan_id", "key_id", "kind", "post_id"]
-
-    def batches(method: str, last_offset: str) -> DataFrame:
-        return replies(responses, method).selectExpr(
-            "* EXCEPT (kind)" if method == "photos" else "* EXCEPT (kind, last_offset)",
-            "string(NULL) AS kind",
-            "bigint(NULL) AS post_id",
-            "page_offset AS offset",
-            f"{last_offset} AS last_offset",
-            "0 AS item_no",
-        )
-
-    pages = {
-        "members": batches("members", "coalesce(last_offset, page_offset)"),
-        "photos": batches("photos", "page_offset"),
-        "reactions": reaction_pages(replies(responses, "reactions")).selectExpr(
-            "*", "'reactions' AS method", "wall_id AS key_id", "offset AS last_offset"
-        ),
-    }
-    gaps = (audits.missing_pages(pages[method], listing, PAGE_SIZE[method]) for method in pages)
-    return save(reduce(DataFrame.union, gaps), f"{out_dir}/work_list")
+    gaps = audits.missing_pages(pages, listing, step[F.col("method")])
+    return save(gaps, f"{out_dir}/work_list")
 
 
 def scan_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flocklens import HOME_GROUP
 from flocklens.functions.times import Moment, moment
 from flocklens.operators import audience, flatten, merge
 from flocklens.operators.replies import replies
 from flocklens.operators.skew import within
 from flocklens.operators.targets import Targets
 from flocklens.operators.walls import with_reaction_counts
-from flocklens.plans import HOME_GROUP, refresh_steps
+from flocklens.plans import refresh_steps
 from flocklens.schemas import POST, REACTION_LIST
 from flocklens.sources.sql import select_audience
 from flocklens.sources.state import Run, StateFolder, Steps

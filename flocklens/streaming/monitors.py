@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flocklens import HOME_GROUP
 from flocklens.functions.ids import reaction_wall
 from flocklens.functions.times import follows_within, hour_start, hours_between, seconds_between
 from flocklens.operators.campaigns import CONVERSION_DAYS, entries_into, usable_sends
@@ -51,11 +52,15 @@ def stream_landing_health(
 
 
 def stream_campaign_conversions(
-    lists: DataFrame, growth: DataFrame, state: StateFolder, group_id: int, every: str | None = None
+    lists: DataFrame,
+    growth: DataFrame,
+    state: StateFolder,
+    home_group: int = HOME_GROUP,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append to ``campaign_conversions`` each send and entry that match, whichever comes first."""
     sends = usable_sends(lists).dropDuplicates()
-    entries = entries_into(growth, group_id).dropDuplicates()
+    entries = entries_into(growth, home_group).dropDuplicates()
     delay = hours_between("sent_dt", "action_dt").alias("delay_hours")
     matches = (
         sends.join(entries, "user_id")
