@@ -35,7 +35,7 @@ def campaign_entries(growth: DataFrame, audience: DataFrame, group_id: int) -> D
     listed = audience.groupBy("user_id").agg(F.count("*").alias("listed"))
     entries = entries_into(growth, group_id).groupBy("user_id", "action_dt").count()
     return entries.join(listed, "user_id").selectExpr(
-        "action_dt", "user_id", "count * listed AS copies"
+        "user_id", "action_dt", "count * listed AS copies"
     )
 
 

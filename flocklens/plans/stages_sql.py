@@ -104,7 +104,7 @@ FROM posts ANTI JOIN recent USING (source_id, is_posted_by_user, post_id)
 CAMPAIGN_AUDIENCE = "SELECT user_id FROM campaign_lists WHERE list_name = 'wave_1'"
 
 CAMPAIGN_ENTRIES = f"""
-SELECT action_dt, user_id, count(*) AS copies
+SELECT user_id, action_dt, count(*) AS copies
 FROM group_growth JOIN ({CAMPAIGN_AUDIENCE}) USING (user_id)
 WHERE group_id = 1 AND action_type = 'enter' GROUP BY ALL
 """
