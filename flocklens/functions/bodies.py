@@ -41,5 +41,11 @@ def has_field(body: ColumnOrName, name: str) -> Column:
 
 
 def unwrap_response(body: ColumnOrName) -> Column:
-    """What lies under a body's outer ``response`` key, or the body itself if it has none."""
-    return F.coalesce(parse_json(body, "struct<response: string>")["response"], as_column(body))
+    """What lies under a body's outer ``response`` key, or the body itself if it has none.
+
+    Where that key stands alone, its value is cut out character for character. Only beside other
+    keys is it left to the parser, which writes the same value with escapes of its own choosing.
+    """
+    inner = F.regexp_extract(body, r'(?s)\A\s*\{\s*"response"\s*:\s*(.*)\}\s*\z', 1)
+    parsed = parse_json(body, "struct<response: string>")["response"]
+    return F.coalesce(F.when(is_well_formed(inner), inner), parsed, as_column(body))

@@ -128,3 +128,11 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
     for left, right in zip(rows(found), rows(expected), strict=False):
         assert all(map(_close, left, right)), f"found {left}, expected {right}"
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows, not {expected.num_rows}"
+
+
+def sets_by_key(pairs) -> dict:
+    """The set of second elements for each first element."""
+    sets = {}
+    for key, value in pairs:
+        sets.setdefault(key, set()).add(value)
+    return sets
