@@ -4,7 +4,7 @@ A candidate's score is its strongest rule among the user's groups. A rule withou
 everyone, carries plain popularity and fills the lists of users whose groups say little.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flocklens.operators.ordering import top_n, with_position
@@ -27,7 +27,7 @@ def hold_out(links: DataFrame, min_groups: int = 3) -> DataFrame:
 
 
 def learn_rules(links: DataFrame) -> DataFrame:
-    """Every rule from ``given`` to ``group_id``, with its ``score`` and its ``rank`` for ``given``.
+    """Every rule from ``given`` to ``group_id``, with its ``score`` and its ``rank`` of ``rules``.
 
     ``given`` is a list of one group, or empty for the popularity rules. ``links`` has no repeats.
     """
@@ -38,29 +38,35 @@ def learn_rules(links: DataFrame) -> DataFrame:
         .selectExpr("array(a) AS given", "b AS group_id", f"shared / (size + {_CAUTION}) AS score")
     )
     share = F.try_divide("count", links.select(F.count("*")).scalar())
-    popularity = (
-        links.groupBy("group_id").count().select(F.array().cast("array<bigint>"), "group_id", share)
-    )
-    rules = associations.union(popularity)
-    return materialize(with_position(rules, [F.desc("score"), "group_id"], "rank", ["given"]))
+    popularity = links.groupBy("group_id").count().select(_nothing(), "group_id", share)
+    rules, order = associations.union(popularity), [F.desc("score"), "group_id"]
+    return materialize(with_position(rules, order, "rank", ["given"], size="rules"))
+
+
+def _nothing() -> Column:
+    return F.array().cast("array<bigint>")
 
 
 def recommend(links: DataFrame, rules: DataFrame, n: int = 10) -> DataFrame:
     """Each user's ``n`` best-scored groups among all that they do not follow, with ``place``.
 
     A user with m groups reads only the first m + n rules of each. That is exact: at least n of
-    those name groups that they do not follow, and all of these beat any rule further down.
+    those name groups that they do not follow, and all of these beat any rule further down. Rules
+    are fetched by page, so that a popular group's long list never meets all of its followers, and
+    even a user in every group reads each rule only once.
     """
     depths = links.groupBy("user_id").agg((F.count("*") + n).alias("depth"))
     readers = (
         skew_join(links, depths, "user_id", salts=1)
         .selectExpr("user_id", "depth", "array(group_id) AS given")
-        .union(depths.withColumn("given", F.array().cast("array<bigint>")))
-        .withColumn("page", F.expr(f"explode(sequence(0, (depth - 1) div {_RULES_PER_PAGE}))"))
+        .union(depths.withColumn("given", _nothing()))
     )
-    pages = rules.withColumn("page", F.expr(f"(rank - 1) div {_RULES_PER_PAGE}"))
+    lengths = rules.where("rank = 1").select("given", "rules")
+    pages = f"explode(sequence(0, (least(depth, rules) - 1) div {_RULES_PER_PAGE}))"
+    wanted = skew_join(readers, lengths, "given").withColumn("page", F.expr(pages))
+    paged = rules.drop("rules").withColumn("page", F.expr(f"(rank - 1) div {_RULES_PER_PAGE}"))
     candidates = (
-        skew_join(readers, pages, ["given", "page"], salts=1)
+        skew_join(wanted, paged, ["given", "page"], salts=1)
         .where("rank <= depth")
         .groupBy("user_id", "group_id")
         .agg(F.max("score").alias("score"))

@@ -11,12 +11,14 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flocklens.operators.skew import skew_join
+from flocklens.operators.skew import skew_join, within
 from flocklens.sources.scratch import LoopTable, materialize
 
 # Steps that share one Spark job, and with it one shuffle of the edges.
 _RANK_STEPS_PER_JOB = 6
 _WALK_STEPS_PER_JOB = 3
+# How often a node follows its neighbour's choice before it merges.
+_HOOK_HOPS = 3
 # Breadth-first layers that are read as separate tables before they are rewritten as one.
 _MAX_LAYERS = 16
 
@@ -53,21 +55,17 @@ def find_roots(parents: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` of an edge table with two id columns.
 
-    Every node merges into the neighbour with the lowest hash, and the shrunken graph is treated
-    likewise (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020). The expected number
-    of steps is logarithmic even for one long chain. The label is one of the component's nodes.
+    Nodes merge into nearby nodes of low hash, and the shrunken graph is treated likewise
+    (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020). The expected number of steps
+    is logarithmic even for one long chain. The label is one of the component's nodes.
     """
     table = LoopTable()
     edges = table.advance(edges.toDF("a", "b"))
     merges = []
     for step in count():
-        nearby = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        lower = F.expr(f"if(xxhash64(other, {step}) < xxhash64(node, {step}), other, node)")
-        target = F.min_by(lower, F.xxhash64(lower, F.lit(step))).alias("component")
-        merged = materialize(nearby.groupBy("node").agg(target))
-        merges.append(merged)
+        merges.append(materialize(_merge_targets(edges, seed=step)))
         for end in ("a", "b"):
-            edges = skew_join(edges, merged.toDF(end, f"new_{end}"), end, salts=1)
+            edges = skew_join(edges, merges[-1].toDF(end, f"new_{end}"), end, salts=1)
         shrunken = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         edges = table.advance(shrunken.where("a <> b").distinct())
         if edges.isEmpty():
@@ -81,6 +79,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Let each node choose its neighbour of lowest hash, and follow the choices a few hops.
+
+    Such a path ends up swinging between two nodes, so the lower of its last two stops is taken.
+    Choosing even when its own hash is lower lets every leaf join its hub in one step.
+    """
+    choices = materialize(
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(other, xxhash64(other, {seed})) AS ahead"))
+    )
+    paths = choices
+    for _ in range(_HOOK_HOPS):
+        paths = paths.selectExpr("node", "ahead AS behind")
+        paths = skew_join(paths, choices.toDF("behind", "ahead"), "behind", salts=1)
+    lower = f"if(xxhash64(ahead, {seed}) < xxhash64(behind, {seed}), ahead, behind)"
+    return paths.selectExpr("node", f"{lower} AS component")
+
+
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` with a path to a source: its ``hops`` and the lowest such ``source``.
 
@@ -110,8 +127,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     """Each ``node``'s ``in_degree`` and PageRank, scaled to a mean of 1, within ``tolerance``.
 
     ``edges`` has two id columns, from and to, without repeats. Nodes without a way out share their
-    rank with everyone, which only rescales the answer, so that is left to the end. If no score
-    gained more than t in a step, every score lacks at most the share t of its limit.
+    rank with everyone, which only rescales the answer, so they are left out of the loop and scored
+    in one step after it. If no score moved by more than t in a step, every score is within the
+    share t of its limit.
     """
     edges = materialize(edges.toDF("node", "target"))
     nodes = materialize(
@@ -119,27 +137,51 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
         .groupBy("node")
         .agg(F.expr("count_if(is_out) AS out_degree"), F.expr("count_if(NOT is_out) AS in_degree"))
     )
-    weighted = skew_join(edges, nodes.drop("in_degree"), "node", salts=1).select(
-        "node", "target", (damping / F.col("out_degree")).alias("weight")
-    )
+    weight = (damping / F.col("out_degree")).alias("weight")
+    senders = nodes.where("out_degree > 0").select("node", weight)
     # A weightless loop keeps a node that nothing points to in the table.
     loops = nodes.where("in_degree = 0").selectExpr("node", "node AS target", "0D AS weight")
-    weighted = materialize(weighted.union(loops))
+    weighted = skew_join(edges, senders, "node", salts=1).union(loops)
+    core = materialize(within(weighted, senders.selectExpr("node AS target"), ["target"], salts=1))
 
     table = LoopTable()
-    state = nodes.selectExpr("node", "1D AS score", "1D AS gain")
-    while True:
+    state = senders.selectExpr("node", "1D AS score", "1D AS gain")
+    for job in count(1):
+        earlier = state
         for _ in range(_RANK_STEPS_PER_JOB):
-            state = (
-                skew_join(weighted, state, "node", salts=1)
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.expr("1 + sum(weight * score) AS score"), F.expr("sum(weight * gain) AS gain"))
-            )
+            state = _spread_rank(state, core)
+        if job == 2:
+            state = table.advance(_extrapolate(earlier, state, damping**_RANK_STEPS_PER_JOB))
+            continue
         state = table.advance(state)
-        largest_gain, mean_score = state.select(F.max("gain"), F.avg("score")).first()
-        if largest_gain is None or largest_gain <= tolerance:
-            rank = (F.col("score") / F.lit(mean_score)).alias("rank")
-            return nodes.join(state, "node").select("node", "in_degree", rank)
+        # The second term bounds the error of the mean by which the scores will be divided.
+        drift = damping / (1 - damping) * F.sum(F.abs("gain")) / F.sum("score")
+        if (state.select(F.max(F.abs("gain")) + drift).first()[0] or 0) <= tolerance:
+            break
+    state = table.advance(_spread_rank(state, weighted))
+    rank = F.col("score") / state.select(F.avg("score")).scalar()
+    return nodes.join(state, "node").select("node", "in_degree", rank.alias("rank"))
+
+
+def _spread_rank(state: DataFrame, weighted: DataFrame) -> DataFrame:
+    """One step. ``gain`` is how much it moved each ``score``."""
+    return (
+        skew_join(weighted, state, "node", salts=1)
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.expr("1 + sum(weight * score) AS score"), F.expr("sum(weight * gain) AS gain"))
+    )
+
+
+def _extrapolate(earlier: DataFrame, later: DataFrame, slowest: float) -> DataFrame:
+    """Jump each score to where its shrinking gains are heading (Aitken's method).
+
+    Closed circles of followers fill up slowly, and this saves about half of all steps. It only
+    changes where the following steps start, so a bad guess costs time but not accuracy.
+    """
+    decay = F.least(F.try_divide("gain", "earlier_gain"), F.lit(slowest))
+    limit = F.col("score") + F.expr("score - earlier_score") * decay / (1 - decay)
+    paired = later.join(earlier.toDF("node", "earlier_score", "earlier_gain"), "node")
+    return paired.select("node", limit.alias("score"), "gain")
 
 
 def walk_end_probabilities(

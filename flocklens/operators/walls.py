@@ -211,18 +211,14 @@ def member_reaction_share(reactions: DataFrame, growth: DataFrame, join_days: in
 
     Reactions from before a group's first scan cannot be judged and are left out.
     """
-    timed = _on_group_walls(reactions).drop("is_like")
-    judged = skew_join(timed, first_scans(growth), "group_id").where("first_seen_dt >= first_scan_dt")
-    intervals = membership_intervals(growth).withColumnsRenamed(
-        {"group_id": "logged_group", "user_id": "logged_user"}
-    )
-    covers = F.expr("""
-        group_id = logged_group AND user_id = logged_user
-        AND (since IS NULL OR since <= first_seen_dt) AND (until IS NULL OR first_seen_dt < until)
-    """)
+    timed = skew_join(_on_group_walls(reactions).drop("is_like"), first_scans(growth), "group_id")
+    judged = timed.where("first_seen_dt >= first_scan_dt")
+    # Exactly one interval covers each reaction; for a user who is not in the log it is all null.
+    covers = "(since > first_seen_dt OR until <= first_seen_dt) IS NOT TRUE"
     joined = ~F.col("inside") & (F.col("next_enter") <= F.col("first_seen_dt") + days(join_days))
     return (
-        judged.join(intervals, covers, "left")
+        skew_join(judged, membership_intervals(growth), MEMBERSHIP, "left", salts=1)
+        .where(covers)
         .groupBy("group_id", "post_id")
         .agg(
             F.expr("count_if(inside) AS by_members"),
