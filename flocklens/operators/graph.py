@@ -151,7 +151,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
         for _ in range(_RANK_STEPS_PER_JOB):
             state = _spread_rank(state, core)
         if job == 2:
-            state = table.advance(_extrapolate(earlier, state, damping**_RANK_STEPS_PER_JOB))
+            guess = table.advance(_extrapolate(earlier, state, damping**_RANK_STEPS_PER_JOB))
+            # The gains must be measured anew, against the guess.
+            stepped = _spread_rank(guess, core).join(guess.toDF("node", "guess", "unused"), "node")
+            state = stepped.selectExpr("node", "score", "score - guess AS gain")
             continue
         state = table.advance(state)
         # The second term bounds the error of the mean by which the scores will be divided.

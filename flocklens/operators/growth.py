@@ -9,13 +9,11 @@ scans, and never a whole group.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flocklens.functions.times import days, seconds_between, week_start
+from flocklens.functions.times import days, week_start
 from flocklens.operators.skew import skew_join, tiled_pairs, with_load
 from flocklens.schemas import MEMBERSHIP
 from flocklens.sources.scratch import materialize
 
-_WEEK_SECONDS = 7 * 24 * 3600
-
 
 def log_end(growth: DataFrame) -> Column:
     """The greatest ``action_dt`` of the whole log, as a scalar subquery."""
@@ -117,17 +115,17 @@ def cohort_retention(growth: DataFrame) -> DataFrame:
     Those found by a group's first scan joined at an unknown time and are left out.
     """
     joined = F.min(F.when(F.col("entered"), F.col("action_dt"))).over(_timeline())
-
-    def weeks_until(time: Column | str) -> Column:
-        return seconds_between("joined_dt", time) / _WEEK_SECONDS
-
-    # Each logged moment settles the weekly checks that fall between it and the next one.
-    first_week = F.greatest(F.ceil(weeks_until("action_dt")), F.lit(1))
-    last_week = F.least(F.ceil(weeks_until("next_dt")) - 1, F.floor(weeks_until(log_end(growth))))
+    # Each logged moment settles the weekly checks from its own time to just before the next one.
+    tick, week = "INTERVAL 1 MICROSECOND", "INTERVAL 7 DAYS"
+    settled_weeks = {
+        "first_week": F.expr(f"int((action_dt - {tick} - joined_dt) div {week}) + 1"),
+        "last_week": F.expr(f"int((least(next_dt - {tick}, log_end) - joined_dt) div {week})"),
+    }
     stretches = (
         _moments(growth)
         .withColumns({"joined_dt": joined, "next_dt": F.lead("action_dt").over(_timeline())})
-        .withColumns({"first_week": first_week.cast("int"), "last_week": last_week.cast("int")})
+        .withColumn("log_end", log_end(growth))
+        .withColumns(settled_weeks)
         .where("first_week <= last_week")
         .groupBy("group_id", "joined_dt", "first_week", "last_week")
         .agg(F.count("*").alias("observed"), F.count_if("inside").alias("retained"))
@@ -151,19 +149,19 @@ def group_migration(growth: DataFrame, within_days: int = 7) -> DataFrame:
         .agg(F.sort_array(F.collect_set("action_dt")).alias("times"))
     )
     actions = materialize(with_load(actions, "user_id"))
-    exits, enters = actions.where("action_type = 'exit'"), actions.where("action_type = 'enter'")
+    is_exit = F.col("action_type") == "exit"
     moved = F.exists(
         "left.times",
         lambda left: F.exists("right.times", lambda t: t.between(left, left + days(within_days))),
     )
     moves = (
-        tiled_pairs(exits, enters, "user_id", F.struct("group_id", "times"))
+        tiled_pairs(actions, "user_id", F.struct("group_id", "times"), is_exit, ~is_exit)
         .where((F.col("left.group_id") != F.col("right.group_id")) & moved)
         .selectExpr("left.group_id AS from_group_id", "right.group_id AS to_group_id", "copies")
         .groupBy("from_group_id", "to_group_id")
         .agg(F.sum("copies").alias("movers"))
     )
-    leavers = exits.groupBy(F.col("group_id").alias("from_group_id")).count()
+    leavers = actions.where(is_exit).groupBy(F.col("group_id").alias("from_group_id")).count()
     return skew_join(moves, leavers, "from_group_id").selectExpr(
         *moves.columns, "movers / count AS share_of_leavers"
     )

@@ -91,17 +91,24 @@ def subscription_changes(current: DataFrame, snapshot: DataFrame, scope: DataFra
     return _as_log(merge_subscriptions(scanned, snapshot, scope))
 
 
-def merge_reactions(current: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
-    """Every reaction as 'added', 'withdrawn' or 'kept'; scope is per post and kind.
+def merge_rescanned(current: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
+    """The reactions in scope, which is per post and kind, as 'added', 'withdrawn' or 'kept'.
 
     An added reaction was first seen at its list's ``run_time``; the others keep their time.
     """
-    compared = compare(current, snapshot, REACTION, carry=["first_seen_dt"])
-    judged = _with_status(compared, scope, REACTION_LIST, "added", "withdrawn", salts=1)
+    rescanned = within(current, scope, REACTION_LIST)
+    compared = compare(rescanned, snapshot, REACTION, carry=["first_seen_dt"])
+    judged = _with_status(compared, scope, REACTION_LIST, "added", "withdrawn", SALTS)
     first_seen = "if(in_old, first_seen_dt, run_time) AS first_seen_dt"
     return judged.selectExpr(*REACTION, "status", first_seen)
 
 
+def merge_reactions(current: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
+    """Every reaction with its status. All but the withdrawn ones are the next table."""
+    untouched = outside(current, scope, REACTION_LIST).withColumn("status", F.lit("kept"))
+    return merge_rescanned(current, snapshot, scope).unionByName(untouched)
+
+
 def merge_groups(current: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Upsert each group's latest entry; ``status`` is 'inserted', 'updated' or 'unchanged'."""
     values = F.struct("name", "screen_name", "members_count")

@@ -44,9 +44,9 @@ def _overlaps(
     busy = skew_join(links.where("load > 0"), groups.select(*_GROUP, "max_load"), _GROUP)
     paired = links.where("load = 0").unionByName(busy.where("load <= max_load").drop("max_load"))
 
-    sides = paired.where("side = 0"), paired.where(F.col("side") == side_b)
+    sides = F.col("side") == 0, F.col("side") == side_b
     pairs = (
-        tiled_pairs(*sides, "user_id", F.col("group_id"))
+        tiled_pairs(paired, "user_id", F.col("group_id"), *sides)
         .where(is_wanted)
         .groupBy(F.col("left").alias("group_a"), F.col("right").alias("group_b"))
         .agg(F.sum("copies").alias("shared"))

@@ -12,7 +12,7 @@ TILE_SIZE = 64
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= limit
 
 
 def skew_join(
@@ -59,28 +59,30 @@ def with_load(rows: DataFrame, key: str) -> DataFrame:
     return skew_join(rows, heavy, key, "left").fillna(0, ["load"])
 
 
-def tiled_pairs(left: DataFrame, right: DataFrame, key: str, item: Column) -> DataFrame:
-    """Meet each key's items in ``left`` with its items in ``right``, one bounded tile at a time.
+def tiled_pairs(rows: DataFrame, key: str, item: Column, left: Column, right: Column) -> DataFrame:
+    """Meet each key's items of the ``left`` rows with those of the ``right`` rows, tile by tile.
 
-    Both sides carry the key's ``load`` (see ``with_load``). A key's items are hashed into tiles of
-    about ``TILE_SIZE``, and the pairs of tiles are shuffled before they are unpacked, so a heavy
-    key is spread over the cluster. Equal pairs of tiles, as a farm of cloned accounts has them,
-    are unpacked only once. Returns ``left``, ``right`` and ``copies``, the number of keys that
-    the row stands for.
+    The rows carry their key's ``load`` (see ``with_load``). An ordinary key is one tile. A heavy
+    key's items are hashed into tiles of about ``TILE_SIZE``, whose pairs are shuffled before they
+    are unpacked, so that it is spread over the cluster; equal pairs of tiles, as a farm of cloned
+    accounts has them, are unpacked only once. Returns ``left``, ``right`` and ``copies``, the
+    number of keys that the row stands for.
     """
-    tile_count = F.expr(f"load div {TILE_SIZE} + 1")
-
-    def tiles(rows: DataFrame, name: str) -> DataFrame:
-        tile = F.pmod(F.xxhash64(item), tile_count).alias("tile")
-        return rows.groupBy(key, "load", tile).agg(F.sort_array(F.collect_list(item)).alias(name))
+    sides = [
+        F.sort_array(F.collect_list(F.when(is_side, item))).alias(name)
+        for name, is_side in (("left", left), ("right", right))
+    ]
+    ordinary = rows.where("load = 0").groupBy(key).agg(*sides).selectExpr("left", "right", "1L")
 
-    every_tile = F.explode(F.sequence(F.lit(0), tile_count - 1)).alias("tile")
-    return (
-        tiles(left, "left")
-        .select(key, "left", every_tile)
-        .join(tiles(right, "right"), [key, "tile"])
+    tile_count = F.expr(f"load div {TILE_SIZE} + 1")
+    tile = F.pmod(F.xxhash64(item), tile_count).alias("tile")
+    tiles = rows.where("load > 0").groupBy(key, "load", tile).agg(*sides)
+    heavy = (
+        tiles.where("size(left) > 0")
+        .select(key, "left", F.explode(F.sequence(F.lit(0), tile_count - 1)).alias("tile"))
+        .join(tiles.where("size(right) > 0").drop("left"), [key, "tile"])
         .groupBy("left", "right")
         .agg(F.count("*").alias("copies"))
-        .withColumn("left", F.explode("left"))
-        .withColumn("right", F.explode("right"))
     )
+    paired = heavy.union(ordinary).withColumn("left", F.explode("left"))
+    return paired.withColumn("right", F.explode("right"))

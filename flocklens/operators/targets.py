@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flocklens.operators.skew import within
 
@@ -28,7 +29,8 @@ def restrict_to_targets(
     No list, or an empty one, selects ``defaults()``. An empty DataFrame selects nothing: it is
     the result of a search that found nothing, not a missing choice.
     """
-    if not isinstance(targets, DataFrame):
-        ids = [(target,) for target in targets or ()]
-        targets = rows.sparkSession.createDataFrame(ids, "id bigint") if ids else defaults()
-    return within(rows, targets.toDF(key), [key])
+    if isinstance(targets, DataFrame):
+        return within(rows, targets.toDF(key), [key])
+    if targets:
+        return rows.where(F.col(key).isin(list(targets)))
+    return within(rows, defaults().toDF(key), [key])

@@ -135,8 +135,7 @@ def stage_reactions(run: Run, pages: DataFrame) -> None:
 def merge_staged_reactions(run: Run) -> None:
     """Replace the staged lists; the reactions to all other posts are not compared or rewritten."""
     scope = reaction_scope(run)
-    rescanned = within(run["reactions"], scope, REACTION_LIST)
-    merged = merge.merge_reactions(rescanned, run["staging_reactions"], scope)
+    merged = merge.merge_rescanned(run["reactions"], run["staging_reactions"], scope)
     survivors = merged.where("status <> 'withdrawn'").drop("status")
     run.patch("reactions", survivors, scope.select(*REACTION_LIST))
 

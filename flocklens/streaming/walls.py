@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from flocklens.functions.ids import split_id
 from flocklens.operators import flatten
 from flocklens.operators.audits import SCANNED_LIST, reaction_lists
-from flocklens.operators.merge import compare, merge_reactions
+from flocklens.operators.merge import compare, merge_rescanned
 from flocklens.operators.skew import within
 from flocklens.operators.walls import WALL_POST, with_reaction_counts
-from flocklens.schemas import POST, REACTION_LIST, columns_of
+from flocklens.schemas import POST, columns_of
 from flocklens.sources.state import Run, StateFolder
 from flocklens.sources.tables import Tables
 from flocklens.streaming.batches import Landed, lowest_scan, maintain
@@ -145,6 +145,5 @@ def _update(run: Run, batch: DataFrame) -> None:
     sources = lists.select(*flatten.reaction_list_columns(), "scan_id")
     pages = within(flatten.reaction_pages(landed.replies(first_scan)), lists, SCANNED_LIST, salts=1)
     scope = pages.select(*flatten.reaction_list_columns(), "run_time").distinct()
-    current = within(run["reactions"], sources.where("scan_id IS NOT NULL"), REACTION_LIST, salts=1)
-    merged = merge_reactions(current, flatten.flatten_reactions(pages), scope)
+    merged = merge_rescanned(run["reactions"], flatten.flatten_reactions(pages), scope)
     patch("reactions", merged.where("status <> 'withdrawn'").drop("status"), sources)

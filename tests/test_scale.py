@@ -82,7 +82,7 @@ def test_adaptive_execution_may_split_an_unsalted_hot_key(spark, as_if_large, co
 
 def test_the_pairs_of_one_heavy_key_are_spread_over_the_tasks(spark, fixed_partitions):
     items = with_load(spark.range(1000).withColumn("key", F.lit(1)), "key")
-    pairs = tiled_pairs(items, items, "key", F.col("id"))
+    pairs = tiled_pairs(items, "key", F.col("id"), F.lit(True), F.lit(True))
     assert pairs.distinct().count() == 1000 * 1000
     assert largest_share(pairs) < 0.25
 
