@@ -120,6 +120,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--state", required=True, help="the state folder to advance")
     stream.add_argument("--format", choices=["json", "parquet"], default="json")
     stream.add_argument("--batch-bytes", type=int, help="read about this much per batch")
+
+    compact = commands.add_parser("compact", help="merge a state's patches; name obsolete folders")
+    compact.set_defaults(action=_compact)
+    compact.add_argument("--state", required=True)
     return parser
 
 
@@ -146,6 +150,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start(*arriving, state, **dict(args.set)).awaitTermination()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    state = StateFolder(spark, args.state)
+    state.compact()
+    for folder in state.obsolete_folders():
+        print(folder)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default the process's own arguments."""
     args = _parser().parse_args(argv)

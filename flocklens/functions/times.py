@@ -10,7 +10,7 @@ from flocklens.functions.columns import ColumnOrName, as_column
 Moment = str | date
 """A point in time given by a caller: an ISO text, a date or a naive datetime."""
 
-_EPOCH = "1970-01-01"
+EPOCH = "1970-01-01"
 
 
 def moment(value: Moment) -> Column:
@@ -46,13 +46,13 @@ def to_local(utc_time: ColumnOrName, tz: str) -> Column:
 
 def from_epoch(seconds: ColumnOrName, tz: str) -> Column:
     """Epoch seconds as local time in ``tz``."""
-    return to_local(F.timestamp_add("SECOND", seconds, moment(_EPOCH)), tz)
+    return to_local(F.timestamp_add("SECOND", seconds, moment(EPOCH)), tz)
 
 
 def to_epoch(local_time: ColumnOrName, tz: str) -> Column:
     """Local time in ``tz`` as epoch seconds."""
     utc_time = F.convert_timezone(F.lit(tz), F.lit("UTC"), local_time)
-    return (utc_time - moment(_EPOCH)).cast("bigint")
+    return (utc_time - moment(EPOCH)).cast("bigint")
 
 
 def hour_start(time: ColumnOrName) -> Column:

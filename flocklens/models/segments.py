@@ -47,7 +47,7 @@ def _first_guess(vectors: DataFrame, segments: int) -> DataFrame:
     return (
         vectors.join(F.broadcast(seeds), "group_id", "left")
         .groupBy("user_id")
-        .agg(F.expr("coalesce(max(place), 0) AS segment"))
+        .agg(F.expr("coalesce(min(place), 0) AS segment"))
     )
 
 

@@ -30,7 +30,10 @@ def account_activity(
     followed = subscriptions.selectExpr(
         "user_id", "if(is_group = 1, 'groups_followed', 'users_followed')", "subscribed_on"
     )
-    moves = skew_join(growth, first_scans(growth), "group_id").where("action_dt > first_scan_dt")
+    logged = growth.groupBy("group_id", "user_id", "action_type").agg(
+        F.max("action_dt").alias("last_dt")
+    )
+    moves = skew_join(logged, first_scans(growth), "group_id").where("last_dt > first_scan_dt")
     changed = moves.selectExpr(
         "user_id", "if(action_type = 'enter', 'groups_joined', 'groups_left')", "group_id"
     )

@@ -182,10 +182,10 @@ def opinion_leaders(follows: DataFrame, members: DataFrame, keep: int = 100) ->
 def greedy_group_cover(prospects: DataFrame, picks: int = 10) -> DataFrame:
     """Pick groups one at a time, each adding the most users that the earlier ones lack.
 
-    ``prospects`` has ``group_id`` and ``user_id``. Only the winning row of a pick leaves the
-    cluster.
+    ``prospects`` has ``group_id`` and ``user_id``, without repeats. Only the winning row of a pick
+    leaves the cluster.
     """
-    prospects = materialize(prospects.select("group_id", "user_id").distinct())
+    prospects = materialize(prospects)
     gains = prospects.groupBy("group_id").count().selectExpr("*", "count AS gain")
     table, chosen, report, reached = LoopTable(), [], [], 0
 

@@ -142,11 +142,12 @@ def cohort_retention(growth: DataFrame) -> DataFrame:
 
 def group_migration(growth: DataFrame, within_days: int = 7) -> DataFrame:
     """Per pair of groups, the users who entered one at most ``within_days`` after leaving the other."""
+    logged = growth.groupBy(*MEMBERSHIP, "action_type").agg(F.collect_set("action_dt").alias("dts"))
+    times = "sort_array(filter(dts, t -> action_type = 'exit' OR t > first_scan_dt)) AS times"
     actions = (
-        skew_join(growth, first_scans(growth), "group_id")
-        .where("action_type = 'exit' OR action_dt > first_scan_dt")
-        .groupBy(*MEMBERSHIP, "action_type")
-        .agg(F.sort_array(F.collect_set("action_dt")).alias("times"))
+        skew_join(logged, first_scans(growth), "group_id")
+        .selectExpr(*MEMBERSHIP, "action_type", times)
+        .where("size(times) > 0")
     )
     actions = materialize(with_load(actions, "user_id"))
     is_exit = F.col("action_type") == "exit"

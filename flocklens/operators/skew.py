@@ -9,10 +9,19 @@ SALTS = 16
 TILE_SIZE = 64
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, from file sizes. Nothing is computed."""
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def affordable_salts(stored: DataFrame, per_key: DataFrame) -> int:
+    """As many salts as keep the copies of ``per_key`` smaller than a table read from files."""
+    return max(1, min(SALTS, _estimated_bytes(stored) // (_estimated_bytes(per_key) + 1)))
 
 
 def skew_join(
@@ -24,9 +33,9 @@ def skew_join(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a table with few rows per key.
 
-    ``how`` is inner, left, left_semi or left_anti. If ``per_key`` is small enough, Spark
-    broadcasts it and nothing is shuffled. Otherwise each key's rows are dealt over ``salts``
-    partitions, each with its own copy of the key's ``per_key`` rows.
+    ``how`` is inner, left, left_semi or left_anti. If ``per_key`` is within the session's
+    broadcast threshold, Spark broadcasts it and nothing is shuffled. Otherwise each key's rows are
+    dealt over ``salts`` partitions, each with its own copy of the key's ``per_key`` rows.
 
     The salt also gives both sides a shuffle that no other step shares, which adaptive execution
     needs before it may cut a partition that is still too large into as many tasks as it takes.

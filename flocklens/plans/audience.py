@@ -129,5 +129,6 @@ def greedy_group_cover(
 ) -> DataFrame:
     """Choose the groups to advertise in that together reach the most users who are not members."""
     members = open_tables(spark, data_dir)["group_members"]
-    prospects = outside(members, audience.seed_members(members, home_group), ["user_id"], salts=1)
+    home = audience.seed_members(members, home_group)
+    prospects = outside(members.distinct(), home, ["user_id"], salts=1)
     return audience.greedy_group_cover(prospects, picks)

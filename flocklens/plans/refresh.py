@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flocklens import HOME_GROUP
-from flocklens.functions.times import Moment, moment
+from flocklens.functions.times import EPOCH, Moment, moment
 from flocklens.operators import audience, flatten, merge
 from flocklens.operators.replies import replies
 from flocklens.operators.skew import within
@@ -128,7 +128,7 @@ def extension_steps(home_group: int, run_time: Moment | None) -> Steps:
     run_key = ["seed_group", "run_time"]
 
     def find_similar(run: Run) -> None:
-        time = F.max("run_time") if run_time is None else moment(run_time)
+        time = moment(run_time) if run_time else F.coalesce(F.max("run_time"), moment(EPOCH))
         this_run = run["responses"].agg(F.lit(home_group).cast("bigint"), time)
         this_run = run.replace("staging_run", this_run.toDF(*run_key))
         similar = audience.extend_groups(

@@ -23,6 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def folders_like(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a glob pattern, in order of name."""
+    file_system, location = locate(spark, pattern)
+    found = file_system.globStatus(location) or ()
+    return sorted(status.getPath().toString() for status in found if status.isDirectory())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = locate(spark, path)

@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table outlives any executor, and unlike a cached one it gives the optimizer its true
-size, column pruning and filter pushdown.
+size, column pruning and filter pushdown. Each gets a new folder of its own, which is removed again
+when the application ends.
 """
 
 import tempfile
@@ -29,14 +30,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/flocklens-{purpose}-{uuid4().hex}"
 
 
-def _write(rows: DataFrame, folder: str) -> DataFrame:
+def _write_to_own_folder(rows: DataFrame) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "table")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    file_system, location = files.locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(folder), folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them without their lineage."""
-    return _write(rows, new_folder(rows.sparkSession, "table"))
+    return _write_to_own_folder(rows)[0]
 
 
 class LoopTable:
@@ -47,10 +52,9 @@ class LoopTable:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Write the next version, then drop the previous one, which must not be read again."""
-        spark = rows.sparkSession
-        previous, self._own_folder = self._own_folder, new_folder(spark, "loop")
-        written = _write(rows, self._own_folder)
+        previous = self._own_folder
+        written, self._own_folder = _write_to_own_folder(rows)
         if previous:
-            file_system, location = files.locate(spark, previous)
+            file_system, location = files.locate(rows.sparkSession, previous)
             file_system.delete(location, True)
         return written

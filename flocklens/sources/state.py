@@ -13,21 +13,30 @@ from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flocklens.operators.skew import outside
 from flocklens.sources import files
 from flocklens.sources.scratch import new_folder
-from flocklens.sources.tables import Location, Tables, latest_version, open_tables, version_file
+from flocklens.sources.tables import (
+    Location,
+    Tables,
+    as_patch,
+    latest_version,
+    open_tables,
+    version_file,
+    with_replaced_keys,
+)
 
 log = logging.getLogger(__name__)
 
-# A table is rewritten as one folder once its appends or patches number this many.
-MAX_PIECES = 32
+# Once a table has this many appends or patches they are folded into one; its bulk is left alone.
+MAX_PIECES = 24
 
 
 class Run(Tables):
-    """The tables as an unfinished run has left them so far; ``before`` is how it found them."""
+    """The tables as an unfinished run has left them so far; ``before`` is how it found them.
+
+    The first change to an input table stores it whole, so that the state stops depending on it.
+    """
 
     def __init__(self, before: Tables, version: int, folder: str) -> None:
         super().__init__(before.spark, dict(before.locations), dict(before.last_batches))
@@ -45,13 +54,16 @@ class Run(Tables):
         """Add ``rows`` to the table, and return them as written."""
         if name not in self:
             return self.replace(name, rows)
-        location, folder = self.locations[name], self._write(name, rows)
-        added = self.spark.read.schema(location.schema).parquet(folder)
-        if location.patches or self._needs_rewrite(location):
-            self.replace(name, self[name].unionByName(added))
-        else:
-            self.locations[name] = replace(location, folders=[*location.folders, folder])
-        return added
+        if self.locations[name].is_input or self.locations[name].patches:
+            self.replace(name, self[name])
+        location = self.locations[name]
+        bulk, *pieces = location.folders
+        reader = self.spark.read.schema(location.schema)
+        if len(pieces) >= MAX_PIECES:
+            pieces = [self._write(name, reader.parquet(*pieces))]
+        added = self._write(name, rows)
+        self.locations[name] = replace(location, folders=[bulk, *pieces, added])
+        return reader.parquet(added)
 
     def patch(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
         """Replace all rows of the given keys by ``rows``, without rewriting the other keys.
@@ -62,16 +74,14 @@ class Run(Tables):
             self.replace(name, rows)
             return
         location, key = self.locations[name], sorted(keys.columns)
-        if self._needs_rewrite(location) or location.key not in ([], key):
-            self.replace(name, outside(self[name], keys, key, salts=1).unionByName(rows))
+        if location.is_input or location.key not in ([], key):
+            self.replace(name, with_replaced_keys(self[name], rows, keys))
             return
-        patch = (
-            rows.withColumn("_is_key", F.lit(False))
-            .unionByName(keys.withColumn("_is_key", F.lit(True)), allowMissingColumns=True)
-            .withColumn("_patch_no", F.lit(len(location.patches)))
-        )
-        patches = [*location.patches, self._write(name, patch)]
-        self.locations[name] = replace(location, patches=patches, key=key)
+        patches = location.patches
+        if len(patches) >= MAX_PIECES:
+            patches = [self._write(name, as_patch(*self.patched_part(name), patch_no=0))]
+        added = self._write(name, as_patch(rows, keys, patch_no=len(patches)))
+        self.locations[name] = replace(location, patches=[*patches, added], key=key)
 
     def as_first_seen(self, name: str, by: str) -> DataFrame:
         """The table as it stood when job ``by`` first asked for it here. No rows are copied."""
@@ -83,11 +93,6 @@ class Run(Tables):
         rows.write.parquet(folder)
         return folder
 
-    @staticmethod
-    def _needs_rewrite(location: Location) -> bool:
-        """The first change to an input stores it whole, so the state stops depending on it."""
-        return location.is_input or len(location.folders) + len(location.patches) >= MAX_PIECES
-
 
 Steps = Mapping[str, Callable[[Run], object]]
 """The steps of a job by name, in order. Steps hand data to each other through the run's tables."""
@@ -130,6 +135,25 @@ class StateFolder:
         log.info("%s: version %d of %s is current", job, run.version, self.folder)
         return run
 
+    def compact(self) -> Run:
+        """Rewrite each patched table as one plain folder, which spares its readers a join."""
+
+        def rewrite(run: Run) -> None:
+            for name, location in run.before.locations.items():
+                if location.patches and not location.is_input:
+                    run.replace(name, run[name])
+
+        return self.apply("compact", {"rewrite": rewrite})
+
+    def obsolete_folders(self) -> list[str]:
+        """The data folders of finished runs that the current version no longer uses."""
+        version = latest_version(self.spark, self.folder)
+        locations = self._tables(version).locations.values()
+        in_use = {folder for table in locations for folder in table.folders + table.patches}
+        unfinished = f"{self.folder}/runs/{version + 1:09d}"
+        written = files.folders_like(self.spark, f"{self.folder}/runs/*/*")
+        return [folder for folder in written if folder < unfinished and folder not in in_use]
+
     def _tables(self, version: int) -> Tables:
         tables = Tables(self.spark, {})
         if version:

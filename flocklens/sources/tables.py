@@ -8,11 +8,25 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flocklens.operators.skew import outside, within
+from flocklens.operators.skew import affordable_salts, outside, within
 from flocklens.schemas import TABLES
 from flocklens.sources import files
 
-PATCH_FIELDS = "_patch_no int, _is_key boolean"
+_PATCH_FIELDS = "_patch_no int, _is_key boolean"
+
+
+def with_replaced_keys(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``stored`` with everything under the given keys replaced by ``rows``."""
+    return outside(stored, keys, keys.columns, affordable_salts(stored, keys)).unionByName(rows)
+
+
+def as_patch(rows: DataFrame, keys: DataFrame, patch_no: int) -> DataFrame:
+    """The keys and their new rows in the one table that a patch folder holds."""
+    return (
+        rows.withColumn("_is_key", F.lit(False))
+        .unionByName(keys.withColumn("_is_key", F.lit(True)), allowMissingColumns=True)
+        .withColumn("_patch_no", F.lit(patch_no))
+    )
 
 
 @dataclass(frozen=True)
@@ -46,13 +60,18 @@ class Tables:
         rows = self.spark.read.schema(location.schema).parquet(*location.folders)
         if not location.patches:
             return rows
-        reader = self.spark.read.schema(f"{location.schema}, {PATCH_FIELDS}")
+        return with_replaced_keys(rows, *self.patched_part(name))
+
+    def patched_part(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that a table's patches add up to, and the keys that they stand for."""
+        location = self.locations[name]
+        reader = self.spark.read.schema(f"{location.schema}, {_PATCH_FIELDS}")
         patches = reader.parquet(*location.patches)
-        keys, patched = patches.where("_is_key"), patches.where("NOT _is_key")
+        rows, keys = patches.where("NOT _is_key"), patches.where("_is_key")
         if len(location.patches) > 1:
             keys = keys.groupBy(*location.key).agg(F.max("_patch_no").alias("_patch_no"))
-            patched = within(patched, keys, [*location.key, "_patch_no"], salts=1)
-        return outside(rows, keys, location.key, salts=1).union(patched.select(*rows.columns))
+            rows = within(rows, keys, [*location.key, "_patch_no"], salts=1)
+        return rows.drop("_patch_no", "_is_key"), keys.select(*location.key)
 
     def check(self, names: Iterable[str]) -> None:
         """Raise ``ValueError`` unless each table's files hold its declared columns and types."""

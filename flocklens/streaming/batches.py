@@ -1,6 +1,6 @@
 """What the streams share: applying each micro-batch to a state folder exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -19,20 +19,27 @@ def maintain(
     update: Callable[[Run, DataFrame], object],
     every: str | None = None,
     output_mode: str = "append",
+    methods: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start a query that lets ``update`` turn each micro-batch into the state's next version.
 
     ``every`` is an interval such as '5 minutes'; without it the query works off what has landed
     and stops. The batch's number is published together with its tables, so a batch that Spark
-    replays after a failure is recognised and changes nothing.
+    replays after a failure is recognised and changes nothing. A stream of raw answers names the
+    ``methods`` that it uses, and a batch without any of them is passed over.
     """
+    if methods:
+        stream = stream.where(F.col("method").isin(*methods))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         def step(run: Run) -> None:
             update(run, batch)
             run.last_batches[name] = batch_id
 
-        if batch_id > state.current().last_batches.get(name, -1):
+        last_batch = state.current().last_batches.get(name, -1)
+        if methods and last_batch >= 0 and batch.isEmpty():
+            return
+        if batch_id > last_batch:
             # Every attempt is a run of its own, since Spark needs each to read the batch.
             state.apply(name, {"update": step}, settings=uuid4())
         else:

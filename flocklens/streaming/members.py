@@ -35,7 +35,7 @@ def stream_member_changes(
         )
         _apply(run, Landed(run, _NAME, "members", wanted))
 
-    return maintain(responses, state, _NAME, update, every)
+    return maintain(responses, state, _NAME, update, every, methods=["members"])
 
 
 def _batches_of(landed: Landed, scans: DataFrame, first_scan: int | None) -> DataFrame:

@@ -24,9 +24,13 @@ LATE_HOURS = 6
 def stream_landing_health(
     responses: DataFrame, state: StateFolder, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``landing_health`` current: answers, failures and delays per method and hour."""
+    """Keep ``landing_health`` current: answers, failures and delays per method and hour.
+
+    A landed line without request context is no answer; ``ingest_landing`` quarantines those.
+    """
     hourly = (
-        responses.select(
+        responses.dropna(subset=["response_id", "method", "landed_at"])
+        .select(
             "response_id",
             "method",
             hour_start("landed_at").alias("hour_start"),

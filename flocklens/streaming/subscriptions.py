@@ -18,7 +18,7 @@ def stream_subscriptions(
     responses: DataFrame, state: StateFolder, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``subscriptions`` current. A late answer never undoes one from a newer scan."""
-    return maintain(responses, state, _NAME, _update, every)
+    return maintain(responses, state, _NAME, _update, every, methods=["subscriptions"])
 
 
 def subscriptions_with_scans(tables: Tables) -> DataFrame:

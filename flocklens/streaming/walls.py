@@ -4,6 +4,8 @@ Both streams keep one row per scan and recent post that says what has landed for
 only the posts that it touches, not their walls, so a very busy wall costs no more than its news.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,7 @@ from flocklens.sources.tables import Tables
 from flocklens.streaming.batches import Landed, lowest_scan, maintain
 
 _SIGHTING = ["scan_id", *WALL_POST]
+_METHODS = ["wall", "reactions"]
 _UPDATES = "wall_stream"
 
 
@@ -30,9 +33,8 @@ def stream_posts_ready(
 
     ``ready_at`` is set once the wall page and gapless lists of likes and of reposts have landed.
     """
-    return maintain(
-        responses, state, "posts_ready", lambda run, batch: _track(run, "posts_ready", batch), every
-    )
+    update = partial(_track, table="posts_ready")
+    return maintain(responses, state, "posts_ready", update, every, methods=_METHODS)
 
 
 def ready_and_waiting(tables: Tables) -> DataFrame:
@@ -48,7 +50,7 @@ def stream_wall_updates(
     A post holds its latest recent sighting. Each kind of its reactions is the gapless list of the
     newest scan that saw the post as recent; a list that lands before its post waits for it.
     """
-    return maintain(responses, state, _UPDATES, _update, every)
+    return maintain(responses, state, _UPDATES, _update, every, methods=_METHODS)
 
 
 def posts_with_scans(tables: Tables) -> DataFrame:
@@ -63,7 +65,7 @@ def _recent(wall_pages: DataFrame) -> DataFrame:
     return flatten.recent_posts(flatten.flatten_posts(wall_pages))
 
 
-def _track(run: Run, table: str, batch: DataFrame) -> tuple[DataFrame, Landed]:
+def _track(run: Run, batch: DataFrame, table: str) -> tuple[DataFrame, Landed]:
     """Bring the sightings that the batch touches up to date; return them and the reaction pages."""
     walls, reactions = Landed(run, table, "wall", batch), Landed(run, table, "reactions", batch)
     first_scan = lowest_scan(walls.new.select("scan_id").union(reactions.new.select("scan_id")))
@@ -116,7 +118,7 @@ def _sources(sightings: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def _update(run: Run, batch: DataFrame) -> None:
-    touched, landed = _track(run, _UPDATES, batch)
+    touched, landed = _track(run, batch, _UPDATES)
     sightings = run[_UPDATES]
     earlier = run.before[_UPDATES] if _UPDATES in run.before else sightings.limit(0)
     old, new = _sources(earlier, touched), _sources(sightings, touched)

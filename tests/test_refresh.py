@@ -131,3 +131,13 @@ def test_an_extension_without_similar_groups_refreshes_no_others(spark, data_dir
     assert refresh.extend_audience(spark, data_dir, home_group=7, state_dir=state_dir).isEmpty()
     members = open_tables(spark, state_dir)["group_members"].distinct()
     assert rows(members) == [(1, 1), (1, 2), (7, 3), (7, 8)]
+
+
+def test_an_extension_works_from_the_stored_tables_if_nothing_has_landed(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        group_members=[(1, 1), (1, 2), (7, 5)],
+        subscriptions=[(1, 1, 7), (2, 1, 7)],
+        group_info=[(7, None, None, 8)],
+    )
+    assert rows(refresh.extend_audience(spark, folder)) == [(5, 7, 0.25, 1, 0.25)]

@@ -1,3 +1,4 @@
+from operator import methodcaller
 from types import SimpleNamespace
 
 import pytest
@@ -14,20 +15,37 @@ def folder(spark, tmp_path):
     return StateFolder(spark, str(tmp_path / "state"), data_dir)
 
 
-def test_later_patches_win_and_survive_a_rewrite(folder, frame, monkeypatch):
-    monkeypatch.setattr(state, "MAX_PIECES", 4)
-    expected = {1: [1], 2: [2], 3: [3]}
-    pieces = []
-    for group, users in [(1, [5]), (2, []), (1, [6, 7]), (2, [8]), (4, [9]), (1, [])]:
-        patch = frame("group_id user_id", [(group, u) for u in users]), frame("group_id", [(group,)])
-        folder.apply("job", {"patch": lambda run, patch=patch: run.patch("group_members", *patch)})
+def test_later_patches_win_and_survive_folding(folder, frame, monkeypatch):
+    monkeypatch.setattr(state, "MAX_PIECES", 3)
+    expected, pieces = {1: [1], 2: [2], 3: [3]}, []
+    for group, users in [(1, [5]), (2, []), (1, [6, 7]), (1, [8]), (4, [9]), (1, [])]:
+        new_rows = frame("group_id user_id", [(group, user) for user in users])
+        patch = methodcaller("patch", "group_members", new_rows, frame("group_id", [(group,)]))
+        folder.apply("job", {"patch": patch})
         expected[group] = users
         current = folder.current()
         assert rows(current["group_members"]) == [(g, u) for g in expected for u in expected[g]]
         pieces.append(len(current.locations["group_members"].patches))
-    assert pieces == [0, 1, 2, 3, 0, 1]
+    assert pieces == [0, 1, 2, 3, 2, 3]
     assert latest_version(folder.spark, folder.folder) == 6
 
+    compacted = folder.compact()
+    (plain,) = compacted.locations["group_members"].folders
+    assert rows(folder.spark.read.parquet(plain)) == [(3, 3), (4, 9)]
+    assert len(folder.obsolete_folders()) == 7
+    assert plain not in folder.obsolete_folders()
+
+
+def test_appends_are_folded_without_touching_the_bulk(folder, frame, monkeypatch):
+    monkeypatch.setattr(state, "MAX_PIECES", 2)
+    layouts = []
+    for user in range(4):
+        append = methodcaller("append", "group_members", frame("group_id user_id", [(9, user)]))
+        layouts.append(folder.apply("job", {"append": append}).locations["group_members"].folders)
+    assert [len(layout) for layout in layouts] == [2, 3, 3, 3]
+    assert len({layout[0] for layout in layouts}) == 1
+    assert rows(folder.current()["group_members"])[3:] == [(9, user) for user in range(4)]
+
 
 def test_a_stopped_run_is_invisible_and_goes_on_where_it_stopped(spark, folder, frame):
     calls = []
@@ -39,6 +57,7 @@ def test_a_stopped_run_is_invisible_and_goes_on_where_it_stopped(spark, folder,
     with pytest.raises(ZeroDivisionError):
         folder.apply("job", {"add": add, "finish": lambda run: 1 / 0})
     assert folder.current()["group_members"].count() == 3
+    assert folder.obsolete_folders() == []
     folder.apply("job", {"add": add, "finish": lambda run: None})
     assert calls == ["add"]
     assert open_tables(spark, folder.folder)["group_members"].count() == 4

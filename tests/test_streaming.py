@@ -60,6 +60,8 @@ def test_a_late_answer_does_not_undo_a_newer_one_until_that_is_taken_back(spark,
     assert land(2, entry(1, groups=[7, 7]), entry(2, groups=[])) == [(1, 1, 7, 2)]
     assert land(1, entry(1, groups=[6], users=[6])) == [(1, 0, 6, 1), (1, 1, 7, 2)]
     assert land(2, False) == [(1, 0, 6, 1), (1, 1, 6, 1), (2, 1, 5, None)]
+    feed.land(responses=[answers.members(3, 1, [1])])
+    assert latest_version(spark, feed.state.folder) == 3
 
 
 def test_reactions_wait_for_their_post(spark, tmp_path):
