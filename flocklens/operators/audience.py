@@ -208,7 +208,5 @@ def greedy_group_cover(prospects: DataFrame, picks: int = 10) -> DataFrame:
             .groupBy("group_id")
             .agg(F.sum("count").alias("count"), F.sum("gain").alias("gain"))
         )
-    return prospects.sparkSession.createDataFrame(
-        report,
-        "pick_no int, group_id bigint, prospects bigint, newly_reached bigint, total_reached bigint",
-    )
+    schema = "pick_no int, group_id long, prospects long, newly_reached long, total_reached long"
+    return prospects.sparkSession.createDataFrame(report, schema)

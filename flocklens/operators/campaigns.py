@@ -79,7 +79,8 @@ def usable_sends(lists: DataFrame) -> DataFrame:
 
 def first_sends(lists: DataFrame) -> DataFrame:
     """Each list's first send to each of its users."""
-    return usable_sends(lists).groupBy("list_name", "user_id").agg(F.min("sent_dt").alias("sent_dt"))
+    first = F.min("sent_dt").alias("sent_dt")
+    return usable_sends(lists).groupBy("list_name", "user_id").agg(first)
 
 
 def send_outcomes(
@@ -110,7 +111,7 @@ def campaign_comparison(outcomes: DataFrame) -> DataFrame:
 def campaign_retention(
     outcomes: DataFrame, growth: DataFrame, group_id: int, check_days: Sequence[int] = (7, 14, 28)
 ) -> DataFrame:
-    """Per list, how many converts are members so many days after joining, where the log can tell."""
+    """Per list, how many converts are members so many days after joining, if the log can tell."""
     log = growth.where(F.col("group_id") == group_id).drop("group_id").distinct()
     checks = (
         outcomes.where("joined_dt IS NOT NULL")

@@ -10,7 +10,9 @@ from flocklens.operators.skew import skew_join
 from flocklens.sources.scratch import materialize
 
 
-def find_communities(edges: DataFrame, min_settled: float = 0.9, min_gain: float = 0.005) -> DataFrame:
+def find_communities(
+    edges: DataFrame, min_settled: float = 0.9, min_gain: float = 0.005
+) -> DataFrame:
     """A ``community`` label for each ``node`` of the undirected edges ``a``, ``b``, ``weight``.
 
     Every node starts out with its heaviest neighbour. Nodes then move to the community that they
@@ -54,7 +56,7 @@ def _labelled(ties: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _pulls(ties: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per node, its weight in all (``degree``), to its ``own`` community and to the ``strongest``."""
+    """Each node's weight in all (``degree``), to its ``own`` community and to the ``strongest``."""
     return (
         _labelled(ties, labels)
         .groupBy("node", "community", "theirs")

@@ -62,7 +62,7 @@ def post_columns(wall_id: str, tz: str) -> list[Column]:
 
 
 def flatten_posts(replies: DataFrame, tz: str = "UTC") -> DataFrame:
-    """A posts row, timed in ``tz``, with its signed ``wall_id`` for every item of the wall pages."""
+    """A posts row, timed in ``tz``, with its signed ``wall_id``, for every item of a wall page."""
     wall_id = F.col("key_id").alias("wall_id")
     return _items(replies).select(*post_columns("key_id", tz), wall_id, *ORIGIN)
 

@@ -213,7 +213,7 @@ def walk_end_probabilities(
         )
 
     def into_users(at_groups: DataFrame) -> DataFrame:
-        ended, gain = ((1 - stop) * F.sum(F.col(c) / F.col("subscribers")) for c in ("ended", "gain"))
+        ended, gain = ((1 - stop) * F.expr(f"sum({c} / subscribers)") for c in ("ended", "gain"))
         return at_groups.groupBy("user_id").agg(
             (F.max("start") + ended).alias("ended"), gain.alias("gain")
         )

@@ -40,7 +40,7 @@ def _timeline():
 
 
 def _moments(growth: DataFrame) -> DataFrame:
-    """Per membership and time: whether the user ``entered``, and whether they are ``inside`` after."""
+    """Per membership and time: whether the user ``entered``, and is ``inside`` afterwards."""
     return growth.groupBy(*MEMBERSHIP, "action_dt").agg(
         F.expr("bool_or(action_type = 'enter') AS entered"),
         F.expr("bool_and(action_type = 'enter') AS inside"),
@@ -85,7 +85,7 @@ def membership_spells(growth: DataFrame) -> DataFrame:
 
 
 def daily_group_growth(growth: DataFrame) -> DataFrame:
-    """Each group's enters, exits and running size for every day from its first to the log's last."""
+    """Each group's enters, exits and running size for each day from its first to the log's last."""
     by_day = Window.partitionBy("group_id").orderBy("day")
     active_days = (
         growth.distinct()
@@ -141,7 +141,7 @@ def cohort_retention(growth: DataFrame) -> DataFrame:
 
 
 def group_migration(growth: DataFrame, within_days: int = 7) -> DataFrame:
-    """Per pair of groups, the users who entered one at most ``within_days`` after leaving the other."""
+    """Per pair of groups, the users who left one and entered the other ``within_days``."""
     logged = growth.groupBy(*MEMBERSHIP, "action_type").agg(F.collect_set("action_dt").alias("dts"))
     times = "sort_array(filter(dts, t -> action_type = 'exit' OR t > first_scan_dt)) AS times"
     actions = (

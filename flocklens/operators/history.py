@@ -9,7 +9,7 @@ from flocklens.operators.skew import skew_join
 
 
 def chain_scans(scans: DataFrame) -> DataFrame:
-    """Give each (``group_id``, ``scan_id``) the group's ``previous_scan_id``, null for its first."""
+    """Give each (``group_id``, ``scan_id``) the group's ``previous_scan_id``, or null."""
     previous = F.lag("scan_id").over(Window.partitionBy("group_id").orderBy("scan_id"))
     return scans.withColumn("previous_scan_id", previous)
 

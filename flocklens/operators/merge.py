@@ -71,7 +71,7 @@ def _as_log(merged: DataFrame) -> DataFrame:
 
 
 def merge_members(current: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
-    """Every membership, once, as 'enter', 'exit' or 'kept'. All but the exits are the next table."""
+    """Each membership once, as 'enter', 'exit' or 'kept'. All but the exits are the next table."""
     return _merge_links(current, snapshot, scope, MEMBERSHIP, ["group_id"], SALTS)
 
 

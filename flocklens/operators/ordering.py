@@ -27,7 +27,7 @@ def _slices(rows: DataFrame, order: Order, per: Sequence[str]) -> DataFrame:
 
 
 def _with_offsets(sliced: DataFrame, weight: Column, per: Sequence[str]) -> DataFrame:
-    """Add the weight ``_before`` the slice, the group's ``_total`` and the slice's ``_first_row``."""
+    """Add the slice's ``_first_row``, the weight ``_before`` it and the group's ``_total``."""
     group = Window.partitionBy(*per)
     offsets = (
         sliced.groupBy(*per, "_slice")

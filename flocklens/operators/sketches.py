@@ -32,7 +32,7 @@ def reach_summaries(reactions: DataFrame) -> DataFrame:
 
 
 def reach_totals(summaries: DataFrame) -> DataFrame:
-    """The ``reach`` per wall and month, per wall, per month and overall, from the summaries alone."""
+    """The ``reach`` per wall and month, per wall, per month and overall, from the summaries."""
     return summaries.cube("wall_id", "month_start").agg(
         F.sum("reaction_count").alias("reaction_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reach"),

@@ -6,7 +6,7 @@ wall's ranking is trimmed inside each task before its few leaders are brought to
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flocklens.functions.columns import total
@@ -43,8 +43,9 @@ def reactions_for_posts(reactions: DataFrame, posts: DataFrame) -> DataFrame:
     return within(reactions, posts.select(*POST).toDF(*_TARGET), _TARGET, salts=1)
 
 
-def _kind_counts(likes: str, reposts: str) -> list:
-    return [F.expr(f"count_if(is_like = {flag}) AS {name}") for flag, name in ((1, likes), (0, reposts))]
+def _kind_counts(likes: str, reposts: str) -> list[Column]:
+    is_like = F.col("is_like")
+    return [F.count_if(is_like == 1).alias(likes), F.count_if(is_like == 0).alias(reposts)]
 
 
 def with_reaction_counts(posts: DataFrame, reactions: DataFrame, how: str = "left") -> DataFrame:
@@ -87,14 +88,15 @@ def reconcile_post_counters(posts: DataFrame, reactions: DataFrame) -> DataFrame
 
 def latest_owner_posts(posts: DataFrame, n: int = 100) -> DataFrame:
     """Each wall's newest ``n`` posts written by its owner, with their ``recency`` from 1."""
-    own = posts.where(F.col("author_id") == post_wall())
+    by_owner = posts.where(F.col("author_id") == post_wall())
+    own = distinct_posts(by_owner, "posted_dt_precise", "likes")
     order = [F.desc("posted_dt_precise"), F.desc("post_id")]
-    kept = top_n(distinct_posts(own, "posted_dt_precise", "likes"), n, order, ["wall_id"], "recency")
+    kept = top_n(own, n, order, ["wall_id"], "recency")
     return kept.select(*WALL_POST, "recency", "posted_dt_precise", "likes")
 
 
 def wall_engagement(posts: DataFrame) -> DataFrame:
-    """Counters per wall and week, per wall and overall. Posts of unknown reach stay out of the rate."""
+    """Counters per wall and week, per wall and overall. The rate needs known views."""
     counters = ["likes", "reposts", "comments"]
     known = distinct_posts(posts, "posted_dt_precise", "views", *counters).fillna(0, counters)
     return (

@@ -4,7 +4,7 @@ from flocklens.plans.common_sql import FOLLOWS, HOME
 
 FOLLOW_COMPONENTS = f"""
 WITH RECURSIVE {FOLLOWS}, {HOME},
-ties AS (SELECT user_id AS a, leader_id AS b FROM follows UNION SELECT leader_id, user_id FROM follows),
+ties (a, b) AS (FROM follows UNION SELECT leader_id, user_id FROM follows),
 lowest (user_id, component_id) USING KEY (user_id) AS (
     SELECT DISTINCT a, a FROM ties
     UNION ALL

@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flocklens import HOME_GROUP
 from flocklens.functions.times import Moment
-from flocklens.operators import audience, audits, campaigns, flatten, merge, publishing, targets, walls
+from flocklens.operators import (
+    audience,
+    audits,
+    campaigns,
+    flatten,
+    merge,
+    publishing,
+    targets,
+    walls,
+)
 from flocklens.operators.replies import replies
 from flocklens.operators.skew import within
 from flocklens.plans.campaigns import FIRST_LIST

@@ -25,7 +25,7 @@ def top_posts(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
 
 
 def posting_hour_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which hours of the day earn each wall the most likes, to judge the publishing slots."""
+    """Show which hours of the day earn each wall the most likes, to choose publishing slots."""
     return walls.posting_hour_performance(open_tables(spark, data_dir)["posts"])
 
 

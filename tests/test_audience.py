@@ -13,18 +13,21 @@ from tests.support import at, rows, sets_by_key, write_tables
 @pytest.fixture
 def data_dir(tmp_path):
     followed = {10: (1, 2, 3), 20: (1, 2), 30: (1,), 40: (1, 2, 3), 1: (1, 2, 3)}
+    joined = {1: "01-01", 3: "01-01", 2: "02-01"}
     return write_tables(
         tmp_path / "in",
         group_members=[(1, 1), (1, 2), (1, 3), (10, 8), (10, 9), (10, 9), (20, 8)],
-        group_growth=[(1, u, "enter", at(t)) for u, t in ((1, "01-01"), (3, "01-01"), (2, "02-01"))],
+        group_growth=[(1, user, "enter", at(day)) for user, day in joined.items()],
         subscriptions=[(user, 1, group) for group, users in followed.items() for user in users],
         group_info=[(g, "", "", n) for g, n in ((1, 3), (10, 12), (20, 4), (30, 2), (40, 0))],
     )
 
 
 def test_affinity_is_the_overlap_as_a_share_of_the_other_group(spark, data_dir):
-    assert rows(audience.similar_groups(spark, data_dir)) == [(10, 3, 12, 0.25, 2), (20, 2, 4, 0.5, 1)]
-    assert rows(audience.score_users(spark, data_dir)) == [(8, 20, 0.5, 1, 0.75), (9, 10, 0.25, 1, 0.25)]
+    similar = audience.similar_groups(spark, data_dir)
+    scores = audience.score_users(spark, data_dir)
+    assert rows(similar) == [(10, 3, 12, 0.25, 2), (20, 2, 4, 0.5, 1)]
+    assert rows(scores) == [(8, 20, 0.5, 1, 0.75), (9, 10, 0.25, 1, 0.25)]
 
 
 def test_repeating_a_run_replaces_only_its_own_rows(spark, data_dir, tmp_path):
@@ -36,7 +39,7 @@ def test_repeating_a_run_replaces_only_its_own_rows(spark, data_dir, tmp_path):
 
 
 def crowd_with_bots(seed):
-    """Ordinary users, busy ones of various sizes, clones and one who is everywhere; with repeats."""
+    """Ordinary users, busy ones, clones and one who is everywhere; with repeats."""
     random, groups = Random(seed), range(150)
     links = [(int(150 * random.random() ** 3), random.randrange(400)) for _ in range(1500)]
     links += [(g, 1000 + size) for size in (65, 70, 90, 120) for g in random.sample(groups, size)]
@@ -68,8 +71,9 @@ def test_overlaps_between_two_tables(frame):
 
 
 def test_a_user_in_every_group_is_not_expanded_into_pairs(spark):
-    # Pairing this user's groups would take five billion rows.
-    links = spark.range(100_000).selectExpr("id AS group_id", "explode(array(-1, id div 2)) user_id")
+    # Pairing the groups of user -1 would take five billion rows.
+    users = "explode(array(-1, id div 2)) AS user_id"
+    links = spark.range(100_000).selectExpr("id AS group_id", users)
     assert overlap.shared_users(links, 2).where("group_b = group_a + 1").count() == 50_000
 
 
@@ -77,7 +81,7 @@ def test_bundles_equal_a_count_of_all_subsets(frame):
     random = Random(4)
     links = [(int(12 * random.random() ** 2), random.randrange(150)) for _ in range(700)]
     baskets = sets_by_key((user, group) for group, user in links).values()
-    counts = Counter(s for b in baskets for size in (2, 3, 4) for s in combinations(sorted(b), size))
+    counts = Counter(s for b in baskets for k in (2, 3, 4) for s in combinations(sorted(b), k))
     assert rows(frequent_bundles(frame("group_id user_id", links))) == sorted(
         (list(ids), n, n / len(baskets)) for ids, n in counts.items() if n >= 5
     )

@@ -45,13 +45,14 @@ def test_components_of_a_long_chain_a_star_and_scraps(frame):
 def test_distances_have_no_limit_and_ties_go_to_the_lowest_source(frame):
     edges = [(10, 2), (10, 1), (1, 2), (3, 99), *((n + 1, n) for n in range(10, 30)), (20, 30)]
     reached = graph.nearest_sources(frame("a b", edges), frame("id", [(1,), (2,), (7,)]))
-    assert rows(reached) == [(1, 0, 1), (2, 0, 2), (7, 0, 7), *((n, n - 9, 1) for n in range(10, 31))]
+    along_the_chain = [(node, node - 9, 1) for node in range(10, 31)]
+    assert rows(reached) == [(1, 0, 1), (2, 0, 2), (7, 0, 7), *along_the_chain]
 
 
 def test_influence_is_within_a_percent_of_the_exact_solution(spark, tmp_path):
     random = Random(2)
     pairs = [(random.randrange(100), int(200 * random.random() ** 4)) for _ in range(400)]
-    pairs += [(0, 300), (300, 301), (301, 300), (1, 302), (302, 303), (303, 304), (304, 302), (9, 9)]
+    pairs += [*pairwise([0, 300, 301, 300]), *pairwise([1, 302, 303, 304, 302]), (9, 9)]
     folder = write_tables(tmp_path, subscriptions=[(a, 0, b) for a, b in pairs] + [(1, 1, 999)])
     follows = sets_by_key((a, b) for a, b in pairs if a != b)
     users = sorted(follows.keys() | set().union(*follows.values()))

@@ -32,8 +32,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
 def test_the_archive_is_sharded_in_list_order_appends_and_reads_back(spark, tmp_path):
     answers, users = Answers(), range(2001, 0, -1)
     for user in users:
-        post = item(1, "03-01", owner_id=user, text="ё 🎈")
-        answers.add(1, "dump", user, json.dumps({"response": {"items": [post]}}, ensure_ascii=False))
+        body = {"response": {"items": [item(1, "03-01", owner_id=user, text="ё\u2028🎈")]}}
+        answers.add(1, "dump", user, json.dumps(body, ensure_ascii=False))
     answers.add(2, "dump", 1, '{"error":{}}')
     bodies = [answer[-1] for answer in (*answers[:2000], answers[-1])]
     (tmp_path / "ids").write_text("".join(f"{line}\n" for line in ["x", *users, 9999]))
@@ -61,7 +61,8 @@ def test_ingesting_sorts_out_the_unusable_and_adds_nothing_twice(spark, table, t
     answers.add(1, "friends", 5, "[]")
     landing.write_responses(table("responses", answers[1:]), str(folder))
     # A corrupt line and a bare answer, made up for the test.
-    (folder / "stray.json").write_text('{"response_id": 9, "bo\n{"a": 1, "response": {"count": 0}}\n')
+    stray_lines = '{"response_id": 9, "bo\n{"a": 1, "response": {"count": 0}}\n'
+    (folder / "stray.json").write_text(stray_lines)
     strays = landing.read_responses(spark, str(folder)).where("response_id IS NULL")
     assert rows(strays, "is_corrupt", "body") == [(False, '{"count":0}'), (True, None)]
 

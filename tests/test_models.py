@@ -92,7 +92,9 @@ def test_post_likes(spark, tmp_path, odd_dir, is_sample):
     found = rows(predictions.predict_post_likes(spark, folder, out_dir=str(tmp_path)))
     by_wall_mean = f"""
         WITH {WALL_POSTS}, known AS (FROM wall_posts WHERE likes >= 0),
-        past AS (SELECT wall_id, ln(1 + likes) AS y FROM known WHERE posted_dt_precise < '2024-03-01')
+        past AS (
+            SELECT wall_id, ln(1 + likes) AS y FROM known WHERE posted_dt_precise < '2024-03-01'
+        )
         SELECT wall_id, post_id, likes, coalesce(avg(y), (SELECT avg(y) FROM past)) AS guess
         FROM known LEFT JOIN past USING (wall_id)
         WHERE posted_dt_precise >= '2024-03-01' AND posted_dt_precise < '2024-03-22'

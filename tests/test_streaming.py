@@ -14,7 +14,8 @@ from tests.support import Answers, arrow_table, at, entry, item, page, rows, wri
 class Feed:
     def __init__(self, spark, folder, start, **stored):
         self.spark, self.folder, self.start, self.waves = spark, folder, start, 0
-        self.state = StateFolder(spark, str(folder / "state"), write_tables(folder / "in", **stored))
+        data_dir = write_tables(folder / "in", **stored)
+        self.state = StateFolder(spark, str(folder / "state"), data_dir)
 
     def land(self, **arrivals):
         """Land one file per table, let the stream catch up, and return the current tables."""
