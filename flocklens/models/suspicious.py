@@ -46,10 +46,11 @@ def account_activity(
 
 
 def flag_accounts(activity: DataFrame, extreme: float = 6.5, unusual: float = 5.0) -> DataFrame:
-    """The accounts with one ``extreme`` signal or two ``unusual`` ones, with score and ``reasons``.
+    """Add each account's ``suspicion``, whether it ``is_suspicious``, and the ``reasons``.
 
-    Both limits are in standard deviations on a log scale, estimated from the quartiles of the
-    accounts that show the signal at all, which the bots themselves hardly move.
+    An account is suspicious if it has one ``extreme`` signal or two ``unusual`` ones. The limits
+    and the suspicion are in standard deviations on a log scale, estimated from the quartiles of
+    the accounts that show the signal at all, which the bots themselves hardly move.
     """
     activity = materialize(activity)
     quartiles = activity.select(
@@ -63,6 +64,6 @@ def flag_accounts(activity: DataFrame, extreme: float = 6.5, unusual: float = 5.
     reasons = F.array_compact(F.array(*named))
     return (
         activity.withColumn("suspicion", F.greatest(*deviations.values()))
-        .where((F.col("suspicion") >= extreme) | (F.size(reasons) >= 2))
-        .withColumn("reasons", F.array_join(reasons, ", "))
+        .withColumn("is_suspicious", (F.col("suspicion") >= extreme) | (F.size(reasons) >= 2))
+        .withColumn("reasons", F.when(F.col("is_suspicious"), F.array_join(reasons, ", ")))
     )

@@ -63,7 +63,7 @@ def _narrow(extended: DataFrame, partners: DataFrame) -> DataFrame:
     """Keep as ``rest`` the partners of the group just added, and merge rows that became equal."""
     return (
         skew_join(extended, partners, "added")
-        .withColumn("rest", F.expr("filter(rest, group -> array_contains(partners, group))"))
+        .withColumn("rest", F.array_intersect("rest", "partners"))
         .where("size(rest) > 0")
         .groupBy("group_ids", "rest")
         .agg(F.sum("count").alias("count"))

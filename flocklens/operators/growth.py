@@ -141,28 +141,50 @@ def cohort_retention(growth: DataFrame) -> DataFrame:
 
 
 def group_migration(growth: DataFrame, within_days: int = 7) -> DataFrame:
-    """Per pair of groups, the users who left one and entered the other ``within_days``."""
+    """Per pair of groups, the users who left one and entered the other ``within_days``.
+
+    Groups meet per user and time of exit, and an entry takes part only where it is close enough.
+    Every pair that is formed is therefore a real move, however many groups a user has been in.
+    """
     logged = growth.groupBy(*MEMBERSHIP, "action_type").agg(F.collect_set("action_dt").alias("dts"))
-    times = "sort_array(filter(dts, t -> action_type = 'exit' OR t > first_scan_dt)) AS times"
-    actions = (
-        skew_join(logged, first_scans(growth), "group_id")
-        .selectExpr(*MEMBERSHIP, "action_type", times)
-        .where("size(times) > 0")
-    )
-    actions = materialize(with_load(actions, "user_id"))
-    is_exit = F.col("action_type") == "exit"
-    moved = F.exists(
-        "left.times",
-        lambda left: F.exists("right.times", lambda t: t.between(left, left + days(within_days))),
+    actions = materialize(
+        skew_join(logged, first_scans(growth), "group_id").selectExpr(
+            *MEMBERSHIP,
+            "action_type = 'exit' AS is_exit",
+            "sort_array(filter(dts, t -> action_type = 'exit' OR t > first_scan_dt)) AS times",
+        )
+    )
+    is_exit, exits = F.col("is_exit"), actions.where("is_exit")
+
+    def followed(exit_times: str, enter_times: str) -> Column:
+        """The exit times that one of the enter times follows closely enough."""
+        return F.filter(
+            exit_times,
+            lambda left: F.exists(enter_times, lambda t: t.between(left, left + days(within_days))),
+        )
+
+    exit_times = (
+        exits.select("user_id", F.explode("times").alias("time"))
+        .groupBy("user_id")
+        .agg(F.collect_set("time").alias("exit_times"))
+    )
+    occasions = F.when(is_exit, F.col("times")).otherwise(followed("exit_times", "times"))
+    sides = materialize(
+        skew_join(actions, exit_times, "user_id", salts=1)
+        .select(*actions.columns, F.explode(occasions).alias("left_at"))
+        .withColumn("occasion", F.struct("user_id", "left_at"))
     )
+    item = F.struct("group_id", "times", "left_at")
+    # A user who made the same move again is counted on its first occasion only.
+    is_first = F.col("left.left_at") == F.array_min(followed("left.times", "right.times"))
     moves = (
-        tiled_pairs(actions, "user_id", F.struct("group_id", "times"), is_exit, ~is_exit)
-        .where((F.col("left.group_id") != F.col("right.group_id")) & moved)
+        tiled_pairs(with_load(sides, "occasion"), "occasion", item, is_exit, ~is_exit)
+        .where((F.col("left.group_id") != F.col("right.group_id")) & is_first)
         .selectExpr("left.group_id AS from_group_id", "right.group_id AS to_group_id", "copies")
         .groupBy("from_group_id", "to_group_id")
         .agg(F.sum("copies").alias("movers"))
     )
-    leavers = actions.where(is_exit).groupBy(F.col("group_id").alias("from_group_id")).count()
+    leavers = exits.groupBy(F.col("group_id").alias("from_group_id")).count()
     return skew_join(moves, leavers, "from_group_id").selectExpr(
         *moves.columns, "movers / count AS share_of_leavers"
     )

@@ -29,7 +29,7 @@ def shared_users(links: DataFrame, min_shared: int, min_jaccard: float = 0.0) ->
 
 
 def shared_between(left: DataFrame, right: DataFrame, min_shared: int) -> DataFrame:
-    """As ``shared_users``, with ``group_a`` from ``left`` and another ``group_b`` from ``right``."""
+    """As ``shared_users``, with ``group_a`` from ``left`` and a ``group_b`` from ``right``."""
     sided = left.selectExpr("0 AS side", "group_id", "user_id").union(
         right.selectExpr("1 AS side", "group_id", "user_id")
     )

@@ -96,26 +96,25 @@ def body_fault() -> Column:
 
 
 def inspect_answers(responses: DataFrame) -> DataFrame:
-    """Add what can be told from one row alone: ``fault``, ``is_readable`` and ``body_chars``."""
+    """Add what can be told from one row alone: ``is_readable``, ``body_chars`` and ``fault``.
+
+    The fault is that of ``body_fault``, or 'wrong_shape' for any other unreadable answer.
+    """
+    fault = F.coalesce(body_fault(), F.when(~F.col("is_readable"), "wrong_shape"))
     body_chars = F.length("body").cast("bigint")
-    return responses.withColumns(
-        {"fault": body_fault(), "is_readable": is_readable(), "body_chars": body_chars}
-    )
+    judged = responses.withColumn("is_readable", is_readable())
+    return judged.withColumns({"fault": fault, "body_chars": body_chars})
 
 
 def answer_statuses(inspected: DataFrame, known_replies: DataFrame) -> DataFrame:
     """Each inspected answer once, with its ``deliveries`` and ``status``; no body is shuffled.
 
-    The status is the answer's fault, or else 'wrong_shape', 'superseded' or 'reply'. An answer can
-    also be superseded by one of the ``known_replies`` of earlier runs.
+    The status is the answer's fault, or else 'superseded' or 'reply'. An answer can also be
+    superseded by one of the ``known_replies`` of earlier runs.
     """
     answer = ["response_id", *CALL, "landed_at"]
     best = F.max(F.expr("if(is_readable, response_id, NULL)")).over(Window.partitionBy(*CALL))
-    standing = (
-        F.when(~F.col("is_readable"), "wrong_shape")
-        .when(F.col("response_id") < best, "superseded")
-        .otherwise("reply")
-    )
+    standing = F.when(F.col("response_id") < best, "superseded").otherwise("reply")
     known = known_replies.selectExpr(*answer, "true AS is_readable")
     return (
         inspected.groupBy(*answer, "body_chars", "fault", "is_readable")

@@ -16,6 +16,7 @@ from flocklens.sources.outputs import save
 from flocklens.sources.scratch import materialize, new_folder
 from flocklens.sources.state import Run, StateFolder
 from flocklens.sources.tables import open_tables
+from flocklens.sources.text import without_listed
 
 
 def top_groups(spark: SparkSession, data_dir: str, *, n: int = 20_000) -> DataFrame:
@@ -34,10 +35,15 @@ def similar_groups(
     home_group: int = HOME_GROUP,
     keep: int = audience.SIMILAR_GROUPS,
     min_overlap: int = audience.MIN_OVERLAP,
+    excluded_ids: str | None = None,
 ) -> DataFrame:
-    """Find the groups in which the home group's members make up the largest share, ``k``."""
+    """Find the groups in which the home group's members make up the largest share, ``k``.
+
+    Users on the id list ``excluded_ids`` do not count as members.
+    """
     tables = open_tables(spark, data_dir)
-    inputs = tables["group_members"], tables["subscriptions"], tables["group_info"]
+    members = without_listed(tables["group_members"], excluded_ids)
+    inputs = members, tables["subscriptions"], tables["group_info"]
     return audience.extend_groups(*inputs, home_group, keep, min_overlap)
 
 
@@ -70,13 +76,18 @@ def latest_similar_groups(
 
 
 def score_users(
-    spark: SparkSession, data_dir: str, *, home_group: int = HOME_GROUP, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    home_group: int = HOME_GROUP,
+    excluded_ids: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Score the stored members of the similar groups as prospects, and write ``user_scores``."""
     out_dir = out_dir or new_folder(spark, "scores")
-    similar = materialize(similar_groups(spark, data_dir, home_group=home_group))
-    scores = audience.score_users(open_tables(spark, data_dir)["group_members"], similar)
-    return save(scores, f"{out_dir}/user_scores")
+    similar = similar_groups(spark, data_dir, home_group=home_group, excluded_ids=excluded_ids)
+    members = without_listed(open_tables(spark, data_dir)["group_members"], excluded_ids)
+    return save(audience.score_users(members, materialize(similar)), f"{out_dir}/user_scores")
 
 
 def similar_groups_for_all(

@@ -7,7 +7,7 @@ from flocklens.operators import campaigns
 from flocklens.operators.audience import seed_members
 from flocklens.sources.scratch import materialize, new_folder
 from flocklens.sources.tables import open_tables
-from flocklens.sources.text import write_id_list
+from flocklens.sources.text import without_listed, write_id_list
 
 FIRST_LIST = "wave_1"
 
@@ -73,16 +73,18 @@ def next_campaign_lists(
     *,
     tiles: int = 10,
     home_group: int = HOME_GROUP,
+    excluded_ids: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Rank the scored users who are neither members nor contacted, and cut them into equal lists.
 
-    Each tile becomes an id list, best prospects first, in its own folder of ``lists``.
+    Each tile becomes an id list, best prospects first, in its own folder of ``lists``. Users on
+    the id list ``excluded_ids`` are left out.
     """
     out_dir = out_dir or new_folder(spark, "campaign")
     tables = open_tables(spark, data_dir)
     members = seed_members(tables["group_members"], home_group)
-    inputs = tables["user_scores"], members, tables["campaign_lists"]
+    inputs = without_listed(tables["user_scores"], excluded_ids), members, tables["campaign_lists"]
     prospects = materialize(campaigns.next_campaign_lists(*inputs, tiles))
     write_id_list(prospects, f"{out_dir}/lists", split_by=["tile"], order_by=["place"])
     return prospects

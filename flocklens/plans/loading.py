@@ -38,18 +38,20 @@ def ingest_landing(
         .withColumn("body", F.when(is_wrapped, unwrap_response("body")).otherwise(F.col("body")))
         .withColumn("line", F.when(~has_context, F.col("line")))
     )
-    delivered = lines.where("line IS NULL")
-    answers = delivered.select(*columns_of("responses")).dropDuplicates(["response_id"])
+    delivered, columns = lines.where("line IS NULL"), columns_of("responses")
     store = f"{out_dir}/responses.parquet"
-    report = materialize(answer_statuses(delivered, known_replies=read_like(answers, store)))
-
-    answers = answers.join(report.select("response_id", "status"), "response_id")
-    usable = answers.where("status = 'reply'").drop("status")
-    unusable = answers.where("status NOT IN ('reply', 'superseded')")
-    bad_lines = lines.where("line IS NOT NULL").select("line", "is_corrupt").distinct()
-    append_new(usable, store, "response_id", partition_by=["method", "scan_id"])
-    append_new(unusable, f"{out_dir}/quarantine", "response_id")
-    append_new(bad_lines, f"{out_dir}/bad_lines", "line")
+    # What is stored of older scans can neither repeat nor supersede these answers, and is not read.
+    same_scans = F.col("scan_id") >= F.lit(delivered.select(F.min("scan_id")).first()[0])
+    known = read_like(delivered.select(*columns), store).where(same_scans)
+    report = materialize(answer_statuses(delivered, known))
+
+    usable = delivered.select(*columns).dropDuplicates(["response_id"])
+    usable = usable.join(report.where("status = 'reply'"), "response_id", "left_semi")
+    append_new(usable, store, "response_id", same_scans, partition_by=["method", "scan_id"])
+    unusable = delivered.where("fault IS NOT NULL").selectExpr(*columns, "fault AS status")
+    append_new(unusable.distinct(), f"{out_dir}/quarantine", "response_id", same_scans)
+    bad_lines = lines.where("line IS NOT NULL").select("line", "is_corrupt")
+    append_new(bad_lines.distinct(), f"{out_dir}/bad_lines", "line")
     return report
 
 
@@ -99,19 +101,25 @@ def _load_scans(rows: DataFrame, out_dir: str | None, table: str) -> DataFrame:
 
 
 def load_post_history(
-    spark: SparkSession, data_dir: str, *, tz: str = "UTC", out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tz: str = "UTC",
+    first_scan: int | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Keep every sighting of a post in ``post_history``; loading a scan again replaces only it."""
-    pages = replies(open_tables(spark, data_dir)["responses"], "wall")
+    pages = replies(open_tables(spark, data_dir, first_scan)["responses"], "wall")
     rows = flatten.flatten_posts(pages, tz).select(*flatten.LISTING_ORDER, *columns_of("posts"))
     return _load_scans(rows, out_dir, "post_history")
 
 
 def load_reaction_history(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, first_scan: int | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each scan's distinct likes and reposts in ``reaction_history``, gaps or not."""
-    pages = flatten.reaction_pages(replies(open_tables(spark, data_dir)["responses"], "reactions"))
+    responses = open_tables(spark, data_dir, first_scan)["responses"]
+    pages = flatten.reaction_pages(replies(responses, "reactions"))
     rows = dedupe_reactions(flatten.flatten_reactions(pages), per=["scan_id"])
     return _load_scans(rows, out_dir, "reaction_history")
 

@@ -15,6 +15,7 @@ from flocklens.operators.audience import group_subscriptions, seed_interests, se
 from flocklens.sources.outputs import report_figures, save
 from flocklens.sources.scratch import materialize, new_folder
 from flocklens.sources.tables import open_tables
+from flocklens.sources.text import write_id_list
 
 CUTOFF = "2024-03-01"
 
@@ -143,11 +144,17 @@ def segment_audience(
     return segmented
 
 
-def flag_suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the accounts whose joining, following and liking look automated, with the reasons.
+def flag_suspicious_accounts(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Rate how automated each account's joining, following and liking look, and flag the bots.
 
-    An anti join on ``user_id`` keeps them out of affinity scores and campaign lists.
+    The flagged accounts are written as the id list ``suspicious_ids``. Passing it as
+    ``excluded_ids`` keeps them out of affinities, user scores and campaign lists.
     """
+    out_dir = out_dir or new_folder(spark, "accounts")
     tables = open_tables(spark, data_dir)
     inputs = tables["subscriptions"], tables["group_growth"], tables["reactions"]
-    return suspicious.flag_accounts(suspicious.account_activity(*inputs))
+    accounts = suspicious.flag_accounts(suspicious.account_activity(*inputs))
+    write_id_list(accounts.where("is_suspicious"), f"{out_dir}/suspicious_ids")
+    return accounts

@@ -2,7 +2,7 @@
 
 Each job advances the state folder ``state_dir`` by one version and returns a report, which costs
 nothing unless it is read. Running a job again on its own output changes nothing, and a stopped job
-is finished by starting it again.
+is finished by starting it again. ``first_scan`` spares a routine run from reading older scans.
 """
 
 from collections.abc import Callable, Sequence
@@ -32,7 +32,12 @@ STATE = ("group_members", "group_growth", "subscriptions", "group_info", "posts"
 
 
 def refresh_members(
-    spark: SparkSession, data_dir: str, *, groups: Targets = None, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    groups: Targets = None,
+    first_scan: int | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Apply each group's newest complete member scan, and log who entered and who left.
 
@@ -40,7 +45,7 @@ def refresh_members(
     table ``members_audit`` and removes nobody. Reports every membership with its ``status``.
     """
     steps = refresh_steps.member_steps(lambda run: groups)
-    run = StateFolder(spark, state_dir, data_dir).apply("members", steps, groups)
+    run = StateFolder(spark, state_dir, data_dir, first_scan).apply("members", steps, groups)
     scope = refresh_steps.member_scope(run)
     return merge.merge_members(run.before["group_members"], run["staging_members"], scope)
 
@@ -55,6 +60,7 @@ def refresh_subscriptions(
     *,
     users_view: str | None = None,
     home_group: int = HOME_GROUP,
+    first_scan: int | None = None,
     state_dir: str | None = None,
 ) -> DataFrame:
     """Update the groups and users that an audience follows, and log the changes.
@@ -65,7 +71,7 @@ def refresh_subscriptions(
     steps = refresh_steps.subscription_steps(
         (lambda run: select_audience(spark, users_view)) if users_view else _members_of(home_group)
     )
-    state = StateFolder(spark, state_dir, data_dir)
+    state = StateFolder(spark, state_dir, data_dir, first_scan)
     run = state.apply("subscriptions", steps, (users_view, home_group))
     staged = run["staging_subscriptions"], run["staging_sections"]
     return merge.merge_subscriptions(run.before["subscriptions"], *staged)
@@ -76,11 +82,12 @@ def refresh_group_info(
     data_dir: str,
     *,
     max_groups: int = ROUTINE_GROUPS,
+    first_scan: int | None = None,
     state_dir: str | None = None,
 ) -> DataFrame:
     """Upsert the names and sizes of the most subscribed groups, and report each group's status."""
     steps = refresh_steps.group_steps(max_groups)
-    run = StateFolder(spark, state_dir, data_dir).apply("groups", steps, max_groups)
+    run = StateFolder(spark, state_dir, data_dir, first_scan).apply("groups", steps, max_groups)
     return merge.merge_groups(run.before["group_info"], run["staging_groups"])
 
 
@@ -90,6 +97,7 @@ def refresh_walls(
     *,
     walls: Targets = None,
     tz: str = "UTC",
+    first_scan: int | None = None,
     state_dir: str | None = None,
 ) -> DataFrame:
     """Update the last ten days' posts of each wall together with their likes and reposts.
@@ -99,14 +107,18 @@ def refresh_walls(
     was ``refreshed`` and how many reactions it now has.
     """
     steps = refresh_steps.wall_steps(walls, tz)
-    run = StateFolder(spark, state_dir, data_dir).apply("walls", steps, (walls, tz))
+    run = StateFolder(spark, state_dir, data_dir, first_scan).apply("walls", steps, (walls, tz))
     refreshed = run["staging_posts"].selectExpr(*POST, "true AS refreshed")
     posts = run["posts"].distinct().join(refreshed, POST, "left").fillna(False, ["refreshed"])
     return with_reaction_counts(posts, run["reactions"])
 
 
 def merge_reactions(
-    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_scan: int | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Apply the newest gapless list of every rescanned post, however old the post is.
 
@@ -118,7 +130,7 @@ def merge_reactions(
         refresh_steps.stage_reactions(run, pages)
 
     steps = {"stage_reactions": stage, "merge_reactions": refresh_steps.merge_staged_reactions}
-    run = StateFolder(spark, state_dir, data_dir).apply("reactions", steps)
+    run = StateFolder(spark, state_dir, data_dir, first_scan).apply("reactions", steps)
     scope = refresh_steps.reaction_scope(run)
     return merge.merge_reactions(run.before["reactions"], run["staging_reactions"], scope)
 
@@ -160,6 +172,7 @@ def extend_audience(
     *,
     home_group: int = HOME_GROUP,
     run_time: Moment | None = None,
+    first_scan: int | None = None,
     state_dir: str | None = None,
 ) -> DataFrame:
     """Go from the home group to scored prospects, refreshing each input on the way.
@@ -169,8 +182,8 @@ def extend_audience(
     scan; refreshes those groups' members; and stores and returns their ``user_scores``.
     """
     steps = extension_steps(home_group, run_time)
-    run = StateFolder(spark, state_dir, data_dir).apply("extension", steps, (home_group, run_time))
-    return run["user_scores"]
+    state = StateFolder(spark, state_dir, data_dir, first_scan)
+    return state.apply("extension", steps, (home_group, run_time))["user_scores"]
 
 
 def _count_changes(run: Run, table: str, walls_ran: bool) -> DataFrame:
@@ -219,6 +232,7 @@ def run_refresh_cycle(
     *,
     jobs: Sequence[str] = CYCLE_JOBS,
     home_group: int = HOME_GROUP,
+    first_scan: int | None = None,
     state_dir: str | None = None,
 ) -> DataFrame:
     """Run the refresh jobs, each on what the earlier ones left, and publish the result as a whole.
@@ -227,7 +241,7 @@ def run_refresh_cycle(
     many distinct rows each table gained and lost, and keeps that in table ``cycle_history``.
     """
     steps = cycle_steps(jobs, home_group)
-    state = StateFolder(spark, state_dir, data_dir)
+    state = StateFolder(spark, state_dir, data_dir, first_scan)
     state.current().check(["responses", "monitored_groups", *STATE])
     run = state.apply("cycle", steps, home_group)
     return run["cycle_history"].where(F.col("version") == run.version).drop("version", "jobs")

@@ -4,7 +4,7 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from flocklens.sources import files
 
@@ -33,9 +33,18 @@ def replace_partitions(rows: DataFrame, folder: str, column: str) -> DataFrame:
     return read_like(rows, folder)
 
 
-def append_new(rows: DataFrame, folder: str, key: str, partition_by: Sequence[str] = ()) -> None:
-    """Append the rows whose ``key`` the table lacks, so that repeating the call adds nothing."""
-    new = rows.join(read_like(rows, folder).select(key), key, "left_anti")
+def append_new(
+    rows: DataFrame,
+    folder: str,
+    key: str,
+    among: Column | str = "true",
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Append the rows whose ``key`` the table lacks, so that repeating the call adds nothing.
+
+    The condition ``among`` narrows where in the table such a key could be.
+    """
+    new = rows.join(read_like(rows, folder).where(among).select(key), key, "left_anti")
     writer = new.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     writer.mode("append").parquet(folder)
 

@@ -102,11 +102,15 @@ class StateFolder:
     """A folder of maintained tables. Those it does not hold yet are read from ``data_dir``."""
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, data_dir: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        data_dir: str | None = None,
+        first_scan: int | None = None,
     ) -> None:
         self.spark = spark
         self.folder = files.qualify(spark, folder or new_folder(spark, "state"))
-        self.inputs = open_tables(spark, data_dir) if data_dir else Tables(spark, {})
+        self.inputs = open_tables(spark, data_dir, first_scan) if data_dir else Tables(spark, {})
 
     def current(self) -> Tables:
         """The tables as the last finished run left them."""

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +34,8 @@ class Location:
     """The Parquet folders that make up one table.
 
     Each folder in ``patches`` lists some values of ``key`` together with the rows that replace
-    all earlier rows of those keys. ``is_input`` marks files that belong to somebody else.
+    all earlier rows of those keys. ``is_input`` marks files that belong to somebody else, and
+    only the rows that meet ``condition`` are read.
     """
 
     schema: str
@@ -42,6 +43,7 @@ class Location:
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     is_input: bool = False
+    condition: str = "true"
 
 
 @dataclass
@@ -58,9 +60,9 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         location = self.locations[name]
         rows = self.spark.read.schema(location.schema).parquet(*location.folders)
-        if not location.patches:
-            return rows
-        return with_replaced_keys(rows, *self.patched_part(name))
+        if location.patches:
+            rows = with_replaced_keys(rows, *self.patched_part(name))
+        return rows.where(location.condition)
 
     def patched_part(self, name: str) -> tuple[DataFrame, DataFrame]:
         """The rows that a table's patches add up to, and the keys that they stand for."""
@@ -126,14 +128,19 @@ def latest_version(spark: SparkSession, folder: str) -> int:
     return present
 
 
-def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """The current tables of a state folder, or else the ``<table>.parquet`` inputs in a folder."""
+def open_tables(spark: SparkSession, folder: str, first_scan: int | None = None) -> Tables:
+    """The current tables of a state folder, or else the ``<table>.parquet`` inputs in a folder.
+
+    With ``first_scan``, the answers of older scans are left out of ``responses`` unread.
+    """
     folder = files.qualify(spark, folder)
-    version = latest_version(spark, folder)
-    if version:
-        return Tables.load(spark, version_file(folder, version))
-    locations = {
-        name: Location(schema, [f"{folder}/{name}.parquet"], is_input=True)
-        for name, schema in TABLES.items()
-    }
-    return Tables(spark, locations)
+    if version := latest_version(spark, folder):
+        tables = Tables.load(spark, version_file(folder, version))
+    else:
+        tables = Tables(spark, {})
+        for name, schema in TABLES.items():
+            tables.locations[name] = Location(schema, [f"{folder}/{name}.parquet"], is_input=True)
+    if "responses" in tables:
+        wanted = "true" if first_scan is None else f"scan_id >= {first_scan:d}"
+        tables.locations["responses"] = replace(tables.locations["responses"], condition=wanted)
+    return tables

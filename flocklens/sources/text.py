@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flocklens.functions.ids import parse_id
 from flocklens.operators.ordering import with_position
+from flocklens.operators.skew import outside
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -27,6 +28,13 @@ def read_id_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.coalesce(parse_id("value"), refusal).alias("user_id"))
 
 
+def without_listed(rows: DataFrame, path: str | None) -> DataFrame:
+    """The rows whose ``user_id`` is not on the id list at ``path``; all rows if there is none."""
+    if path is None:
+        return rows
+    return outside(rows, read_id_list(rows.sparkSession, path), ["user_id"])
+
+
 def write_id_list(
     users: DataFrame, path: str, split_by: Sequence[str] = (), order_by: Sequence[str] = ()
 ) -> None:

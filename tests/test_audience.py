@@ -30,6 +30,12 @@ def test_affinity_is_the_overlap_as_a_share_of_the_other_group(spark, data_dir):
     assert rows(scores) == [(8, 20, 0.5, 1, 0.75), (9, 10, 0.25, 1, 0.25)]
 
 
+def test_excluded_users_neither_count_nor_get_a_score(spark, data_dir, tmp_path):
+    (tmp_path / "bots").write_text("1\n9\n")
+    scores = audience.score_users(spark, data_dir, excluded_ids=str(tmp_path / "bots"))
+    assert rows(scores) == [(8, 10, 2 / 12, 1, 2 / 12)]
+
+
 def test_repeating_a_run_replaces_only_its_own_rows(spark, data_dir, tmp_path):
     for times in (["2024-01-15", "2024-02-01"], ["2024-02-01", "2023-01-01"]):
         latest = audience.latest_similar_groups(

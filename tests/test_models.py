@@ -10,7 +10,7 @@ import pytest
 
 from flocklens.functions.times import moment
 from flocklens.models import churn, conversion, lookalike, recommend
-from flocklens.plans import predictions
+from flocklens.plans import campaigns, predictions
 from flocklens.plans.campaigns_sql import SENDS
 from flocklens.plans.common_sql import HOME, LINKS, STATES, WALL_POSTS
 from flocklens.sources.tables import open_tables
@@ -199,7 +199,8 @@ def test_bots_are_flagged_but_not_a_devoted_fan(spark, tmp_path):
     crowd = [(user, random.randrange(500)) for user in range(300) for _ in range(1 + user % 5)]
     hops = [(hopper, group) for group in range(90)]
     folder = write_tables(
-        tmp_path,
+        tmp_path / "in",
+        user_scores=[(user, 2, 0.5, 3, 0.5) for user in (collector, hopper, fan)],
         subscriptions=[(u, 1, g) for u, g in crowd + [(collector, g) for g in range(500)]]
         + [(fan, 1, 1)] * 500,
         group_growth=[(group, fan, "enter", at("01-01")) for group in range(500)]
@@ -207,7 +208,12 @@ def test_bots_are_flagged_but_not_a_devoted_fan(spark, tmp_path):
         reactions=[(1, u, 1, g, 1, 0, None) for u, g in set(crowd)]
         + [(1, fan, 1, 1, post, 0, at("02-01")) for post in range(900)],
     )
-    assert rows(predictions.flag_suspicious_accounts(spark, folder), "user_id", "reasons") == [
+    accounts = predictions.flag_suspicious_accounts(spark, folder, out_dir=str(tmp_path))
+    assert accounts.count() == 303
+    assert rows(accounts.where("is_suspicious"), "user_id", "reasons") == [
         (collector, "groups_followed"),
         (hopper, "groups_joined, groups_left"),
     ]
+    bots = str(tmp_path / "suspicious_ids")
+    invited = campaigns.next_campaign_lists(spark, folder, excluded_ids=bots)
+    assert rows(invited, "user_id") == [(fan,)]

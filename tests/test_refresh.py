@@ -110,6 +110,12 @@ def test_new_posts_never_appear_beside_old_reactions(spark, data_dir, state_dir)
     assert rows(state.current()["reactions"].where("is_like = 1"), "actor_id") == [(5,), (6,)]
 
 
+def test_scans_before_the_first_wanted_one_are_not_applied(spark, data_dir, state_dir):
+    report = refresh.refresh_members(spark, data_dir, first_scan=2, state_dir=state_dir)
+    assert rows(report, "status") == [("kept",)] * 2
+    assert open_tables(spark, state_dir)["responses"].count() == len(landed())
+
+
 def test_subscriptions_are_refreshed_for_the_users_of_a_view(spark, data_dir, frame):
     frame("user_id", [(3,)]).createOrReplaceTempView("wanted")
     report = refresh.refresh_subscriptions(spark, data_dir, users_view="wanted")
