@@ -41,6 +41,11 @@ def compare(
     )
 
 
+def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``compare`` that only one side has."""
+    return compare(old, new, key).where("in_old <> in_new")
+
+
 def _with_status(
     compared: DataFrame, scope: DataFrame, on: Sequence[str], added: str, removed: str, salts: int
 ) -> DataFrame:
@@ -54,41 +59,37 @@ def _with_status(
     return judged.withColumn("status", status)
 
 
-def _merge_links(
-    current: DataFrame,
-    snapshot: DataFrame,
-    scope: DataFrame,
-    key: Sequence[str],
-    on: Sequence[str],
-    salts: int,
+def _link_statuses(
+    compared: DataFrame, scope: DataFrame, on: Sequence[str], salts: int = SALTS
 ) -> DataFrame:
-    judged = _with_status(compare(current, snapshot, key), scope, on, "enter", "exit", salts)
+    key = compared.drop("in_old", "in_new").columns
+    judged = _with_status(compared, scope, on, "enter", "exit", salts)
     return judged.selectExpr(*key, "status", "if(status = 'kept', NULL, run_time) AS action_dt")
 
 
-def _as_log(merged: DataFrame) -> DataFrame:
-    return merged.where("status <> 'kept'").withColumnRenamed("status", "action_type")
-
-
 def merge_members(current: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
     """Each membership once, as 'enter', 'exit' or 'kept'. All but the exits are the next table."""
-    return _merge_links(current, snapshot, scope, MEMBERSHIP, ["group_id"], SALTS)
+    return _link_statuses(compare(current, snapshot, MEMBERSHIP), scope, ["group_id"])
 
 
 def member_changes(current: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
     """The enters and exits of the groups in scope, as rows of the growth log."""
-    return _as_log(merge_members(within(current, scope, ["group_id"]), snapshot, scope))
+    changed = differences(within(current, scope, ["group_id"]), snapshot, MEMBERSHIP)
+    return _link_statuses(changed, scope, ["group_id"]).withColumnRenamed("status", "action_type")
 
 
 def merge_subscriptions(current: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
-    """Every subscription, once, as 'enter', 'exit' or 'kept'; scope is per user and section."""
-    return _merge_links(current, snapshot, scope, SUBSCRIPTION, SUBSCRIPTION_SECTION, salts=1)
+    """Each subscription once, as 'enter', 'exit' or 'kept'; scope is per user and section."""
+    compared = compare(current, snapshot, SUBSCRIPTION)
+    return _link_statuses(compared, scope, SUBSCRIPTION_SECTION, salts=1)
 
 
 def subscription_changes(current: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
     """The enters and exits of the sections in scope, as rows of the subscription log."""
-    scanned = within(current, scope, SUBSCRIPTION_SECTION, salts=1)
-    return _as_log(merge_subscriptions(scanned, snapshot, scope))
+    rescanned = within(current, scope, SUBSCRIPTION_SECTION, salts=1)
+    changed = differences(rescanned, snapshot, SUBSCRIPTION)
+    changes = _link_statuses(changed, scope, SUBSCRIPTION_SECTION, salts=1)
+    return changes.withColumnRenamed("status", "action_type")
 
 
 def merge_rescanned(current: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:

@@ -9,19 +9,19 @@ SALTS = 16
 TILE_SIZE = 64
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, from file sizes. Nothing is computed."""
     return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def affordable_salts(stored: DataFrame, per_key: DataFrame) -> int:
     """As many salts as keep the copies of ``per_key`` smaller than a table read from files."""
-    return max(1, min(SALTS, _estimated_bytes(stored) // (_estimated_bytes(per_key) + 1)))
+    return max(1, min(SALTS, estimated_bytes(stored) // (estimated_bytes(per_key) + 1)))
 
 
 def skew_join(

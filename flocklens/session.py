@@ -10,7 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting when every partition of one side has turned out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Loops and streams run the same plans again and again; keep their compiled code.
+    # Loops and streams run the same plans again and again; keep and share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     # The streams accept rows however late they are, so their state belongs on disk.

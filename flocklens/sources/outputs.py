@@ -27,8 +27,7 @@ def save(rows: DataFrame, folder: str) -> DataFrame:
 
 def replace_partitions(rows: DataFrame, folder: str, column: str) -> DataFrame:
     """Replace the partitions that ``rows`` fall in, keep the others, and return the whole table."""
-    # Rebalancing gathers a small partition in one file and splits a large one over many tasks.
-    writer = rows.hint("rebalance", column).write.partitionBy(column)
+    writer = rows.write.partitionBy(column)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
     return read_like(rows, folder)
 
@@ -45,6 +44,7 @@ def append_new(
     The condition ``among`` narrows where in the table such a key could be.
     """
     new = rows.join(read_like(rows, folder).where(among).select(key), key, "left_anti")
+    # Rebalancing gathers a small partition in one file and splits a large one over many tasks.
     writer = new.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     writer.mode("append").parquet(folder)
 

@@ -14,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flocklens.operators.skew import estimated_bytes
 from flocklens.sources import files
 from flocklens.sources.scratch import new_folder
 from flocklens.sources.tables import (
@@ -30,6 +31,9 @@ log = logging.getLogger(__name__)
 
 # Once a table has this many appends or patches they are folded into one; its bulk is left alone.
 MAX_PIECES = 24
+# Patches are merged into the bulk once they exceed half of it, and this many bytes. Reading a table
+# thus never costs much more than its size, and rewriting it never much more than its changes.
+MIN_REWRITE_BYTES = 64 * 2**20
 
 
 class Run(Tables):
@@ -80,8 +84,13 @@ class Run(Tables):
         patches = location.patches
         if len(patches) >= MAX_PIECES:
             patches = [self._write(name, as_patch(*self.patched_part(name), patch_no=0))]
-        added = self._write(name, as_patch(rows, keys, patch_no=len(patches)))
-        self.locations[name] = replace(location, patches=[*patches, added], key=key)
+        patches = [*patches, self._write(name, as_patch(rows, keys, patch_no=len(patches)))]
+        self.locations[name] = replace(location, patches=patches, key=key)
+
+        reader = self.spark.read.schema(location.schema)
+        bulk_bytes = estimated_bytes(reader.parquet(*location.folders))
+        if estimated_bytes(reader.parquet(*patches)) > max(bulk_bytes / 2, MIN_REWRITE_BYTES):
+            self.replace(name, self[name])
 
     def as_first_seen(self, name: str, by: str) -> DataFrame:
         """The table as it stood when job ``by`` first asked for it here. No rows are copied."""

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -66,24 +66,37 @@ class Landed:
     def __init__(self, run: Run, stream_name: str, method: str, batch: DataFrame) -> None:
         table = f"{stream_name}_landed_{method}"
         self.new = run.append(table, replies(batch, method))
-        self._all = run[table]
-
-    def replies(self, first_scan: int | None = None) -> DataFrame:
-        """The replies as they now stand, from ``first_scan`` on. A redelivered one is repeated."""
-        answers = self._since(first_scan)
-        best = f"max(response_id) OVER (PARTITION BY {', '.join(CALL)}) AS best"
-        attempts = answers.select(*CALL, "response_id").distinct().selectExpr("response_id", best)
-        return outside(answers, attempts.where("response_id < best"), ["response_id"], salts=1)
-
-    def touched(self, first_scan: int | None) -> DataFrame:
-        """The new answers and all earlier ones to the same calls, whose content may be void now."""
-        answers = self._since(first_scan).withColumn("call", F.struct(*CALL))
-        return within(answers, self.new.select(F.struct(*CALL).alias("call")), ["call"], salts=1)
-
-    def _since(self, first_scan: int | None) -> DataFrame:
-        return self._all if first_scan is None else self._all.where(F.col("scan_id") >= first_scan)
-
-
-def lowest_scan(rows: DataFrame) -> int | None:
-    """The lowest ``scan_id`` among the rows; None if there are none."""
-    return rows.select(F.min("scan_id")).first()[0]
+        self.first_scan: int | None = self.new.select(F.min("scan_id")).first()[0]
+        self._answers = run[table]
+        # Retries are few, and finding them by id once spares shuffling any payload for them.
+        self._just_overtaken = run.append(f"{table}_overtaken", self._find_overtaken())
+        self._overtaken = run[f"{table}_overtaken"]
+
+    def all_replies(self) -> DataFrame:
+        """The replies as they now stand. One that was delivered in two batches is repeated."""
+        return outside(self._answers, self._overtaken, ["response_id"], salts=1)
+
+    def replies_since(self, first_scan: int | None) -> DataFrame:
+        """Those of ``first_scan`` and later scans; none at all if there is no such scan."""
+        return _since(self.all_replies(), first_scan)
+
+    def touched(self) -> DataFrame:
+        """The new answers and those that they overtook, whose content is void now."""
+        recent = _since(self._answers, self.first_scan)
+        return self.new.union(within(recent, self._just_overtaken, ["response_id"], salts=1))
+
+    def _find_overtaken(self) -> DataFrame:
+        call = Window.partitionBy(*CALL)
+        is_overtaken = F.col("response_id") < F.max("response_id").over(call)
+        return (
+            _since(self._answers, self.first_scan)
+            .selectExpr(*CALL, "response_id", "false AS is_new")
+            .union(self.new.selectExpr(*CALL, "response_id", "true"))
+            .withColumn("matters", is_overtaken & F.bool_or("is_new").over(call))
+            .where("matters")
+            .select("response_id")
+        )
+
+
+def _since(answers: DataFrame, first_scan: int | None) -> DataFrame:
+    return answers.where(F.col("scan_id") >= F.lit(first_scan))

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from flocklens.operators.audits import audit_members, latest_complete_scans
 from flocklens.operators.flatten import flatten_members
 from flocklens.operators.history import chain_scans, changes_between_scans
-from flocklens.operators.merge import compare
+from flocklens.operators.merge import differences
 from flocklens.operators.ordering import last_per
 from flocklens.operators.skew import outside, within
 from flocklens.operators.targets import Targets, monitored_groups, restrict_to_targets
 from flocklens.schemas import MEMBERSHIP
 from flocklens.sources.state import Run, StateFolder
-from flocklens.streaming.batches import Landed, lowest_scan, maintain
+from flocklens.streaming.batches import Landed, maintain
 
 _NAME = "member_stream"
 _SCAN = ["group_id", "scan_id"]
@@ -40,7 +40,7 @@ def stream_member_changes(
 
 def _batches_of(landed: Landed, scans: DataFrame, first_scan: int | None) -> DataFrame:
     keys = scans.selectExpr("group_id AS key_id", "scan_id")
-    return within(landed.replies(first_scan), keys, ["key_id", "scan_id"])
+    return within(landed.replies_since(first_scan), keys, ["key_id", "scan_id"])
 
 
 def _applied_chain(audits: DataFrame) -> DataFrame:
@@ -60,13 +60,13 @@ def _applied_chain(audits: DataFrame) -> DataFrame:
 
 def _apply(run: Run, landed: Landed) -> None:
     """Audit the scans that the batch touched, and redo the links of the chain that this altered."""
-    touched = landed.new.selectExpr("key_id AS group_id", "scan_id").distinct()
-    audit = audit_members(_batches_of(landed, touched, lowest_scan(landed.new)))
+    touched = landed.new.selectExpr("key_id AS group_id", "scan_id")
+    audit = audit_members(_batches_of(landed, touched, landed.first_scan))
     run.append(f"{_NAME}_audits", audit.withColumn("version", F.lit(run.version)))
     audits = within(run[f"{_NAME}_audits"], touched, ["group_id"], salts=1)
 
     old, new = _applied_chain(audits.where(F.col("version") < run.version)), _applied_chain(audits)
-    links = run.replace("staging_links", compare(old, new, new.columns).where("in_old <> in_new"))
+    links = run.replace("staging_links", differences(old, new, new.columns))
     first_scan, from_start = links.selectExpr(
         "min(least(scan_id, previous_scan_id))", "bool_or(previous_scan_id IS NULL)"
     ).first()

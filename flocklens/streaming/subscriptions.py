@@ -9,7 +9,7 @@ from flocklens.operators.skew import skew_join, within
 from flocklens.schemas import SUBSCRIPTION, SUBSCRIPTION_SECTION
 from flocklens.sources.state import Run, StateFolder
 from flocklens.sources.tables import Tables
-from flocklens.streaming.batches import Landed, lowest_scan, maintain
+from flocklens.streaming.batches import Landed, maintain
 
 _NAME = "subscription_stream"
 
@@ -36,15 +36,15 @@ def _latest_sections(keys: DataFrame, replies: DataFrame) -> DataFrame:
 def _update(run: Run, batch: DataFrame) -> None:
     stored = run.as_first_seen("subscriptions", by=_NAME)
     landed = Landed(run, _NAME, "subscriptions", batch)
-    first_scan = lowest_scan(landed.new)
-    keys = subscription_sections(landed.touched(first_scan)).select(*SUBSCRIPTION_SECTION)
-    sections = run.replace("staging_sections", _latest_sections(keys, landed.replies(first_scan)))
+    keys = subscription_sections(landed.touched()).select(*SUBSCRIPTION_SECTION)
+    newest = _latest_sections(keys, landed.replies_since(landed.first_scan))
+    sections = run.replace("staging_sections", newest)
 
     # Older scans and the stored rows matter only if a retry has taken a section back.
     withdrawn = sections.where("scan_id IS NULL").select(*SUBSCRIPTION_SECTION)
     restored = stored.limit(0)
     if not withdrawn.isEmpty():
-        older = _latest_sections(withdrawn, landed.replies())
+        older = _latest_sections(withdrawn, landed.all_replies())
         standing = sections.where("scan_id IS NOT NULL")
         sections = run.replace("staging_sections", standing.union(older))
         restored = within(stored, sections.where("scan_id IS NULL"), SUBSCRIPTION_SECTION)

@@ -13,13 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from flocklens.functions.ids import split_id
 from flocklens.operators import flatten
 from flocklens.operators.audits import SCANNED_LIST, reaction_lists
-from flocklens.operators.merge import compare, merge_rescanned
+from flocklens.operators.merge import differences, merge_rescanned
 from flocklens.operators.skew import within
 from flocklens.operators.walls import WALL_POST, with_reaction_counts
 from flocklens.schemas import POST, columns_of
 from flocklens.sources.state import Run, StateFolder
 from flocklens.sources.tables import Tables
-from flocklens.streaming.batches import Landed, lowest_scan, maintain
+from flocklens.streaming.batches import Landed, maintain
 
 _SIGHTING = ["scan_id", *WALL_POST]
 _METHODS = ["wall", "reactions"]
@@ -68,21 +68,21 @@ def _recent(wall_pages: DataFrame) -> DataFrame:
 def _track(run: Run, batch: DataFrame, table: str) -> tuple[DataFrame, Landed]:
     """Bring the sightings that the batch touches up to date; return them and the reaction pages."""
     walls, reactions = Landed(run, table, "wall", batch), Landed(run, table, "reactions", batch)
-    first_scan = lowest_scan(walls.new.select("scan_id").union(reactions.new.select("scan_id")))
+    first_scan = min({walls.first_scan, reactions.first_scan} - {None}, default=None)
     touched = (
-        _recent(walls.touched(first_scan))
+        _recent(walls.touched())
         .select(*_SIGHTING)
-        .union(flatten.reaction_pages(reactions.touched(first_scan)).select(*_SIGHTING))
+        .union(flatten.reaction_pages(reactions.touched()).select(*_SIGHTING))
     )
     touched = run.replace("staging_sightings", touched.distinct())
 
     post = F.max_by(F.struct(*columns_of("posts")), F.struct("page_offset", "item_no"))
     sightings = (
-        within(_recent(walls.replies(first_scan)), touched, _SIGHTING, salts=1)
+        within(_recent(walls.replies_since(first_scan)), touched, _SIGHTING, salts=1)
         .groupBy(*_SIGHTING)
         .agg(post.alias("post"), F.max("landed_at").alias("seen_at"))
     )
-    pages = flatten.reaction_pages(reactions.replies(first_scan))
+    pages = flatten.reaction_pages(reactions.replies_since(first_scan))
     lists = (
         reaction_lists(within(pages.drop("items"), touched, _SIGHTING, salts=1))
         .where("is_gapless")
@@ -125,8 +125,7 @@ def _update(run: Run, batch: DataFrame) -> None:
     # A null scan_id means that a retry has taken the last source back: the stored rows return.
     changed = run.replace(
         "staging_sources",
-        compare(old, new, new.columns)
-        .where("in_old <> in_new")
+        differences(old, new, new.columns)
         .groupBy(*WALL_POST, "kind")
         .agg(F.expr("max(if(in_new, scan_id, NULL)) AS scan_id")),
     )
@@ -145,7 +144,8 @@ def _update(run: Run, batch: DataFrame) -> None:
 
     lists = changed.where("kind <> 'post'")
     sources = lists.select(*flatten.reaction_list_columns(), "scan_id")
-    pages = within(flatten.reaction_pages(landed.replies(first_scan)), lists, SCANNED_LIST, salts=1)
+    pages = flatten.reaction_pages(landed.replies_since(first_scan))
+    pages = within(pages, lists, SCANNED_LIST, salts=1)
     scope = pages.select(*flatten.reaction_list_columns(), "run_time").distinct()
     merged = merge_rescanned(run["reactions"], flatten.flatten_reactions(pages), scope)
     patch("reactions", merged.where("status <> 'withdrawn'").drop("status"), sources)

@@ -36,6 +36,17 @@ def test_later_patches_win_and_survive_folding(folder, frame, monkeypatch):
     assert plain not in folder.obsolete_folders()
 
 
+def test_a_table_is_rewritten_once_its_patches_outgrow_it(spark, folder, monkeypatch):
+    monkeypatch.setattr(state, "MIN_REWRITE_BYTES", 0)
+    patches = []
+    for group, size in [(1, 50_000), (2, 100), (3, 40_000)]:
+        users = spark.range(size).selectExpr(f"{group}L AS group_id", "xxhash64(id) AS user_id")
+        patch = methodcaller("patch", "group_members", users, users.select("group_id").distinct())
+        patches.append(len(folder.apply("job", {"p": patch}).locations["group_members"].patches))
+    assert patches == [0, 1, 0]
+    assert folder.current()["group_members"].count() == 90_100
+
+
 def test_appends_are_folded_without_touching_the_bulk(folder, frame, monkeypatch):
     monkeypatch.setattr(state, "MAX_PIECES", 2)
     layouts = []
