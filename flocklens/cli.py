@@ -133,7 +133,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = jobs()[args.name](spark, args.input, **dict(args.set))
+    job, settings = jobs()[args.name], dict(args.set)
+    if unknown := settings.keys() - (job.__kwdefaults__ or {}).keys():
+        known = ", ".join(job.__kwdefaults__ or ["none"])
+        raise SystemExit(f"{args.name} has no setting {', '.join(sorted(unknown))}; it has {known}")
+    result = job(spark, args.input, **settings)
     if args.output:
         save(result, args.output)
     else:

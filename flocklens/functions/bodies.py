@@ -8,7 +8,7 @@ the same pass.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flocklens.functions.columns import ColumnOrName, as_column
+from flocklens.functions.columns import ColumnOrName, as_column, once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -21,8 +21,7 @@ def _parse_envelope(body: ColumnOrName, fields: str) -> Column:
 def parse_json(body: ColumnOrName, schema: str) -> Column:
     """The body as a value of ``schema``; null if it is malformed or of another outer type."""
     envelope = _parse_envelope(body, f"value {schema}, is_whole boolean")
-    # Passing the envelope through a lambda parses it once although two of its fields are read.
-    return F.transform(F.array(envelope), lambda it: F.when(it["is_whole"], it["value"]))[0]
+    return once(envelope, lambda it: F.when(it["is_whole"], it["value"]))
 
 
 def parse_mixed_array(body: ColumnOrName, entry_schema: str) -> Column:

@@ -1,5 +1,7 @@
 """Small helpers shared by the other expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, with ``costly`` evaluated once however often ``use`` mentions it."""
+    return F.transform(F.array(costly), use)[0]
+
+
 def total(column: ColumnOrName) -> Column:
     """A sum that is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(column), F.lit(0))

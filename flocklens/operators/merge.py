@@ -92,12 +92,12 @@ def subscription_changes(current: DataFrame, snapshot: DataFrame, scope: DataFra
     return changes.withColumnRenamed("status", "action_type")
 
 
-def merge_rescanned(current: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
+def merge_rescanned(rescanned: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
     """The reactions in scope, which is per post and kind, as 'added', 'withdrawn' or 'kept'.
 
-    An added reaction was first seen at its list's ``run_time``; the others keep their time.
+    ``rescanned`` holds the stored reactions in scope. An added reaction was first seen at its
+    list's ``run_time``; the others keep their time.
     """
-    rescanned = within(current, scope, REACTION_LIST)
     compared = compare(rescanned, snapshot, REACTION, carry=["first_seen_dt"])
     judged = _with_status(compared, scope, REACTION_LIST, "added", "withdrawn", SALTS)
     first_seen = "if(in_old, first_seen_dt, run_time) AS first_seen_dt"
@@ -107,7 +107,8 @@ def merge_rescanned(current: DataFrame, snapshot: DataFrame, scope: DataFrame) -
 def merge_reactions(current: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
     """Every reaction with its status. All but the withdrawn ones are the next table."""
     untouched = outside(current, scope, REACTION_LIST).withColumn("status", F.lit("kept"))
-    return merge_rescanned(current, snapshot, scope).unionByName(untouched)
+    rescanned = within(current, scope, REACTION_LIST)
+    return merge_rescanned(rescanned, snapshot, scope).unionByName(untouched)
 
 
 def merge_groups(current: DataFrame, snapshot: DataFrame) -> DataFrame:

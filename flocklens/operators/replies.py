@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flocklens import schemas
 from flocklens.functions.bodies import has_field, is_well_formed, parse_json, parse_mixed_array
+from flocklens.functions.columns import once
 from flocklens.operators.ordering import last_per
 
 CALL = ["scan_id", "method", "key_id", "kind", "page_offset"]
@@ -40,8 +41,7 @@ def _payload(method: str) -> Column:
         if method != "subscriptions":
             # Entries that are not objects are rare here, so the one-pass parse is tried first.
             items = F.coalesce(parse_json("body", f"array<{entry}>"), items)
-        parsed = F.array(F.struct(items.alias("items")))
-        return F.get(F.filter(parsed, lambda it: it["items"].isNotNull()), 0)
+        return once(items, lambda it: F.when(it.isNotNull(), F.struct(it.alias("items"))))
 
     if method == "members":
         renamed = schemas.MEMBERS_BODY.replace("users", "items")
@@ -50,8 +50,7 @@ def _payload(method: str) -> Column:
         listing = parse_json("body", schemas.DUMP_BODY)["response"]
     else:
         listing = parse_json("body", schemas.WALL_BODY if method == "wall" else schemas.PHOTOS_BODY)
-    whole = F.filter(F.array(listing), lambda it: it["count"].isNotNull() & it["items"].isNotNull())
-    return F.get(whole, 0)
+    return once(listing, lambda it: F.when(it["count"].isNotNull() & it["items"].isNotNull(), it))
 
 
 def _asks_for(method: str) -> Column:
@@ -60,11 +59,6 @@ def _asks_for(method: str) -> Column:
     return F.expr(f"method = '{method}' AND {_NEEDS[method]}")
 
 
-def last_attempts(answers: DataFrame) -> DataFrame:
-    """Of each call's readable answers, the one with the highest ``response_id``, once."""
-    return last_per(answers, CALL, ["response_id"])
-
-
 def replies(responses: DataFrame, method: str) -> DataFrame:
     """One parsed row per answered call of ``method``.
 
@@ -75,7 +69,7 @@ def replies(responses: DataFrame, method: str) -> DataFrame:
     # A generator keeps later filters from being pushed into the parse, which would repeat it.
     fields = F.inline(F.array(_payload(method)))
     parsed = responses.where(_asks_for(method)).select(*CONTEXT, fields)
-    return last_attempts(parsed.where("items IS NOT NULL"))
+    return last_per(parsed.where("items IS NOT NULL"), CALL, ["response_id"])
 
 
 def is_readable() -> Column:

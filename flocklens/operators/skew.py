@@ -46,7 +46,9 @@ def skew_join(
     if _fits_broadcast(per_key):
         return rows.join(per_key, keys, how)
     # Hashing the row, unlike a random salt, sends it to the same place when a task is retried.
-    row_hash = F.xxhash64(*(rows.columns if salts > 1 else keys))
+    # Texts and lists stay out of the hash, so that they need not be read for it.
+    light = [name for name, kind in rows.dtypes if not kind.startswith(("string", "array"))]
+    row_hash = F.xxhash64(*keys, *(light if salts > 1 else ()))
     salted = rows.withColumn("_salt", F.pmod(row_hash, F.lit(salts)).cast("int"))
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -187,14 +187,14 @@ def extend_audience(
 
 
 def _count_changes(run: Run, table: str, walls_ran: bool) -> DataFrame:
-    before, after = run.before[table], run[table]
+    before = run.before[table]
     if table != "reactions":
-        return merge.count_changes(before, after)
+        return merge.count_changes(before, run[table])
     # The largest table holds no row twice, so only its rescanned lists need comparing.
     scope = refresh_steps.reaction_scope(run) if walls_ran else before.limit(0)
-    rescanned = (within(rows, scope, REACTION_LIST, salts=1) for rows in (before, after))
+    lists = scope.select(*REACTION_LIST)
     return (
-        merge.count_changes(*rescanned)
+        merge.count_changes(run.before.lookup(table, lists), run.lookup(table, lists))
         .withColumn("rows_before", before.select(F.count("*")).scalar())
         .withColumn("rows_after", F.expr("rows_before + rows_added - rows_removed"))
     )

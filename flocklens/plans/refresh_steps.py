@@ -135,9 +135,9 @@ def stage_reactions(run: Run, pages: DataFrame) -> None:
 def merge_staged_reactions(run: Run) -> None:
     """Replace the staged lists; the reactions to all other posts are not compared or rewritten."""
     scope = reaction_scope(run)
-    merged = merge.merge_rescanned(run["reactions"], run["staging_reactions"], scope)
-    survivors = merged.where("status <> 'withdrawn'").drop("status")
-    run.patch("reactions", survivors, scope.select(*REACTION_LIST))
+    lists = scope.select(*REACTION_LIST)
+    merged = merge.merge_rescanned(run.lookup("reactions", lists), run["staging_reactions"], scope)
+    run.patch("reactions", merged.where("status <> 'withdrawn'").drop("status"), lists)
 
 
 def wall_steps(walls: targets.Targets, tz: str = "UTC") -> Steps:

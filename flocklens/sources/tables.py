@@ -15,6 +15,12 @@ from flocklens.sources import files
 _PATCH_FIELDS = "_patch_no int, _is_key boolean"
 
 
+def _only(stored: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    if wanted is None:
+        return stored
+    return within(stored, wanted, wanted.columns, affordable_salts(stored, wanted))
+
+
 def with_replaced_keys(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
     """``stored`` with everything under the given keys replaced by ``rows``."""
     return outside(stored, keys, keys.columns, affordable_salts(stored, keys)).unionByName(rows)
@@ -58,17 +64,26 @@ class Tables:
         return name in self.locations
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.lookup(name, None)
+
+    def lookup(self, name: str, wanted: DataFrame | None) -> DataFrame:
+        """A table's rows under the ``wanted`` values of its key, or of a part of its key.
+
+        They are picked out before the patches are applied, so the rest is never shuffled for that.
+        """
         location = self.locations[name]
-        rows = self.spark.read.schema(location.schema).parquet(*location.folders)
+        rows = _only(self.spark.read.schema(location.schema).parquet(*location.folders), wanted)
         if location.patches:
-            rows = with_replaced_keys(rows, *self.patched_part(name))
+            rows = with_replaced_keys(rows, *self.patched_part(name, wanted))
         return rows.where(location.condition)
 
-    def patched_part(self, name: str) -> tuple[DataFrame, DataFrame]:
+    def patched_part(
+        self, name: str, wanted: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """The rows that a table's patches add up to, and the keys that they stand for."""
         location = self.locations[name]
         reader = self.spark.read.schema(f"{location.schema}, {_PATCH_FIELDS}")
-        patches = reader.parquet(*location.patches)
+        patches = _only(reader.parquet(*location.patches), wanted)
         rows, keys = patches.where("NOT _is_key"), patches.where("_is_key")
         if len(location.patches) > 1:
             keys = keys.groupBy(*location.key).agg(F.max("_patch_no").alias("_patch_no"))

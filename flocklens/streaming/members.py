@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flocklens.operators.audits import audit_members, latest_complete_scans
+from flocklens.operators.audits import audit_members
 from flocklens.operators.flatten import flatten_members
 from flocklens.operators.history import chain_scans, changes_between_scans
-from flocklens.operators.merge import differences
+from flocklens.operators.merge import compare
 from flocklens.operators.ordering import last_per
 from flocklens.operators.skew import outside, within
 from flocklens.operators.targets import Targets, monitored_groups, restrict_to_targets
@@ -16,6 +16,7 @@ from flocklens.sources.state import Run, StateFolder
 from flocklens.streaming.batches import Landed, maintain
 
 _NAME = "member_stream"
+_AUDITS = "member_stream_audits"
 _SCAN = ["group_id", "scan_id"]
 
 
@@ -58,27 +59,43 @@ def _applied_chain(audits: DataFrame) -> DataFrame:
     return chain_scans(applied)
 
 
+def _links_to_redo(audits: DataFrame, version: int) -> DataFrame:
+    """The links that this version made, broke or altered, and the last link of their groups."""
+    old, new = _applied_chain(audits.where(F.col("version") < version)), _applied_chain(audits)
+    group, in_new = Window.partitionBy("group_id"), F.col("in_new")
+    last_scan = F.max(F.when(in_new, F.col("scan_id"))).over(group)
+    return (
+        compare(old, new, new.columns)
+        .withColumn("is_altered", F.col("in_old") != in_new)
+        .withColumn("is_last", in_new & (F.col("scan_id") == last_scan))
+        .withColumn("group_altered", F.bool_or("is_altered").over(group))
+        .where("is_altered OR (is_last AND group_altered)")
+    )
+
+
 def _apply(run: Run, landed: Landed) -> None:
     """Audit the scans that the batch touched, and redo the links of the chain that this altered."""
-    touched = landed.new.selectExpr("key_id AS group_id", "scan_id")
+    touched = landed.new.selectExpr("key_id AS group_id", "scan_id").distinct()
+    touched = run.replace("staging_scans", touched)
     audit = audit_members(_batches_of(landed, touched, landed.first_scan))
-    run.append(f"{_NAME}_audits", audit.withColumn("version", F.lit(run.version)))
-    audits = within(run[f"{_NAME}_audits"], touched, ["group_id"], salts=1)
+    run.append(_AUDITS, audit.withColumn("version", F.lit(run.version)))
 
-    old, new = _applied_chain(audits.where(F.col("version") < run.version)), _applied_chain(audits)
-    links = run.replace("staging_links", differences(old, new, new.columns))
+    audits = run.lookup(_AUDITS, touched.select("group_id"))
+    links = run.replace("staging_links", _links_to_redo(audits, run.version))
     first_scan, from_start = links.selectExpr(
         "min(least(scan_id, previous_scan_id))", "bool_or(previous_scan_id IS NULL)"
     ).first()
     stored = run.as_first_seen("group_members", by=_NAME)
     stored = within(stored, links, ["group_id"]) if from_start else stored.limit(0)
 
-    chain = links.where("in_new")
+    altered = links.where("is_altered")
+    chain = altered.where("in_new")
     ends = chain.selectExpr("group_id", "explode(array(scan_id, previous_scan_id)) AS scan_id")
     scanned = flatten_members(_batches_of(landed, ends, first_scan))
-    run.patch("member_changes", changes_between_scans(scanned, chain, stored), links.select(*_SCAN))
+    changes = changes_between_scans(scanned, chain, stored)
+    run.patch("member_changes", changes, altered.select(*_SCAN))
 
-    heads = latest_complete_scans(last_per(within(audits, links, ["group_id"]), _SCAN, ["version"]))
-    members = flatten_members(_batches_of(landed, heads, first_scan)).select(*MEMBERSHIP)
-    members = members.distinct().union(outside(stored, heads, ["group_id"]))
+    last = links.where("is_last")
+    members = flatten_members(_batches_of(landed, last, first_scan)).select(*MEMBERSHIP)
+    members = members.distinct().union(outside(stored, last, ["group_id"]))
     run.patch("group_members", members, links.select("group_id"))

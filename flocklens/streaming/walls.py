@@ -16,7 +16,7 @@ from flocklens.operators.audits import SCANNED_LIST, reaction_lists
 from flocklens.operators.merge import differences, merge_rescanned
 from flocklens.operators.skew import within
 from flocklens.operators.walls import WALL_POST, with_reaction_counts
-from flocklens.schemas import POST, columns_of
+from flocklens.schemas import POST, REACTION_LIST, columns_of
 from flocklens.sources.state import Run, StateFolder
 from flocklens.sources.tables import Tables
 from flocklens.streaming.batches import Landed, maintain
@@ -79,7 +79,7 @@ def _track(run: Run, batch: DataFrame, table: str) -> tuple[DataFrame, Landed]:
     post = F.max_by(F.struct(*columns_of("posts")), F.struct("page_offset", "item_no"))
     sightings = (
         within(_recent(walls.replies_since(first_scan)), touched, _SIGHTING, salts=1)
-        .groupBy(*_SIGHTING)
+        .groupBy(*_SIGHTING, "run_time")
         .agg(post.alias("post"), F.max("landed_at").alias("seen_at"))
     )
     pages = flatten.reaction_pages(reactions.replies_since(first_scan))
@@ -99,35 +99,31 @@ def _track(run: Run, batch: DataFrame, table: str) -> tuple[DataFrame, Landed]:
         "has_reposts IS TRUE AS has_reposts",
         "if(has_likes AND has_reposts, greatest(seen_at, listed_at), NULL) AS ready_at",
         "post",
+        "run_time",
         f"{run.version} AS version",
     )
     run.patch(table, rows, touched)
     return touched, reactions
 
 
-def _sources(sightings: DataFrame, posts: DataFrame) -> DataFrame:
+def _sources(tables: Tables, posts: DataFrame) -> DataFrame:
     """The sighting that each of these posts takes its row ('post'), 'likes' and 'copies' from."""
     parts = "stack(3, 'post', true, 'likes', has_likes, 'copies', has_reposts) AS (kind, is_there)"
-    return (
-        within(sightings.drop("post"), posts, WALL_POST, salts=1)
-        .selectExpr("*", parts)
-        .where("is_there")
-        .groupBy(*WALL_POST, "kind")
-        .agg(F.max("scan_id").alias("scan_id"), F.max_by("version", "scan_id").alias("version"))
-    )
+    newest = (F.max_by(name, "scan_id").alias(name) for name in ("scan_id", "run_time", "version"))
+    sightings = tables.lookup(_UPDATES, posts.select(*WALL_POST)).selectExpr("*", parts)
+    return sightings.where("is_there").groupBy(*WALL_POST, "kind").agg(*newest)
 
 
 def _update(run: Run, batch: DataFrame) -> None:
     touched, landed = _track(run, batch, _UPDATES)
-    sightings = run[_UPDATES]
-    earlier = run.before[_UPDATES] if _UPDATES in run.before else sightings.limit(0)
-    old, new = _sources(earlier, touched), _sources(sightings, touched)
+    new = _sources(run, touched)
+    old = _sources(run.before, touched) if _UPDATES in run.before else new.limit(0)
     # A null scan_id means that a retry has taken the last source back: the stored rows return.
     changed = run.replace(
         "staging_sources",
         differences(old, new, new.columns)
         .groupBy(*WALL_POST, "kind")
-        .agg(F.expr("max(if(in_new, scan_id, NULL)) AS scan_id")),
+        .agg(*(F.expr(f"max(if(in_new, {c}, NULL)) AS {c}") for c in ("scan_id", "run_time"))),
     )
     first_scan, any_void = changed.selectExpr("min(scan_id)", "bool_or(scan_id IS NULL)").first()
 
@@ -139,13 +135,14 @@ def _update(run: Run, batch: DataFrame) -> None:
 
     posts = changed.where("kind = 'post'")
     wall = split_id("wall_id", "source_id", "is_posted_by_user")
-    rows = within(sightings, posts, _SIGHTING, salts=1).select("post.*")
+    rows = run.lookup(_UPDATES, posts.select(*_SIGHTING)).select("post.*")
     patch("posts", rows, posts.select(*wall, "post_id", "scan_id"))
 
     lists = changed.where("kind <> 'post'")
-    sources = lists.select(*flatten.reaction_list_columns(), "scan_id")
+    sources = lists.select(*flatten.reaction_list_columns(), "scan_id", "run_time")
+    scope = sources.where("scan_id IS NOT NULL")
     pages = flatten.reaction_pages(landed.replies_since(first_scan))
-    pages = within(pages, lists, SCANNED_LIST, salts=1)
-    scope = pages.select(*flatten.reaction_list_columns(), "run_time").distinct()
-    merged = merge_rescanned(run["reactions"], flatten.flatten_reactions(pages), scope)
-    patch("reactions", merged.where("status <> 'withdrawn'").drop("status"), sources)
+    listed = flatten.flatten_reactions(within(pages, lists, SCANNED_LIST, salts=1))
+    merged = merge_rescanned(run.lookup("reactions", scope.select(*REACTION_LIST)), listed, scope)
+    survivors = merged.where("status <> 'withdrawn'").drop("status")
+    patch("reactions", survivors, sources.drop("run_time"))

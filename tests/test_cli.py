@@ -20,3 +20,8 @@ def test_a_report_takes_settings_and_writes_its_result(spark, tmp_path):
 def test_an_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         main(["run", "nothing", "--input", "anywhere"])
+
+
+def test_an_unknown_setting_is_refused_with_the_known_ones(spark):
+    with pytest.raises(SystemExit, match="no setting size; it has n"):
+        main(["run", "top_fans", "--input", "anywhere", "--set", "size=3"])

@@ -25,6 +25,8 @@ def test_later_patches_win_and_survive_folding(folder, frame, monkeypatch):
         expected[group] = users
         current = folder.current()
         assert rows(current["group_members"]) == [(g, u) for g in expected for u in expected[g]]
+        first_group = current.lookup("group_members", frame("group_id", [(1,)]))
+        assert rows(first_group) == [(1, user) for user in expected[1]]
         pieces.append(len(current.locations["group_members"].patches))
     assert pieces == [0, 1, 2, 3, 2, 3]
     assert latest_version(folder.spark, folder.folder) == 6
