@@ -146,13 +146,11 @@ def group_migration(growth: DataFrame, within_days: int = 7) -> DataFrame:
     Groups meet per user and time of exit, and an entry takes part only where it is close enough.
     Every pair that is formed is therefore a real move, however many groups a user has been in.
     """
-    logged = growth.groupBy(*MEMBERSHIP, "action_type").agg(F.collect_set("action_dt").alias("dts"))
     actions = materialize(
-        skew_join(logged, first_scans(growth), "group_id").selectExpr(
-            *MEMBERSHIP,
-            "action_type = 'exit' AS is_exit",
-            "sort_array(filter(dts, t -> action_type = 'exit' OR t > first_scan_dt)) AS times",
-        )
+        skew_join(growth.distinct(), first_scans(growth), "group_id")
+        .where("action_type = 'exit' OR action_dt > first_scan_dt")
+        .groupBy(*MEMBERSHIP, F.expr("action_type = 'exit' AS is_exit"))
+        .agg(F.sort_array(F.collect_list("action_dt")).alias("times"))
     )
     is_exit, exits = F.col("is_exit"), actions.where("is_exit")
 
