@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flocklens.operators.flatten import latest
-from flocklens.operators.skew import SALTS, outside, skew_join, within
+from flocklens.operators.skew import SALTS, fits_broadcast, outside, skew_join, within
 from flocklens.schemas import (
     MEMBERSHIP,
     POST,
@@ -67,6 +67,16 @@ def _link_statuses(
     return judged.selectExpr(*key, "status", "if(status = 'kept', NULL, run_time) AS action_dt")
 
 
+def _link_changes(
+    current: DataFrame, snapshot: DataFrame, scope: DataFrame, on: Sequence[str], salts: int = SALTS
+) -> DataFrame:
+    # A small scope weeds out stored rows for free. A large one waits until repeats are merged.
+    if fits_broadcast(scope.select(*on)):
+        current = within(current, scope, on)
+    changes = _link_statuses(differences(current, snapshot, current.columns), scope, on, salts)
+    return changes.where("status <> 'kept'").withColumnRenamed("status", "action_type")
+
+
 def merge_members(current: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
     """Each membership once, as 'enter', 'exit' or 'kept'. All but the exits are the next table."""
     return _link_statuses(compare(current, snapshot, MEMBERSHIP), scope, ["group_id"])
@@ -74,8 +84,7 @@ def merge_members(current: DataFrame, snapshot: DataFrame, scope: DataFrame) ->
 
 def member_changes(current: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
     """The enters and exits of the groups in scope, as rows of the growth log."""
-    changed = differences(within(current, scope, ["group_id"]), snapshot, MEMBERSHIP)
-    return _link_statuses(changed, scope, ["group_id"]).withColumnRenamed("status", "action_type")
+    return _link_changes(current.select(*MEMBERSHIP), snapshot, scope, ["group_id"])
 
 
 def merge_subscriptions(current: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
@@ -86,10 +95,8 @@ def merge_subscriptions(current: DataFrame, snapshot: DataFrame, scope: DataFram
 
 def subscription_changes(current: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
     """The enters and exits of the sections in scope, as rows of the subscription log."""
-    rescanned = within(current, scope, SUBSCRIPTION_SECTION, salts=1)
-    changed = differences(rescanned, snapshot, SUBSCRIPTION)
-    changes = _link_statuses(changed, scope, SUBSCRIPTION_SECTION, salts=1)
-    return changes.withColumnRenamed("status", "action_type")
+    stored = current.select(*SUBSCRIPTION)
+    return _link_changes(stored, snapshot, scope, SUBSCRIPTION_SECTION, salts=1)
 
 
 def merge_rescanned(rescanned: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:

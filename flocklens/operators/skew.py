@@ -14,7 +14,8 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= limit
 
@@ -43,7 +44,7 @@ def skew_join(
     same size.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(per_key):
+    if fits_broadcast(per_key):
         return rows.join(per_key, keys, how)
     # Hashing the row, unlike a random salt, sends it to the same place when a task is retried.
     # Texts and lists stay out of the hash, so that they need not be read for it.

@@ -30,6 +30,9 @@ TABLES = {
     "user_id_lines": "line_no bigint, line_text string",
 }
 
+# Tables that may hold a row several times although it means the same as once.
+IDLE_REPEATS = {"group_members", "subscriptions", "posts"}
+
 
 def columns_of(table: str) -> list[str]:
     """The column names of a declared table, in order."""

@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from flocklens.operators.skew import estimated_bytes
+from flocklens.schemas import IDLE_REPEATS
 from flocklens.sources import files
 from flocklens.sources.scratch import new_folder
 from flocklens.sources.tables import (
@@ -79,7 +80,8 @@ class Run(Tables):
             return
         location, key = self.locations[name], sorted(keys.columns)
         if location.is_input or location.key not in ([], key):
-            self.replace(name, with_replaced_keys(self[name], rows, keys))
+            stored = self[name].distinct() if name in IDLE_REPEATS else self[name]
+            self.replace(name, with_replaced_keys(stored, rows, keys))
             return
         patches = location.patches
         if len(patches) >= MAX_PIECES:

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from flocklens.operators import ordering
+from flocklens.operators.merge import member_changes
 from flocklens.operators.skew import skew_join, tiled_pairs, with_load
 from flocklens.plans import audience, stages, walls
+from flocklens.sources.tables import open_tables
 from tests.support import rows, sample_dir, sets_by_key
 
 
@@ -107,3 +109,10 @@ def test_filters_and_columns_reach_the_files(spark, configure):
 def test_a_walls_ranking_is_trimmed_before_it_is_shuffled(spark, as_if_large, report):
     plan = plan_of(report(spark, sample_dir("sf0.001")))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
+
+
+def test_a_small_scope_is_applied_before_members_are_shuffled(spark, frame):
+    members = open_tables(spark, sample_dir("sf0.001"))["group_members"]
+    scope = frame("group_id run_time", [(1, 0)])
+    plan = plan_of(member_changes(members, frame("group_id user_id", [(1, 1)]), scope))
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
