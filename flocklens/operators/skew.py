@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flocklens.sources.scratch import materialize
+
 SALTS = 16
 TILE_SIZE = 64
+# The sample that finds heavy keys has twice this many rows per shuffle partition.
+_SAMPLE_PER_SALT = 50
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -47,14 +51,52 @@ def skew_join(
     if fits_broadcast(per_key):
         return rows.join(per_key, keys, how)
     # Hashing the row, unlike a random salt, sends it to the same place when a task is retried.
-    # Texts and lists stay out of the hash, so that they need not be read for it.
-    light = [name for name, kind in rows.dtypes if not kind.startswith(("string", "array"))]
-    row_hash = F.xxhash64(*keys, *(light if salts > 1 else ()))
+    row_hash = F.xxhash64(*keys, *(_light_columns(rows) if salts > 1 else ()))
     salted = rows.withColumn("_salt", F.pmod(row_hash, F.lit(salts)).cast("int"))
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def balanced_join(
+    rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``skew_join``, for a ``per_key`` too large to copy: only the heavy keys are salted.
+
+    A key is split into parts of about half an average partition, however many that takes. The
+    loads come from a sample, which shapes the plan but not the result. ``rows`` is read three
+    times, so it should be a stored table.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(per_key):
+        return rows.join(per_key, keys, how)
+    key_hash = F.xxhash64(*keys).alias("_key")
+    fan_outs = F.broadcast(_fan_outs(rows.select(key_hash)))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        known = side.select("*", key_hash).join(fan_outs, "_key", "left")
+        return known.withColumn("_salt", salt).drop("_key", "_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*keys, *_light_columns(rows)), salts))
+    copies = salted(per_key, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _fan_outs(hashes: DataFrame) -> DataFrame:
+    """The ``_salts`` of each heavy ``_key``: about two rows per shuffle partition at most."""
+    partitions = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rate = min(1.0, 2 * _SAMPLE_PER_SALT * partitions / max(hashes.count(), 1))
+    salts = F.ceil(F.count("*") / _SAMPLE_PER_SALT).alias("_salts")
+    heavy = hashes.sample(rate, seed=0).groupBy("_key").agg(salts).where("_salts > 1")
+    return materialize(heavy.coalesce(1))
+
+
+def _light_columns(rows: DataFrame) -> list[str]:
+    """Texts and lists stay out of a salt, so that they need not be read for it."""
+    heavy = ("string", "binary", "array", "map")
+    return [name for name, kind in rows.dtypes if not any(part in kind for part in heavy)]
+
+
 def within(rows: DataFrame, keys: DataFrame, on: Sequence[str], salts: int = SALTS) -> DataFrame:
     """The rows whose ``on`` columns occur in ``keys``."""
     return skew_join(rows, keys.select(*on), on, "left_semi", salts).select(*rows.columns)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flocklens.sources import files
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -44,6 +46,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_to_own_folder(rows)[0]
 
 
+def end_phase(rows: DataFrame) -> DataFrame:
+    """``materialize``, and let Spark free the shuffle files at once rather than some time later."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+
+
 class LoopTable:
     """The table that an iterative job carries from step to step. Only its last version is kept."""
 
