@@ -8,8 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flocklens.llm.decontamination import find_contamination
+from flocklens.llm.identifiers import KINDS
+from flocklens.llm.language import fit_languages, identify_language
 from flocklens.llm.packing import pack_documents
 from flocklens.llm.repetition import repetition_rules
+from flocklens.llm.sanitisation import sanitise
+from flocklens.llm.simhash import near_duplicate_groups
+from flocklens.llm.toxicity import fit_toxicity, score_toxicity
 from flocklens.operators.skew import estimated_bytes
 
 _SMALL_BYTES_PER_CORE = 4 << 20
@@ -72,3 +77,43 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "spans",
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data, and the terms that would give it away, as spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def written(spans: Column | str) -> Column:
+        return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+    return sanitise(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        _digest(written(of_kind(*KINDS))).alias("base_sha256"),
+        F.array_join(written("spans"), ",").alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by models that never saw the quarter marked ``held_out``."""
+    docs = _documents(spark, data_dir, "lang").withColumn("held_out", fold(4) == 2)
+    languages = fit_languages(docs.where("NOT held_out"))
+    return identify_language(docs.drop("lang"), languages).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of the fifth marked ``held_out``."""
+    docs, held_out = _documents(spark, data_dir), fold(5) == 0
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "respelled"
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the first document of its group of near copies."""
+    groups = near_duplicate_groups(_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

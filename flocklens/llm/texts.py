@@ -1,5 +1,6 @@
 """Many texts as one flat array, so that a task scans them without a loop per word."""
 
+import unicodedata
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\v\f\r"
-LINE_BREAK = ord("\n")
+LINE_BREAK, SPACE = ord("\n"), ord(" ")
 
 # An odd multiplier (2^64 over the golden ratio) and the two multipliers of SplitMix64.
 HASH_BASE = 0x9E3779B97F4A7C15
@@ -66,6 +67,15 @@ class Texts(NamedTuple):
         symbols = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
         return cls(symbols, offsets_of([len(text) + 1 for text in texts]))
 
+    def folded(self, categories: str = "LM") -> "Texts":
+        """Code points in lower case, with a space for each one outside these Unicode classes."""
+        counts = np.bincount(self.symbols)
+        table = np.full(len(counts), SPACE, np.uint32)
+        for character in map(chr, np.flatnonzero(counts)):
+            if unicodedata.category(character)[0] in categories:
+                table[ord(character)] = ord(character.lower()[0])
+        return Texts(table.take(self.symbols), self.bounds)
+
     def runs(self, member: np.ndarray) -> Runs:
         """The longest runs of the symbols marked in ``member``, which marks no line break."""
         edges = np.flatnonzero(np.diff(member, prepend=False))
@@ -108,6 +118,31 @@ def covered(reach: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(positions + reach) > positions
 
 
+class Tally(NamedTuple):
+    """Text ``owners[i]`` has ``values[numbers[i]]`` ``counts[i]`` times; ``owners`` is sorted."""
+
+    values: np.ndarray
+    owners: np.ndarray
+    numbers: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, owners: np.ndarray, values: np.ndarray) -> "Tally":
+        """Count the values of each text."""
+        coded = pa.array(values).dictionary_encode()
+        pairs, counts = np.unique((owners << 32) | coded.indices.to_numpy(), return_counts=True)
+        return cls(coded.dictionary.to_numpy(), pairs >> 32, pairs & 0xFFFFFFFF, counts)
+
+    def texts_per_value(self) -> np.ndarray:
+        """In how many texts each of ``values`` occurs."""
+        return np.bincount(self.numbers, minlength=len(self.values))
+
+    def per_text(self, entries: np.ndarray, texts: int) -> pa.ListArray:
+        """Gather one entry per count into a list per text."""
+        bounds = np.searchsorted(self.owners, np.arange(texts + 1))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), entries)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values, so that every bit depends on all the others."""
     for multiplier in _MIXERS:
