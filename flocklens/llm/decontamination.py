@@ -141,13 +141,10 @@ def _search(column: pa.Array, phrases: _Phrases) -> tuple:
     item_ids, word_spans, spans = ([[]] * len(column) for _ in range(3))
     for doc in np.unique(owners):
         own = slice(*np.searchsorted(owners, [doc, doc + 1]))
-        offset, end = words.bounds[doc : doc + 2]
-        reach = np.zeros(end - offset + 1, np.int64)
+        reach = np.zeros(words.bounds[doc + 1] - words.bounds[doc] + 1, np.int64)
         np.maximum.at(reach, firsts[own], lengths[own])
         hit = np.flatnonzero(np.diff(covered(reach), prepend=False)).reshape(-1, 2)
-        # A span runs up to the next word, so that its punctuation goes with it.
-        edges = np.append(words.starts[offset:end], texts.bounds[doc + 1] - 1)
         item_ids[doc] = phrases.item_ids(rows[own])
         word_spans[doc] = list(map(tuple, hit.tolist()))
-        spans[doc] = list(map(tuple, texts.characters_before(doc, edges[hit]).tolist()))
+        spans[doc] = texts.character_spans(words, doc, hit)
     return words.counts, item_ids, word_spans, spans

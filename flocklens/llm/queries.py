@@ -11,12 +11,22 @@ from flocklens.llm.decontamination import find_contamination
 from flocklens.llm.identifiers import KINDS
 from flocklens.llm.language import fit_languages, identify_language
 from flocklens.llm.packing import pack_documents
+from flocklens.llm.page_differencing import extract_main_text
+from flocklens.llm.passages import remove_repeated_passages
 from flocklens.llm.repetition import repetition_rules
 from flocklens.llm.sanitisation import sanitise
 from flocklens.llm.simhash import near_duplicate_groups
 from flocklens.llm.toxicity import fit_toxicity, score_toxicity
+from flocklens.llm.url_templates import ALLOW, BLOCK, Rule, filter_urls
 from flocklens.operators.skew import estimated_bytes
 
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 _SMALL_BYTES_PER_CORE = 4 << 20
 _TASK_BYTES = 1 << 20
 
@@ -43,6 +53,11 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels to learn from; the first of five folds is kept for measuring."""
+    return read_table(spark, data_dir, "labels").where(fold(5) != 0)
+
+
 def _digest(strings: Column | str) -> Column:
     return F.sha2(F.array_join(strings, ","), 256)
 
@@ -105,11 +120,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned without the labels of the fifth marked ``held_out``."""
-    docs, held_out = _documents(spark, data_dir), fold(5) == 0
-    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    docs = _documents(spark, data_dir)
+    model = fit_toxicity(docs, training_labels(spark, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return score_toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", predicted, "respelled"
+        "doc_id", (fold(5) == 0).alias("held_out"), "score", predicted, "respelled"
     )
 
 
@@ -117,3 +132,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its group of near copies."""
     groups = near_duplicate_groups(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page: by a rule, or by what the rules say of its path template."""
+    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that it repeats, and the documents that had them first."""
+    return remove_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id",
+        "text",
+        "n_words",
+        "n_removed",
+        (F.col("n_removed") > 0).alias("has_repeats"),
+        F.array_sort(F.array_distinct("passages.source_id")).alias("source_doc_ids"),
+        "spans",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(spread(read_table(spark, data_dir, "pages")))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_shared_lines")

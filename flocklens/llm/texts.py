@@ -92,11 +92,16 @@ class Texts(NamedTuple):
         edges[1::2], edges[2::2] = runs.starts, runs.ends
         return cut_at(self.symbols, edges).take(np.arange(1, len(edges), 2))
 
-    def characters_before(self, number: int, positions: np.ndarray) -> np.ndarray:
-        """Turn byte positions of the flat array into code point offsets of text ``number``."""
+    def character_spans(self, words: Runs, number: int, ranges: np.ndarray) -> list[tuple]:
+        """Turn rows of (first word, end word) of UTF-8 text ``number`` into spans of code points.
+
+        A span runs up to the next word, so that the space and punctuation after it go with it.
+        """
         start, end = self.bounds[number : number + 2]
+        own = words.starts[words.bounds[number] : words.bounds[number + 1]]
+        edges = np.append(own, end - 1)[ranges] - start
         continuations = np.flatnonzero((self.symbols[start:end] & 0xC0) == 0x80)
-        return positions - start - np.searchsorted(continuations, positions - start)
+        return list(map(tuple, (edges - np.searchsorted(continuations, edges)).tolist()))
 
 
 def cut_at(data: np.ndarray, edges: np.ndarray) -> pa.Array:
