@@ -121,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--format", choices=["json", "parquet"], default="json")
     stream.add_argument("--batch-bytes", type=int, help="read about this much per batch")
 
-    compact = commands.add_parser("compact", help="merge a state's patches; name obsolete folders")
+    compact = commands.add_parser("compact", help="merge a state's small folders; name unused ones")
     compact.set_defaults(action=_compact)
     compact.add_argument("--state", required=True)
     return parser

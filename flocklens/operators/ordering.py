@@ -35,7 +35,9 @@ def _with_offsets(sliced: DataFrame, weight: Column, per: Sequence[str]) -> Data
         .withColumn("_before", F.sum("_weight").over(group.orderBy("_slice")) - F.col("_weight"))
         .withColumn("_total", F.sum("_weight").over(group))
     )
-    return sliced.join(offsets, [*per, "_slice"])
+    # Unlike columns, structs are equal where both hold a null.
+    part = F.struct(*per, "_slice").alias("_part")
+    return sliced.select("*", part).join(offsets.select("*", part).drop(*per, "_slice"), "_part")
 
 
 def with_position(
@@ -43,7 +45,7 @@ def with_position(
 ) -> DataFrame:
     """Number the rows from 1 in ``order``, which must have no ties, within each ``per`` group.
 
-    ``size`` names an extra column for the number of rows in the group. ``per`` must not be null.
+    ``size`` names an extra column for the number of rows in the group. Null is a group too.
     """
     position = F.expr("_before + _row - _first_row + 1").alias(name)
     extra = [F.col("_total").alias(size)] if size else []

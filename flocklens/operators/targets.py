@@ -5,7 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flocklens.operators.skew import within
+from flocklens.operators.replies import replies
+from flocklens.operators.skew import fits_broadcast, within
+from flocklens.sources.scratch import materialize
 
 Targets = DataFrame | Sequence[int] | None
 """Ids chosen by a caller: a list, or a DataFrame of one column."""
@@ -34,3 +36,18 @@ def restrict_to_targets(
     if targets:
         return rows.where(F.col(key).isin(list(targets)))
     return within(rows, defaults().toDF(key), [key])
+
+
+def targeted_replies(
+    responses: DataFrame, method: str, targets: Targets, defaults: Callable[[], DataFrame]
+) -> DataFrame:
+    """The replies whose ``key_id`` is one of the targets. No raw body is shuffled.
+
+    Few targets weed out the answers before they are parsed; many are joined to the parsed replies.
+    """
+    if not isinstance(targets, DataFrame) and not targets:
+        targets = defaults()
+    if isinstance(targets, DataFrame) and not fits_broadcast(targets):
+        parsed = materialize(replies(responses, method))
+        return restrict_to_targets(parsed, "key_id", targets, defaults)
+    return replies(restrict_to_targets(responses, "key_id", targets, defaults), method)

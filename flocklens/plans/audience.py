@@ -66,7 +66,7 @@ def latest_similar_groups(
         times = F.explode(F.array(*map(moment, run_times))).alias("run_time")
         inputs = run["group_growth"], run["subscriptions"], run["group_info"]
         similar = audience.extend_groups_as_of(*inputs, home_group, run_times).select("*", seed)
-        run.patch("similar_group_runs", similar, spark.range(1).select(seed, times))
+        run.replace_keys("similar_group_runs", similar, spark.range(1).select(seed, times))
 
     state = StateFolder(spark, state_dir, data_dir)
     run = state.apply("similar", {"record": record}, (home_group, run_times))

@@ -7,6 +7,8 @@ is finished by starting it again. ``first_scan`` spares a routine run from readi
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from hashlib import sha256
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +21,10 @@ from flocklens.operators.skew import within
 from flocklens.operators.targets import Targets
 from flocklens.operators.walls import with_reaction_counts
 from flocklens.plans import refresh_steps
-from flocklens.schemas import POST, REACTION_LIST
+from flocklens.schemas import POST, REACTION_LIST, SUBSCRIPTION_SECTION
 from flocklens.sources.sql import select_audience
 from flocklens.sources.state import Run, StateFolder, Steps
+from flocklens.sources.tables import Tables
 
 # How many of the most subscribed groups get fresh metadata, routinely and before an extension.
 ROUTINE_GROUPS = 200_000
@@ -29,6 +32,7 @@ EXTENSION_GROUPS = 20_000
 
 CYCLE_JOBS = ("members", "subscriptions", "groups", "walls")
 STATE = ("group_members", "group_growth", "subscriptions", "group_info", "posts", "reactions")
+_NEVER_REPEATED = {"group_info", "reactions"}
 
 
 def refresh_members(
@@ -68,11 +72,12 @@ def refresh_subscriptions(
     The audience is the ``user_id`` column of the table or view ``users_view``, or else the home
     group's members. The log is ``subscription_changes``. Reports every subscription's ``status``.
     """
+    users = select_audience(spark, users_view) if users_view else None
     steps = refresh_steps.subscription_steps(
-        (lambda run: select_audience(spark, users_view)) if users_view else _members_of(home_group)
+        (lambda run: users) if users_view else _members_of(home_group)
     )
     state = StateFolder(spark, state_dir, data_dir, first_scan)
-    run = state.apply("subscriptions", steps, (users_view, home_group))
+    run = state.apply("subscriptions", steps, (users, home_group))
     staged = run["staging_subscriptions"], run["staging_sections"]
     return merge.merge_subscriptions(run.before["subscriptions"], *staged)
 
@@ -147,7 +152,7 @@ def extension_steps(home_group: int, run_time: Moment | None) -> Steps:
             run["group_members"], run["subscriptions"], run["group_info"], home_group
         )
         stamps = {name: this_run.select(name).scalar() for name in run_key}
-        run.patch("similar_group_runs", similar.withColumns(stamps), this_run)
+        run.replace_keys("similar_group_runs", similar.withColumns(stamps), this_run)
 
     def similar_groups(run: Run) -> DataFrame:
         # Asking for this run, not the newest on record, keeps an empty run from reviving another.
@@ -186,17 +191,46 @@ def extend_audience(
     return state.apply("extension", steps, (home_group, run_time))["user_scores"]
 
 
-def _count_changes(run: Run, table: str, walls_ran: bool) -> DataFrame:
-    before = run.before[table]
-    if table != "reactions":
-        return merge.count_changes(before, run[table])
-    # The largest table holds no row twice, so only its rescanned lists need comparing.
-    scope = refresh_steps.reaction_scope(run) if walls_ran else before.limit(0)
-    lists = scope.select(*REACTION_LIST)
+def _changeable_rows(run: Run, table: str, jobs: Sequence[str]) -> list[DataFrame]:
+    """The part of a table that the staged scans can have changed, before and after the run."""
+    versions = run.before, run
+    job, staged, key = {
+        "group_members": ("members", refresh_steps.member_scope, ["group_id"]),
+        "group_growth": ("members", refresh_steps.member_scope, []),
+        "subscriptions": ("subscriptions", itemgetter("staging_sections"), SUBSCRIPTION_SECTION),
+        "group_info": ("groups", itemgetter("staging_groups"), ["group_id"]),
+        "posts": ("walls", itemgetter("staging_posts"), POST),
+        "reactions": ("walls", refresh_steps.reaction_scope, REACTION_LIST),
+    }[table]
+    if job not in jobs:
+        return [run[table].limit(0)] * 2
+    if key:
+        return [tables.lookup(table, staged(run).select(*key)) for tables in versions]
+    earliest = staged(run).select(F.min("run_time")).first()[0]
+    is_new_enough = F.col("action_dt") >= moment(earliest) if earliest else F.lit(False)
+    return [tables[table].where(is_new_enough) for tables in versions]
+
+
+def _layout(tables: Tables, table: str) -> str:
+    """A digest that stays the same for as long as a stored table does."""
+    return sha256(repr(tables.folders(table)).encode()).hexdigest()
+
+
+def _count_changes(run: Run, table: str, jobs: Sequence[str]) -> DataFrame:
+    """A table's row of the cycle's record. It is counted whole only if no cycle has left it so."""
+    counted = None
+    if "cycle_history" in run:
+        counted = run["cycle_history"].where(F.col("layout") == _layout(run.before, table)).first()
+    if counted:
+        rows_before = F.lit(counted.rows_after).cast("bigint")
+    else:
+        stored = run.before[table] if table in _NEVER_REPEATED else run.before[table].distinct()
+        rows_before = stored.select(F.count("*")).scalar()
     return (
-        merge.count_changes(run.before.lookup(table, lists), run.lookup(table, lists))
-        .withColumn("rows_before", before.select(F.count("*")).scalar())
+        merge.count_changes(*_changeable_rows(run, table, jobs))
+        .withColumn("rows_before", rows_before)
         .withColumn("rows_after", F.expr("rows_before + rows_added - rows_removed"))
+        .select(F.lit(table).alias("table_name"), "*", F.lit(_layout(run, table)).alias("layout"))
     )
 
 
@@ -213,12 +247,9 @@ def cycle_steps(jobs: Sequence[str], home_group: int = HOME_GROUP) -> Steps:
     chosen = [job for job in CYCLE_JOBS if job in jobs]
 
     def record(run: Run) -> None:
-        counts = []
         for table in STATE:
-            if run.locations[table].is_input:
-                run.replace(table, run[table])
-            changes = _count_changes(run, table, "walls" in jobs)
-            counts.append(changes.select(F.lit(table).alias("table_name"), "*"))
+            run.adopt(table)
+        counts = [_count_changes(run, table, jobs) for table in STATE]
         about = {"version": F.lit(run.version), "jobs": F.lit(" ".join(chosen))}
         run.append("cycle_history", reduce(DataFrame.union, counts).withColumns(about))
 
@@ -244,4 +275,5 @@ def run_refresh_cycle(
     state = StateFolder(spark, state_dir, data_dir, first_scan)
     state.current().check(["responses", "monitored_groups", *STATE])
     run = state.apply("cycle", steps, home_group)
-    return run["cycle_history"].where(F.col("version") == run.version).drop("version", "jobs")
+    record = run["cycle_history"].where(F.col("version") == run.version)
+    return record.drop("layout", "version", "jobs")

@@ -22,13 +22,15 @@ from flocklens.schemas import (
     REACTION_LIST,
     SUBSCRIPTION,
     SUBSCRIPTION_SECTION,
-    columns_of,
 )
 from flocklens.sources.scratch import materialize
 from flocklens.sources.state import Run, Steps
 
 log = logging.getLogger(__name__)
 
+# Each group's last batch refresh, and the members that it left: where the member stream goes on.
+MEMBER_REFRESHES, MEMBER_BASELINE = "member_refreshes", "member_stream_baseline"
+
 
 def _report(run: Run, table: str, failed: str, what: str) -> None:
     if failures := run[table].where(failed).count():
@@ -48,13 +50,9 @@ def member_steps(choose_groups: Callable[[Run], targets.Targets], name: str = "m
     staging, audit_table = f"staging_{name}", f"{name}_audit"
 
     def stage(run: Run) -> None:
-        answers = targets.restrict_to_targets(
-            run["responses"],
-            "key_id",
-            choose_groups(run),
-            defaults=lambda: targets.monitored_groups(run["monitored_groups"]),
-        )
-        batches = materialize(replies(answers, "members"))
+        chosen = choose_groups(run), lambda: targets.monitored_groups(run["monitored_groups"])
+        answers = targets.restrict_to_targets(run["responses"].drop("body"), "key_id", *chosen)
+        batches = materialize(targets.targeted_replies(run["responses"], "members", *chosen))
         audit = audits.audit_members(batches)
         run.replace(audit_table, audits.with_unanswered(audit, answers, "members", "group_id"))
         _report(run, audit_table, "NOT is_complete", "member scans failed their audit")
@@ -67,7 +65,12 @@ def member_steps(choose_groups: Callable[[Run], targets.Targets], name: str = "m
         run.append("group_growth", changes)
 
     def merge_staged(run: Run) -> None:
-        run.patch("group_members", run[staging], member_scope(run, name).select("group_id"))
+        applied = member_scope(run, name).withColumn("version", F.lit(run.version))
+        groups = applied.select("group_id")
+        run.replace_keys("group_members", run[staging], groups)
+        run.replace_keys(MEMBER_REFRESHES, applied, groups)
+        if MEMBER_BASELINE in run:
+            run.replace_keys(MEMBER_BASELINE, run[staging], groups)
 
     return {f"stage_{name}": stage, f"log_{name}": log_changes, f"merge_{name}": merge_staged}
 
@@ -90,7 +93,7 @@ def subscription_steps(choose_users: Callable[[Run], DataFrame]) -> Steps:
 
     def merge_staged(run: Run) -> None:
         sections = run["staging_sections"].select(*SUBSCRIPTION_SECTION)
-        run.patch("subscriptions", run["staging_subscriptions"], sections)
+        run.replace_keys("subscriptions", run["staging_subscriptions"], sections)
 
     return {
         "stage_subscriptions": stage,
@@ -108,8 +111,9 @@ def group_steps(max_groups: int) -> Steps:
         run.replace("staging_groups", within(entries, wanted, ["group_id"], salts=1))
 
     def merge_staged(run: Run) -> None:
-        merged = merge.merge_groups(run["group_info"], run["staging_groups"])
-        run.replace("group_info", merged.drop("status"))
+        groups = run["staging_groups"].select("group_id")
+        merged = merge.merge_groups(run.lookup("group_info", groups), run["staging_groups"])
+        run.replace_keys("group_info", merged.drop("status"), groups)
 
     return {"stage_groups": stage, "merge_groups": merge_staged}
 
@@ -137,28 +141,26 @@ def merge_staged_reactions(run: Run) -> None:
     scope = reaction_scope(run)
     lists = scope.select(*REACTION_LIST)
     merged = merge.merge_rescanned(run.lookup("reactions", lists), run["staging_reactions"], scope)
-    run.patch("reactions", merged.where("status <> 'withdrawn'").drop("status"), lists)
+    run.replace_keys("reactions", merged.where("status <> 'withdrawn'").drop("status"), lists)
 
 
 def wall_steps(walls: targets.Targets, tz: str = "UTC") -> Steps:
     """Stage each wall's recent posts and their reactions, then merge the one and the other."""
 
     def stage(run: Run) -> None:
-        answers = targets.restrict_to_targets(
-            run["responses"],
-            "key_id",
-            walls,
-            defaults=lambda: targets.default_walls(run["monitored_groups"]),
-        )
-        wall_pages = flatten.newest_scans(materialize(replies(answers, "wall")))
-        recent = flatten.recent_posts(flatten.flatten_posts(wall_pages, tz), tz=tz)
+        chosen = walls, lambda: targets.default_walls(run["monitored_groups"])
+        wall_pages = materialize(targets.targeted_replies(run["responses"], "wall", *chosen))
+        sightings = flatten.flatten_posts(flatten.newest_scans(wall_pages), tz)
+        recent = flatten.recent_posts(sightings, tz=tz)
         posts = run.replace("staging_posts", flatten.latest(recent, POST))
-        pages = flatten.reaction_pages(replies(answers, "reactions"))
+        answers = targets.targeted_replies(run["responses"], "reactions", *chosen)
+        pages = flatten.reaction_pages(answers)
         stage_reactions(run, within(pages, posts, ["scan_id", "wall_id", "post_id"], salts=1))
 
     def merge_posts(run: Run) -> None:
-        posts = run["staging_posts"]
-        run.patch("posts", posts.select(*columns_of("posts")), posts.select(*POST))
+        keys = run["staging_posts"].select(*POST)
+        merged = merge.merge_posts(run.lookup("posts", keys), run["staging_posts"])
+        run.replace_keys("posts", merged, keys)
 
     return {
         "stage_walls": stage,

@@ -33,6 +33,15 @@ TABLES = {
 # Tables that may hold a row several times although it means the same as once.
 IDLE_REPEATS = {"group_members", "subscriptions", "posts"}
 
+# What decides a stored row's bucket. Neighbouring ids tend to be rescanned together and share one.
+BUCKET_BY = {
+    "group_info": ["group_id"],
+    "group_members": ["group_id"],
+    "subscriptions": ["user_id div 1024"],
+    "posts": ["source_id", "post_id div 256"],
+    "reactions": ["target_id", "target_post_id div 256"],
+}
+
 
 def columns_of(table: str) -> list[str]:
     """The column names of a declared table, in order."""

@@ -7,34 +7,34 @@ A state folder has one writer at a time.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from hashlib import sha256
+from math import isqrt
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flocklens.operators.skew import estimated_bytes
-from flocklens.schemas import IDLE_REPEATS
+from flocklens.operators.skew import affordable_salts, estimated_bytes, outside
+from flocklens.schemas import BUCKET_BY, IDLE_REPEATS
 from flocklens.sources import files
 from flocklens.sources.scratch import new_folder
 from flocklens.sources.tables import (
     Location,
     Tables,
-    as_patch,
     latest_version,
     open_tables,
+    partition_of,
     version_file,
-    with_replaced_keys,
 )
 
 log = logging.getLogger(__name__)
 
-# Once a table has this many appends or patches they are folded into one; its bulk is left alone.
-MAX_PIECES = 24
-# Patches are merged into the bulk once they exceed half of it, and this many bytes. Reading a table
-# thus never costs much more than its size, and rewriting it never much more than its changes.
-MIN_REWRITE_BYTES = 64 * 2**20
+# A table of n such units has the square root of n buckets, so that neither their number nor their
+# size gets out of hand: 10 TB make 17,000 buckets of 570 MB.
+BUCKET_UNIT_BYTES = 32 * 2**10
 
 
 class Run(Tables):
@@ -49,60 +49,118 @@ class Run(Tables):
         self.version = version
         self.folder = folder
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        self.locations[name] = Location(schema, [self._write(name, rows)])
-        return self[name]
+        self.locations[name] = Location(schema, [], partition_by)
+        return self._swap(name, [], rows)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return them as written."""
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add ``rows`` to a log, and return them as written. Earlier rows are never rewritten."""
         if name not in self:
-            return self.replace(name, rows)
-        if self.locations[name].is_input or self.locations[name].patches:
-            self.replace(name, self[name])
-        location = self.locations[name]
-        bulk, *pieces = location.folders
-        reader = self.spark.read.schema(location.schema)
-        if len(pieces) >= MAX_PIECES:
-            pieces = [self._write(name, reader.parquet(*pieces))]
-        added = self._write(name, rows)
-        self.locations[name] = replace(location, folders=[bulk, *pieces, added])
-        return reader.parquet(added)
+            return self.replace(name, rows, partition_by)
+        self.adopt(name)
+        return self._swap(name, [], rows)
 
-    def patch(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
-        """Replace all rows of the given keys by ``rows``, without rewriting the other keys.
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition_by: str, values: Iterable[object]
+    ) -> None:
+        """Replace these partitions by ``rows``, which lie in them. One without rows is emptied."""
+        if name not in self:
+            self.replace(name, rows, partition_by)
+        else:
+            names = set(map(str, values))
+            self._swap(name, [f for f in self.folders(name) if partition_of(f) in names], rows)
+
+    def replace_keys(
+        self, name: str, rows: DataFrame, keys: DataFrame, bucket_by: Sequence[str] = ()
+    ) -> None:
+        """Replace all rows of the given keys by ``rows``, rewriting only the buckets of those keys.
 
         A key without rows is emptied. Every row's key must be in ``keys``, and none may be null.
+        ``bucket_by`` are expressions over the key; by default the declared ones, or the key itself.
         """
         if name not in self:
             self.replace(name, rows)
             return
-        location, key = self.locations[name], sorted(keys.columns)
-        if location.is_input or location.key not in ([], key):
-            stored = self[name].distinct() if name in IDLE_REPEATS else self[name]
-            self.replace(name, with_replaced_keys(stored, rows, keys))
-            return
-        patches = location.patches
-        if len(patches) >= MAX_PIECES:
-            patches = [self._write(name, as_patch(*self.patched_part(name), patch_no=0))]
-        patches = [*patches, self._write(name, as_patch(rows, keys, patch_no=len(patches)))]
-        self.locations[name] = replace(location, patches=patches, key=key)
+        bucket_by = bucket_by or BUCKET_BY.get(name, sorted(keys.columns))
+        is_outgrown = self._rebucket(name, bucket_by)
+        touched = self.folders(name) if is_outgrown else self._folders_with(name, keys)
+        stored = self._read(name, touched)
+        salts = affordable_salts(stored, keys)
+        kept = outside(self._without_idle_repeats(name, stored), keys, keys.columns, salts)
+        self._swap(name, touched, kept.unionByName(rows), bucket_by)
+
+    def adopt(self, name: str) -> None:
+        """Store an input table in the state. A table that is already there is left alone."""
+        if self.locations[name].is_input:
+            if bucket_by := BUCKET_BY.get(name, ()):
+                self._rebucket(name, bucket_by)
+            own = self.locations[name].folders
+            self._swap(name, own, self._without_idle_repeats(name, self._read(name, own)), bucket_by)
+
+    def include(self, name: str, part: str) -> None:
+        """Let ``name`` show the rows of table ``part``, which has its columns, from now on."""
+        self.adopt(name)
+        location = self.locations[name]
+        self.locations[name] = replace(location, includes=sorted({*location.includes, part}))
 
-        reader = self.spark.read.schema(location.schema)
-        bulk_bytes = estimated_bytes(reader.parquet(*location.folders))
-        if estimated_bytes(reader.parquet(*patches)) > max(bulk_bytes / 2, MIN_REWRITE_BYTES):
-            self.replace(name, self[name])
+    def remember(self, name: str, copy: str) -> None:
+        """Keep the table's present folders under another name too, unless that name exists."""
+        self.adopt(name)
+        self.locations.setdefault(copy, self.locations[name])
 
-    def as_first_seen(self, name: str, by: str) -> DataFrame:
-        """The table as it stood when job ``by`` first asked for it here. No rows are copied."""
-        self.locations.setdefault(f"{name}_before_{by}", self.before.locations[name])
-        return self[f"{name}_before_{by}"]
+    def merge_folders(self, name: str) -> None:
+        """Rewrite each partition that appends have spread over several folders as one."""
+        folders = self.locations[name].folders
+        counts = Counter(map(partition_of, folders))
+        if scattered := [folder for folder in folders if counts[partition_of(folder)] > 1]:
+            self._swap(name, scattered, self._read(name, scattered))
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{self.folder}/{name}-{uuid4().hex[:12]}"
-        rows.write.parquet(folder)
-        return folder
+    def _without_idle_repeats(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.distinct() if self.locations[name].is_input and name in IDLE_REPEATS else rows
+
+    def _rebucket(self, name: str, bucket_by: Sequence[str]) -> bool:
+        """Plan new buckets if the table has outgrown its own; it must then be rewritten whole."""
+        location = self.locations[name]
+        size = location.size if location.buckets > 1 else estimated_bytes(self[name])
+        buckets = isqrt(size // BUCKET_UNIT_BYTES)
+        if buckets < 2 * location.buckets:
+            return False
+        bucket = f"pmod(xxhash64({', '.join(bucket_by)}), {buckets})"
+        self.locations[name] = replace(location, partition_by=bucket, buckets=buckets, size=size)
+        return True
+
+    def _swap(
+        self, name: str, old: list[str], rows: DataFrame, order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write ``rows`` to new folders, let those stand for the ``old`` ones, and read them."""
+        location, folder = self.locations[name], f"{self.folder}/{name}-{uuid4().hex[:12]}"
+        if location.partition_by:
+            rows = rows.withColumn("part", F.expr(location.partition_by))
+            if location.buckets > 1:
+                # Rebalancing gathers a small bucket in one file and splits a hot one over tasks.
+                rows = rows.hint("rebalance", "part")
+                rows = rows.sortWithinPartitions("part", *map(F.expr, order))
+            rows.write.partitionBy("part").parquet(folder)
+            new = files.folders_like(self.spark, f"{folder}/part=*")
+        else:
+            rows.write.parquet(folder)
+            new = [folder]
+
+        written, size = self._read(name, new), location.size
+        if location.buckets > 1:
+            size = max(0, size + estimated_bytes(written) - estimated_bytes(self._read(name, old)))
+        folders = sorted(set(location.folders).difference(old).union(new))
+        self.locations[name] = replace(location, folders=folders, size=size, is_input=False)
+        return written
+
+
+def _identity(setting: object) -> object:
+    """What tells one run's settings from another's. A DataFrame is known by its distinct rows."""
+    if isinstance(setting, DataFrame):
+        return tuple(setting.distinct().selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
+    return list(map(_identity, setting)) if isinstance(setting, list | tuple) else setting
 
 
 Steps = Mapping[str, Callable[[Run], object]]
@@ -134,7 +192,7 @@ class StateFolder:
         it goes on from what that attempt had written, and skips the steps it had finished.
         """
         version = latest_version(self.spark, self.folder)
-        identity = repr((list(steps), settings, self.inputs.locations)).encode()
+        identity = repr((list(steps), _identity(settings), self.inputs.locations)).encode()
         folder = f"{self.folder}/runs/{version + 1:09d}-{job}-{sha256(identity).hexdigest()[:8]}"
         run = Run(self._tables(version), version + 1, folder)
         for name, step in steps.items():
@@ -151,12 +209,12 @@ class StateFolder:
         return run
 
     def compact(self) -> Run:
-        """Rewrite each patched table as one plain folder, which spares its readers a join."""
+        """Merge the many small folders that a long-running stream leaves in its logs."""
 
         def rewrite(run: Run) -> None:
             for name, location in run.before.locations.items():
-                if location.patches and not location.is_input:
-                    run.replace(name, run[name])
+                if not location.is_input:
+                    run.merge_folders(name)
 
         return self.apply("compact", {"rewrite": rewrite})
 
@@ -164,9 +222,13 @@ class StateFolder:
         """The data folders of finished runs that the current version no longer uses."""
         version = latest_version(self.spark, self.folder)
         locations = self._tables(version).locations.values()
-        in_use = {folder for table in locations for folder in table.folders + table.patches}
+        in_use = {folder for table in locations for folder in table.folders}
         unfinished = f"{self.folder}/runs/{version + 1:09d}"
-        written = files.folders_like(self.spark, f"{self.folder}/runs/*/*")
+        partly_used = {folder.rpartition("/part=")[0] for folder in in_use if partition_of(folder)}
+        written = []
+        for folder in files.folders_like(self.spark, f"{self.folder}/runs/*/*"):
+            is_split = folder in partly_used
+            written += files.folders_like(self.spark, f"{folder}/part=*") if is_split else [folder]
         return [folder for folder in written if folder < unfinished and folder not in in_use]
 
     def _tables(self, version: int) -> Tables:

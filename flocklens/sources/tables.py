@@ -7,54 +7,42 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flocklens.operators.skew import affordable_salts, outside, within
 from flocklens.schemas import TABLES
 from flocklens.sources import files
 
-_PATCH_FIELDS = "_patch_no int, _is_key boolean"
 
-
-def _only(stored: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    if wanted is None:
-        return stored
-    return within(stored, wanted, wanted.columns, affordable_salts(stored, wanted))
-
-
-def with_replaced_keys(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``stored`` with everything under the given keys replaced by ``rows``."""
-    return outside(stored, keys, keys.columns, affordable_salts(stored, keys)).unionByName(rows)
-
-
-def as_patch(rows: DataFrame, keys: DataFrame, patch_no: int) -> DataFrame:
-    """The keys and their new rows in the one table that a patch folder holds."""
-    return (
-        rows.withColumn("_is_key", F.lit(False))
-        .unionByName(keys.withColumn("_is_key", F.lit(True)), allowMissingColumns=True)
-        .withColumn("_patch_no", F.lit(patch_no))
-    )
+def partition_of(folder: str) -> str | None:
+    """The value that a folder named ``part=<value>`` stands for."""
+    _, marker, value = folder.rpartition("/part=")
+    return value if marker and "/" not in value else None
 
 
 @dataclass(frozen=True)
 class Location:
     """The Parquet folders that make up one table.
 
-    Each folder in ``patches`` lists some values of ``key`` together with the rows that replace
-    all earlier rows of those keys. ``is_input`` marks files that belong to somebody else, and
-    only the rows that meet ``condition`` are read.
+    If ``partition_by`` is an expression, each folder holds one value of it. With more than one of
+    ``buckets``, that is a hash of the key, and ``size`` is the table's bytes. The rows of the
+    tables in ``includes`` are read as part of this one. ``is_input`` marks files that belong to
+    somebody else, and only the rows that meet ``condition`` are read.
     """
 
     schema: str
     folders: list[str]
-    patches: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
+    partition_by: str | None = None
+    buckets: int = 1
+    size: int = 0
+    includes: list[str] = field(default_factory=list)
     is_input: bool = False
     condition: str = "true"
 
 
 @dataclass
 class Tables:
-    """One consistent set of tables, read by name: ``tables["posts"]``."""
+    """One consistent set of tables, read by name: ``tables["posts"]``. A read is a plain scan."""
 
     spark: SparkSession
     locations: dict[str, Location]
@@ -64,31 +52,37 @@ class Tables:
         return name in self.locations
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.lookup(name, None)
+        return self._read(name, self.folders(name))
+
+    def folders(self, name: str) -> list[str]:
+        """All the folders that a table is read from."""
+        parts = [name, *self.locations[name].includes]
+        return [folder for part in parts for folder in self.locations[part].folders]
 
-    def lookup(self, name: str, wanted: DataFrame | None) -> DataFrame:
-        """A table's rows under the ``wanted`` values of its key, or of a part of its key.
+    def since(self, name: str, first: int | None) -> DataFrame:
+        """The partitions from ``first`` on of a table split by a number; none if that is None."""
+        folders = self.folders(name) if first is not None else []
+        return self._read(name, [f for f in folders if int(partition_of(f)) >= first])
 
-        They are picked out before the patches are applied, so the rest is never shuffled for that.
-        """
+    def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
+        """A table's rows under the ``wanted`` keys. Only the buckets of those keys are read."""
+        stored = self._read(name, self._folders_with(name, wanted))
+        return within(stored, wanted, wanted.columns, affordable_salts(stored, wanted))
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
         location = self.locations[name]
-        rows = _only(self.spark.read.schema(location.schema).parquet(*location.folders), wanted)
-        if location.patches:
-            rows = with_replaced_keys(rows, *self.patched_part(name, wanted))
-        return rows.where(location.condition)
-
-    def patched_part(
-        self, name: str, wanted: DataFrame | None = None
-    ) -> tuple[DataFrame, DataFrame]:
-        """The rows that a table's patches add up to, and the keys that they stand for."""
+        rows = self.spark.read.schema(location.schema).parquet(*folders).where(location.condition)
+        # Spark puts the columns by which an input is partitioned last.
+        return rows.select(*StructType.fromDDL(location.schema).names) if location.is_input else rows
+
+    def _folders_with(self, name: str, keys: DataFrame) -> list[str]:
         location = self.locations[name]
-        reader = self.spark.read.schema(f"{location.schema}, {_PATCH_FIELDS}")
-        patches = _only(reader.parquet(*location.patches), wanted)
-        rows, keys = patches.where("NOT _is_key"), patches.where("_is_key")
-        if len(location.patches) > 1:
-            keys = keys.groupBy(*location.key).agg(F.max("_patch_no").alias("_patch_no"))
-            rows = within(rows, keys, [*location.key, "_patch_no"], salts=1)
-        return rows.drop("_patch_no", "_is_key"), keys.select(*location.key)
+        if location.buckets == 1:
+            return self.folders(name)
+        types = dict(self._read(name, []).dtypes)
+        typed = keys.select(*(F.col(column).cast(types[column]) for column in keys.columns))
+        buckets = set(typed.selectExpr(f"collect_set(string({location.partition_by}))").first()[0])
+        return [folder for folder in location.folders if partition_of(folder) in buckets]
 
     def check(self, names: Iterable[str]) -> None:
         """Raise ``ValueError`` unless each table's files hold its declared columns and types."""

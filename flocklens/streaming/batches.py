@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flocklens.operators.replies import CALL, replies
+from flocklens.operators.replies import CALL
 from flocklens.operators.skew import outside, within
 from flocklens.sources.state import Run, StateFolder
 
@@ -57,46 +57,40 @@ def maintain(
 
 
 class Landed:
-    """The readable answers of one method that a stream has seen, parsed once and kept as a table.
+    """The replies of one method that a stream has seen, parsed once and kept as a log by scan.
 
     A scan spans batches and a retry may overtake an answer long after it landed, so a stream has
-    to look back. Filters on ``scan_id`` reach the Parquet files and skip those of other scans.
+    to look back. It reads only the partitions of the scans that a batch can affect.
     """
 
-    def __init__(self, run: Run, stream_name: str, method: str, batch: DataFrame) -> None:
-        table = f"{stream_name}_landed_{method}"
-        self.new = run.append(table, replies(batch, method))
+    def __init__(self, run: Run, table: str, new_replies: DataFrame) -> None:
+        self._run, self._table, self._overtaken = run, table, f"{table}_overtaken"
+        self.new = run.append(table, new_replies.where("scan_id IS NOT NULL"), "scan_id")
         self.first_scan: int | None = self.new.select(F.min("scan_id")).first()[0]
-        self._answers = run[table]
+        self._recent = run.since(table, self.first_scan)
         # Retries are few, and finding them by id once spares shuffling any payload for them.
-        self._just_overtaken = run.append(f"{table}_overtaken", self._find_overtaken())
-        self._overtaken = run[f"{table}_overtaken"]
+        self._just_overtaken = run.append(self._overtaken, self._find_overtaken(), "scan_id")
 
     def all_replies(self) -> DataFrame:
         """The replies as they now stand. One that was delivered in two batches is repeated."""
-        return outside(self._answers, self._overtaken, ["response_id"], salts=1)
+        return outside(self._run[self._table], self._run[self._overtaken], ["response_id"], salts=1)
 
     def replies_since(self, first_scan: int | None) -> DataFrame:
         """Those of ``first_scan`` and later scans; none at all if there is no such scan."""
-        return _since(self.all_replies(), first_scan)
+        logs = (self._run.since(table, first_scan) for table in (self._table, self._overtaken))
+        return outside(*logs, ["response_id"], salts=1)
 
     def touched(self) -> DataFrame:
         """The new answers and those that they overtook, whose content is void now."""
-        recent = _since(self._answers, self.first_scan)
-        return self.new.union(within(recent, self._just_overtaken, ["response_id"], salts=1))
+        return self.new.union(within(self._recent, self._just_overtaken, ["response_id"], salts=1))
 
     def _find_overtaken(self) -> DataFrame:
         call = Window.partitionBy(*CALL)
         is_overtaken = F.col("response_id") < F.max("response_id").over(call)
         return (
-            _since(self._answers, self.first_scan)
-            .selectExpr(*CALL, "response_id", "false AS is_new")
+            self._recent.selectExpr(*CALL, "response_id", "false AS is_new")
             .union(self.new.selectExpr(*CALL, "response_id", "true"))
             .withColumn("matters", is_overtaken & F.bool_or("is_new").over(call))
             .where("matters")
-            .select("response_id")
+            .select("scan_id", "response_id")
         )
-
-
-def _since(answers: DataFrame, first_scan: int | None) -> DataFrame:
-    return answers.where(F.col("scan_id") >= F.lit(first_scan))

@@ -10,7 +10,8 @@ from flocklens.operators.history import chain_scans, changes_between_scans
 from flocklens.operators.merge import compare
 from flocklens.operators.ordering import last_per
 from flocklens.operators.skew import outside, within
-from flocklens.operators.targets import Targets, monitored_groups, restrict_to_targets
+from flocklens.operators.targets import Targets, monitored_groups, targeted_replies
+from flocklens.plans.refresh_steps import MEMBER_BASELINE, MEMBER_REFRESHES
 from flocklens.schemas import MEMBERSHIP
 from flocklens.sources.state import Run, StateFolder
 from flocklens.streaming.batches import Landed, maintain
@@ -23,18 +24,20 @@ _SCAN = ["group_id", "scan_id"]
 def stream_member_changes(
     responses: DataFrame, state: StateFolder, groups: Targets = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``group_members`` current and log each applied scan's changes in ``member_changes``.
+    """Keep ``group_members`` and ``group_growth`` current together.
 
     A scan is held back until it passes its audit, and ignored if a newer complete scan of the
     group finished before it. If a late retry alters a scan that was already applied, the log is
-    corrected, so the outcome does not depend on where batches begin and end.
+    corrected, so the outcome does not depend on where batches begin and end. The streamed part of
+    the log, with its scan ids, is also table ``member_changes``. After a batch refresh of the same
+    state, the stream goes on from the members that it left, with newer scans only.
     """
 
     def update(run: Run, batch: DataFrame) -> None:
-        wanted = restrict_to_targets(
-            batch, "key_id", groups, defaults=lambda: monitored_groups(run["monitored_groups"])
+        wanted = targeted_replies(
+            batch, "members", groups, defaults=lambda: monitored_groups(run["monitored_groups"])
         )
-        _apply(run, Landed(run, _NAME, "members", wanted))
+        _apply(run, Landed(run, f"{_NAME}_replies", wanted))
 
     return maintain(responses, state, _NAME, update, every, methods=["members"])
 
@@ -59,6 +62,16 @@ def _applied_chain(audits: DataFrame) -> DataFrame:
     return chain_scans(applied)
 
 
+def _after_refreshes(audits: DataFrame, refreshes: DataFrame) -> DataFrame:
+    """Leave out the scans that a group's last batch refresh has settled, one way or the other."""
+    refreshes = refreshes.select("group_id", "scan_id", F.col("version").alias("refreshed"))
+    earlier = audits.join(refreshes.drop("scan_id"), "group_id").where("version < refreshed")
+    applied = _applied_chain(earlier).select(*_SCAN).union(refreshes.select(*_SCAN))
+    settled = applied.groupBy("group_id").agg(F.max("scan_id").alias("settled"))
+    still_open = audits.join(settled, "group_id", "left").where("(scan_id <= settled) IS NOT TRUE")
+    return still_open.drop("settled")
+
+
 def _links_to_redo(audits: DataFrame, version: int) -> DataFrame:
     """The links that this version made, broke or altered, and the last link of their groups."""
     old, new = _applied_chain(audits.where(F.col("version") < version)), _applied_chain(audits)
@@ -78,24 +91,28 @@ def _apply(run: Run, landed: Landed) -> None:
     touched = landed.new.selectExpr("key_id AS group_id", "scan_id").distinct()
     touched = run.replace("staging_scans", touched)
     audit = audit_members(_batches_of(landed, touched, landed.first_scan))
-    run.append(_AUDITS, audit.withColumn("version", F.lit(run.version)))
-
-    audits = run.lookup(_AUDITS, touched.select("group_id"))
+    audit, groups = audit.withColumn("version", F.lit(run.version)), touched.select("group_id")
+    if _AUDITS in run:
+        audit = audit.union(run.lookup(_AUDITS, groups))
+    run.replace_keys(_AUDITS, audit, groups)
+
+    audits = run.lookup(_AUDITS, groups)
+    if MEMBER_REFRESHES in run:
+        audits = _after_refreshes(audits, run.lookup(MEMBER_REFRESHES, groups))
     links = run.replace("staging_links", _links_to_redo(audits, run.version))
-    first_scan, from_start = links.selectExpr(
-        "min(least(scan_id, previous_scan_id))", "bool_or(previous_scan_id IS NULL)"
-    ).first()
-    stored = run.as_first_seen("group_members", by=_NAME)
-    stored = within(stored, links, ["group_id"]) if from_start else stored.limit(0)
+    first_scan = links.selectExpr("min(least(scan_id, previous_scan_id))").first()[0]
+    run.remember("group_members", MEMBER_BASELINE)
+    stored = run.lookup(MEMBER_BASELINE, links.where("previous_scan_id IS NULL").select("group_id"))
 
     altered = links.where("is_altered")
     chain = altered.where("in_new")
     ends = chain.selectExpr("group_id", "explode(array(scan_id, previous_scan_id)) AS scan_id")
     scanned = flatten_members(_batches_of(landed, ends, first_scan))
     changes = changes_between_scans(scanned, chain, stored)
-    run.patch("member_changes", changes, altered.select(*_SCAN))
+    run.replace_keys("member_changes", changes, altered.select(*_SCAN))
+    run.include("group_growth", "member_changes")
 
     last = links.where("is_last")
     members = flatten_members(_batches_of(landed, last, first_scan)).select(*MEMBERSHIP)
     members = members.distinct().union(outside(stored, last, ["group_id"]))
-    run.patch("group_members", members, links.select("group_id"))
+    run.replace_keys("group_members", members, links.select("group_id"))

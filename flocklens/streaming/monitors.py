@@ -50,7 +50,7 @@ def stream_landing_health(
 
     def update(run: Run, changed: DataFrame) -> None:
         changed = run.replace("staging_hours", changed)
-        run.patch("landing_health", changed, changed.select("method", "hour_start"))
+        run.replace_keys("landing_health", changed, changed.select("method", "hour_start"))
 
     return maintain(hourly, state, "landing_health", update, every, output_mode="update")
 
@@ -109,6 +109,6 @@ def stream_trending_posts(
         newest = rivals.groupBy("window_start", "wall_id", "post_id").agg(
             F.max("reaction_count").alias("reaction_count")
         )
-        run.patch("trending_posts", leaders(newest), windows)
+        run.replace_keys("trending_posts", leaders(newest), windows)
 
     return maintain(counts, state, "trending_posts", update, every, output_mode="update")

@@ -1,17 +1,21 @@
 """Subscriptions as answers land."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flocklens.operators.flatten import flatten_subscriptions, latest, subscription_sections
+from flocklens.operators.replies import replies
 from flocklens.operators.skew import skew_join, within
-from flocklens.schemas import SUBSCRIPTION, SUBSCRIPTION_SECTION
+from flocklens.schemas import BUCKET_BY, SUBSCRIPTION, SUBSCRIPTION_SECTION
 from flocklens.sources.state import Run, StateFolder
 from flocklens.sources.tables import Tables
 from flocklens.streaming.batches import Landed, maintain
 
 _NAME = "subscription_stream"
+_BASELINE = "subscription_stream_baseline"
 
 
 def stream_subscriptions(
@@ -34,23 +38,25 @@ def _latest_sections(keys: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def _update(run: Run, batch: DataFrame) -> None:
-    stored = run.as_first_seen("subscriptions", by=_NAME)
-    landed = Landed(run, _NAME, "subscriptions", batch)
+    run.remember("subscriptions", _BASELINE)
+    landed = Landed(run, f"{_NAME}_replies", replies(batch, "subscriptions"))
     keys = subscription_sections(landed.touched()).select(*SUBSCRIPTION_SECTION)
     newest = _latest_sections(keys, landed.replies_since(landed.first_scan))
     sections = run.replace("staging_sections", newest)
 
     # Older scans and the stored rows matter only if a retry has taken a section back.
     withdrawn = sections.where("scan_id IS NULL").select(*SUBSCRIPTION_SECTION)
-    restored = stored.limit(0)
+    restored = []
     if not withdrawn.isEmpty():
         older = _latest_sections(withdrawn, landed.all_replies())
         standing = sections.where("scan_id IS NOT NULL")
         sections = run.replace("staging_sections", standing.union(older))
-        restored = within(stored, sections.where("scan_id IS NULL"), SUBSCRIPTION_SECTION)
+        unfetched = sections.where("scan_id IS NULL").select(*SUBSCRIPTION_SECTION)
+        restored.append(run.lookup(_BASELINE, unfetched))
 
     keys = sections.select(*SUBSCRIPTION_SECTION)
     rows = flatten_subscriptions(sections.withColumn("items", F.array_distinct("items")))
-    run.patch("subscriptions", rows.select(*SUBSCRIPTION).unionByName(restored), keys)
+    rows = reduce(DataFrame.unionByName, restored, rows.select(*SUBSCRIPTION))
+    run.replace_keys("subscriptions", rows, keys)
     scans = sections.selectExpr(*SUBSCRIPTION_SECTION, "scan_id AS last_scan_id")
-    run.patch("subscription_scans", scans, keys)
+    run.replace_keys("subscription_scans", scans, keys, BUCKET_BY["subscriptions"])

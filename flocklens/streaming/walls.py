@@ -13,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from flocklens.functions.ids import split_id
 from flocklens.operators import flatten
 from flocklens.operators.audits import SCANNED_LIST, reaction_lists
-from flocklens.operators.merge import differences, merge_rescanned
+from flocklens.operators.merge import compare
+from flocklens.operators.replies import replies
 from flocklens.operators.skew import within
 from flocklens.operators.walls import WALL_POST, with_reaction_counts
-from flocklens.schemas import POST, REACTION_LIST, columns_of
+from flocklens.schemas import POST, REACTION, columns_of
 from flocklens.sources.state import Run, StateFolder
 from flocklens.sources.tables import Tables
 from flocklens.streaming.batches import Landed, maintain
@@ -24,6 +25,8 @@ from flocklens.streaming.batches import Landed, maintain
 _SIGHTING = ["scan_id", *WALL_POST]
 _METHODS = ["wall", "reactions"]
 _UPDATES = "wall_stream"
+# The tables as they stood before the stream began.
+_BASELINES = {"posts": "wall_stream_baseline_posts", "reactions": "wall_stream_baseline_reactions"}
 
 
 def stream_posts_ready(
@@ -48,7 +51,9 @@ def stream_wall_updates(
     """Keep ``posts`` and ``reactions`` current together.
 
     A post holds its latest recent sighting. Each kind of its reactions is the gapless list of the
-    newest scan that saw the post as recent; a list that lands before its post waits for it.
+    newest scan that saw the post as recent; a list that lands before its post waits for it. A
+    reaction keeps the ``first_seen_dt`` that was stored before the stream began; any other was
+    first seen by the earliest such scan that lists it. None of this depends on the batches.
     """
     return maintain(responses, state, _UPDATES, _update, every, methods=_METHODS)
 
@@ -67,7 +72,7 @@ def _recent(wall_pages: DataFrame) -> DataFrame:
 
 def _track(run: Run, batch: DataFrame, table: str) -> tuple[DataFrame, Landed]:
     """Bring the sightings that the batch touches up to date; return them and the reaction pages."""
-    walls, reactions = Landed(run, table, "wall", batch), Landed(run, table, "reactions", batch)
+    walls, reactions = (Landed(run, f"{table}_{m}_replies", replies(batch, m)) for m in _METHODS)
     first_scan = min({walls.first_scan, reactions.first_scan} - {None}, default=None)
     touched = (
         _recent(walls.touched())
@@ -102,47 +107,63 @@ def _track(run: Run, batch: DataFrame, table: str) -> tuple[DataFrame, Landed]:
         "run_time",
         f"{run.version} AS version",
     )
-    run.patch(table, rows, touched)
+    run.replace_keys(table, rows, touched, bucket_by=["wall_id", "post_id div 256"])
     return touched, reactions
 
 
-def _sources(tables: Tables, posts: DataFrame) -> DataFrame:
-    """The sighting that each of these posts takes its row ('post'), 'likes' and 'copies' from."""
+def _usable_parts(tables: Tables, posts: DataFrame) -> DataFrame:
+    """The sightings that can give these posts their row ('post'), 'likes' and 'copies'."""
     parts = "stack(3, 'post', true, 'likes', has_likes, 'copies', has_reposts) AS (kind, is_there)"
-    newest = (F.max_by(name, "scan_id").alias(name) for name in ("scan_id", "run_time", "version"))
-    sightings = tables.lookup(_UPDATES, posts.select(*WALL_POST)).selectExpr("*", parts)
-    return sightings.where("is_there").groupBy(*WALL_POST, "kind").agg(*newest)
+    sightings = tables.lookup(_UPDATES, posts.select(*WALL_POST))
+    return sightings.selectExpr(*_SIGHTING, "version", parts).where("is_there").drop("is_there")
 
 
-def _update(run: Run, batch: DataFrame) -> None:
-    touched, landed = _track(run, batch, _UPDATES)
-    new = _sources(run, touched)
-    old = _sources(run.before, touched) if _UPDATES in run.before else new.limit(0)
-    # A null scan_id means that a retry has taken the last source back: the stored rows return.
-    changed = run.replace(
-        "staging_sources",
-        differences(old, new, new.columns)
+def _changed_parts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each part whose sightings differ, with the newest ``scan_id`` and ``first_scan`` it now has.
+
+    Both are null if a retry has taken its last sighting back, so that the stored rows return.
+    """
+    usable_scan = F.when(F.col("in_new"), F.col("scan_id"))
+    return (
+        compare(old, new, new.columns)
         .groupBy(*WALL_POST, "kind")
-        .agg(*(F.expr(f"max(if(in_new, {c}, NULL)) AS {c}") for c in ("scan_id", "run_time"))),
+        .agg(
+            F.max(usable_scan).alias("scan_id"),
+            F.min(usable_scan).alias("first_scan"),
+            F.expr("bool_or(in_old <> in_new) AS differs"),
+        )
+        .where("differs")
     )
-    first_scan, any_void = changed.selectExpr("min(scan_id)", "bool_or(scan_id IS NULL)").first()
 
-    def patch(table: str, rows: DataFrame, sources: DataFrame) -> None:
-        stored, keys = run.as_first_seen(table, by=_UPDATES), sources.drop("scan_id")
+
+def _update(run: Run, batch: DataFrame) -> None:
+    for table, baseline in _BASELINES.items():
+        run.remember(table, baseline)
+    touched, landed = _track(run, batch, _UPDATES)
+    usable = _usable_parts(run, touched)
+    old = _usable_parts(run.before, touched) if _UPDATES in run.before else usable.limit(0)
+    changed = run.replace("staging_sources", _changed_parts(old, usable))
+    first_scan, any_void = changed.selectExpr("min(first_scan)", "bool_or(scan_id IS NULL)").first()
+
+    def replace(table: str, rows: DataFrame, sources: DataFrame) -> None:
         if any_void:
-            rows = rows.unionByName(within(stored, sources.where("scan_id IS NULL"), keys.columns))
-        run.patch(table, rows, keys)
+            void = sources.where("scan_id IS NULL").drop("scan_id")
+            rows = rows.unionByName(run.lookup(_BASELINES[table], void))
+        run.replace_keys(table, rows, sources.drop("scan_id"))
 
     posts = changed.where("kind = 'post'")
     wall = split_id("wall_id", "source_id", "is_posted_by_user")
     rows = run.lookup(_UPDATES, posts.select(*_SIGHTING)).select("post.*")
-    patch("posts", rows, posts.select(*wall, "post_id", "scan_id"))
+    replace("posts", rows, posts.select(*wall, "post_id", "scan_id"))
 
-    lists = changed.where("kind <> 'post'")
-    sources = lists.select(*flatten.reaction_list_columns(), "scan_id", "run_time")
-    scope = sources.where("scan_id IS NOT NULL")
+    lists = changed.where("kind <> 'post'").select(*flatten.reaction_list_columns(), "scan_id")
     pages = flatten.reaction_pages(landed.replies_since(first_scan))
-    listed = flatten.flatten_reactions(within(pages, lists, SCANNED_LIST, salts=1))
-    merged = merge_rescanned(run.lookup("reactions", scope.select(*REACTION_LIST)), listed, scope)
-    survivors = merged.where("status <> 'withdrawn'").drop("status")
-    patch("reactions", survivors, sources.drop("run_time"))
+    listed = flatten.flatten_reactions(within(pages, usable, SCANNED_LIST, salts=1))
+    stored = run.lookup(_BASELINES["reactions"], lists.drop("scan_id"))
+    first_seen = "if(bool_or(scan_id IS NULL), min(first_seen_dt), min(run_time)) AS first_seen_dt"
+    ever_seen = (
+        listed.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*REACTION)
+        .agg(F.expr(first_seen), F.max("scan_id").alias("scan_id"))
+    )
+    replace("reactions", within(ever_seen, lists, lists.columns).drop("scan_id"), lists)

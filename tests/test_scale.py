@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from flocklens.operators import ordering
 from flocklens.operators.merge import member_changes
-from flocklens.operators.skew import skew_join, tiled_pairs, with_load
+from flocklens.operators.skew import balanced_join, skew_join, tiled_pairs, with_load
+from flocklens.operators.targets import targeted_replies
 from flocklens.plans import audience, stages, walls
 from flocklens.sources.tables import open_tables
 from tests.support import rows, sample_dir, sets_by_key
@@ -46,6 +47,13 @@ def test_a_hot_group_is_numbered_across_slices(frame, fixed_partitions):
     assert rows(medians) == [(key, median(values)) for key, values in groups.items()]
 
 
+@pytest.mark.parametrize("n", [999, 1000])
+def test_a_null_group_is_ranked_like_any_other(frame, n):
+    table = frame("key value", [(key, value) for key in (1, None) for value in (5, 6, 7)])
+    ranked = rows(ordering.top_n(table, n, ["value"], ["key"]))
+    assert ranked == [(key, value, value - 4) for key in (1, None) for value in (5, 6, 7)]
+
+
 def test_ranks_and_running_totals_treat_ties_alike(frame, fixed_partitions):
     values = [n * n % 101 for n in range(300)]
     table = frame("value", [(value,) for value in values])
@@ -58,10 +66,11 @@ def test_ranks_and_running_totals_treat_ties_alike(frame, fixed_partitions):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(frame, as_if_large, how):
+@pytest.mark.parametrize("join", [skew_join, balanced_join])
+def test_a_salted_join_equals_a_plain_one(frame, as_if_large, join, how):
     many = frame("key value", [(key, n % 50) for n, key in enumerate([1] * 200 + [2, 3, None])])
     few = frame("key label", [(1, 10), (1, 11), (2, 20), (4, 40), (None, 0)])
-    assert rows(skew_join(many, few, "key", how)) == rows(many.join(few, "key", how))
+    assert rows(join(many, few, "key", how)) == rows(many.join(few, "key", how))
 
 
 def test_a_hot_key_is_dealt_over_the_partitions(spark, as_if_large, fixed_partitions):
@@ -69,6 +78,18 @@ def test_a_hot_key_is_dealt_over_the_partitions(spark, as_if_large, fixed_partit
     assert largest_share(skew_join(many, many.groupBy("key").count(), "key")) < 0.25
 
 
+def test_a_heavy_key_is_split_as_finely_as_its_load_needs(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"})
+    many = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    assert largest_share(balanced_join(many, spark.range(60_000).toDF("key"), "key")) < 0.05
+
+
+def test_no_body_is_shuffled_to_meet_many_targets(spark, as_if_large):
+    responses = open_tables(spark, sample_dir("sf0.001"))["responses"]
+    wanted = targeted_replies(responses, "members", None, lambda: spark.range(5))
+    assert wanted.count() > 0 and "body" not in plan_of(wanted)
+
+
 def test_adaptive_execution_may_split_an_unsalted_hot_key(spark, as_if_large, configure):
     configure(
         {

@@ -15,49 +15,53 @@ def folder(spark, tmp_path):
     return StateFolder(spark, str(tmp_path / "state"), data_dir)
 
 
-def test_later_patches_win_and_survive_folding(folder, frame, monkeypatch):
-    monkeypatch.setattr(state, "MAX_PIECES", 3)
-    expected, pieces = {1: [1], 2: [2], 3: [3]}, []
+def test_replaced_keys_take_their_latest_rows(folder, frame, monkeypatch):
+    monkeypatch.setattr(state, "BUCKET_UNIT_BYTES", 50)
+    expected = {1: [1], 2: [2], 3: [3]}
     for group, users in [(1, [5]), (2, []), (1, [6, 7]), (1, [8]), (4, [9]), (1, [])]:
         new_rows = frame("group_id user_id", [(group, user) for user in users])
-        patch = methodcaller("patch", "group_members", new_rows, frame("group_id", [(group,)]))
-        folder.apply("job", {"patch": patch})
+        keys = frame("group_id", [(group,)]).selectExpr("int(group_id)")
+        folder.apply("job", {"step": methodcaller("replace_keys", "group_members", new_rows, keys)})
         expected[group] = users
         current = folder.current()
         assert rows(current["group_members"]) == [(g, u) for g in expected for u in expected[g]]
         first_group = current.lookup("group_members", frame("group_id", [(1,)]))
         assert rows(first_group) == [(1, user) for user in expected[1]]
-        pieces.append(len(current.locations["group_members"].patches))
-    assert pieces == [0, 1, 2, 3, 2, 3]
     assert latest_version(folder.spark, folder.folder) == 6
 
-    compacted = folder.compact()
-    (plain,) = compacted.locations["group_members"].folders
-    assert rows(folder.spark.read.parquet(plain)) == [(3, 3), (4, 9)]
-    assert len(folder.obsolete_folders()) == 7
-    assert plain not in folder.obsolete_folders()
+    in_use, obsolete = folder.current().folders("group_members"), tuple(folder.obsolete_folders())
+    assert rows(folder.spark.read.parquet(*in_use)) == [(3, 3), (4, 9)]
+    assert obsolete and not any(path.startswith(obsolete) for path in in_use)
 
 
-def test_a_table_is_rewritten_once_its_patches_outgrow_it(spark, folder, monkeypatch):
-    monkeypatch.setattr(state, "MIN_REWRITE_BYTES", 0)
-    patches = []
-    for group, size in [(1, 50_000), (2, 100), (3, 40_000)]:
-        users = spark.range(size).selectExpr(f"{group}L AS group_id", "xxhash64(id) AS user_id")
-        patch = methodcaller("patch", "group_members", users, users.select("group_id").distinct())
-        patches.append(len(folder.apply("job", {"p": patch}).locations["group_members"].patches))
-    assert patches == [0, 1, 0]
-    assert folder.current()["group_members"].count() == 90_100
+def test_a_small_change_touches_one_bucket_and_a_read_is_a_plain_scan(spark, folder, frame):
+    def replace(members):
+        step = methodcaller("replace_keys", "group_members", members, members.select("group_id"))
+        return folder.apply("job", {"step": step})
 
+    replace(spark.range(400_000).selectExpr("id % 1000 AS group_id", "xxhash64(id) AS user_id"))
+    before = set(replace(frame("group_id user_id", [(5, 1)])).folders("group_members"))
+    run = replace(frame("group_id user_id", [(6, 1)]))
+    assert len(before) >= 8 and len(before - set(run.folders("group_members"))) == 1
 
-def test_appends_are_folded_without_touching_the_bulk(folder, frame, monkeypatch):
-    monkeypatch.setattr(state, "MAX_PIECES", 2)
-    layouts = []
-    for user in range(4):
+    whole, one = run["group_members"], run.lookup("group_members", frame("group_id", [(6,)]))
+    assert (whole.count(), rows(one)) == (400_000 - 2 * 399, [(6, 1)])
+    assert len(one.inputFiles()) <= len(whole.inputFiles()) / 8
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert not any(word in plan for word in ("Join", "Exchange", "Union"))
+
+
+def test_appends_write_each_row_once_until_they_are_compacted(spark, folder, frame):
+    for user in range(30):
         append = methodcaller("append", "group_members", frame("group_id user_id", [(9, user)]))
-        layouts.append(folder.apply("job", {"append": append}).locations["group_members"].folders)
-    assert [len(layout) for layout in layouts] == [2, 3, 3, 3]
-    assert len({layout[0] for layout in layouts}) == 1
-    assert rows(folder.current()["group_members"])[3:] == [(9, user) for user in range(4)]
+        folder.apply("job", {"append": append})
+    everything = rows(folder.current()["group_members"])
+    assert everything[3:] == [(9, user) for user in range(30)]
+    assert rows(spark.read.parquet(f"{folder.folder}/runs/*/group_members-*")) == everything
+
+    (plain,) = folder.compact().folders("group_members")
+    assert rows(spark.read.parquet(plain)) == everything
+    assert len(folder.obsolete_folders()) == 31
 
 
 def test_a_stopped_run_is_invisible_and_goes_on_where_it_stopped(spark, folder, frame):
@@ -84,6 +88,15 @@ def test_a_run_with_other_settings_starts_afresh(folder):
     assert len(calls) == 2
 
 
+def test_targets_in_a_table_are_told_apart_by_their_content(folder, frame):
+    calls = []
+    steps = {"first": calls.append, "second": lambda run: 1 / 0}
+    for groups in ([1], [2], [2, 2]):
+        with pytest.raises(ZeroDivisionError):
+            folder.apply("job", steps, settings=(frame("group_id", [(g,) for g in groups]), "UTC"))
+    assert len(calls) == 2
+
+
 def test_the_slower_of_two_writers_fails(folder):
     with pytest.raises(FileExistsError):
         folder.apply("slow", {"wait": lambda run: folder.apply("fast", {})})

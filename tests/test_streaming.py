@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from flocklens.cli import main
+from flocklens.plans import campaigns, quality, refresh
 from flocklens.sources.landing import watch, write_responses
 from flocklens.sources.state import StateFolder
 from flocklens.sources.tables import latest_version, open_tables
@@ -133,3 +134,39 @@ def test_the_command_line_watches_json_lines_and_counts_an_answer_once(spark, ta
         main(["stream", "landing_health", *folders])
     health = open_tables(spark, state_dir)["landing_health"]
     assert rows(health) == [("wall", at("04-01 09:00"), 2, 1, 1, 1, 6 * 3600)]
+
+
+def test_batch_refreshes_and_the_stream_share_one_growth_log(spark, tmp_path):
+    stored = {
+        "monitored_groups": [(1, 1, 0)],
+        "group_members": [(1, 0)],
+        "group_growth": [(1, 0, "enter", at("01-01"))],
+        "campaign_lists": [(3, "wave_1", at("03-30"))],
+    }
+    feed, answers = Feed(spark, tmp_path, members.stream_member_changes, **stored), Answers()
+    scans = [answers.members(scan, 1, list(range(scan + 1))) for scan in (1, 2, 3)]
+    state_dir = feed.state.folder
+
+    feed.land(responses=scans[:1])
+    landed = write_tables(tmp_path / "batch", responses=scans[:2], **stored)
+    refresh.refresh_members(spark, landed, state_dir=state_dir)
+    tables = feed.land(responses=scans[1:])
+    assert rows(tables["group_growth"], "user_id", "action_type") == [(n, "enter") for n in range(4)]
+    assert rows(campaigns.campaign_report(spark, state_dir), "entries") == [(1,)]
+    assert quality.reconcile_growth_log(spark, state_dir).isEmpty()
+
+
+@pytest.mark.parametrize("waves", [[(1, 2, 3)], [(1,), (2, 3)], [(3,), (1, 2)]])
+def test_first_sightings_do_not_depend_on_the_batches(spark, tmp_path, waves):
+    stored = (1, 4, 1, 1, 9, 0, at("03-31"))
+    feed, answers = Feed(spark, tmp_path, walls.stream_wall_updates, reactions=[stored]), Answers()
+    for scan, actors in enumerate(([5, 7], [4, 6], [4, 5, 6]), 1):
+        answers.wall(scan, -1, [item(9, "03-31")])
+        answers.reactions(scan, -1, "likes", [page(9, actors)])
+    for wave in waves:
+        tables = feed.land(responses=[answer for answer in answers if answer[1] in wave])
+    assert rows(tables["reactions"], "actor_id", "first_seen_dt") == [
+        (4, at("03-31")),
+        (5, at("04-01 03:00")),
+        (6, at("04-02 03:00")),
+    ]
