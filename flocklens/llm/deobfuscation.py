@@ -53,6 +53,10 @@ class Restorer:
     def __init__(self, model: CharModel | None, order: int):
         self.model, self.order = model, order
 
+    def __getstate__(self) -> dict:
+        """Each task fills caches of its own."""
+        return {"model": self.model, "order": self.order}
+
     def restore(self, texts: Sequence[str]) -> list[str]:
         """The likeliest original of each text."""
         restored = list(texts)

@@ -1,7 +1,7 @@
 """Extracting a page's main text by deleting the lines that it shares with its nearest pages.
 
 Pages with neighbouring paths on one host come from one template. Each page's lines are aligned
-with those of the two pages before and after it, by longest common subsequence. Only line hashes
+with those of the four pages next to it in path order, by longest common subsequence. Only line hashes
 are sorted and compared, in small runs of neighbours, so no host is ever in one task.
 
 Differencing cannot see furniture that changes from page to page, such as adverts and comments.
@@ -22,7 +22,7 @@ from flocklens.llm.url_templates import host_of, path_of
 from flocklens.operators.ordering import with_position
 from flocklens.sources.scratch import materialize
 
-_NEIGHBOURS_PER_SIDE = 2
+_NEIGHBOURS = 4
 _PAGES_PER_RUN = 128
 
 
@@ -48,7 +48,7 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     )
     outlines = materialize(outlines.where("host <> '' AND size(lines) > 0").distinct())
     ordered = with_position(outlines, ["host", "path", "page"], "position").drop("path")
-    reach, size = _NEIGHBOURS_PER_SIDE, _PAGES_PER_RUN
+    reach, size = _NEIGHBOURS, _PAGES_PER_RUN
     runs = F.expr(f"sequence((position - {reach}) div {size}, (position + {reach}) div {size})")
     by_run = ordered.withColumn("run", F.explode(runs)).groupBy("run")
     shared = materialize(by_run.applyInArrow(_difference, "page long, shared array<int>"))
@@ -109,8 +109,10 @@ def _difference(run: pa.Table) -> pa.Table:
     for place, page in enumerate(pages):
         if page["position"] // _PAGES_PER_RUN != page["run"]:
             continue
-        near = pages[max(0, place - _NEIGHBOURS_PER_SIDE) : place + _NEIGHBOURS_PER_SIDE + 1]
-        neighbours = [p["lines"] for p in near if p is not page and p["host"] == page["host"]]
+        near = pages[max(0, place - _NEIGHBOURS) : place + _NEIGHBOURS + 1]
+        near = [(abs(p["position"] - page["position"]), p["position"], p) for p in near]
+        on_host = [p["lines"] for _, _, p in sorted(near) if p["host"] == page["host"]]
+        neighbours = on_host[1 : 1 + _NEIGHBOURS]
         if len(shared := _shared_lines(page["lines"], page["is_prose"], neighbours)):
             found.append({"page": page["page"], "shared": shared.tolist()})
     schema = pa.schema([("page", pa.int64()), ("shared", pa.list_(pa.int32()))])
@@ -126,7 +128,7 @@ def _shared_lines(lines: list[int], is_prose: list[bool], neighbours: list[list]
                 voters -= 1
             else:
                 votes[common] += 1
-    needed = np.where(is_prose, 2 * _NEIGHBOURS_PER_SIDE, 1 if voters == 1 else 2)
+    needed = np.where(is_prose, _NEIGHBOURS, 1 if voters == 1 else 2)
     return np.flatnonzero(votes >= needed)
 
 
