@@ -2,26 +2,31 @@
 
 On its own ``from_json`` ignores text after the first value and reads a lone object as an array of
 one. Parsing a body as a field of an envelope, with a closing mark behind it, rules out both in
-the same pass.
+the same pass. The mark's name is random, so no body can forge it, and an envelope with any further
+key is refused: that key came from text behind the body's first value.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flocklens.functions.columns import ColumnOrName, as_column, once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = f"end_{uuid4().hex}"
 
 
-def _parse_envelope(body: ColumnOrName, fields: str) -> Column:
-    text = F.concat(F.lit('{"value":'), as_column(body), F.lit(',"is_whole":true}'))
-    return F.from_json(text, fields, _STANDARD_JSON)
+def _parse_envelope(body: ColumnOrName, *fields: str) -> Column:
+    """The given fields of the body's envelope; null unless the body is exactly one value."""
+    text = F.concat(F.lit('{"value":'), as_column(body), F.lit(f',"{_MARK}":true}}'))
+    envelope = F.from_json(text, ", ".join([*fields, f"{_MARK} boolean"]), _STANDARD_JSON)
+    return once(envelope, lambda it: F.when(it[_MARK] & (F.size(F.json_object_keys(text)) == 2), it))
 
 
 def parse_json(body: ColumnOrName, schema: str) -> Column:
     """The body as a value of ``schema``; null if it is malformed or of another outer type."""
-    envelope = _parse_envelope(body, f"value {schema}, is_whole boolean")
-    return once(envelope, lambda it: F.when(it["is_whole"], it["value"]))
+    return _parse_envelope(body, f"value {schema}")["value"]
 
 
 def parse_mixed_array(body: ColumnOrName, entry_schema: str) -> Column:
@@ -31,7 +36,7 @@ def parse_mixed_array(body: ColumnOrName, entry_schema: str) -> Column:
 
 def is_well_formed(body: ColumnOrName) -> Column:
     """Whether the body is exactly one JSON value; false for null."""
-    return _parse_envelope(body, "is_whole boolean")["is_whole"].isNotNull()
+    return _parse_envelope(body).isNotNull()
 
 
 def has_field(body: ColumnOrName, name: str) -> Column:

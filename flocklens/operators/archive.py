@@ -1,6 +1,6 @@
 """The archive of users' raw wall answers: what goes into it, and the posts that come out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flocklens.functions.bodies import parse_json
@@ -38,11 +38,27 @@ def with_wall_answers(users: DataFrame, responses: DataFrame) -> DataFrame:
     return joined.select(*users.columns, "response_id", "body")
 
 
+def _archived_items() -> Column:
+    # A generator keeps later expressions from repeating the parse.
+    return F.explode(F.array(parse_json("body", DUMP_BODY)["response"]["items"])).alias("items")
+
+
+def summarise_archive(lines: DataFrame) -> DataFrame:
+    """Each shard's distinct lines with their ``copies``, and the posts and likes that one holds."""
+    likes = "aggregate(items, 0L, (total, item) -> total + coalesce(item.likes.count, 0))"
+    counted = lines.groupBy("shard", "body").agg(F.count("*").alias("copies"))
+    return counted.select("*", _archived_items()).selectExpr(
+        *counted.columns,
+        "items IS NULL AS is_quarantined",
+        "coalesce(bigint(array_size(items)), 0) AS post_count",
+        f"coalesce({likes}, 0) AS like_sum",
+    )
+
+
 def parse_archive(lines: DataFrame) -> DataFrame:
     """Each line's ``items``; where it has none, its ``body`` and a ``status`` that says why."""
-    items = F.explode(F.array(parse_json("body", DUMP_BODY)["response"]["items"])).alias("items")
     is_unusable = F.col("items").isNull()
-    return lines.select("body", items).select(
+    return lines.select("body", _archived_items()).select(
         "items",
         F.when(is_unusable, F.col("body")).alias("body"),
         F.when(is_unusable, F.coalesce(body_fault(), F.lit("wrong_shape"))).alias("status"),

@@ -1,6 +1,7 @@
 """Jobs that take in raw answers and keep them as history tables."""
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from flocklens.operators.replies import answer_statuses, inspect_answers, replie
 from flocklens.operators.walls import dedupe_reactions
 from flocklens.schemas import columns_of
 from flocklens.sources import text
-from flocklens.sources.landing import read_responses
-from flocklens.sources.outputs import append_new, read_like, replace_partitions, save
+from flocklens.sources.landing import ORIGINALS, QUARANTINE, answers_as_received, read_responses
+from flocklens.sources.outputs import append_new, next_name, read_like, save
 from flocklens.sources.scratch import materialize, new_folder
+from flocklens.sources.state import Run, StateFolder
 from flocklens.sources.tables import open_tables
 
 log = logging.getLogger(__name__)
@@ -27,17 +29,14 @@ def ingest_landing(
     Under ``out_dir``, replies go to table ``responses.parquet``, split by method and scan and
     without an outer ``response`` key, so that a job pointed there reads only its own method.
     Unreadable answers go to ``quarantine``, and lines that are not JSON or lack their request
-    context to ``bad_lines``. What is already there is not added again. Reports each answer's
-    ``deliveries`` and ``status``.
+    context to ``bad_lines``. Unwrapped and superseded answers are kept as they came in
+    ``originals``, so nothing that landed is lost. What is already there is not added again.
+    Reports each answer's ``deliveries`` and ``status``.
     """
     out_dir = out_dir or new_folder(spark, "ingest")
     has_context = F.expr("response_id IS NOT NULL AND scan_id IS NOT NULL AND method IS NOT NULL")
-    is_wrapped = F.expr("is_readable AND method = 'dump'")
-    lines = materialize(
-        inspect_answers(read_responses(spark, landing_dir, unwrap=False))
-        .withColumn("body", F.when(is_wrapped, unwrap_response("body")).otherwise(F.col("body")))
-        .withColumn("line", F.when(~has_context, F.col("line")))
-    )
+    lines = inspect_answers(read_responses(spark, landing_dir, unwrap=False))
+    lines = materialize(lines.withColumn("line", F.when(~has_context, F.col("line"))))
     delivered, columns = lines.where("line IS NULL"), columns_of("responses")
     store = f"{out_dir}/responses.parquet"
     # What is stored of older scans can neither repeat nor supersede these answers, and is not read.
@@ -45,11 +44,17 @@ def ingest_landing(
     known = read_like(delivered.select(*columns), store).where(same_scans)
     report = materialize(answer_statuses(delivered, known))
 
-    usable = delivered.select(*columns).dropDuplicates(["response_id"])
-    usable = usable.join(report.where("status = 'reply'"), "response_id", "left_semi")
-    append_new(usable, store, "response_id", same_scans, partition_by=["method", "scan_id"])
+    def keep(answers: DataFrame, wanted: str, folder: str) -> None:
+        chosen = answers.select(*columns).dropDuplicates(["response_id"])
+        chosen = chosen.join(report.where(wanted), "response_id", "left_semi")
+        append_new(chosen, folder, "response_id", same_scans, partition_by=["method", "scan_id"])
+
+    is_altered = "status = 'superseded' OR (status = 'reply' AND method = 'dump')"
+    keep(delivered, is_altered, f"{out_dir}/{ORIGINALS}")
+    body = F.when(F.col("method") == "dump", unwrap_response("body")).otherwise(F.col("body"))
+    keep(delivered.withColumn("body", body), "status = 'reply'", store)
     unusable = delivered.where("fault IS NOT NULL").selectExpr(*columns, "fault AS status")
-    append_new(unusable.distinct(), f"{out_dir}/quarantine", "response_id", same_scans)
+    append_new(unusable.distinct(), f"{out_dir}/{QUARANTINE}", "response_id", same_scans)
     bad_lines = lines.where("line IS NOT NULL").select("line", "is_corrupt")
     append_new(bad_lines.distinct(), f"{out_dir}/bad_lines", "line")
     return report
@@ -67,17 +72,21 @@ def archive_user_walls(
 
     The list is the text file ``id_file``, or else table ``user_id_lines``. Lines without an id go
     to ``invalid_lines`` under ``out_dir``, and the users still without an answer to the id list
-    ``unanswered``, for the fetcher. Reports every valid line with its shard and answer.
+    ``unanswered``, for the fetcher; a later run numbers its own, as ``unanswered-2``. Reports every
+    valid line with its shard and answer.
     """
     out_dir = out_dir or new_folder(spark, "archive")
-    tables = open_tables(spark, data_dir)
-    lines = text.read_numbered_lines(spark, id_file) if id_file else tables["user_id_lines"]
-    if errors := save(archive.invalid_lines(lines), f"{out_dir}/invalid_lines").count():
-        log.error("%d lines hold no user id; see %s/invalid_lines", errors, out_dir)
+    if id_file:
+        lines = text.read_numbered_lines(spark, id_file)
+    else:
+        lines = open_tables(spark, data_dir)["user_id_lines"]
+    error_dir = next_name(spark, f"{out_dir}/invalid_lines")
+    if errors := save(archive.invalid_lines(lines), error_dir).count():
+        log.error("%d lines hold no user id; see %s", errors, error_dir)
     users = archive.assign_shards(lines)
-    answers = materialize(archive.with_wall_answers(users, tables["responses"]))
+    answers = materialize(archive.with_wall_answers(users, answers_as_received(spark, data_dir)))
     unanswered = answers.where("response_id IS NULL").select("user_id").distinct()
-    text.write_id_list(unanswered, f"{out_dir}/unanswered")
+    text.write_id_list(unanswered, next_name(spark, f"{out_dir}/unanswered"))
     text.archive_responses(answers, archive_dir or f"{out_dir}/shards")
     return answers
 
@@ -87,17 +96,52 @@ def load_wall_archive(
 ) -> DataFrame:
     """Turn a text archive of bare wall answers into table ``posts`` under ``out_dir``.
 
-    Lines without a list of posts go to ``quarantine`` with the reason.
+    Lines without a list of posts go to ``quarantine`` with the reason. A later run numbers its own
+    tables, as ``posts-2``.
     """
     out_dir = out_dir or new_folder(spark, "archived-posts")
     parsed = materialize(archive.parse_archive(text.read_archive(spark, archive_dir)))
-    save(parsed.where("status IS NOT NULL").drop("items"), f"{out_dir}/quarantine")
-    return save(archive.archived_posts(parsed, tz), f"{out_dir}/posts")
+    unusable = parsed.where("status IS NOT NULL").drop("items")
+    save(unusable, next_name(spark, f"{out_dir}/quarantine"))
+    return save(archive.archived_posts(parsed, tz), next_name(spark, f"{out_dir}/posts"))
+
+
+def archive_landing(
+    spark: SparkSession, landing_dir: str, *, id_file: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Ingest a landing folder, archive the walls of the users in ``id_file`` and load their posts.
+
+    Writes ``ingested``, ``archive`` and ``loaded`` under ``out_dir``. Running it again ingests only
+    what is new, and appends to the archive. Reports each shard's distinct lines as read back.
+    """
+    if not id_file:
+        raise ValueError("pass id_file: a text file with one user id per line")
+    out_dir = out_dir or new_folder(spark, "walls")
+    ingest_landing(spark, landing_dir, out_dir=f"{out_dir}/ingested")
+    archive_user_walls(spark, f"{out_dir}/ingested", id_file=id_file, out_dir=f"{out_dir}/archive")
+    load_wall_archive(spark, f"{out_dir}/archive/shards", out_dir=f"{out_dir}/loaded")
+    return archive.summarise_archive(text.read_archive(spark, f"{out_dir}/archive/shards"))
+
 
+def _load_history(
+    table: str, rows: DataFrame, read: DataFrame, out_dir: str | None, by: str = "scan_id"
+) -> DataFrame:
+    """Replace the partitions of all the answers ``read``, even those that now give no rows.
+
+    ``out_dir`` is a state folder, so the old rows disappear at once and no file is overwritten.
+    """
+    partitions = read.selectExpr(f"collect_set(string({by}))").first()[0]
+
+    def load(run: Run) -> None:
+        run.replace_partitions(table, rows, by, partitions)
 
-def _load_scans(rows: DataFrame, out_dir: str | None, table: str) -> DataFrame:
-    out_dir = out_dir or new_folder(rows.sparkSession, "history")
-    return replace_partitions(rows, f"{out_dir}/{table}", "scan_id")
+    return StateFolder(rows.sparkSession, out_dir).apply(table, {"load": load}, uuid4())[table]
+
+
+def _answers(
+    spark: SparkSession, data_dir: str, method: str, first_scan: int | None = None
+) -> DataFrame:
+    return open_tables(spark, data_dir, first_scan)["responses"].where(F.col("method") == method)
 
 
 def load_post_history(
@@ -109,29 +153,30 @@ def load_post_history(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Keep every sighting of a post in ``post_history``; loading a scan again replaces only it."""
-    pages = replies(open_tables(spark, data_dir, first_scan)["responses"], "wall")
-    rows = flatten.flatten_posts(pages, tz).select(*flatten.LISTING_ORDER, *columns_of("posts"))
-    return _load_scans(rows, out_dir, "post_history")
+    answers = _answers(spark, data_dir, "wall", first_scan)
+    sightings = flatten.flatten_posts(replies(answers, "wall"), tz)
+    rows = sightings.select(*flatten.LISTING_ORDER, *columns_of("posts"))
+    return _load_history("post_history", rows, answers, out_dir)
 
 
 def load_reaction_history(
     spark: SparkSession, data_dir: str, *, first_scan: int | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each scan's distinct likes and reposts in ``reaction_history``, gaps or not."""
-    responses = open_tables(spark, data_dir, first_scan)["responses"]
-    pages = flatten.reaction_pages(replies(responses, "reactions"))
+    answers = _answers(spark, data_dir, "reactions", first_scan)
+    pages = flatten.reaction_pages(replies(answers, "reactions"))
     rows = dedupe_reactions(flatten.flatten_reactions(pages), per=["scan_id"])
-    return _load_scans(rows, out_dir, "reaction_history")
+    return _load_history("reaction_history", rows, answers, out_dir)
 
 
 def load_group_history(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each scan's view of a group in ``group_history``, with renames, bans and growth."""
-    tables = open_tables(spark, data_dir)
-    entries = flatten.flatten_groups(replies(tables["responses"], "groups"))
-    rows = history.group_history(entries, tables["group_info"])
-    return _load_scans(rows, out_dir, "group_history")
+    answers = _answers(spark, data_dir, "groups")
+    entries = flatten.flatten_groups(replies(answers, "groups"))
+    rows = history.group_history(entries, open_tables(spark, data_dir)["group_info"])
+    return _load_history("group_history", rows, answers, out_dir)
 
 
 def backfill_member_changes(
@@ -139,14 +184,13 @@ def backfill_member_changes(
 ) -> DataFrame:
     """Rebuild the enters and exits between all complete member scans, in the order they ran.
 
-    Unlike a refresh this skips no scan, however late it landed. Writes ``member_changes`` by day;
+    Unlike a refresh this skips no scan, however late it landed. Writes ``member_history`` by day;
     a rerun replaces those days.
     """
-    folder = f"{out_dir or new_folder(spark, 'backfill')}/member_changes"
-    tables = open_tables(spark, data_dir)
-    batches = materialize(replies(tables["responses"], "members"))
+    tables, answers = open_tables(spark, data_dir), _answers(spark, data_dir, "members")
+    batches = materialize(replies(answers, "members"))
     chain = materialize(history.chain_scans(audits.audit_members(batches).where("is_complete")))
     scanned = flatten.flatten_members(batches)
     changes = history.changes_between_scans(scanned, chain, tables["group_members"])
-    by_day = changes.withColumn("action_date", F.to_date("action_dt"))
-    return replace_partitions(by_day, folder, "action_date").drop("action_date")
+    read = answers.selectExpr("run_time AS action_dt")
+    return _load_history("member_history", changes, read, out_dir, by="date(action_dt)")

@@ -69,8 +69,10 @@ def flatten_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed reposts and likes in the columns of the reactions table, repeats kept."""
-    landed = flatten_reactions(spark, data_dir).select(*REACTION)
-    return walls.union_reactions(landed.where("is_like = 0"), landed.where("is_like = 1"))
+    pages = materialize(flatten.reaction_pages(_replies(spark, data_dir, "reactions")))
+    reposts, likes = (pages.where(pages.kind == kind) for kind in ("copies", "likes"))
+    both = walls.union_reactions(*map(flatten.flatten_reactions, (reposts, likes)))
+    return both.select(*REACTION)
 
 
 def dedupe_reactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,17 @@
 """The landing folder, where the fetcher drops each answer as a JSON line."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flocklens.functions.bodies import is_well_formed, parse_json, unwrap_response
 from flocklens.schemas import TABLES, columns_of
+from flocklens.sources import files
+from flocklens.sources.outputs import read_like
+from flocklens.sources.tables import open_tables
+
+ORIGINALS, QUARANTINE = "originals", "quarantine"
 
 
 def write_responses(responses: DataFrame, path: str) -> None:
@@ -33,6 +40,19 @@ def read_responses(
     return rows.select(*columns_of("responses"), "is_corrupt", "line")
 
 
+def answers_as_received(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder's answers with their bodies as they landed. An answer may be repeated.
+
+    If ``ingest_landing`` wrote the folder, its table holds only replies, the wall dumps unwrapped.
+    Their originals, the superseded answers and the quarantined ones are then read from beside it.
+    """
+    answers = open_tables(spark, data_dir)["responses"]
+    if not files.exists(spark, f"{data_dir}/{ORIGINALS}"):
+        return answers
+    beside = (read_like(answers, f"{data_dir}/{name}") for name in (ORIGINALS, QUARANTINE))
+    return reduce(DataFrame.union, beside, answers.where("method <> 'dump'"))
+
+
 def watch(
     spark: SparkSession,
     path: str,

@@ -3,6 +3,7 @@
 import json
 import logging
 from collections.abc import Mapping, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -25,11 +26,10 @@ def save(rows: DataFrame, folder: str) -> DataFrame:
     return read_like(rows, folder)
 
 
-def replace_partitions(rows: DataFrame, folder: str, column: str) -> DataFrame:
-    """Replace the partitions that ``rows`` fall in, keep the others, and return the whole table."""
-    writer = rows.write.partitionBy(column)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
-    return read_like(rows, folder)
+def next_name(spark: SparkSession, path: str) -> str:
+    """``path``, or if earlier runs have used it, the first free one of ``path-2``, ``path-3``..."""
+    names = chain([path], (f"{path}-{number}" for number in count(2)))
+    return next(name for name in names if not files.exists(spark, name))
 
 
 def append_new(

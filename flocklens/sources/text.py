@@ -63,5 +63,7 @@ def archive_responses(answers: DataFrame, path: str, order_by: str = "list_posit
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every shard of an archive, as ``body``."""
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).toDF("body")
+    """Every line of an archive as ``body``, with the ``shard`` of its folder if it has one."""
+    shard = F.regexp_extract("_metadata.file_path", "/shard=([0-9]+)/[^/]*$", 1).try_cast("bigint")
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.select(shard.alias("shard"), F.col("value").alias("body"))

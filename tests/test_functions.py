@@ -57,3 +57,11 @@ def test_an_object_is_not_read_as_an_array_of_one(spark):
 def test_only_a_top_level_field_counts(spark):
     texts = ['{"error":null}', '{"a":{"error":1}}', '[{"error":1}]']
     assert evaluate(spark, bodies.has_field("it", "error"), texts) == [True, False, False]
+
+
+def test_nothing_may_follow_a_bodys_value(spark):
+    # Corrupted bodies, made up for the test.
+    tails = [',"x":1', ',"value":{"count":1}', ',"is_whole":true}', "}"]
+    texts = [f'{{"count":0}}{tail}' for tail in tails]
+    assert evaluate(spark, bodies.is_well_formed("it"), texts) == [False] * 4
+    assert evaluate(spark, bodies.parse_json("it", "struct<count: int>"), texts) == [None] * 4

@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from flocklens.plans import loading
 from flocklens.sources import landing, text
 from flocklens.sources.tables import open_tables
-from tests.support import Answers, at, item, rows, write_tables
+from tests.support import Answers, at, item, page, rows, write_tables
 
 
 def lines_in(folder: Path) -> list[str]:
@@ -110,3 +110,42 @@ def test_a_backfill_skips_failed_scans_and_doubles_nothing(spark, tmp_path):
         (3, 1, "exit"),
         (3, 2, "exit"),
     ]
+
+
+@pytest.mark.parametrize("load", [loading.load_post_history, loading.load_reaction_history])
+def test_a_scan_that_retries_have_emptied_loses_its_rows(spark, tmp_path, load):
+    answers, counts = Answers(), []
+    for items, actors in (([item(1, "03-01")], [7]), ([], [])):
+        answers.wall(1, 5, items)
+        answers.reactions(1, 5, "likes", [page(1, actors)])
+        data_dir = write_tables(tmp_path / f"in{len(answers)}", responses=answers)
+        counts.append(load(spark, data_dir, out_dir=str(tmp_path / "out")).count())
+    assert counts == [1, 0]
+
+
+def test_a_backfill_follows_late_scans_and_voiding_retries(spark, tmp_path):
+    answers, logs = Answers(), []
+    for scan, count in ((2, 2), (1, 2), (1, 9)):
+        answers.members(scan, 1, [1, 2], count)
+        folder = write_tables(tmp_path / f"in{len(logs)}", responses=answers, group_members=[(1, 1)])
+        log = loading.backfill_member_changes(spark, folder, out_dir=str(tmp_path / "out"))
+        logs.append(rows(log, "scan_id", "user_id"))
+    assert logs == [[(2, 2)], [(1, 2)], [(2, 2)]]
+
+
+def test_landed_walls_reach_the_archive_unchanged_and_a_second_run_appends(spark, table, tmp_path):
+    answers, folder, out_dir = Answers(), str(tmp_path / "landing"), tmp_path / "out"
+    answers.add(1, "dump", 5, {"response": {"count": 1, "items": [item(1, "03-01", 3, owner_id=5)]}})
+    # An error and a cut-off body, made up for the test.
+    answers.add(1, "dump", 6, '{"error": {}}')
+    answers.add(1, "dump", 7, '{"response": {"cou')
+    landing.write_responses(table("responses", answers), folder)
+    (tmp_path / "ids").write_text("5\n6\n7\n")
+    settings = {"id_file": str(tmp_path / "ids"), "out_dir": str(out_dir)}
+    for _ in range(2):
+        report = loading.archive_landing(spark, folder, **settings)
+    assert lines_in(out_dir / "archive/shards/shard=0") == [answer[-1] for answer in answers] * 2
+    assert rows(report.drop("body")) == [(0, 2, False, 1, 3), *[(0, 2, True, 0, 0)] * 2]
+    posts = spark.read.parquet(str(out_dir / "loaded/posts-2"))
+    assert rows(posts, "source_id", "likes", "copies") == [(5, 3, 2)]
+    assert rows(landing.answers_as_received(spark, str(out_dir / "ingested"))) == answers
