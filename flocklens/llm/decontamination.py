@@ -12,7 +12,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flocklens.llm.batches import annotate, whole_text
@@ -25,6 +25,7 @@ from flocklens.sources.scratch import materialize
 _WORD_BYTES = byte_set(b"abcdefghijklmnopqrstuvwxyz0123456789" + bytes(range(0x80, 0x100)))
 _DOCUMENT_END, _FIRST_WORD = 1, 2
 _HITS = f"n_words long, item_ids array<string>, word_spans {SPANS}, spans {SPANS}"
+_LISTS = ("item_ids", "word_spans", "spans")
 
 
 def find_contamination(
@@ -52,17 +53,9 @@ def find_contamination(
 
     blocks = _blocks(benchmark, window, block_bytes)
     found = search(next(blocks))
-    row = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
-    columns = row.alias("row"), "item_ids", "word_spans", "spans"
-    more = [materialize(search(block).where("size(spans) > 0").select(*columns)) for block in blocks]
-    if more:
-        lists = [F.flatten(F.collect_set(name)).alias(name) for name in columns[1:]]
-        hits = reduce(DataFrame.union, more).groupBy("row").agg(*lists)
-        other = f"_{uuid4().hex}"
-        found = found.join(hits.select(F.struct("*").alias(other)), row == F.col(other).row, "left")
-        both = {n: F.coalesce(F.array_union(n, F.col(other)[n]), F.col(n)) for n in columns[1:]}
-        merged = {name: merge_spans(both[name]) for name in ("word_spans", "spans")}
-        found = found.withColumns({**merged, "item_ids": F.array_sort(both["item_ids"])}).drop(other)
+    further = (search(block).where("size(spans) > 0") for block in blocks)
+    if hits := [materialize(more.select(_row_key(), *_LISTS)) for more in further]:
+        found = _with_further_hits(found, reduce(DataFrame.union, hits))
     return found.withColumn("n_hit", total_length(F.col("word_spans")))
 
 
@@ -77,6 +70,20 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, **settings: int)
     return found.select(cleaned.alias("document")).select("document.*")
 
 
+def _row_key() -> Column:
+    return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")).alias("row")
+
+
+def _with_further_hits(found: DataFrame, hits: DataFrame) -> DataFrame:
+    name = f"_{uuid4().hex}"
+    hits = hits.groupBy("row").agg(*(F.flatten(F.collect_set(c)).alias(c) for c in _LISTS))
+    packed = hits.select(F.struct("*").alias(name))
+    found = found.join(packed, _row_key() == F.col(name)["row"], "left")
+    items, *spans = (F.coalesce(F.array_union(c, F.col(name)[c]), F.col(c)) for c in _LISTS)
+    merged = F.array_sort(items), *map(merge_spans, spans)
+    return found.withColumns(dict(zip(_LISTS, merged, strict=True))).drop(name)
+
+
 def _coded_words(column: pa.Array) -> tuple[Texts, Runs, pa.DictionaryArray]:
     texts = Texts.utf8(pc.ascii_lower(column))
     words = texts.runs(_WORD_BYTES.take(texts.symbols))

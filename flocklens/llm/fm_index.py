@@ -108,7 +108,8 @@ class FMIndex:
         positions, pending, steps = np.empty_like(rows), np.arange(len(rows)), 0
         while len(pending):
             arrived = self._is_sampled[rows]
-            positions[pending[arrived]] = self._samples[self._is_sampled.rank(rows[arrived])] + steps
+            sampled = self._samples[self._is_sampled.rank(rows[arrived])]
+            positions[pending[arrived]] = sampled + steps
             symbols, ranks = self._preceding.access(rows[~arrived])
             rows, pending, steps = self._smaller[symbols] + ranks, pending[~arrived], steps + 1
         return positions

@@ -25,7 +25,8 @@ _BLOCKS = _PROSE | set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_CONTENT = set(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer label menu nav object select svg"
+    " template video".split()
 )
 _READER_WORDS = set("comment comments disqus recommended related replies reply".split())
 _FURNITURE_WORDS = set(
@@ -153,6 +154,7 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
     excludes = hidden or tag in _NOT_CONTENT or not words.isdisjoint(_READER_WORDS)
     if tag in _BLOCKS:
-        return _Element(tag, tag, region, doubted or doubts, parent.excluded or excludes, parent.muted)
+        excluded = parent.excluded or excludes
+        return _Element(tag, tag, region, doubted or doubts, excluded, parent.muted)
     muted = parent.muted or doubts or excludes
     return _Element(tag, parent.block, region, doubted, parent.excluded, muted)

@@ -1,8 +1,8 @@
 """Extracting a page's main text by deleting the lines that it shares with its nearest pages.
 
 Pages with neighbouring paths on one host come from one template. Each page's lines are aligned
-with those of the four pages next to it in path order, by longest common subsequence. Only line hashes
-are sorted and compared, in small runs of neighbours, so no host is ever in one task.
+with those of the four pages next to it in path order, by longest common subsequence. Only line
+hashes are sorted and compared, in small runs of neighbours, so no host is ever in one task.
 
 Differencing cannot see furniture that changes from page to page, such as adverts and comments.
 So lines that the markup itself calls furniture are dropped too.

@@ -82,8 +82,8 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, from which items, and where."""
-    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.select(
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_contamination(_documents(spark, data_dir), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",

@@ -50,7 +50,8 @@ def sanitise(
     scan = partial(_entities, phrases=phrases and re.compile(rf"(?i)(?<!\w)(?:{phrases})(?!\w)"))
     docs = docs.drop("spans")
     others = F.struct("*").withField("text", F.lit("")).alias("others")
-    scanned = annotate(docs.select("doc_id", "text", others), scan, f"{_SPANS}, names array<string>")
+    rows = docs.select("doc_id", "text", others)
+    scanned = annotate(rows, scan, f"{_SPANS}, names array<string>")
 
     holders = scanned.where("size(spans) > 0").withColumn("text_key", F.xxhash64("text"))
     holders = materialize(holders)

@@ -22,7 +22,8 @@ def merge_spans(spans: Column) -> Column:
 
 def total_length(spans: Column) -> Column:
     """The sum of the spans' lengths."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    zero = F.lit(0).cast("long")
+    return F.aggregate(spans, zero, lambda total, span: total + span["end"] - span["start"])
 
 
 def without_spans(text: Column, spans: Column) -> Column:

@@ -125,11 +125,12 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
             for label in part["toxic"].unique():
                 texts = part["text"].filter(pc.equal(part["toxic"], label)).to_pylist()
                 found = Tally.of(*_all_terms(texts))
-                labels = pa.repeat(label, len(found.values))
-                yield pa.table({"term": found.values, "toxic": labels, "n": found.texts_per_value()})
+                labels, counts = pa.repeat(label, len(found.values)), found.texts_per_value()
+                yield pa.table({"term": found.values, "toxic": labels, "n": counts})
 
     clean, toxic = _class_sizes(examples)
-    counts = map_slices(examples, lambda p: combine_counts(count(p)), "term long, toxic int, n long")
+    schema = "term long, toxic int, n long"
+    counts = map_slices(examples, lambda parts: combine_counts(count(parts)), schema)
     counts = counts.groupBy("term").agg(F.expr("sum(n * toxic) AS hits"), F.sum("n").alias("n"))
     share = F.col("n") / (clean + toxic + 1)
     lead = (F.col("hits") - toxic * share) / F.sqrt(share * (1 - share))
