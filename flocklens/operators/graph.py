@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flocklens.operators.skew import skew_join, within
+from flocklens.operators.skew import balanced_join, skew_join, within
 from flocklens.sources.scratch import LoopTable, materialize
 
 # Steps that share one Spark job, and with it one shuffle of the edges.
@@ -36,7 +36,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
     open_before = None
     while True:
         above = state.selectExpr("node AS root", "struct(root, depth, is_open) AS above")
-        advanced = skew_join(state.where("is_open"), above, "root", "left", salts=1).selectExpr(
+        advanced = balanced_join(state.where("is_open"), above, "root", "left").selectExpr(
             "node",
             "coalesce(above.root, root) AS root",
             "depth + coalesce(above.depth, 0) AS depth",
@@ -65,7 +65,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count():
         merges.append(materialize(_merge_targets(edges, seed=step)))
         for end in ("a", "b"):
-            edges = skew_join(edges, merges[-1].toDF(end, f"new_{end}"), end, salts=1)
+            edges = balanced_join(edges, merges[-1].toDF(end, f"new_{end}"), end)
         shrunken = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         edges = table.advance(shrunken.where("a <> b").distinct())
         if edges.isEmpty():
@@ -73,9 +73,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for merged in reversed(merges):
-        labels = skew_join(
-            merged, labels.toDF("component", "final"), "component", "left", salts=1
-        ).selectExpr("node", "coalesce(final, component) AS component")
+        labels = balanced_join(merged, labels.toDF("component", "final"), "component", "left")
+        labels = labels.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 
@@ -93,7 +92,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     paths = choices
     for _ in range(_HOOK_HOPS):
         paths = paths.selectExpr("node", "ahead AS behind")
-        paths = skew_join(paths, choices.toDF("behind", "ahead"), "behind", salts=1)
+        paths = balanced_join(paths, choices.toDF("behind", "ahead"), "behind")
     lower = f"if(xxhash64(ahead, {seed}) < xxhash64(behind, {seed}), ahead, behind)"
     return paths.selectExpr("node", f"{lower} AS component")
 
@@ -102,20 +101,25 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` with a path to a source: its ``hops`` and the lowest such ``source``.
 
     ``edges`` has two id columns, from and to; ``sources`` has one of distinct ids. Each step
-    writes only the nodes that it newly reached.
+    writes only the nodes that it newly reached. Whenever their number has doubled, their edges
+    are dropped, so the later steps work on what is left of the graph.
     """
-    edges = materialize(edges.toDF("node", "via"))
+    table, n_reached, n_dropped = LoopTable(), 0, 0
+    edges = table.advance(edges.toDF("node", "via"))
     frontier = materialize(sources.toDF("node").selectExpr("node", "0 AS hops", "node AS source"))
     layers = [frontier]
     for hops in count(1):
         reached = reduce(DataFrame.union, layers)
-        if frontier.isEmpty():
+        if not (newly_reached := frontier.count()):
             return reached
         if len(layers) > _MAX_LAYERS:
             reached = materialize(reached)
             layers = [reached]
+        if (n_reached := n_reached + newly_reached) >= 2 * n_dropped:
+            edges = table.advance(balanced_join(edges, reached.select("node"), "node", "left_anti"))
+            n_dropped = n_reached
         frontier = materialize(
-            skew_join(edges, frontier.selectExpr("node AS via", "source"), "via", salts=1)
+            balanced_join(edges, frontier.selectExpr("node AS via", "source"), "via")
             .groupBy("node")
             .agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
             .join(reached, "node", "left_anti")

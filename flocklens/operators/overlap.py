@@ -19,13 +19,17 @@ _GROUP = ["side", "group_id"]
 _SLACK = 1e-9
 
 
-def shared_users(links: DataFrame, min_shared: int, min_jaccard: float = 0.0) -> DataFrame:
+def shared_users(
+    links: DataFrame, min_shared: int, min_jaccard: float = 0.0, min_share: float = 0.0
+) -> DataFrame:
     """The pairs ``group_a`` < ``group_b`` of (``group_id``, ``user_id``) rows that overlap enough.
 
-    Returns ``shared``, ``size_a``, ``size_b`` and ``jaccard``. Repeated rows count once.
+    The shared users are at least ``min_jaccard`` of both groups' users and ``min_share`` of the
+    larger group's. Returns ``shared``, ``size_a``, ``size_b`` and ``jaccard``. Repeated rows count
+    once.
     """
     sided = links.selectExpr("0 AS side", "group_id", "user_id")
-    return _overlaps(sided, 0, F.col("left") < F.col("right"), min_shared, min_jaccard)
+    return _overlaps(sided, 0, F.col("left") < F.col("right"), min_shared, min_jaccard, min_share)
 
 
 def shared_between(left: DataFrame, right: DataFrame, min_shared: int) -> DataFrame:
@@ -33,14 +37,19 @@ def shared_between(left: DataFrame, right: DataFrame, min_shared: int) -> DataFr
     sided = left.selectExpr("0 AS side", "group_id", "user_id").union(
         right.selectExpr("1 AS side", "group_id", "user_id")
     )
-    return _overlaps(sided, 1, F.col("left") != F.col("right"), min_shared, 0.0)
+    return _overlaps(sided, 1, F.col("left") != F.col("right"), min_shared, 0.0, 0.0)
 
 
 def _overlaps(
-    links: DataFrame, side_b: int, is_wanted: Column, min_shared: int, min_jaccard: float
+    links: DataFrame,
+    side_b: int,
+    is_wanted: Column,
+    min_shared: int,
+    min_jaccard: float,
+    min_share: float,
 ) -> DataFrame:
     links = materialize(with_load(links.distinct(), "user_id"))
-    groups = materialize(_load_limits(links, min_shared, min_jaccard))
+    groups = materialize(_load_limits(links, min_shared, max(min_jaccard, min_share)))
     busy = skew_join(links.where("load > 0"), groups.select(*_GROUP, "max_load"), _GROUP)
     paired = links.where("load = 0").unionByName(busy.where("load <= max_load").drop("max_load"))
 
@@ -61,7 +70,8 @@ def _overlaps(
 
     def qualifies(shared: Column) -> Column:
         union = F.col("size_a") + F.col("size_b") - shared
-        return (shared >= min_shared) & (shared >= min_jaccard * union - _SLACK)
+        needed = F.greatest(min_jaccard * union, min_share * F.greatest("size_a", "size_b"))
+        return (shared >= min_shared) & (shared >= needed - _SLACK)
 
     # Whoever the pairing missed was held back by the group with the lower limit.
     pairs = pairs.withColumns({"stricter": F.least("a", "b"), "other": F.greatest("a", "b")})
@@ -73,13 +83,13 @@ def _overlaps(
     )
 
 
-def _load_limits(links: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
+def _load_limits(links: DataFrame, min_shared: int, min_share: float) -> DataFrame:
     """Per group: its ``size``, the ``max_load`` of the users it pairs, and how many it holds back.
 
     The window sees one row per distinct load, not per user.
     """
     group = Window.partitionBy(*_GROUP)
-    needed = F.greatest(F.lit(min_shared), min_jaccard * F.col("size") - _SLACK)
+    needed = F.greatest(F.lit(min_shared), min_share * F.col("size") - _SLACK)
     is_held_back = (F.col("load") > 0) & (F.col("at_least_as_busy") < needed)
     return (
         links.groupBy(*_GROUP, "load")

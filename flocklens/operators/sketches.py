@@ -1,5 +1,6 @@
 """Estimates from small, mergeable summaries, for figures that are costly to count exactly."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from flocklens.functions.ids import reaction_wall, signed_id
 from flocklens.operators.ordering import top_n
 from flocklens.operators.overlap import shared_users
-from flocklens.operators.skew import skew_join
+from flocklens.operators.skew import balanced_join
 from flocklens.operators.walls import distinct_posts
 from flocklens.sources.scratch import materialize
 
@@ -16,8 +17,6 @@ from flocklens.sources.scratch import materialize
 _HLL_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
-# Users in a group's signature: a similarity's standard error is at most 0.018.
-_SIGNATURE_SIZE = 800
 
 
 def reach_summaries(reactions: DataFrame) -> DataFrame:
@@ -93,30 +92,34 @@ def popular_groups(mentions: DataFrame, min_share: float = 0.002) -> DataFrame:
     )
 
 
-def similar_audiences(links: DataFrame, min_similarity: float = 0.2) -> DataFrame:
+def similar_audiences(
+    links: DataFrame, min_similarity: float = 0.2, max_error: float = 0.018
+) -> DataFrame:
     """The pairs of groups whose audiences have about ``min_similarity`` in common, or more.
 
-    A group's signature is its users with the lowest hashes (a bottom-k sketch), so the work per
-    group is bounded however large it is, and the result is exact for groups that fit whole. The
-    cut is set at nine tenths of ``min_similarity`` to leave room for the error.
+    A group's signature is its k users with the lowest hashes (a bottom-k sketch), with k chosen so
+    that a similarity's standard error is at most ``max_error``. Groups that fit whole have none.
+    Every pair whose estimate is within ``max_error`` of the limit, or above it, is reported.
     """
+    if not 0 < max_error < min_similarity:
+        raise ValueError("max_error must lie between 0 and min_similarity")
+    size, cut = math.ceil(0.25 / max_error**2), min_similarity - max_error
     links = materialize(links.select("group_id", F.xxhash64("user_id").alias("user_id")).distinct())
-    sampled = materialize(top_n(links, _SIGNATURE_SIZE, ["user_id"], ["group_id"]).drop("place"))
+    sampled = materialize(top_n(links, size, ["user_id"], ["group_id"]).drop("place"))
     groups = (
         sampled.groupBy("group_id")
         .agg(F.collect_list("user_id").alias("signature"))
         .join(links.groupBy("group_id").count(), "group_id")
     )
-    cut = 0.9 * min_similarity
-    # Signatures of unequal groups cover unequal ranges of hashes, which can halve their overlap.
-    pairs = shared_users(sampled, 1, 0.45 * cut).select("group_a", "group_b")
+    # An estimate divides by at least as many users as the larger signature has, so this loses none.
+    pairs = materialize(shared_users(sampled, 1, min_share=cut).select("group_a", "group_b"))
     for end in ("a", "b"):
         named = groups.toDF(f"group_{end}", f"signature_{end}", f"size_{end}")
-        pairs = skew_join(pairs, named, f"group_{end}", salts=1)
+        pairs = balanced_join(pairs, named, f"group_{end}")
 
     # Up to the end of the shorter range, the two signatures hold every user of their groups.
     horizon = F.least(
-        *(F.expr(f"if(size_{e} > {_SIGNATURE_SIZE}, array_max(signature_{e}), NULL)") for e in "ab")
+        *(F.expr(f"if(size_{e} > {size}, array_max(signature_{e}), NULL)") for e in "ab")
     )
     shared, combined = (
         F.expr(f"size(filter({both}(signature_a, signature_b), h -> (h > horizon) IS NOT TRUE))")

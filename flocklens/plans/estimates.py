@@ -29,11 +29,11 @@ def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_audience_overlap(
-    spark: SparkSession, data_dir: str, *, min_similarity: float = 0.2
+    spark: SparkSession, data_dir: str, *, min_similarity: float = 0.2, max_error: float = 0.018
 ) -> DataFrame:
     """Find, among all groups, the pairs with much the same subscribers."""
     links = group_subscriptions(open_tables(spark, data_dir)["subscriptions"])
-    return sketches.similar_audiences(links, min_similarity)
+    return sketches.similar_audiences(links, min_similarity, max_error)
 
 
 def approx_counter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

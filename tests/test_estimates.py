@@ -6,7 +6,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from flocklens.operators import sketches
+from flocklens.operators import overlap, sketches
+from flocklens.operators.skew import tiled_pairs
 from flocklens.plans import estimates
 from flocklens.plans.common_sql import LINKS, SCANS, SUBSCRIPTION_SCANS, WALL_POSTS, WALL_REACTIONS
 from tests.odd_tables import write_odd_tables
@@ -118,3 +119,17 @@ def test_similar_audiences_of_groups_larger_than_their_signatures(frame):
     spans = [(0, 20_000), (0, 20_000), (0, 4200), (0, 900), (12_000, 32_000), (29_000, 49_000)]
     links = [(group, user) for group, span in enumerate(spans) for user in range(*span)]
     assert_similar_pairs(rows(sketches.similar_audiences(frame("group_id user_id", links))), links)
+
+
+def test_one_account_in_every_group_forms_no_pairs(frame, monkeypatch):
+    formed = []
+
+    def counted(*arguments):
+        pairs = tiled_pairs(*arguments)
+        formed.append(pairs.where("left <> right").count())
+        return pairs
+
+    monkeypatch.setattr(overlap, "tiled_pairs", counted)
+    links = [(group, user and 10 * group + user) for group in range(1000) for user in range(10)]
+    assert sketches.similar_audiences(frame("group_id user_id", links)).isEmpty()
+    assert formed == [0]

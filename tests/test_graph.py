@@ -1,6 +1,6 @@
 import json
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import combinations, count, pairwise
 from random import Random
 
 import numpy as np
@@ -83,8 +83,17 @@ def test_the_walk_is_within_a_percent_even_for_remote_groups(spark, tmp_path):
     assert [row[2] for row in found] == pytest.approx(exact, rel=0.01, abs=1e-12)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_communities_are_connected_settled_and_modular(spark, tmp_path, scale):
+def write_dense_groups(folder, seed):
+    """24 groups, a random third of whose pairs share 20 to 24 subscribers."""
+    random, users = Random(seed), count(1)
+    pairs = [pair for pair in combinations(range(1, 25), 2) if random.random() < 1 / 3]
+    shared = [(next(users), pair) for pair in pairs for _ in range(random.randint(20, 24))]
+    return write_tables(folder, subscriptions=[(user, 1, g) for user, pair in shared for g in pair])
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "sf0.01", 1, 2])
+def test_communities_are_connected_settled_and_modular(spark, tmp_path, data):
+    folder = sample_dir(data) if isinstance(data, str) else write_dense_groups(tmp_path, data)
     ties = f"""
         WITH {LINKS}, sized AS (SELECT *, count(*) OVER (PARTITION BY group_id) AS n FROM links)
         SELECT a.group_id AS a, b.group_id AS b, count(*) / (a.n + b.n - count(*)) AS weight
@@ -92,7 +101,7 @@ def test_communities_are_connected_settled_and_modular(spark, tmp_path, scale):
         GROUP BY a.group_id, b.group_id, a.n, b.n HAVING count(*) >= 3 AND weight >= 0.05
     """
     weights = defaultdict(dict)
-    for a, b, weight in rows(run_sql(ties, sample_dir(scale))):
+    for a, b, weight in rows(run_sql(ties, folder)):
         weights[a][b] = weight
 
     def pulls(node, labels):
@@ -108,14 +117,14 @@ def test_communities_are_connected_settled_and_modular(spark, tmp_path, scale):
             degrees[labels[node]] += sum(weights[node].values())
         return inside / degrees.total() - sum((d / degrees.total()) ** 2 for d in degrees.values())
 
-    found = rows(network.group_communities(spark, sample_dir(scale), out_dir=str(tmp_path)))
+    found = rows(network.group_communities(spark, folder, out_dir=str(tmp_path)))
     labels = {group: community for group, community, _ in found}
     inner = ((a, b if labels[a] == labels[b] else a) for a in weights for b in weights[a])
     assert labels == components(inner)
     assert {row[1:] for row in found} == set(Counter(labels.values()).items())
     settled = [pulls(g, labels)[labels[g]] >= max(pulls(g, labels).values()) - 1e-9 for g in labels]
     assert np.mean(settled) >= 0.9
-    heaviest = components((a, max(near, key=near.get)) for a, near in weights.items())
+    heaviest = components((a, max(sorted(near), key=near.get)) for a, near in weights.items())
     assert modularity(labels) >= modularity(heaviest) - 0.05
     reported = json.loads((tmp_path / "quality.json").read_text())
     assert reported["modularity"] == pytest.approx(modularity(labels))

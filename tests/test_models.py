@@ -160,6 +160,14 @@ def test_recommendations(spark, tmp_path, odd_dir, is_sample):
     assert not is_sample or hits >= 1.25 * baseline_hits
 
 
+def test_pairs_grow_with_the_links_and_are_complete_for_small_accounts(frame):
+    for groups in (250, 500):
+        links = frame("group_id user_id", [(g, user) for g in range(groups) for user in (1, 2)])
+        assert recommend.neighbour_pairs(links, window=24).count() == 2 * groups * 24
+    pairs = recommend.neighbour_pairs(links.where("group_id < 4 AND user_id = 1"), window=24)
+    assert rows(pairs) == [(a, b) for a in range(4) for b in range(4) if a != b]
+
+
 def test_reading_only_the_top_rules_gives_what_reading_all_would(frame):
     random = Random(5)
     pairs = {(int(60 * random.random() ** 2), random.randrange(200)) for _ in range(1200)}
