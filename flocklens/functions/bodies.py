@@ -21,7 +21,8 @@ def _parse_envelope(body: ColumnOrName, *fields: str) -> Column:
     """The given fields of the body's envelope; null unless the body is exactly one value."""
     text = F.concat(F.lit('{"value":'), as_column(body), F.lit(f',"{_MARK}":true}}'))
     envelope = F.from_json(text, ", ".join([*fields, f"{_MARK} boolean"]), _STANDARD_JSON)
-    return once(envelope, lambda it: F.when(it[_MARK] & (F.size(F.json_object_keys(text)) == 2), it))
+    stands_alone = F.size(F.json_object_keys(text)) == 2
+    return once(envelope, lambda it: F.when(it[_MARK] & stands_alone, it))
 
 
 def parse_json(body: ColumnOrName, schema: str) -> Column:

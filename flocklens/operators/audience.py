@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from flocklens.functions.times import Moment, moment
 from flocklens.operators.growth import is_inside
-from flocklens.operators.ordering import top_n
+from flocklens.operators.ordering import top_n, with_position
 from flocklens.operators.overlap import shared_between
-from flocklens.operators.skew import outside, skew_join, within
+from flocklens.operators.skew import balanced_join, outside, skew_join, within
 from flocklens.sources.scratch import LoopTable, materialize
 
 SIMILAR_GROUPS = 50
 MIN_OVERLAP = 2
+# How many users' subscriptions one call of the API returns.
+USERS_PER_CALL = 25
 
 
 def seed_members(members: DataFrame, seed_group: int) -> DataFrame:
@@ -117,7 +119,9 @@ def extend_all_groups(
     min_overlap: int = MIN_OVERLAP,
 ) -> DataFrame:
     """``extend_groups`` with every group of ``members`` as the seed, named ``base_group_id``."""
-    overlaps = shared_between(members, group_subscriptions(subscriptions), min_overlap).selectExpr(
+    sized = group_info.where("members_count > 0")
+    candidates = within(group_subscriptions(subscriptions), sized, ["group_id"])
+    overlaps = shared_between(members, candidates, min_overlap).selectExpr(
         "group_a AS base_group_id", "group_b AS group_id", "shared AS overlap"
     )
     return _most_similar(overlaps, group_info, ["base_group_id"], keep, min_overlap)
@@ -202,7 +206,7 @@ def greedy_group_cover(prospects: DataFrame, picks: int = 10) -> DataFrame:
         # Only the users that this pick added can lower another group's gain.
         added = outside(users_of([best.group_id]), users_of(chosen), ["user_id"], salts=1)
         chosen.append(best.group_id)
-        losses = within(prospects, added, ["user_id"], salts=1)
+        losses = balanced_join(prospects, added, "user_id", "left_semi")
         gains = (
             gains.union(losses.selectExpr("group_id", "0L", "-1L"))
             .groupBy("group_id")
@@ -210,3 +214,28 @@ def greedy_group_cover(prospects: DataFrame, picks: int = 10) -> DataFrame:
         )
     schema = "pick_no int, group_id long, prospects long, newly_reached long, total_reached long"
     return prospects.sparkSession.createDataFrame(report, schema)
+
+
+def fetch_queue(
+    users: DataFrame, subscriptions: DataFrame, fetches: DataFrame, cutoff: Moment
+) -> DataFrame:
+    """The users whose subscriptions are unknown or were last fetched before ``cutoff``, in turn.
+
+    ``fetches`` has ``user_id`` and ``run_time``. Stored subscriptions are undated: they make a user
+    'stale' rather than 'never_fetched', but never fresh.
+    """
+    facts = (
+        users.selectExpr("user_id", "true AS is_wanted")
+        .union(subscriptions.selectExpr("user_id", "false"))
+        .unionByName(fetches.selectExpr("user_id", "false AS is_wanted", "run_time"), True)
+        .groupBy("user_id")
+        .agg(
+            F.expr("if(bool_and(is_wanted), 'never_fetched', 'stale') AS status"),
+            F.max("run_time").alias("last_fetched_dt"),
+            F.bool_or("is_wanted").alias("is_wanted"),
+        )
+    )
+    is_due = F.coalesce(F.col("last_fetched_dt") < moment(cutoff), F.lit(True))
+    due = materialize(facts.where(F.col("is_wanted") & is_due).drop("is_wanted"))
+    queue = with_position(due, ["status", "last_fetched_dt", "user_id"], "place")
+    return queue.withColumn("call_no", F.expr(f"(place - 1) div {USERS_PER_CALL}"))

@@ -9,8 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flocklens.functions.times import to_epoch
+from flocklens.operators.flatten import RECENT_DAYS
+from flocklens.operators.ordering import with_running_total
 from flocklens.operators.skew import skew_join
-from flocklens.schemas import PAGE_SIZE
+from flocklens.schemas import PAGE_SIZE, WALL_PAGE_SIZE
+from flocklens.sources.scratch import materialize
 
 SCANNED_LIST = ["scan_id", "wall_id", "kind", "post_id"]
 
@@ -174,9 +178,11 @@ def missing_pages(pages: DataFrame, keys: Sequence[str], step: int | Column) ->
     """
     pages = pages.withColumn("step", F.lit(step).cast("bigint"))
     declared = pages.groupBy(*keys, "step").agg(F.max(_page_rank())["count"].alias("count"))
-    expected = declared.selectExpr(
-        *keys, "explode(sequence(0L, greatest(count - 1, 0), step)) AS missing_offset"
-    )
+    # Two steps keep the arrays small, whatever count a body claims.
+    last = "greatest(count - 1, 0)"
+    stretches = declared.selectExpr("*", f"explode(sequence(0L, {last}, 10000 * step)) AS start")
+    offsets = f"sequence(start, least(start + 9999 * step, {last}), step)"
+    expected = stretches.selectExpr(*keys, f"explode({offsets}) AS missing_offset")
     covered = (
         pages.withColumn("first_offset", F.expr("offset + pmod(-offset, step)"))
         .where("first_offset <= last_offset")
@@ -185,6 +191,44 @@ def missing_pages(pages: DataFrame, keys: Sequence[str], step: int | Column) ->
     return expected.subtract(covered)
 
 
+def audit_wall_paging(replies: DataFrame, asked: DataFrame) -> DataFrame:
+    """Where following each wall's pages from offset 0 ends, and why.
+
+    ``asked`` has the distinct ``scan_id`` and ``wall_id`` of all calls. Every page that would stop
+    the fetcher, and every first offset of a gap, is a possible end; the lowest is the real one.
+    """
+    key, step = ["scan_id", "wall_id"], WALL_PAGE_SIZE
+    horizon = F.date_sub(F.to_date("run_time"), RECENT_DAYS).cast("timestamp_ntz")
+    is_old = F.try_element_at("items", F.lit(-1))["date"] < to_epoch(horizon, "UTC")
+    pages = replies.where(f"page_offset >= 0 AND page_offset % {step} = 0").select(
+        "scan_id",
+        F.col("key_id").alias("wall_id"),
+        "page_offset",
+        "count",
+        F.size("items").alias("size"),
+        is_old.alias("is_old"),
+    )
+    pages = with_running_total(materialize(pages), "size", ["page_offset"], "received", key)
+    pages = materialize(pages.withColumn("page_count", F.expr(f"page_offset div {step} + 1")))
+    status = (
+        F.when(F.col("received") == 0, "empty")
+        .when(F.col("received") == F.col("count"), "whole_wall")
+        .when(F.col("is_old"), "past_horizon")
+    )
+    place = [*key, "page_offset"]
+    stops = pages.select(*place, "page_count", "received", status.alias("status")).dropna()
+    gaps = (
+        pages.selectExpr(*key, f"page_offset + {step} AS page_offset", "page_count", "received")
+        .union(asked.selectExpr(*key, "0L", "0L", "0L"))
+        .join(pages, place, "left_anti")
+        .withColumn("status", F.lit("unfinished"))
+    )
+    end = F.min(F.struct("page_offset", "status", "page_count", "received")).alias("end")
+    ends = stops.union(gaps).groupBy(*key).agg(end).select(*key, "end.*")
+    resume = F.when(F.col("status") == "unfinished", F.col("page_offset"))
+    return ends.withColumn("resume_offset", resume).drop("page_offset")
+
+
 def scan_freshness(targets: DataFrame, good_scans: DataFrame, responses: DataFrame) -> DataFrame:
     """Per target (``group_id``, ``method``), its last good scan and how many have run since."""
     scans = responses.select("method", "scan_id").distinct()

@@ -239,3 +239,10 @@ def group_totals(members: DataFrame, growth: DataFrame) -> DataFrame:
             F.expr("count_if(action_type = 'exit') AS exit_rows"),
         )
     )
+
+
+def log_with_membership(growth: DataFrame, members: DataFrame) -> DataFrame:
+    """Each distinct log row with its ``copies``, and whether its user ``is_member`` now."""
+    current = members.select(*MEMBERSHIP, F.lit(True).alias("is_member")).distinct()
+    entries = growth.groupBy(*growth.columns).agg(F.count("*").alias("copies"))
+    return entries.join(current, MEMBERSHIP, "left").fillna(False, ["is_member"])

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flocklens.functions.times import parse_date, to_epoch
-from flocklens.operators.ordering import with_position
-from flocklens.operators.skew import skew_join
+from flocklens.operators.ordering import top_n, with_position
+from flocklens.operators.skew import balanced_join, skew_join
 
 # The local times at which photos go out each day.
 DAILY_SLOTS = (
@@ -107,3 +107,39 @@ def assign_publish_slots(
         post_time.alias("post_time"),
         to_epoch(post_time, tz).alias("publish_date"),
     )
+
+
+def slot_claims(calendar: DataFrame) -> DataFrame:
+    """Each post of a stored calendar with the ``claims`` on its group and time, its own included.
+
+    ``rival_id`` is the lowest other request there. A request's slots are consecutive, so it meets a
+    rival for the first time at its own first slot or at the rival's: these are its ``new_rivals``.
+    """
+    slot = ["to_group", "post_time"]
+    posts = calendar.selectExpr("request_id", "slot_no", "-owner_id AS to_group", "post_time")
+    lowest_two = top_n(posts, 2, ["request_id"], slot).groupBy(*slot)
+    slots = (
+        posts.groupBy(*slot)
+        .agg(F.count("*").alias("claims"), F.expr("count_if(slot_no = 0) AS starters"))
+        .join(lowest_two.agg(F.collect_list("request_id").alias("lowest")), slot)
+    )
+    return balanced_join(posts, slots, slot).selectExpr(
+        *slot,
+        "request_id",
+        "claims",
+        "array_min(array_remove(lowest, request_id)) AS rival_id",
+        "if(slot_no = 0, claims - 1, starters) AS new_rivals",
+    )
+
+
+def conflicts_by_request(claims: DataFrame) -> DataFrame:
+    """Sum ``slot_claims`` up per request, without ever pairing requests."""
+    clash_time = F.when(F.col("claims") > 1, F.col("post_time"))
+    return claims.groupBy("request_id", "to_group").agg(
+        F.count("*").alias("slot_count"),
+        F.count(clash_time).alias("clashing_slots"),
+        F.sum("new_rivals").alias("rivals"),
+        F.min("rival_id").alias("first_rival_id"),
+        F.min(clash_time).alias("first_clash_time"),
+        F.max(clash_time).alias("last_clash_time"),
+    )

@@ -9,14 +9,16 @@ from flocklens import HOME_GROUP
 from flocklens.functions.times import Moment, moment
 from flocklens.operators import audience, walls
 from flocklens.operators.bundles import frequent_bundles
+from flocklens.operators.flatten import subscription_sections
 from flocklens.operators.overlap import shared_users
+from flocklens.operators.replies import replies
 from flocklens.operators.skew import outside, within
 from flocklens.operators.targets import monitored_groups
 from flocklens.sources.outputs import save
 from flocklens.sources.scratch import materialize, new_folder
 from flocklens.sources.state import Run, StateFolder
 from flocklens.sources.tables import open_tables
-from flocklens.sources.text import without_listed
+from flocklens.sources.text import without_listed, write_id_list
 
 
 def top_groups(spark: SparkSession, data_dir: str, *, n: int = 20_000) -> DataFrame:
@@ -143,3 +145,24 @@ def greedy_group_cover(
     home = audience.seed_members(members, home_group)
     prospects = outside(members.distinct(), home, ["user_id"], salts=1)
     return audience.greedy_group_cover(prospects, picks)
+
+
+def unfetched_audience(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    home_group: int = HOME_GROUP,
+    cutoff: Moment = "2024-04-05",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """List the members whose subscriptions were never fetched or are stale, the neediest first.
+
+    Writes them in that order to the id list ``work_list`` under ``out_dir``, for the fetcher.
+    """
+    out_dir = out_dir or new_folder(spark, "unfetched")
+    tables = open_tables(spark, data_dir)
+    members = audience.seed_members(tables["group_members"], home_group)
+    fetches = subscription_sections(replies(tables["responses"], "subscriptions"))
+    queue = audience.fetch_queue(members, tables["subscriptions"], fetches, cutoff)
+    write_id_list(queue, f"{out_dir}/work_list", order_by=["place"])
+    return queue

@@ -1,6 +1,15 @@
 """The audience reports, in DuckDB SQL."""
 
-from flocklens.plans.common_sql import FOLLOWS, HOME, LINKS, MONITORED, similar_to_home, user_scores
+from flocklens.plans.common_sql import (
+    FOLLOWS,
+    HOME,
+    LINKS,
+    MONITORED,
+    SCANS,
+    SUBSCRIPTION_SCANS,
+    similar_to_home,
+    user_scores,
+)
 
 TOP_GROUPS = f"""
 WITH {LINKS}
@@ -132,3 +141,21 @@ SELECT len(chosen)::INT AS pick_no, group_id, count(*) AS prospects, gain AS new
        reached AS total_reached
 FROM picks JOIN prospects ON group_id = chosen[-1] GROUP BY ALL
 """
+
+UNFETCHED_AUDIENCE = f"""
+WITH {SCANS}, {SUBSCRIPTION_SCANS}, {HOME},
+due AS (
+    SELECT user_id,
+           if(fetched IS NULL AND user_id NOT IN (SELECT user_id FROM subscriptions),
+              'never_fetched', 'stale') AS status,
+           fetched AS last_fetched_dt
+    FROM home
+    LEFT JOIN (SELECT user_id, max(run_time) AS fetched FROM sections GROUP BY ALL) USING (user_id)
+    WHERE fetched IS NULL OR fetched < '2024-04-05'
+)
+SELECT *, (place - 1) // 25 AS call_no
+FROM (
+    SELECT *, row_number() OVER (ORDER BY status, last_fetched_dt NULLS FIRST, user_id) AS place
+    FROM due
+)
+"""

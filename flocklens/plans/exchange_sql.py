@@ -29,7 +29,8 @@ staged_posts AS (
     FROM recent WHERE scan_id = (SELECT max(scan_id) FROM replies WHERE method = 'wall')
 ),
 staged(table_name, key_id, id) AS (
-    SELECT 'members', group_id, user_id FROM listed_members JOIN member_scans USING (scan_id, group_id)
+    SELECT 'members', group_id, user_id
+    FROM listed_members JOIN member_scans USING (scan_id, group_id)
     WHERE is_complete AND scan_id = (SELECT max(scan_id) FROM member_scans)
     UNION ALL
     SELECT 'posts', wall_id, post_id FROM staged_posts

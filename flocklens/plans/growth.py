@@ -35,3 +35,9 @@ def group_migration(spark: SparkSession, data_dir: str, *, within_days: int = 7)
 def mass_exit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a group lost far more members than usual: a purge, or a bad scan."""
     return growth.mass_exit_alerts(open_tables(spark, data_dir)["group_growth"])
+
+
+def growth_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every logged enter and exit, batch or streamed, beside the user's present membership."""
+    tables = open_tables(spark, data_dir)
+    return growth.log_with_membership(tables["group_growth"], tables["group_members"])

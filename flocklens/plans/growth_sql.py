@@ -85,3 +85,8 @@ judged AS (
 SELECT *, 14 * exits / nullif(prior_exits, 0) AS times_usual
 FROM judged WHERE exits >= 10 AND 14 * exits > 5 * prior_exits
 """
+
+GROWTH_LOG = """
+SELECT *, count(*) AS copies, (group_id, user_id) IN (FROM group_members) AS is_member
+FROM group_growth GROUP BY group_id, user_id, action_type, action_dt
+"""

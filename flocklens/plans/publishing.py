@@ -51,3 +51,17 @@ def publication_calendar(
     albums = publishing.album_photos(photos, accepted)
     remaining = publishing.exclude_photos(albums, publishing.excluded_keys(accepted))
     return save(publishing.assign_publish_slots(remaining, tz), f"{out_dir}/calendar")
+
+
+def calendar_conflicts(
+    spark: SparkSession, data_dir: str, *, tz: str = PUBLISHING_ZONE, out_dir: str | None = None
+) -> DataFrame:
+    """Find the requests that would post to the same group at the same time. No post is moved.
+
+    Writes the calendar, and ``clashes``: each contested group and time with every request for it.
+    """
+    out_dir = out_dir or new_folder(spark, "conflicts")
+    calendar = publication_calendar(spark, data_dir, tz=tz, out_dir=out_dir)
+    claims = materialize(publishing.slot_claims(calendar))
+    save(claims.where("claims > 1").drop("rival_id", "new_rivals"), f"{out_dir}/clashes")
+    return publishing.conflicts_by_request(claims)

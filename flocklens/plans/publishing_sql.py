@@ -50,3 +50,16 @@ FROM (
     FROM albums WHERE NOT is_excluded
 )
 """
+
+CALENDAR_CONFLICTS = f"""
+WITH calendar AS ({PUBLICATION_CALENDAR})
+SELECT own.request_id, -own.owner_id AS to_group, count(DISTINCT own.post_time) AS slot_count,
+       count(DISTINCT rival.post_time) AS clashing_slots,
+       count(DISTINCT rival.request_id) AS rivals, min(rival.request_id) AS first_rival_id,
+       min(rival.post_time) AS first_clash_time, max(rival.post_time) AS last_clash_time
+FROM calendar own
+LEFT JOIN calendar rival
+    ON (own.owner_id, own.post_time) = (rival.owner_id, rival.post_time)
+    AND own.request_id <> rival.request_id
+GROUP BY own.request_id, own.owner_id
+"""

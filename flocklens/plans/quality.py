@@ -20,6 +20,14 @@ def audit_member_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     return whole.fillna(0, ["batches", "distinct_members"])
 
 
+def audit_wall_paging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each wall scan paged back to the ten-day horizon, or say where it must resume."""
+    responses = open_tables(spark, data_dir)["responses"]
+    calls = responses.where("method = 'wall' AND key_id IS NOT NULL")
+    asked = calls.selectExpr("scan_id", "key_id AS wall_id").distinct()
+    return audits.audit_wall_paging(replies(responses, "wall"), asked)
+
+
 def member_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each member batch held, to explain why a scan failed its audit."""
     responses = open_tables(spark, data_dir)["responses"]

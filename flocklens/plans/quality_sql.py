@@ -168,3 +168,25 @@ def wall_totals(posts: str, reactions: str) -> str:
 GROUP_TOTALS = group_totals("group_members", "group_growth")
 
 WALL_TOTALS = wall_totals("posts", "reactions")
+
+AUDIT_WALL_PAGING = f"""
+WITH RECURSIVE {SCANS},
+walk AS (
+    SELECT DISTINCT scan_id, key_id AS wall_id, NULL::VARCHAR AS status,
+           0::BIGINT AS page_count, 0::BIGINT AS received
+    FROM responses WHERE method = 'wall' AND key_id IS NOT NULL
+    UNION ALL
+    SELECT walk.scan_id, wall_id,
+           CASE WHEN entries IS NULL THEN 'unfinished'
+                WHEN received + len(entries) = 0 THEN 'empty'
+                WHEN received + len(entries) = count THEN 'whole_wall'
+                WHEN (entries[-1] ->> '$.date')::BIGINT < epoch(run_time::DATE - 10)
+                    THEN 'past_horizon' END,
+           page_count + (entries IS NOT NULL)::INT, received + coalesce(len(entries), 0)
+    FROM (FROM walk WHERE status IS NULL) walk
+    LEFT JOIN (FROM replies WHERE method = 'wall') page
+        ON page.scan_id = walk.scan_id AND key_id = wall_id AND page_offset = 100 * page_count
+)
+SELECT *, if(status = 'unfinished', 100 * page_count, NULL) AS resume_offset
+FROM walk WHERE status IS NOT NULL
+"""

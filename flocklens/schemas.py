@@ -76,3 +76,4 @@ GROUPS_ENTRY = "struct<id: bigint, name: string, screen_name: string, members_co
 
 # How many items the API serves per page.
 PAGE_SIZE = {"members": 1000, "reactions": 1000, "photos": 200}
+WALL_PAGE_SIZE = 100

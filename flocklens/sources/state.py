@@ -97,7 +97,8 @@ class Run(Tables):
             if bucket_by := BUCKET_BY.get(name, ()):
                 self._rebucket(name, bucket_by)
             own = self.locations[name].folders
-            self._swap(name, own, self._without_idle_repeats(name, self._read(name, own)), bucket_by)
+            rows = self._without_idle_repeats(name, self._read(name, own))
+            self._swap(name, own, rows, bucket_by)
 
     def include(self, name: str, part: str) -> None:
         """Let ``name`` show the rows of table ``part``, which has its columns, from now on."""

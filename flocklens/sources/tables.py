@@ -72,8 +72,10 @@ class Tables:
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         location = self.locations[name]
         rows = self.spark.read.schema(location.schema).parquet(*folders).where(location.condition)
-        # Spark puts the columns by which an input is partitioned last.
-        return rows.select(*StructType.fromDDL(location.schema).names) if location.is_input else rows
+        if location.is_input:
+            # Spark puts the columns by which an input is partitioned last.
+            rows = rows.select(*StructType.fromDDL(location.schema).names)
+        return rows
 
     def _folders_with(self, name: str, keys: DataFrame) -> list[str]:
         location = self.locations[name]

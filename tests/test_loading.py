@@ -127,7 +127,7 @@ def test_a_backfill_follows_late_scans_and_voiding_retries(spark, tmp_path):
     answers, logs = Answers(), []
     for scan, count in ((2, 2), (1, 2), (1, 9)):
         answers.members(scan, 1, [1, 2], count)
-        folder = write_tables(tmp_path / f"in{len(logs)}", responses=answers, group_members=[(1, 1)])
+        folder = write_tables(tmp_path / str(len(logs)), responses=answers, group_members=[(1, 1)])
         log = loading.backfill_member_changes(spark, folder, out_dir=str(tmp_path / "out"))
         logs.append(rows(log, "scan_id", "user_id"))
     assert logs == [[(2, 2)], [(1, 2)], [(2, 2)]]
@@ -135,7 +135,8 @@ def test_a_backfill_follows_late_scans_and_voiding_retries(spark, tmp_path):
 
 def test_landed_walls_reach_the_archive_unchanged_and_a_second_run_appends(spark, table, tmp_path):
     answers, folder, out_dir = Answers(), str(tmp_path / "landing"), tmp_path / "out"
-    answers.add(1, "dump", 5, {"response": {"count": 1, "items": [item(1, "03-01", 3, owner_id=5)]}})
+    wall = {"count": 1, "items": [item(1, "03-01", likes=3, owner_id=5)]}
+    answers.add(1, "dump", 5, {"response": wall})
     # An error and a cut-off body, made up for the test.
     answers.add(1, "dump", 6, '{"error": {}}')
     answers.add(1, "dump", 7, '{"response": {"cou')

@@ -151,7 +151,8 @@ def test_batch_refreshes_and_the_stream_share_one_growth_log(spark, tmp_path):
     landed = write_tables(tmp_path / "batch", responses=scans[:2], **stored)
     refresh.refresh_members(spark, landed, state_dir=state_dir)
     tables = feed.land(responses=scans[1:])
-    assert rows(tables["group_growth"], "user_id", "action_type") == [(n, "enter") for n in range(4)]
+    log = rows(tables["group_growth"], "user_id", "action_type")
+    assert log == [(user, "enter") for user in range(4)]
     assert rows(campaigns.campaign_report(spark, state_dir), "entries") == [(1,)]
     assert quality.reconcile_growth_log(spark, state_dir).isEmpty()
 
