@@ -145,8 +145,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     senders = nodes.where("out_degree > 0").select("node", weight)
     # A weightless loop keeps a node that nothing points to in the table.
     loops = nodes.where("in_degree = 0").selectExpr("node", "node AS target", "0D AS weight")
-    weighted = skew_join(edges, senders, "node", salts=1).union(loops)
-    core = materialize(within(weighted, senders.selectExpr("node AS target"), ["target"], salts=1))
+    weighted = materialize(balanced_join(edges, senders, "node").union(loops))
+    sending = senders.selectExpr("node AS target")
+    core = materialize(balanced_join(weighted, sending, "target", "left_semi"))
 
     table = LoopTable()
     state = senders.selectExpr("node", "1D AS score", "1D AS gain")

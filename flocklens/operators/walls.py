@@ -15,7 +15,7 @@ from flocklens.functions.times import days, seconds_between, week_start
 from flocklens.operators.graph import find_roots
 from flocklens.operators.growth import first_scans, membership_intervals
 from flocklens.operators.ordering import top_n
-from flocklens.operators.skew import skew_join, within
+from flocklens.operators.skew import balanced_join, skew_join, within
 from flocklens.schemas import MEMBERSHIP, POST, REACTION
 from flocklens.sources.scratch import materialize
 
@@ -38,9 +38,12 @@ def dedupe_reactions(reactions: DataFrame, per: Sequence[str] = ()) -> DataFrame
     return reactions.select(*per, *REACTION).distinct()
 
 
-def reactions_for_posts(reactions: DataFrame, posts: DataFrame) -> DataFrame:
-    """The reactions, or reaction lists, whose target is one of the posts."""
-    return within(reactions, posts.select(*POST).toDF(*_TARGET), _TARGET, salts=1)
+def reactions_for_posts(
+    reactions: DataFrame, posts: DataFrame, same: Sequence[str] = ()
+) -> DataFrame:
+    """The reactions, or reaction lists, whose target is one of the posts and agrees in ``same``."""
+    key = [*_TARGET, *same]
+    return within(reactions, posts.select(*POST, *same).toDF(*key), key, salts=1)
 
 
 def _kind_counts(likes: str, reposts: str) -> list[Column]:
@@ -242,10 +245,10 @@ def repost_sources(posts: DataFrame) -> DataFrame:
     originals = distinct_posts(posts, "posted_dt_precise").toDF(
         "origin_wall_id", "origin_id", "origin_dt"
     )
-    copies = _copies(posts, "posted_dt_precise", "likes")
+    copies = materialize(_copies(posts, "posted_dt_precise", "likes"))
     lag = F.sum(seconds_between("origin_dt", "posted_dt_precise")).cast("double") / 3600
     return (
-        skew_join(copies, originals, ["origin_wall_id", "origin_id"], "left", salts=1)
+        balanced_join(copies, originals, ["origin_wall_id", "origin_id"], "left")
         .groupBy("wall_id", "origin_wall_id")
         .agg(
             F.count("*").alias("copy_count"),
@@ -273,7 +276,7 @@ def repost_cascades(posts: DataFrame) -> DataFrame:
     cascades = traced.groupBy("root").agg(
         F.expr("min(depth) = 0 AS root_known"), F.count("*").alias("cascade_size")
     )
-    return skew_join(traced, cascades, "root", "left", salts=1).selectExpr(
+    return balanced_join(traced, cascades, "root", "left").selectExpr(
         *WALL_POST,
         "root.wall_id AS root_wall_id",
         "root.post_id AS root_post_id",

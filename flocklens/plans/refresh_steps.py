@@ -15,6 +15,7 @@ from flocklens.operators import audits, flatten, merge, targets
 from flocklens.operators.audience import group_popularity, top_groups
 from flocklens.operators.replies import replies
 from flocklens.operators.skew import within
+from flocklens.operators.walls import reactions_for_posts
 from flocklens.schemas import (
     MEMBERSHIP,
     POST,
@@ -154,8 +155,8 @@ def wall_steps(walls: targets.Targets, tz: str = "UTC") -> Steps:
         recent = flatten.recent_posts(sightings, tz=tz)
         posts = run.replace("staging_posts", flatten.latest(recent, POST))
         answers = targets.targeted_replies(run["responses"], "reactions", *chosen)
-        pages = flatten.reaction_pages(answers)
-        stage_reactions(run, within(pages, posts, ["scan_id", "wall_id", "post_id"], salts=1))
+        pages = flatten.reaction_pages(answers).select("*", *flatten.reaction_list_columns())
+        stage_reactions(run, reactions_for_posts(pages, posts, same=["scan_id"]))
 
     def merge_posts(run: Run) -> None:
         keys = run["staging_posts"].select(*POST)
