@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from enum import IntEnum
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 _TOKEN = re.compile(
@@ -55,14 +57,15 @@ class Line(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element. ``doubted`` furniture may still wrap the article; ``excluded`` may not."""
+    """An open element. One that ``doubts`` is furniture unless it turns out to wrap the content."""
 
     tag: str = ""
     block: str = ""
     region: int = _ANYWHERE
-    doubted: bool = False
     excluded: bool = False
     muted: bool = False
+    doubts: bool = False
+    first_line: int = 0
 
 
 def text_lines(html: str) -> list[Line]:
@@ -76,19 +79,39 @@ def text_lines(html: str) -> list[Line]:
         elif token["tag"]:
             reader.open(token["tag"].lower(), token["attributes"])
     reader.add_text(html[done:])
-    reader.end_line()
+    reader.finish()
 
-    sizes = Counter()
-    for text, element, _ in reader.lines:
-        sizes[element.region] += 0 if element.doubted or element.excluded else len(text)
+    lines, sizes = list(zip(reader.lines, _is_furniture(reader), strict=True)), Counter()
+    for (text, element, _), is_furniture in lines:
+        sizes[element.region] += 0 if is_furniture else len(text)
     # An article that is a mere sliver of the page is a teaser, and the content lies elsewhere.
     is_main = (r for r in (_IN_ARTICLE, _IN_MAIN) if 20 * sizes[r] > sizes.total())
     content = next(is_main, _ANYWHERE)
-    return [Line(text, _role(element, links, content)) for text, element, links in reader.lines]
+    return [
+        Line(text, Role.FURNITURE if is_furniture else _role(element, is_links, content))
+        for (text, element, is_links), is_furniture in lines
+    ]
+
+
+def _is_furniture(reader: "_Reader") -> Iterator[bool]:
+    """A doubted element with most of the text, and the heading or article, is only a wrapper."""
+    elements = [element for _, element, _ in reader.lines]
+    sizes = [0, *accumulate(0 if e.excluded else len(text) for text, e, _ in reader.lines)]
+    headings = [0, *accumulate(element.block == "h1" for element in elements)]
+    regions = [0, *accumulate(element.region for element in elements)]
+    changes = [0] * (len(elements) + 1)
+    for doubted, end in reader.doubted:
+        start = doubted.first_line
+        has_article = regions[end] - regions[start] > doubted.region * (end - start)
+        has_most = 2 * (sizes[end] - sizes[start]) > sizes[-1]
+        if not (has_most and (has_article or headings[end] > headings[start])):
+            changes[start] += 1
+            changes[end] -= 1
+    return (e.excluded or depth > 0 for e, depth in zip(elements, accumulate(changes)))
 
 
 def _role(element: _Element, is_links: bool, content: int) -> Role:
-    if element.doubted or element.excluded or element.region < content:
+    if element.region < content:
         return Role.FURNITURE
     if content != _ANYWHERE and element.block in _PROSE:
         return Role.PROSE
@@ -100,6 +123,7 @@ class _Reader:
 
     def __init__(self) -> None:
         self.lines: list[tuple[str, _Element, bool]] = []
+        self.doubted: list[tuple[_Element, int]] = []
         self._stack, self._open = [_Element()], Counter()
         self._pieces: list[str] = []
         self._linked, self._holder = 0, self._stack[0]
@@ -112,7 +136,7 @@ class _Reader:
             self._holder = self._stack[-1]
 
     def end_line(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
             self.lines.append((text, self._holder, 3 * self._linked > 2 * len(text)))
         self._pieces, self._linked = [], 0
 
@@ -124,37 +148,47 @@ class _Reader:
         block = self._stack[-1].block
         if (block == "p" and tag in _BLOCKS) or {block, tag} <= _ENDED_BY_SIBLING:
             self.close(block)
-        self._stack.append(_child(self._stack[-1], tag, attributes))
+        self._stack.append(_child(self._stack[-1], tag, attributes, len(self.lines)))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
-        while self._open[tag]:
-            closed = self._stack.pop().tag
-            self._open[closed] -= 1
-            if closed == tag:
-                break
+        while self._open[tag] and self._pop() != tag:
+            continue
+
+    def finish(self) -> None:
+        self.end_line()
+        while len(self._stack) > 1:
+            self._pop()
+
+    def _pop(self) -> str:
+        element = self._stack.pop()
+        self._open[element.tag] -= 1
+        if element.tag in _BLOCKS:
+            self.end_line()
+        if element.doubts:
+            self.doubted.append((element, len(self.lines)))
+        return element.tag
 
 
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+def _child(parent: _Element, tag: str, attributes: str, line: int) -> _Element:
     given = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes else {}
     names = " ".join(given[key] for key in ("class", "id", "role") if key in given)
     words = set()
     if names and tag not in ("html", "body", "main"):
         words.update(re.findall("[a-z]+", _DESCRIBES_CONTENT.sub("", names)))
 
-    region, doubted = parent.region, parent.doubted
+    region = parent.region
     if tag == "article":
-        region, doubted = _IN_ARTICLE, doubted and region == _IN_ARTICLE
+        region = _IN_ARTICLE
     elif tag == "main" or "main" in given.get("role", ""):
-        region, doubted = max(region, _IN_MAIN), False
+        region = max(region, _IN_MAIN)
     is_page_header = (tag == "header" or "header" in words) and region == _ANYWHERE
     doubts = is_page_header or tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
     hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
     excludes = hidden or tag in _NOT_CONTENT or not words.isdisjoint(_READER_WORDS)
     if tag in _BLOCKS:
         excluded = parent.excluded or excludes
-        return _Element(tag, tag, region, doubted or doubts, excluded, parent.muted)
-    muted = parent.muted or doubts or excludes
-    return _Element(tag, parent.block, region, doubted, parent.excluded, muted)
+        return _Element(tag, tag, region, excluded, parent.muted, doubts, line)
+    return _Element(tag, parent.block, region, parent.excluded, parent.muted or doubts or excludes)

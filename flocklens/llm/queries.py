@@ -17,7 +17,7 @@ from flocklens.llm.repetition import repetition_rules
 from flocklens.llm.sanitisation import sanitise
 from flocklens.llm.simhash import near_duplicate_groups
 from flocklens.llm.toxicity import fit_toxicity, score_toxicity
-from flocklens.llm.url_templates import ALLOW, BLOCK, Rule, filter_urls
+from flocklens.llm.url_templates import ALLOW, BLOCK, Rule, filter_urls, host_of
 from flocklens.operators.skew import estimated_bytes
 
 URL_RULES = (
@@ -27,6 +27,8 @@ URL_RULES = (
     Rule(ALLOW, "com", "/fr/"),
     Rule(BLOCK, "com", "/de/"),
 )
+# Words by which a host commonly announces gambling, drugs, pornography or advertising.
+SPAM_WORDS = "ads bets betting casino pills poker porn viagra xxx".split()
 _SMALL_BYTES_PER_CORE = 4 << 20
 _TASK_BYTES = 1 << 20
 
@@ -135,8 +137,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page: by a rule, or by what the rules say of its path template."""
-    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    """Allow or block each page, by a rule or else by the labelled pages of its path template.
+
+    The pages come without labels, so these are weak ones: a spam word in the host, or a rule.
+    """
+    is_spam = F.arrays_overlap(F.split(host_of(F.col("url")), "[.-]"), F.lit(SPAM_WORDS))
+    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES, F.when(is_spam, True))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,9 +50,11 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ("<p>a <span class=ad>buy</span>b<p class='cookie-notice'>n<p>c<form>f</form>", "a b c"),
         ("<ul><li><a href=/>home</a></ul><div>see <a href=/x>this</a> page</div>", "see this page"),
         ("<div class='has-sidebar'><p hidden>h<p>a</div></b><svg/>b<script>never closed", "a b"),
+        ("<form><div class=menu>m</div><h1>title</h1><p>a<div id=ad>b</div></form>", "title a"),
+        ("<div class=sidebar><article>teaser</article></div><div>the text</div>", "the text"),
         (f"<p>&#{'9' * 5000};", "\ufffd"),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_markup_is_read_leniently(html, text):
     assert " ".join(line.text for line in text_lines(html) if line.role != Role.FURNITURE) == text
