@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir): the documents that the stage before kept, and the folder
-with the side tables ``labels`` and ``benchmark``. All but the last return the columns they were
-given, with ``n_chars`` recounted where a text changed. Null and empty texts are treated as texts
-without words; the operators' own docstrings cover long texts, repeated rows and empty tables.
+with the tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns
+they were given, whatever their names, with ``n_chars`` recounted where a text changed.
+
+Null and empty texts are texts without words, and nulls in other columns pass through. Long texts
+count whole. Repeated rows are copies, of which one stays. No documents give no rows.
 
     spark-submit corpus_pipeline.py DATA OUTPUT
 """
@@ -25,8 +27,8 @@ from flocklens.sources.scratch import end_phase
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likelier toxic than not."""
-    model = fit_toxicity(docs, training_labels(spark, sf_dir))
+    """Drop the documents that are likelier toxic than not, as the folder's labelled ones teach."""
+    model = fit_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return score_toxicity(_with_row(docs), model).where("score < 0.5").select("row.*")
 
 
