@@ -44,7 +44,7 @@ _SUBSTITUTED, _SIGN_IN_WORD, _SPACED, _REPEATED = 2.0, 5.0, 1.5, 2.5
 _IS_LOOKALIKE = byte_set("".join(LOOKALIKES).encode())
 _IS_PUNCTUATION = byte_set(b"!*|")
 _IS_SPACER = byte_set(b" -._~")
-_CACHE_SIZE = 1 << 17
+_CACHE_SIZE, _LONGEST_CACHED = 1 << 17, 64
 
 
 class Restorer:
@@ -69,7 +69,8 @@ class Restorer:
             text, pieces, done = texts[number], [], 0
             own = spans[firsts[number] : firsts[number + 1]] - flat.bounds[number]
             for start, end in own.tolist():
-                pieces += text[done:start], self._remembered(text[start:end])
+                decode = self._remembered if end - start <= _LONGEST_CACHED else self.decode
+                pieces += text[done:start], decode(text[start:end])
                 done = end
             restored[number] = "".join([*pieces, text[done:]])
         return restored
