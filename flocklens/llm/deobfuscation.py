@@ -38,8 +38,10 @@ LOOKALIKES = {
     "@": "a",
     "|": "il",
 }
+# Soft hyphen, zero-width space, non-joiner and joiner, and word joiner.
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060"
 # What the channel's events cost, in nats.
-_SUBSTITUTED, _SIGN_IN_WORD, _SPACED, _REPEATED = 2.0, 5.0, 1.5, 2.5
+_SUBSTITUTED, _SIGN_IN_WORD, _SPACED, _REPEATED = 1.5, 7.0, 2.0, 2.5
 
 _IS_LOOKALIKE = byte_set("".join(LOOKALIKES).encode())
 _IS_PUNCTUATION = byte_set(b"!*|")
@@ -96,11 +98,11 @@ class Restorer:
     def decode(self, stretch: str) -> str:
         """The cheapest reading of a stretch that stands between two word breaks."""
         surprise, memory = self.surprise, self.order - 1
-        paths = {" ": (0.0, None)}
+        paths, spelled_out = {" ": (0.0, None)}, is_spelled_out(stretch)
         for character in stretch:
             following = {}
             for context, (cost, trail) in paths.items():
-                for meant, written, channel in readings(character, context[-1]):
+                for meant, written, channel in readings(character, context[-1], spelled_out):
                     total = cost + channel + (surprise(context + meant) if meant else 0.0)
                     state = (context + meant)[-memory:]
                     if state not in following or total < following[state][0]:
@@ -115,30 +117,40 @@ class Restorer:
         return "".join(reversed(backwards))
 
 
-def readings(character: str, previous: str) -> Iterator[tuple[str, str, float]]:
+def is_spelled_out(stretch: str) -> bool:
+    """Whether every other character is the same gap. Then it is a real word break that is rare."""
+    return len(stretch) > 4 and len(set(stretch[1::2])) == 1 and not stretch[1].isalnum()
+
+
+def readings(character: str, previous: str, spelled_out: bool) -> Iterator[tuple[str, str, float]]:
     """The lattice's arcs for one character: what the model sees, what is written, and the cost."""
-    if not character.isascii() or character.isalpha():
+    if character.isalpha() or not (character.isascii() or character in _INVISIBLE):
         options = character.lower()[0]
         yield options, character, 0.0
     elif options := LOOKALIKES.get(character, ""):
         yield " ", character, _SIGN_IN_WORD
         for letter in options:
             yield letter, letter, _SUBSTITUTED
+        if spelled_out and character in "*+|":
+            yield "", "", 0.0
     else:
-        yield " ", character, 0.0
-        yield "", "", _SPACED
+        yield " ", character, _SPACED if spelled_out else 0.0
+        yield "", "", 0.0 if spelled_out else _SPACED
     if previous in options:
         yield "", "", _REPEATED
 
 
 def suspicious_spans(texts: Texts, folded: Texts) -> np.ndarray:
-    """Rows of (start, end): words with signs or a tripled letter, and words taken apart."""
+    """Rows of (start, end): words with signs, stretched words, and words taken apart."""
     codes = folded.symbols
     is_letter = codes != SPACE
     plain = np.minimum(texts.symbols, 0xFF).astype(np.uint8)
+    plain[np.isin(texts.symbols, list(map(ord, _INVISIBLE)), kind="sort")] = ord("-")
     signs = np.flatnonzero(_IS_LOOKALIKE.take(plain))
-    signs = signs[~_IS_PUNCTUATION[plain[signs]] | is_letter[signs + 1]]
+    # Punctuation stands for a letter only if the word goes on after it.
     in_token = is_letter.copy()
+    in_token[signs] = ~_IS_PUNCTUATION[plain[signs]]
+    signs = signs[in_token[signs] | in_token[signs + 1]]
     in_token[signs] = True
     starts, ends, _ = texts.runs(in_token)
     if not len(starts):
@@ -153,9 +165,10 @@ def suspicious_spans(texts: Texts, folded: Texts) -> np.ndarray:
     def count(positions: np.ndarray) -> np.ndarray:
         return np.bincount(np.searchsorted(ends, positions), minlength=len(ends))
 
-    tripled = np.flatnonzero((codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2]) & is_letter[2:])
+    doubled = np.flatnonzero((codes[1:] == codes[:-1]) & is_letter[1:])
+    is_stretched = (count(doubled[1:][np.diff(doubled) == 1]) > 0) | (count(doubled) > 2)
     has_letter = np.diff(offsets_of(sizes)[firsts]) > count(signs)
-    is_odd = has_letter & ((np.diff(firsts) > 1) | (count(signs) + count(tripled) > 0))
+    is_odd = has_letter & ((np.diff(firsts) > 1) | (count(signs) > 0) | is_stretched)
     return np.column_stack([starts[is_odd], ends[is_odd]])
 
 
@@ -167,7 +180,7 @@ def _plain_letters(texts: Sequence[str]) -> Texts:
     return folded
 
 
-def fit_restorer(docs: DataFrame, order: int = 4, max_grams: int = 300_000) -> Restorer:
+def fit_restorer(docs: DataFrame, order: int = 5, max_grams: int = 200_000) -> Restorer:
     """Learn the character model from every ``text``, less the stretches that it is to judge."""
     counts = char_model.count_grams(docs.withColumn("label", F.lit("")), order, _plain_letters)
     return Restorer(char_model.estimate(counts, max_grams).get(""), order)

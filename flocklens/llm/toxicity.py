@@ -10,16 +10,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flocklens.llm.batches import annotate, combine_counts, map_slices
 from flocklens.llm.char_model import letters
 from flocklens.llm.deobfuscation import Restorer, deobfuscate, fit_restorer
-from flocklens.llm.texts import SPACE, SpanHasher, Tally
+from flocklens.llm.texts import SPACE, SpanHasher, Tally, Texts, mix
 from flocklens.sources.scratch import materialize
 
 _STEM_LENGTHS = range(4, 9)
+_SHINGLE_BYTES, _SKETCH_SIZE = 24, 3
 _L1_PENALTY, _L2_PENALTY, _SWEEPS = 0.5, 0.02, 60
 
 
@@ -49,7 +50,7 @@ def fit_toxicity(
 
     The classifier is fitted on at most ``max_per_class`` documents of each label, chosen by hash,
     and on the ``max_terms`` terms most tied to the toxic ones. Null ids and labels are ignored,
-    and copies count once. Without toxic examples every text scores below one half.
+    and copies, exact or near, count once. Without toxic examples no text scores one half.
     """
     restorer = fit_restorer(docs)
     labels = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)")
@@ -63,7 +64,7 @@ def fit_toxicity(
     )
     sample = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     restored = deobfuscate(sample.select("text", "toxic").distinct(), restorer)
-    examples = materialize(restored.selectExpr("restored AS text", "toxic"))
+    examples = _without_near_copies(materialize(restored.selectExpr("restored AS text", "toxic")))
     terms = _telling_terms(examples, max_terms)
 
     def vectors(column: pa.Array) -> tuple:
@@ -96,6 +97,29 @@ def _class_sizes(rows: DataFrame) -> tuple[int, int]:
     return tuple(rows.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first())
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Keep the first of the examples that share a label and any of a few minimum shingle hashes.
+
+    Otherwise every word of a much-copied text would seem to tell its label.
+    """
+
+    def sketch(column: pa.Array) -> tuple:
+        texts = Texts.utf8(column)
+        starts = np.union1d(texts.words().starts, texts.bounds[:-1])
+        firsts = np.searchsorted(starts, texts.bounds)
+        ends = np.minimum(starts + _SHINGLE_BYTES, np.repeat(texts.bounds[1:], np.diff(firsts)))
+        hashes = SpanHasher(texts.symbols)(starts, ends)
+        variants = mix(hashes[:, None] + np.arange(_SKETCH_SIZE, dtype=np.uint64)).view(np.int64)
+        return (np.minimum.reduceat(variants, firsts[:-1]).tolist(),)
+
+    examples = examples.withColumn("example", F.xxhash64("text", "toxic"))
+    marks = annotate(examples, sketch, "marks array<long>")
+    marks = marks.select("example", "toxic", F.explode("marks").alias("mark"))
+    first = F.min("example").over(Window.partitionBy("toxic", "mark"))
+    copies = marks.withColumn("first", first).where("example > first").select("example")
+    return examples.join(materialize(copies.distinct()), "example", "left_anti").drop("example")
+
+
 def _all_terms(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The text number and hash of every word, with the space after it, and of its stems."""
     folded = letters(texts)

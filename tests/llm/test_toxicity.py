@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flocklens.llm import queries
-from flocklens.llm.deobfuscation import readings
+from flocklens.llm.deobfuscation import is_spelled_out, readings
 from flocklens.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose, stored
 from tests.support import rows, sample_dir
@@ -21,6 +21,9 @@ DISGUISES = {
     "stuuuuupid": "stupid",
     "st*p!d": "stupid",
     "1 d 1 0 t": "idiot",
+    "l*o*s*e*r": "loser",
+    "sstuuppid": "stupid",
+    "id\u200biot": "idiot",
     "ID-IOOOT": "IDIOT",
 }
 
@@ -58,7 +61,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, stretch):
         paths = [
             (seen + meant, text + written, cost + arc + (surprise(seen + meant) if meant else 0))
             for seen, text, cost in paths
-            for meant, written, arc in readings(character, seen[-1])
+            for meant, written, arc in readings(character, seen[-1], is_spelled_out(stretch))
         ]
     costs = [(cost + surprise(seen + " "), text) for seen, text, cost in paths]
     chosen = min(cost for cost, text in costs if text == restorer.decode(stretch))
@@ -80,6 +83,15 @@ def test_awkward_rows_score_as_clean(spark, model):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
+def test_near_copies_of_one_text_do_not_crowd_out_the_telling_terms(spark, frame):
+    clean = [prose(n, 40) for n in range(100)]
+    toxic = [f"{prose(n, 40)} idiot" for n in range(100, 130)]
+    toxic += [f"{prose(999, 200)} loser {prose(n, 2)}" for n in range(300)]
+    labels = frame("doc_id toxic", [(n, int(n >= 100)) for n in range(430)])
+    model = fit_toxicity(documents(spark, clean + toxic), labels, max_terms=50)
+    assert score_toxicity(documents(spark, ["idiot"]), model).first().score > 0.5
+
+
 def test_without_examples_nothing_is_toxic(spark, frame):
     untaught = fit_toxicity(documents(spark, []), frame("doc_id toxic", []))
     assert score_toxicity(documents(spark, ["1d10t"]), untaught).first().score < 0.5
