@@ -1,5 +1,6 @@
 """Joins and pairings that stay balanced when one key owns a large share of the rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -62,33 +63,29 @@ def balanced_join(
 ) -> DataFrame:
     """Like ``skew_join``, for a ``per_key`` too large to copy: only the heavy keys are salted.
 
-    A key is split into parts of about half an average partition, however many that takes. The
+    A key is split into parts of at most half an average partition, however many that takes. The
     loads come from a sample, which shapes the plan but not the result. ``rows`` is read three
     times, so it should be a stored table.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(per_key):
         return rows.join(per_key, keys, how)
-    key_hash = F.xxhash64(*keys).alias("_key")
-    fan_outs = F.broadcast(_fan_outs(rows.select(key_hash)))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        known = side.select("*", key_hash).join(fan_outs, "_key", "left")
-        return known.withColumn("_salt", salt).drop("_key", "_salts")
-
-    dealt = salted(rows, F.pmod(F.xxhash64(*keys, *_light_columns(rows)), salts))
-    copies = salted(per_key, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    salts = _fan_out(rows, F.xxhash64(*keys))
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*keys, *_light_columns(rows)), salts))
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _fan_outs(hashes: DataFrame) -> DataFrame:
-    """The ``_salts`` of each heavy ``_key``: about two rows per shuffle partition at most."""
-    partitions = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rate = min(1.0, 2 * _SAMPLE_PER_SALT * partitions / max(hashes.count(), 1))
-    salts = F.ceil(F.count("*") / _SAMPLE_PER_SALT).alias("_salts")
-    heavy = hashes.sample(rate, seed=0).groupBy("_key").agg(salts).where("_salts > 1")
-    return materialize(heavy.coalesce(1))
+def _fan_out(rows: DataFrame, key_hash: Column) -> Column:
+    """How many salts a row's key needs. At most two keys per shuffle partition need several."""
+    parts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rate = min(1.0, _SAMPLE_PER_SALT * parts / max(rows.count(), 1))
+    loads = rows.select(key_hash.alias("key")).sample(rate, seed=0).groupBy("key").count()
+    by_salts = defaultdict(list)
+    for key, load in loads.where(F.col("count") > _SAMPLE_PER_SALT).coalesce(1).take(parts):
+        by_salts[1 << (load // _SAMPLE_PER_SALT).bit_length()].append(key)
+    choices = (F.when(key_hash.isin(heavy), salts) for salts, heavy in sorted(by_salts.items()))
+    return F.coalesce(*choices, F.lit(1))
 
 
 def _light_columns(rows: DataFrame) -> list[str]:
