@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,12 @@ class PassageSettings:
     seed_window: int = 16
     reach: int = 100
 
+    @property
+    def min_shared_pairs(self) -> int:
+        """How many pairs of adjacent words any passage leaves intact; an edit breaks two."""
+        edits = 2 * self.min_words * (1 - self.min_identity) / (1 + self.min_identity)
+        return int(self.min_words - 1 - 2 * edits)
+
 
 def remove_repeated_passages(docs: DataFrame, settings: PassageSettings | None = None) -> DataFrame:
     """Cut from each text the passages that a document with a smaller ``doc_id`` has too.
@@ -108,13 +115,18 @@ def _seeds(parts: Iterator[pa.RecordBatch], settings: PassageSettings) -> Iterat
     for part in parts:
         _, words, hashes = _hashed_words(part["text"])
         hasher, owners, numbers = SpanHasher(hashes), words.owners, np.arange(len(hashes))
-        left_in_text = words.bounds[owners + 1] - numbers
+        positions, left_in_text = numbers - words.bounds[owners], words.bounds[owners + 1] - numbers
         for length, window in shapes:
             kmers = hasher(numbers, np.minimum(numbers + length, len(numbers)))
             chosen = _window_minima(kmers, window)[left_in_text >= length + window - 1]
             chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-            ids, positions = part["doc_id"].take(owners[chosen]), chosen - words.bounds[owners[chosen]]
-            yield ids, positions, np.full(len(chosen), length), kmers[chosen].view(np.int64)
+            # Where a text stutters, every position has the same seed, and one per window will do.
+            stretch = chosen - positions[chosen] % window
+            is_new = np.diff(stretch, prepend=-1) > 0
+            is_new[1:] |= np.diff(kmers[chosen]) != 0
+            chosen = chosen[is_new]
+            ids, seeds = part["doc_id"].take(owners[chosen]), kmers[chosen].view(np.int64)
+            yield ids, positions[chosen], np.full(len(chosen), length), seeds
 
 
 def _window_minima(values: np.ndarray, window: int) -> np.ndarray:
@@ -141,7 +153,8 @@ def _chain_pairs(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.R
             for chain in chains(runs, 2 * reach):
                 low, high = max(0, chain[0].source_start - reach), chain[-1].source_end + reach
                 by_range[low, high].append([[*run[:2], run.source_start - low] for run in chain])
-            rows += ((doc_id.as_py(), source_id.as_py(), *key, own) for key, own in by_range.items())
+            pair = doc_id.as_py(), source_id.as_py()
+            rows += ((*pair, *bounds, own) for bounds, own in by_range.items())
         yield pa.RecordBatch.from_struct_array(pa.array(rows, kind))
 
 
@@ -173,9 +186,11 @@ def _align(column: pa.Array, work: pa.Array, settings: PassageSettings) -> tuple
 
 def _passages(words: list[int], excerpts: list[dict], settings: PassageSettings) -> tuple:
     """A document's passages and a mask of their words. Chains within a passage add nothing."""
-    found, is_cut = [], np.zeros(len(words), bool)
+    found, is_cut, pairs = [], np.zeros(len(words), bool), set(pairwise(words))
     for excerpt in sorted(excerpts, key=lambda e: (-len(e["words"]), *e.values())):
         source = np.frombuffer(excerpt["words"], "<u4").tolist()
+        if sum(map(pairs.__contains__, pairwise(source))) < settings.min_shared_pairs:
+            continue
         aligner = Aligner(words, source, settings.min_identity, settings.reach)
         for chain in excerpt["chains"]:
             if is_cut[max(0, chain[0][0] - settings.reach) : chain[-1][1] + settings.reach].all():
@@ -183,7 +198,15 @@ def _passages(words: list[int], excerpts: list[dict], settings: PassageSettings)
             for match in aligner.align(Match(x, end, y, y + end - x) for x, end, y in chain):
                 size = match.end - match.start
                 if size >= settings.min_words and not is_cut[match.start : match.end].all():
-                    is_cut[match.start : match.end] = True
+                    end = _end_of_loop(words, match.end, excerpt["words"], settings.min_words)
+                    is_cut[match.start : end] = True
                     origin = excerpt["source_id"], excerpt["low"] + match.source_start
                     found.append((*origin, match.start, size, match.identity))
     return sorted(found, key=lambda passage: passage[2]), is_cut
+
+
+def _end_of_loop(words: list[int], end: int, source: bytes, size: int) -> int:
+    """A text may loop for longer than its source, and still repeat its last ``size`` words."""
+    while end < len(words) and np.array(words[end + 1 - size : end + 1], "<u4").tobytes() in source:
+        end += 1
+    return end
