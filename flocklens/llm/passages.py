@@ -151,13 +151,22 @@ def _chain_pairs(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.R
             runs = exact_runs(anchors.values.flatten().to_numpy().reshape(-1, 3).tolist())
             by_range = defaultdict(list)
             for chain in chains(runs, 2 * reach):
-                low, high = max(0, chain[0].source_start - reach), chain[-1].source_end + reach
+                low, high = _rounded(chain[0].source_start - reach, chain[-1].source_end + reach)
                 by_range[low, high].append([[*run[:2], run.source_start - low] for run in chain])
             pair = doc_id.as_py(), source_id.as_py()
             rows += ((*pair, *bounds, own) for bounds, own in by_range.items())
         yield pa.RecordBatch.from_struct_array(pa.array(rows, kind))
 
 
+def _rounded(low: int, high: int) -> tuple[int, int]:
+    """Widen a range to a grid that is as coarse as the range is long.
+
+    A source of n words then hands out O(n log n) words, however many documents ask.
+    """
+    step = 1 << max(0, (high - low).bit_length() - 3)
+    return max(0, low - low % step), high + -high % step
+
+
 def _excerpts(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for part in parts:
         _, words, hashes = _hashed_words(part["text"])
