@@ -4,7 +4,9 @@
    the corpus, so a passage in a million documents makes a million matches, not their pairs.
 2. The matches of each document with each of its sources are chained (see ``chaining``).
 3. Each source hands out the excerpts around its chains, once for all who ask.
-4. Each document is aligned with its excerpts, and the long, similar stretches are cut.
+4. Each document is aligned with its excerpts; the long, similar stretches are its passages.
+5. A repeat can hide from these steps if all its seeds occur still earlier in other surroundings.
+   The few windows that have no seed of their own and lie in no passage are joined whole.
 """
 
 from collections import defaultdict
@@ -22,15 +24,13 @@ from pyspark.sql import functions as F
 from flocklens.llm.batches import annotate, map_slices, whole_text
 from flocklens.llm.chaining import Aligner, Match, chains, exact_runs
 from flocklens.llm.spans import SPANS, without_spans
-from flocklens.llm.texts import Runs, SpanHasher, Texts
+from flocklens.llm.texts import Runs, SpanHasher, Texts, covered, offsets_of
 from flocklens.operators.skew import balanced_join
 from flocklens.sources.scratch import end_phase
 
 _REQUEST = ["source_id", "low", "high"]
-_FOUND = (
-    f"n_words long, n_removed long, spans {SPANS},"
-    " passages array<struct<source_id:long,source_word:int,word:int,n_words:int,identity:double>>"
-)
+_TEXT = ["doc_id", "text_key"]
+_PASSAGES = "array<struct<word:int,n_words:int,source_id:long,source_word:int,identity:double>>"
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,15 @@ class PassageSettings:
     seed_window: int = 16
     reach: int = 100
 
+    def __post_init__(self) -> None:
+        if not self.seed_span <= self.min_words <= self.reach:
+            raise ValueError("min_words must hold a whole seed window and must not exceed reach")
+
+    @property
+    def seed_span(self) -> int:
+        """Any so many equal words share a seed."""
+        return self.seed_words + self.seed_window - 1
+
     @property
     def min_shared_pairs(self) -> int:
         """How many pairs of adjacent words any passage leaves intact; an edit breaks two."""
@@ -56,12 +65,10 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings | None =
     A passage has ``min_words`` words or more, of which the share ``min_identity`` needs no edit.
     Words are runs between ASCII white space, compared without case (A-Z). Returns ``doc_id``, the
     new ``text``, the old ``n_words``, ``n_removed``, the removed ``spans`` in code points and the
-    ``passages``, each with its source, its first word there and here, its size and its identity.
+    ``passages``, each with its first word, size, source, first word there and identity.
 
-    Any ``seed_words + seed_window - 1`` equal words share a seed. A stretch is compared with the
-    first holder of each of its seeds. It can therefore escape if it is short and every one of its
-    seeds occurs still earlier in other surroundings. A second, sparse set of seeds of ``min_words``
-    words rules that out for exact repeats of twice that length.
+    Exact repeats are found wherever their parts have occurred before. A fuzzy one needs a seed
+    that its source was the first to use; any ``seed_words + seed_window - 1`` words hold a seed.
 
     A text without a passage, null and empty included, is untouched. Texts of any length count
     whole, and a whole copy becomes empty. Rows with the same id are all returned and are not
@@ -69,64 +76,93 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings | None =
     rows give no rows.
     """
     settings = settings or PassageSettings()
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    chained = end_phase(_chains(docs.where("doc_id IS NOT NULL"), settings))
-
-    ranges = chained.groupBy("source_id").agg(F.collect_set(F.array("low", "high")).alias("ranges"))
-    sources = docs.toDF("source_id", "text").join(ranges, "source_id")
-    excerpts = map_slices(sources, _excerpts, "source_id long, low int, high int, words binary")
-    work = balanced_join(chained, end_phase(excerpts), _REQUEST).groupBy("doc_id")
-    work = work.agg(F.collect_list(F.struct("source_id", "low", "words", "chains")).alias("work"))
-
-    inputs = whole_text(), F.col("work")
-    align = partial(_align, settings=settings)
-    found = annotate(docs.join(end_phase(work), "doc_id", "left"), align, _FOUND, inputs)
-    return found.withColumn("text", without_spans(F.col("text"), F.col("spans"))).drop("work")
-
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
+    named = docs.where("doc_id IS NOT NULL")
+    work = end_phase(_chains_with_excerpts(named.drop("text_key"), settings))
+    aligned = annotate(
+        named.join(work, "doc_id", "left"),
+        partial(_align, settings=settings),
+        f"passages {_PASSAGES}, windows array<struct<position:int,seed:long>>",
+        [whole_text(), F.col("work")],
+    )
+    aligned = end_phase(aligned.drop("text", "work").where("size(passages) + size(windows) > 0"))
 
-def _chains(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each document's ``chains`` within the words ``low:high`` of a source."""
-    schema = "doc_id long, position int, length int, seed long"
-    seeds = end_phase(map_slices(docs, partial(_seeds, settings=settings), schema))
+    exact = _matches(aligned.select(*_TEXT, F.inline("windows"))).select(
+        *_TEXT, "position", F.lit(settings.min_words), "source_id", "source_position", F.lit(1.0)
+    )
+    passages = aligned.select(*_TEXT, F.inline("passages")).union(exact)
+    gathered = F.array_sort(F.collect_set(F.struct(*passages.drop(*_TEXT).columns)))
+    cut = annotate(
+        docs.join(end_phase(passages.groupBy(*_TEXT).agg(gathered.alias("found"))), _TEXT, "left"),
+        _cuts,
+        f"n_words long, n_removed long, spans {SPANS}, passages {_PASSAGES}",
+        [whole_text(), F.col("found")],
+    ).drop("text_key", "found")
+    return cut.withColumn("text", without_spans(F.col("text"), F.col("spans")))
+
+
+def _matches(seeds: DataFrame) -> DataFrame:
+    """Each ``seed`` that an earlier document has too, with its first occurrence."""
     firsts = seeds.groupBy("seed").agg(
         F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last")
     )
     firsts = firsts.where("last > first.doc_id").selectExpr(
         "seed", "first.doc_id AS source_id", "first.position AS source_position"
     )
-    pairs = (
-        balanced_join(seeds, end_phase(firsts), "seed")
-        .where("doc_id > source_id")
-        .groupBy("doc_id", "source_id")
-        .agg(F.collect_list(F.array("position", "source_position", "length")).alias("anchors"))
-    )
+    return balanced_join(seeds, end_phase(firsts), "seed").where("doc_id > source_id")
+
+
+def _chains_with_excerpts(docs: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Each document's ``work``: its chains, with the words of their sources from ``low`` on."""
+    schema = "doc_id long, position int, seed long"
+    seeds = end_phase(map_slices(docs, partial(_seeds, settings=settings), schema))
+    anchor = F.array("position", "source_position", F.lit(settings.seed_words))
+    pairs = _matches(seeds).groupBy("doc_id", "source_id").agg(F.collect_list(anchor))
     schema = "doc_id long, source_id long, low int, high int, chains array<array<array<int>>>"
-    return pairs.mapInArrow(partial(_chain_pairs, reach=settings.reach), schema)
+    chained = end_phase(pairs.mapInArrow(partial(_chain_pairs, reach=settings.reach), schema))
 
+    ranges = chained.groupBy("source_id").agg(F.collect_set(F.array("low", "high")).alias("ranges"))
+    sources = docs.toDF("source_id", "text").join(ranges, "source_id")
+    excerpts = map_slices(sources, _excerpts, "source_id long, low int, high int, words binary")
+    work = balanced_join(chained, end_phase(excerpts), _REQUEST).groupBy("doc_id")
+    return work.agg(F.collect_list(F.struct("source_id", "low", "words", "chains")).alias("work"))
 
-def _hashed_words(column: pa.Array) -> tuple[Texts, Runs, np.ndarray]:
+
+def _hashed_words(column: pa.Array) -> tuple[Runs, np.ndarray]:
     texts = Texts.utf8(pc.ascii_lower(column))
     words = texts.words()
-    return texts, words, SpanHasher(texts.symbols)(words.starts, words.ends)
+    return words, SpanHasher(texts.symbols)(words.starts, words.ends)
+
+
+def _minimizers(hasher: SpanHasher, count: int, settings: PassageSettings) -> tuple:
+    """The k-mer that starts at each word, and the place of the least in the window from there."""
+    numbers = np.arange(count)
+    kmers = hasher(numbers, np.minimum(numbers + settings.seed_words, count))
+    return kmers, _window_minima(kmers, settings.seed_window)
+
+
+def _places(words: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's text, its position there, and the number of words from it to the end."""
+    owners = words.owners
+    positions = np.arange(len(owners)) - words.bounds[owners]
+    return owners, positions, words.counts[owners] - positions
 
 
 def _seeds(parts: Iterator[pa.RecordBatch], settings: PassageSettings) -> Iterator[tuple]:
-    shapes = (settings.seed_words, settings.seed_window), (settings.min_words, settings.min_words)
     for part in parts:
-        _, words, hashes = _hashed_words(part["text"])
-        hasher, owners, numbers = SpanHasher(hashes), words.owners, np.arange(len(hashes))
-        positions, left_in_text = numbers - words.bounds[owners], words.bounds[owners + 1] - numbers
-        for length, window in shapes:
-            kmers = hasher(numbers, np.minimum(numbers + length, len(numbers)))
-            chosen = _window_minima(kmers, window)[left_in_text >= length + window - 1]
-            chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-            # Where a text stutters, every position has the same seed, and one per window will do.
-            stretch = chosen - positions[chosen] % window
-            is_new = np.diff(stretch, prepend=-1) > 0
-            is_new[1:] |= np.diff(kmers[chosen]) != 0
-            chosen = chosen[is_new]
-            ids, seeds = part["doc_id"].take(owners[chosen]), kmers[chosen].view(np.int64)
-            yield ids, positions[chosen], np.full(len(chosen), length), seeds
+        words, hashes = _hashed_words(part["text"])
+        owners, positions, remaining = _places(words)
+        kmers, chosen = _minimizers(SpanHasher(hashes), len(hashes), settings)
+        chosen = _distinct(chosen[remaining >= settings.seed_span])
+        # Where a text stutters, every position has the same seed, and one per window will do.
+        is_new = np.diff(chosen - positions[chosen] % settings.seed_window, prepend=-1) > 0
+        is_new[1:] |= np.diff(kmers[chosen]) != 0
+        chosen = chosen[is_new]
+        yield part["doc_id"].take(owners[chosen]), positions[chosen], kmers[chosen].view(np.int64)
+
+
+def _distinct(ascending: np.ndarray) -> np.ndarray:
+    return ascending[np.diff(ascending, prepend=-1) > 0]
 
 
 def _window_minima(values: np.ndarray, window: int) -> np.ndarray:
@@ -169,7 +205,7 @@ def _rounded(low: int, high: int) -> tuple[int, int]:
 
 def _excerpts(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for part in parts:
-        _, words, hashes = _hashed_words(part["text"])
+        words, hashes = _hashed_words(part["text"])
         texts = np.split(hashes.astype("<u4"), words.bounds[1:-1])
         asked = zip(part["source_id"].to_pylist(), part["ranges"].to_pylist(), texts, strict=True)
         rows = [
@@ -181,21 +217,24 @@ def _excerpts(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _align(column: pa.Array, work: pa.Array, settings: PassageSettings) -> tuple:
-    texts, words, hashes = _hashed_words(column)
-    removed, spans, passages = [0] * len(column), [[]] * len(column), [[]] * len(column)
+    words, hashes = _hashed_words(column)
+    passages = [[]] * len(column)
+    is_cut, is_borrowed = np.zeros((2, len(hashes)), bool)
     for doc, excerpts in enumerate(work.to_pylist()):
         if excerpts:
-            offset, end = words.bounds[doc : doc + 2]
-            own = hashes[offset:end].astype(np.uint32).tolist()
-            passages[doc], is_cut = _passages(own, excerpts, settings)
-            cuts = np.flatnonzero(np.diff(is_cut, prepend=False, append=False)).reshape(-1, 2)
-            removed[doc], spans[doc] = int(is_cut.sum()), texts.character_spans(words, doc, cuts)
-    return words.counts, removed, spans, passages
-
-
-def _passages(words: list[int], excerpts: list[dict], settings: PassageSettings) -> tuple:
-    """A document's passages and a mask of their words. Chains within a passage add nothing."""
-    found, is_cut, pairs = [], np.zeros(len(words), bool), set(pairwise(words))
+            own = slice(*words.bounds[doc : doc + 2])
+            text = hashes[own].astype(np.uint32).tolist()
+            passages[doc] = list(_passages(text, excerpts, is_cut[own], settings))
+            for start, end, _ in (run for e in excerpts for chain in e["chains"] for run in chain):
+                is_borrowed[own][start : end - settings.seed_words + 1] = True
+    return passages, _open_windows(words, hashes, is_cut, is_borrowed, settings)
+
+
+def _passages(
+    words: list[int], excerpts: list[dict], is_cut: np.ndarray, settings: PassageSettings
+) -> Iterator[tuple]:
+    """Yield the passages that add words to ``is_cut``, and mark them there."""
+    pairs = set(pairwise(words))
     for excerpt in sorted(excerpts, key=lambda e: (-len(e["words"]), *e.values())):
         source = np.frombuffer(excerpt["words"], "<u4").tolist()
         if sum(map(pairs.__contains__, pairwise(source))) < settings.min_shared_pairs:
@@ -207,15 +246,57 @@ def _passages(words: list[int], excerpts: list[dict], settings: PassageSettings)
             for match in aligner.align(Match(x, end, y, y + end - x) for x, end, y in chain):
                 size = match.end - match.start
                 if size >= settings.min_words and not is_cut[match.start : match.end].all():
-                    end = _end_of_loop(words, match.end, excerpt["words"], settings.min_words)
-                    is_cut[match.start : end] = True
+                    is_cut[match.start : match.end] = True
                     origin = excerpt["source_id"], excerpt["low"] + match.source_start
-                    found.append((*origin, match.start, size, match.identity))
-    return sorted(found, key=lambda passage: passage[2]), is_cut
+                    yield match.start, size, *origin, match.identity
+
+
+def _open_windows(
+    words: Runs,
+    hashes: np.ndarray,
+    is_cut: np.ndarray,
+    is_borrowed: np.ndarray,
+    settings: PassageSettings,
+) -> pa.Array:
+    """Each text's uncut windows of ``min_words`` words that hold no seed's first occurrence."""
+    hasher, size = SpanHasher(hashes), settings.min_words
+    owners, positions, remaining = _places(words)
+    kmers, chosen = _minimizers(hasher, len(hashes), settings)
+    seeds = _distinct(chosen[remaining >= settings.seed_span])
+    is_original = np.zeros(len(hashes), bool)
+    is_original[seeds[np.unique(kmers[seeds] + owners[seeds].view(np.uint64), True)[1]]] = True
+    originals, cuts = offsets_of((is_original & ~is_borrowed)[chosen]), offsets_of(is_cut)
+
+    starts = np.flatnonzero(remaining >= size)
+    starts = starts[originals[starts + size - settings.seed_span + 1] == originals[starts]]
+    starts = starts[cuts[starts + size] - cuts[starts] < size]
+    fields = positions[starts].astype(np.int32), hasher(starts, starts + size).view(np.int64)
+    windows = pa.StructArray.from_arrays(fields, ["position", "seed"])
+    return pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds).astype(np.int32), windows)
+
+
+def _cuts(column: pa.Array, found: pa.Array) -> tuple:
+    texts = Texts.utf8(column)
+    words = texts.words()
+    removed, spans, passages = [0] * len(column), [[]] * len(column), [[]] * len(column)
+    for doc, own in enumerate(found.to_pylist()):
+        if own:
+            passages[doc] = _fused(own)
+            reach = np.zeros(words.bounds[doc + 1] - words.bounds[doc] + 1, np.int64)
+            np.maximum.at(reach, [p["word"] for p in own], [p["n_words"] for p in own])
+            cuts = np.flatnonzero(np.diff(covered(reach), prepend=False)).reshape(-1, 2)
+            removed[doc], spans[doc] = np.diff(cuts).sum(), texts.character_spans(words, doc, cuts)
+    return words.counts, removed, spans, passages
 
 
-def _end_of_loop(words: list[int], end: int, source: bytes, size: int) -> int:
-    """A text may loop for longer than its source, and still repeat its last ``size`` words."""
-    while end < len(words) and np.array(words[end + 1 - size : end + 1], "<u4").tobytes() in source:
-        end += 1
-    return end
+def _fused(passages: list[dict]) -> list[dict]:
+    """Join the exact passages that overlap and have one source. They come in order of position."""
+    fused = [dict(passages[0])]
+    for passage in passages[1:]:
+        last, offset = fused[-1], passage["word"] - fused[-1]["word"]
+        are_exact = last["identity"] == passage["identity"] == 1
+        if are_exact and last["source_id"] == passage["source_id"] and offset < last["n_words"]:
+            last["n_words"] = max(last["n_words"], offset + passage["n_words"])
+        else:
+            fused.append(dict(passage))
+    return fused

@@ -44,15 +44,16 @@ def test_exact_and_fuzzy_passages_are_cut_from_all_but_their_first_document(spar
     assert all(found[n]["text"] == texts[n] for n in (0, 4, 5))
     assert all(found[n]["text"] == f"Ça{n} {prose(n + 1, 70)} fin{n}" for n in (1, 2, 3))
     (passage,) = found[2]["passages"]
-    assert list(passage.values()) == [0, 71, 71, 119, pytest.approx(1 - 7 / 119.5)]
+    assert list(passage.values()) == [71, 119, 0, 71, pytest.approx(1 - 7 / 119.5)]
 
 
-def test_a_passage_is_found_although_all_its_parts_are_older(spark):
-    words = prose(0, 60).split()
-    texts = [" ".join(words[start : start + 40]) for start in (0, 10, 20)]
-    texts += [f"{prose(n, 30)} x{n} {' '.join(words)} y{n}" for n in (3, 4)]
-    found = remove_repeated_passages(documents(spark, texts))
-    assert rows(found, "doc_id", "n_removed") == [(0, 0), (1, 0), (2, 0), (3, 0), (4, 60)]
+def test_passages_are_found_although_all_their_parts_are_older(spark):
+    texts = []
+    for words in [*(prose(seed, 50).split() for seed in range(8)), ["la"] * 50, ["a", "b"] * 25]:
+        texts += [" ".join(words[start : start + 40]) for start in (0, 10)]
+        texts += [f"x{n} {' '.join(words)} y{n}" for n in (len(texts), len(texts) + 1)]
+    found = rows(remove_repeated_passages(documents(spark, texts)), "doc_id", "n_removed")
+    assert [removed for _, removed in found] == [0, 0, 0, 50] * 10
 
 
 def test_a_very_common_passage_makes_one_match_per_document(spark):
