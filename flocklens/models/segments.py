@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flocklens.operators.ordering import top_n
-from flocklens.operators.skew import skew_join
+from flocklens.operators.skew import balanced_join, skew_join
 from flocklens.sources.scratch import LoopTable, materialize
 
 
@@ -20,7 +20,7 @@ def segment_users(links: DataFrame, segments: int = 8, max_unsettled: float = 0.
     """
     links = links.distinct()
     counts = links.groupBy("user_id").agg(F.count("*").alias("group_count"))
-    vectors = skew_join(links, counts, "user_id", salts=1)
+    vectors = balanced_join(links, counts, "user_id")
     vectors = materialize(vectors.withColumn("value", 1 / F.sqrt("group_count")))
 
     centre_table, user_table = LoopTable(), LoopTable()
@@ -57,7 +57,7 @@ def _centres(vectors: DataFrame, assigned: DataFrame, sizes: dict[int, int]) ->
         F.expr(f"sum(if(segment = {segment}, value, 0)) / {size} AS c{segment}")
         for segment, size in sizes.items()
     )
-    return skew_join(vectors, assigned, "user_id", salts=1).groupBy("group_id").agg(*means)
+    return balanced_join(vectors, assigned, "user_id").groupBy("group_id").agg(*means)
 
 
 def _measure(
@@ -90,7 +90,7 @@ def describe_segments(segmented: DataFrame, links: DataFrame, n: int = 10) -> Da
     """Each segment's size beside its ``n`` most followed groups."""
     sizes = segmented.groupBy("segment").agg(F.count("*").alias("segment_size"))
     followers = (
-        skew_join(links, segmented.select("user_id", "segment"), "user_id", salts=1)
+        balanced_join(links, segmented.select("user_id", "segment"), "user_id")
         .groupBy("segment", "group_id")
         .agg(F.count_distinct("user_id").alias("followers"))
     )

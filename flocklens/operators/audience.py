@@ -32,7 +32,7 @@ def group_subscriptions(subscriptions: DataFrame, except_group: int | None = Non
 def seed_interests(members: DataFrame, subscriptions: DataFrame, seed_group: int) -> DataFrame:
     """The seed's members' subscriptions to other groups, repeats kept."""
     links = group_subscriptions(subscriptions, except_group=seed_group)
-    return within(links, seed_members(members, seed_group), ["user_id"], salts=1)
+    return balanced_join(links, seed_members(members, seed_group), "user_id", "left_semi")
 
 
 def follows(subscriptions: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def extend_groups_as_of(
     )
     links = group_subscriptions(subscriptions, except_group=seed_group)
     overlaps = (
-        skew_join(links, audiences, "user_id", salts=1)
+        balanced_join(links, audiences, "user_id")
         .groupBy("run_time", "group_id")
         .agg(F.count_distinct("user_id").alias("overlap"))
     )

@@ -8,10 +8,10 @@ What flows towards a much-followed node is combined inside each task before it i
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flocklens.operators.skew import balanced_join, skew_join, within
+from flocklens.operators.skew import balanced_join, fan_out, skew_join
 from flocklens.sources.scratch import LoopTable, materialize
 
 # Steps that share one Spark job, and with it one shuffle of the edges.
@@ -149,16 +149,17 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     sending = senders.selectExpr("node AS target")
     core = materialize(balanced_join(weighted, sending, "target", "left_semi"))
 
-    table = LoopTable()
+    table, salts = LoopTable(), fan_out(weighted, "node")
     state = senders.selectExpr("node", "1D AS score", "1D AS gain")
     for job in count(1):
         earlier = state
         for _ in range(_RANK_STEPS_PER_JOB):
-            state = _spread_rank(state, core)
+            state = _spread_rank(state, core, salts)
         if job == 2:
             guess = table.advance(_extrapolate(earlier, state, damping**_RANK_STEPS_PER_JOB))
             # The gains must be measured anew, against the guess.
-            stepped = _spread_rank(guess, core).join(guess.toDF("node", "guess", "unused"), "node")
+            stepped = _spread_rank(guess, core, salts)
+            stepped = stepped.join(guess.toDF("node", "guess", "unused"), "node")
             state = stepped.selectExpr("node", "score", "score - guess AS gain")
             continue
         state = table.advance(state)
@@ -166,15 +167,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
         drift = damping / (1 - damping) * F.sum(F.abs("gain")) / F.sum("score")
         if (state.select(F.max(F.abs("gain")) + drift).first()[0] or 0) <= tolerance:
             break
-    state = table.advance(_spread_rank(state, weighted))
+    state = table.advance(_spread_rank(state, weighted, salts))
     rank = F.col("score") / state.select(F.avg("score")).scalar()
     return nodes.join(state, "node").select("node", "in_degree", rank.alias("rank"))
 
 
-def _spread_rank(state: DataFrame, weighted: DataFrame) -> DataFrame:
+def _spread_rank(state: DataFrame, weighted: DataFrame, salts: Column) -> DataFrame:
     """One step. ``gain`` is how much it moved each ``score``."""
     return (
-        skew_join(weighted, state, "node", salts=1)
+        balanced_join(weighted, state, "node", salts=salts)
         .groupBy(F.col("target").alias("node"))
         .agg(F.expr("1 + sum(weight * score) AS score"), F.expr("sum(weight * gain) AS gain"))
     )
@@ -209,7 +210,8 @@ def walk_end_probabilities(
     users = links.groupBy("user_id").agg(F.count("*").alias("choices"))
     starters = links.where("is_start").select("user_id").distinct().count()
     start = F.when(F.col("is_start"), stop / max(starters, 1)).otherwise(0.0)
-    links = skew_join(skew_join(links, users, "user_id", salts=1), groups, "group_id")
+    salts = fan_out(links, "user_id")
+    links = skew_join(balanced_join(links, users, "user_id", salts=salts), groups, "group_id")
     links = materialize(links.withColumn("start", start).drop("is_start"))
 
     def into_groups(at_users: DataFrame) -> DataFrame:
@@ -228,7 +230,7 @@ def walk_end_probabilities(
     while True:
         for _ in range(_WALK_STEPS_PER_JOB):
             at_users = into_users(skew_join(links, state.drop("subscribers"), "group_id"))
-            state = into_groups(skew_join(links, at_users, "user_id", salts=1))
+            state = into_groups(balanced_join(links, at_users, "user_id", salts=salts))
         state = table.advance(state)
         peak, floor, last_gain = state.selectExpr(
             "max(gain / subscribers)", "min(ended / subscribers)", "coalesce(sum(gain), 0)"

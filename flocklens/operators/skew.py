@@ -6,8 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flocklens.sources.scratch import materialize
-
 SALTS = 16
 TILE_SIZE = 64
 # The sample that finds heavy keys has twice this many rows per shuffle partition.
@@ -59,25 +57,30 @@ def skew_join(
 
 
 def balanced_join(
-    rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    salts: Column | None = None,
 ) -> DataFrame:
     """Like ``skew_join``, for a ``per_key`` too large to copy: only the heavy keys are salted.
 
     A key is split into parts of at most half an average partition, however many that takes. The
     loads come from a sample, which shapes the plan but not the result. ``rows`` is read three
-    times, so it should be a stored table.
+    times, so it should be a stored table; a loop can measure its ``fan_out`` once, as ``salts``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(per_key):
         return rows.join(per_key, keys, how)
-    salts = _fan_out(rows, F.xxhash64(*keys))
+    salts = fan_out(rows, *keys) if salts is None else salts
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*keys, *_light_columns(rows)), salts))
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _fan_out(rows: DataFrame, key_hash: Column) -> Column:
+def fan_out(rows: DataFrame, *keys: str) -> Column:
     """How many salts a row's key needs. At most two keys per shuffle partition need several."""
+    key_hash = F.xxhash64(*keys)
     parts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rate = min(1.0, _SAMPLE_PER_SALT * parts / max(rows.count(), 1))
     loads = rows.select(key_hash.alias("key")).sample(rate, seed=0).groupBy("key").count()

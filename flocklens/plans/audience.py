@@ -12,7 +12,7 @@ from flocklens.operators.bundles import frequent_bundles
 from flocklens.operators.flatten import subscription_sections
 from flocklens.operators.overlap import shared_users
 from flocklens.operators.replies import replies
-from flocklens.operators.skew import outside, within
+from flocklens.operators.skew import balanced_join, within
 from flocklens.operators.targets import monitored_groups
 from flocklens.sources.outputs import save
 from flocklens.sources.scratch import materialize, new_folder
@@ -143,7 +143,7 @@ def greedy_group_cover(
     """Choose the groups to advertise in that together reach the most users who are not members."""
     members = open_tables(spark, data_dir)["group_members"]
     home = audience.seed_members(members, home_group)
-    prospects = outside(members.distinct(), home, ["user_id"], salts=1)
+    prospects = balanced_join(materialize(members.distinct()), home, "user_id", "left_anti")
     return audience.greedy_group_cover(prospects, picks)
 
 

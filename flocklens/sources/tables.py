@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flocklens.operators.skew import affordable_salts, outside, within
+from flocklens.operators.skew import affordable_salts, within
 from flocklens.schemas import TABLES
 from flocklens.sources import files
 
