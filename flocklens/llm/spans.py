@@ -1,8 +1,12 @@
 """Column expressions over arrays of spans, which have a ``start`` and an exclusive ``end``."""
 
+from codecs import BOM_UTF32_BE
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flocklens.functions.columns import once
+
 SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -30,5 +34,14 @@ def without_spans(text: Column, spans: Column) -> Column:
     """The text less ordered, disjoint spans of code points. Without spans it is untouched."""
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.length(text))
-    kept = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
-    return F.when(F.size(spans) > 0, F.array_join(kept, "")).otherwise(text)
+
+    def kept(wide: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            own = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), own), "UTF-32")
+
+        return F.array_join(F.zip_with(starts, ends, piece), "")
+
+    # At four bytes per code point, a piece is found without scanning the text from its start.
+    cut = once(F.encode(F.make_valid_utf8(text), "UTF-32"), kept)
+    return F.when(F.size(spans) > 0, cut).otherwise(text)

@@ -92,6 +92,12 @@ def test_removal_cuts_only_the_quoted_words_and_keeps_other_columns(spark):
     ]
 
 
+def test_very_many_cuts_in_one_text(spark):
+    docs = documents(spark, ["\ufeff🎈 cut " * 50_000])
+    cleaned = remove_contamination(docs, benchmark(spark, [(1, "cut")]))
+    assert cleaned.first().text == "\ufeff🎈 " * 50_000
+
+
 def test_empty_tables_on_either_side(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
     found = find_contamination(documents(spark, ["a b"], n_hit="x"), benchmark(spark, []))
