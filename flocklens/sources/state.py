@@ -35,6 +35,8 @@ log = logging.getLogger(__name__)
 # A table of n such units has the square root of n buckets, so that neither their number nor their
 # size gets out of hand: 10 TB make 17,000 buckets of 570 MB.
 BUCKET_UNIT_BYTES = 32 * 2**10
+# Fewer buckets would spare less than it costs to find the touched ones.
+MIN_BUCKETS = 6
 
 
 class Run(Tables):
@@ -126,7 +128,7 @@ class Run(Tables):
         location = self.locations[name]
         size = location.size if location.buckets > 1 else estimated_bytes(self[name])
         buckets = isqrt(size // BUCKET_UNIT_BYTES)
-        if buckets < 2 * location.buckets:
+        if buckets < max(MIN_BUCKETS, 2 * location.buckets):
             return False
         bucket = f"pmod(xxhash64({', '.join(bucket_by)}), {buckets})"
         self.locations[name] = replace(location, partition_by=bucket, buckets=buckets, size=size)

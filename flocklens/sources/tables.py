@@ -7,10 +7,9 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flocklens.operators.skew import affordable_salts, within
-from flocklens.schemas import TABLES
+from flocklens.schemas import TABLES, columns_of
 from flocklens.sources import files
 
 
@@ -72,9 +71,9 @@ class Tables:
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         location = self.locations[name]
         rows = self.spark.read.schema(location.schema).parquet(*folders).where(location.condition)
-        if location.is_input:
+        if name in TABLES and rows.columns != columns_of(name):
             # Spark puts the columns by which an input is partitioned last.
-            rows = rows.select(*StructType.fromDDL(location.schema).names)
+            rows = rows.select(*columns_of(name))
         return rows
 
     def _folders_with(self, name: str, keys: DataFrame) -> list[str]:

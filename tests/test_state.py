@@ -16,7 +16,7 @@ def folder(spark, tmp_path):
 
 
 def test_replaced_keys_take_their_latest_rows(folder, frame, monkeypatch):
-    monkeypatch.setattr(state, "BUCKET_UNIT_BYTES", 50)
+    monkeypatch.setattr(state, "BUCKET_UNIT_BYTES", 10)
     expected = {1: [1], 2: [2], 3: [3]}
     for group, users in [(1, [5]), (2, []), (1, [6, 7]), (1, [8]), (4, [9]), (1, [])]:
         new_rows = frame("group_id user_id", [(group, user) for user in users])
@@ -28,6 +28,7 @@ def test_replaced_keys_take_their_latest_rows(folder, frame, monkeypatch):
         first_group = current.lookup("group_members", frame("group_id", [(1,)]))
         assert rows(first_group) == [(1, user) for user in expected[1]]
     assert latest_version(folder.spark, folder.folder) == 6
+    assert current.locations["group_members"].buckets >= state.MIN_BUCKETS
 
     in_use, obsolete = folder.current().folders("group_members"), tuple(folder.obsolete_folders())
     assert rows(folder.spark.read.parquet(*in_use)) == [(3, 3), (4, 9)]
