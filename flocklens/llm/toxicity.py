@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flocklens.llm.batches import annotate, combine_counts, map_slices
@@ -98,7 +98,7 @@ def _class_sizes(rows: DataFrame) -> tuple[int, int]:
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """Keep the first of the examples that share a label and any of a few minimum shingle hashes.
+    """Of a bounded sample, the first of those that share a label and a minimum shingle hash.
 
     Otherwise every word of a much-copied text would seem to tell its label.
     """
@@ -115,9 +115,9 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     examples = examples.withColumn("example", F.xxhash64("text", "toxic"))
     marks = annotate(examples, sketch, "marks array<long>")
     marks = marks.select("example", "toxic", F.explode("marks").alias("mark"))
-    first = F.min("example").over(Window.partitionBy("toxic", "mark"))
-    copies = marks.withColumn("first", first).where("example > first").select("example")
-    return examples.join(materialize(copies.distinct()), "example", "left_anti").drop("example")
+    firsts = marks.groupBy("toxic", "mark").agg(F.min("example").alias("example"))
+    kept = materialize(firsts.groupBy("example").count().where(F.col("count") == _SKETCH_SIZE))
+    return examples.join(F.broadcast(kept), "example", "left_semi").drop("example")
 
 
 def _all_terms(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
