@@ -5,9 +5,12 @@ ends are aligned by greedy extension with an X-drop (Zhang, Schwartz, Wagner and
 """
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 _GAP_COST = 0.125
 _EDITS_IN_A_ROW = 6
 
@@ -123,6 +126,67 @@ class Aligner:
         if passage:
             yield self._extended_right(passage)
 
+    def through(self, run: Match, min_words: int) -> Match | None:
+        """The best stretch of ``min_words`` or more around a run, if it has the least identity.
+
+        ``align`` trims ends that are rich in edits and stops at a cluster of them, which can leave
+        too little of a passage. This search only gives up where no words in reach could make up
+        for the edits. The stretch begins and ends with equal words.
+        """
+        if not self._is_exact(run):
+            return None
+        sides = (self._words, *run[:2]), (self._source, *run[2:4])
+        before = [text[max(0, start - self._reach) : start] for text, start, _ in sides]
+        onward = [text[start : end + self._reach] for text, start, end in sides]
+        left, right = [side[::-1] for side in before], onward
+        left_bounds, right_bounds = self._score_bounds(*left), self._score_bounds(*right)
+        backs, aheads = np.nonzero(np.add.outer(left_bounds, right_bounds) >= 0)
+        if not (is_long := backs + aheads >= min_words).any():
+            return None
+        floor = -self._top_score(before[0] + onward[0], before[1] + onward[1])
+        lefts = self._clean_ends(left[0][: backs[is_long].max()], left[1], floor)
+        rights = self._clean_ends(right[0][: aheads[is_long].max()], right[1], floor)
+        ends = [(a[0] + b[0], a, b) for a in lefts for b in rights if a[1] + b[1] >= min_words]
+        if not ends or max(ends)[0] < 0:
+            return None
+        _, (_, back, source_back, edits), (_, ahead, source_ahead, more) = max(ends)
+        x, y = run.start, run.source_start
+        return Match(x - back, x + ahead, y - source_back, y + source_ahead, edits + more)
+
+    def _score_bounds(self, words: list, source: list) -> np.ndarray:
+        """The most that each prefix of ``words`` can score, from its longest common subsequence.
+
+        The subsequences are counted bit-parallel (Hyyrö, 2004).
+        """
+        places: dict = {}
+        for place, word in enumerate(source):
+            places[word] = places.get(word, 0) | 1 << place
+        row, equal = -1, [0]
+        for word in words:
+            if hits := row & places.get(word, 0):
+                row = (row + hits) | (row - hits)
+            equal.append((~row).bit_count())
+        return equal - (self._edit_cost - 1) * (np.arange(len(equal)) - equal)
+
+    def _top_score(self, words: list, source: list) -> float:
+        """A bound for any stretch: only the words of a run beyond the price of an edit gain."""
+        size = min(int(self._edit_cost + 1e-6), len(words))
+        own, others = (zip(*(text[n:] for n in range(size))) for text in (words, source))
+        return self._edit_cost + (Counter(own) & Counter(others)).total()
+
+    def _clean_ends(self, words: list, source: list, floor: float) -> list[tuple]:
+        """For each x, the best point of the wavefront there that does not end in an edit.
+
+        A single equal word beyond several edits is chance, and no end.
+        """
+        points = list(self._wavefront(words, source, floor))
+        unedited, ends = points[0][1], {}
+        for score, x, y, edits in sorted(points):
+            is_supported = max(x, y) - edits - unedited >= min(edits, 2)
+            if not edits or (is_supported and words[x - 1] == source[y - 1]):
+                ends[x] = score, x, y, edits
+        return list(ends.values())
+
     def _is_exact(self, run: Match) -> bool:
         words = self._words[run.start : run.end]
         return len(words) == run.size and words == self._source[run.source_start : run.source_end]
@@ -150,8 +214,14 @@ class Aligner:
         _, x, y, more = max(self._wavefront(words, source))
         return Match(start, end + x, source_start, source_end + y, edits + more)
 
-    def _wavefront(self, words: list, source: list) -> Iterator[tuple[float, int, int, int]]:
-        """Yield (score, x, y, edits): how far each diagonal gets with each number of edits."""
+    def _wavefront(
+        self, words: list, source: list, floor: float | None = None
+    ) -> Iterator[tuple[float, int, int, int]]:
+        """Yield (score, x, y, edits): how far each diagonal gets with each number of edits.
+
+        A path ends when its score is under ``floor`` or, without one, far under the best so far.
+        """
+        drop = _EDITS_IN_A_ROW * (self._edit_cost - 1)
         front, edits, best = {0: 0}, 0, 0.0
         while front:
             following: dict[int, int] = {}
@@ -164,7 +234,7 @@ class Aligner:
                 score = (x + y) / 2 - edits * self._edit_cost
                 best = max(best, score)
                 yield score, x, y, edits
-                if best - score < _EDITS_IN_A_ROW * (self._edit_cost - 1):
+                if (best - score < drop) if floor is None else (score >= floor):
                     for turn, reached in (-1, x), (0, x + 1), (1, x + 1):
                         if following.get(diagonal + turn, -1) < reached:
                             following[diagonal + turn] = reached

@@ -1,7 +1,8 @@
 """Removing passages that repeat an earlier document, exactly or nearly, by collinear chaining.
 
-1. Seeds are the minimizers of each text's word k-mers. Each is joined to its first occurrence in
-   the corpus, so a passage in a million documents makes a million matches, not their pairs.
+1. Seeds are the minimizers of each text's word k-mers and, at every word, the short seeds that any
+   fuzzy passage keeps (see ``gapped_seeds``). Each is joined to its first occurrence in the corpus,
+   so a passage in a million documents makes a million matches, not their pairs.
 2. The matches of each document with each of its sources are chained (see ``chaining``).
 3. Each source hands out the excerpts around its chains, once for all who ask.
 4. Each document is aligned with its excerpts; the long, similar stretches are its passages.
@@ -23,8 +24,17 @@ from pyspark.sql import functions as F
 
 from flocklens.llm.batches import annotate, map_slices, whole_text
 from flocklens.llm.chaining import Aligner, Match, chains, exact_runs
+from flocklens.llm.gapped_seeds import SeedShape, gapped_matches
 from flocklens.llm.spans import SPANS, without_spans
-from flocklens.llm.texts import Runs, SpanHasher, Texts, covered, offsets_of
+from flocklens.llm.texts import (
+    Runs,
+    SpanHasher,
+    Texts,
+    covered,
+    hashed_words,
+    offsets_of,
+    word_places,
+)
 from flocklens.operators.skew import balanced_join
 from flocklens.sources.scratch import end_phase
 
@@ -35,7 +45,11 @@ _PASSAGES = "array<struct<word:int,n_words:int,source_id:long,source_word:int,id
 
 @dataclass(frozen=True)
 class PassageSettings:
-    """Lengths are in words. ``reach`` is how far a chain is aligned beyond its outermost seeds."""
+    """Lengths are in words. ``reach`` is how far a chain is aligned beyond its outermost seeds.
+
+    ``seed_words`` and ``seed_window`` shape the minimizers. The gapped seeds follow from
+    ``min_words`` and ``min_identity``.
+    """
 
     min_words: int = 50
     min_identity: float = 0.8
@@ -67,8 +81,10 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings | None =
     new ``text``, the old ``n_words``, ``n_removed``, the removed ``spans`` in code points and the
     ``passages``, each with its first word, size, source, first word there and identity.
 
-    Exact repeats are found wherever their parts have occurred before. A fuzzy one needs a seed
-    that its source was the first to use; any ``seed_words + seed_window - 1`` words hold a seed.
+    Exact repeats are found wherever their parts have occurred before. A fuzzy one begins and ends
+    with an unedited word; a single such word beyond several edits does not lengthen an exact run.
+    It shares a seed with its source wherever its edits lie (by default seven words with at most one
+    edit among them), and needs one that its source was the first to use.
 
     A text without a passage, null and empty included, is untouched. Texts of any length count
     whole, and a whole copy becomes empty. Rows with the same id are all returned and are not
@@ -116,8 +132,12 @@ def _chains_with_excerpts(docs: DataFrame, settings: PassageSettings) -> DataFra
     """Each document's ``work``: its chains, with the words of their sources from ``low`` on."""
     schema = "doc_id long, position int, seed long"
     seeds = end_phase(map_slices(docs, partial(_seeds, settings=settings), schema))
-    anchor = F.array("position", "source_position", F.lit(settings.seed_words))
-    pairs = _matches(seeds).groupBy("doc_id", "source_id").agg(F.collect_list(anchor))
+    shape = SeedShape.unavoidable(settings.min_words, settings.min_identity)
+    gapped = gapped_matches(docs, shape, seeds.count() * (settings.seed_window + 1) // 2)
+    matches = _matches(seeds).drop("seed").withColumn("size", F.lit(settings.seed_words))
+    matches = matches.unionByName(gapped.withColumn("size", F.lit(shape.core)))
+    anchor = F.array("position", "source_position", "size")
+    pairs = matches.groupBy("doc_id", "source_id").agg(F.collect_list(anchor))
     schema = "doc_id long, source_id long, low int, high int, chains array<array<array<int>>>"
     chained = end_phase(pairs.mapInArrow(partial(_chain_pairs, reach=settings.reach), schema))
 
@@ -128,12 +148,6 @@ def _chains_with_excerpts(docs: DataFrame, settings: PassageSettings) -> DataFra
     return work.agg(F.collect_list(F.struct("source_id", "low", "words", "chains")).alias("work"))
 
 
-def _hashed_words(column: pa.Array) -> tuple[Runs, np.ndarray]:
-    texts = Texts.utf8(pc.ascii_lower(column))
-    words = texts.words()
-    return words, SpanHasher(texts.symbols)(words.starts, words.ends)
-
-
 def _minimizers(hasher: SpanHasher, count: int, settings: PassageSettings) -> tuple:
     """The k-mer that starts at each word, and the place of the least in the window from there."""
     numbers = np.arange(count)
@@ -141,17 +155,10 @@ def _minimizers(hasher: SpanHasher, count: int, settings: PassageSettings) -> tu
     return kmers, _window_minima(kmers, settings.seed_window)
 
 
-def _places(words: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's text, its position there, and the number of words from it to the end."""
-    owners = words.owners
-    positions = np.arange(len(owners)) - words.bounds[owners]
-    return owners, positions, words.counts[owners] - positions
-
-
 def _seeds(parts: Iterator[pa.RecordBatch], settings: PassageSettings) -> Iterator[tuple]:
     for part in parts:
-        words, hashes = _hashed_words(part["text"])
-        owners, positions, remaining = _places(words)
+        words, hashes = hashed_words(part["text"])
+        owners, positions, remaining = word_places(words)
         kmers, chosen = _minimizers(SpanHasher(hashes), len(hashes), settings)
         chosen = _distinct(chosen[remaining >= settings.seed_span])
         # Where a text stutters, every position has the same seed, and one per window will do.
@@ -205,7 +212,7 @@ def _rounded(low: int, high: int) -> tuple[int, int]:
 
 def _excerpts(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for part in parts:
-        words, hashes = _hashed_words(part["text"])
+        words, hashes = hashed_words(part["text"])
         texts = np.split(hashes.astype("<u4"), words.bounds[1:-1])
         asked = zip(part["source_id"].to_pylist(), part["ranges"].to_pylist(), texts, strict=True)
         rows = [
@@ -217,7 +224,7 @@ def _excerpts(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _align(column: pa.Array, work: pa.Array, settings: PassageSettings) -> tuple:
-    words, hashes = _hashed_words(column)
+    words, hashes = hashed_words(column)
     passages = [[]] * len(column)
     is_cut, is_borrowed = np.zeros((2, len(hashes)), bool)
     for doc, excerpts in enumerate(work.to_pylist()):
@@ -226,7 +233,7 @@ def _align(column: pa.Array, work: pa.Array, settings: PassageSettings) -> tuple
             text = hashes[own].astype(np.uint32).tolist()
             passages[doc] = list(_passages(text, excerpts, is_cut[own], settings))
             for start, end, _ in (run for e in excerpts for chain in e["chains"] for run in chain):
-                is_borrowed[own][start : end - settings.seed_words + 1] = True
+                is_borrowed[own][start : max(start, end - settings.seed_words + 1)] = True
     return passages, _open_windows(words, hashes, is_cut, is_borrowed, settings)
 
 
@@ -243,7 +250,8 @@ def _passages(
         for chain in excerpt["chains"]:
             if is_cut[max(0, chain[0][0] - settings.reach) : chain[-1][1] + settings.reach].all():
                 continue
-            for match in aligner.align(Match(x, end, y, y + end - x) for x, end, y in chain):
+            runs = [Match(x, end, y, y + end - x) for x, end, y in chain]
+            for match in _stretches(aligner, runs, is_cut, settings.min_words):
                 size = match.end - match.start
                 if size >= settings.min_words and not is_cut[match.start : match.end].all():
                     is_cut[match.start : match.end] = True
@@ -251,6 +259,16 @@ def _passages(
                     yield match.start, size, *origin, match.identity
 
 
+def _stretches(
+    aligner: Aligner, runs: list[Match], is_cut: np.ndarray, min_words: int
+) -> Iterator[Match]:
+    """The chain's best stretches, and then a long one through each run that is still not cut."""
+    yield from aligner.align(runs)
+    for run in runs:
+        if not is_cut[run.start : run.end].all() and (match := aligner.through(run, min_words)):
+            yield match
+
+
 def _open_windows(
     words: Runs,
     hashes: np.ndarray,
@@ -260,7 +278,7 @@ def _open_windows(
 ) -> pa.Array:
     """Each text's uncut windows of ``min_words`` words that hold no seed's first occurrence."""
     hasher, size = SpanHasher(hashes), settings.min_words
-    owners, positions, remaining = _places(words)
+    owners, positions, remaining = word_places(words)
     kmers, chosen = _minimizers(hasher, len(hashes), settings)
     seeds = _distinct(chosen[remaining >= settings.seed_span])
     is_original = np.zeros(len(hashes), bool)

@@ -172,3 +172,17 @@ class SpanHasher:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         polynomial = (self._sums[ends] - self._sums[starts]) * self._inverses[starts]
         return mix(polynomial * np.uint64(HASH_BASE) + (ends - starts).astype(np.uint64))
+
+
+def hashed_words(column: pa.Array) -> tuple[Runs, np.ndarray]:
+    """The texts' words and a hash of each, without case (A-Z)."""
+    texts = Texts.utf8(pc.ascii_lower(column))
+    words = texts.words()
+    return words, SpanHasher(texts.symbols)(words.starts, words.ends)
+
+
+def word_places(words: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's text, its position there, and the number of words from it to the end."""
+    owners = words.owners
+    positions = np.arange(len(owners)) - words.bounds[owners]
+    return owners, positions, words.counts[owners] - positions

@@ -1,4 +1,6 @@
 from collections import Counter
+from itertools import product
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -47,6 +49,44 @@ def test_exact_and_fuzzy_passages_are_cut_from_all_but_their_first_document(spar
     assert list(passage.values()) == [71, 119, 0, 71, pytest.approx(1 - 7 / 119.5)]
 
 
+def edited(words, edits):
+    """The words with a made-up edit at each of the given places."""
+    changes = {"swap": "new{n}", "insert": "new{n} {word}", "drop": "", None: "{word}"}
+    return " ".join(changes[edits.get(n)].format(n=n, word=word) for n, word in enumerate(words))
+
+
+def test_short_fuzzy_passages_are_found_wherever_their_edits_lie(spark, as_if_large):
+    random, cases = Random(1), []
+    for size, percent in product((50, 60, 100), (10, 15, 20)):
+        count = size * percent // 100
+        layouts = [range(2, size - 1, size // count)[:count], range(20, 20 + count)]
+        layouts += [random.sample(range(1, size - 1), count) for _ in range(20)]
+        kinds = ["swap", "insert"] + ["drop"] * (size - count >= 50)
+        cases += [(size, dict.fromkeys(places, "swap")) for places in layouts]
+        cases += [(size, {n: random.choice(kinds) for n in places}) for places in layouts]
+    texts = []
+    for n, (size, edits) in enumerate(cases):
+        words = prose(n, size).split()
+        texts.append(f"{prose(n, 30, 'south')} {' '.join(words)} {prose(n + 999, 9, 'south')}")
+        texts.append(f"{prose(n, n % 9, 'east')} {edited(words, edits)} {prose(n, n % 4, 'east')}")
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+
+    assert sum(found[n]["n_removed"] >= 50 for n in range(1, len(texts), 2)) == len(cases)
+    assert all(found[n]["text"] == texts[n] for n in range(0, len(texts), 2))
+    passages = [(n, passage) for n, row in found.items() for passage in row["passages"]]
+    assert all(p["source_id"] == n - 1 and p["identity"] >= 0.8 for n, p in passages)
+
+
+def test_older_phrases_and_many_copies_do_not_hide_a_fuzzy_passage(spark):
+    words = prose(0, 50).split()
+    phrases = " ".join(f"{' '.join(words[n : n + 4])} {prose(n, 9, 'east')}" for n in range(47))
+    edits = dict.fromkeys(range(2, 50, 5), "swap")
+    too_far = edited(words, edits | {25: "swap"}).replace("new", "other")
+    texts = [phrases, " ".join(words), *[edited(words, edits)] * 5, too_far]
+    found = remove_repeated_passages(documents(spark, texts).coalesce(1))
+    assert [n for _, n in rows(found, "doc_id", "n_removed")] == [0, 0, *[50] * 5, 0]
+
+
 def test_passages_are_found_although_all_their_parts_are_older(spark):
     texts = []
     for words in [*(prose(seed, 50).split() for seed in range(8)), ["la"] * 50, ["a", "b"] * 25]:
