@@ -4,10 +4,11 @@ A candidate's score is its strongest rule among the user's groups. A rule withou
 everyone, carries plain popularity and fills the lists of users whose groups say little.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flocklens.operators.ordering import top_n, with_position
+from flocklens.operators.overlap import shared_users
 from flocklens.operators.skew import balanced_join, skew_join
 from flocklens.sources.scratch import materialize
 
@@ -25,38 +26,23 @@ def hold_out(links: DataFrame, min_groups: int = 3) -> DataFrame:
     return numbered.selectExpr("user_id", "group_id", is_hidden)
 
 
-def neighbour_pairs(links: DataFrame, window: int) -> DataFrame:
-    """Pair each link's group ``a`` with the next ``window`` groups ``b`` of its user's ring.
-
-    The ring is the user's groups in an order of its own. Every link takes part, and the pairs grow
-    with the links, not their square; a user with few groups gives all their pairs.
-    """
-    shuffled = links.withColumn("lot", F.xxhash64("user_id", "group_id"))
-    ring = with_position(shuffled, ["lot", "group_id"], "seat", ["user_id"], size="m")
-    ring = materialize(ring.where("m > 1").drop("lot"))
-    seats = f"transform(sequence(1, least(m - 1, {window:d})), ahead -> (seat + ahead - 1) % m + 1)"
-    asking = ring.selectExpr("user_id", "group_id AS a", f"explode({seats}) AS seat")
-    return asking.join(ring, ["user_id", "seat"]).selectExpr("a", "group_id AS b")
-
-
-def learn_rules(links: DataFrame, window: int = 24, per_group: int = 48) -> DataFrame:
+def learn_rules(links: DataFrame) -> DataFrame:
     """Every rule from ``given`` to ``group_id``, with its ``score`` and its ``rank`` of ``rules``.
 
-    ``given`` is a list of one group, which has its ``per_group`` nearest groups as rules, or empty
-    for the popularity rules, which cover all groups. ``links`` has no repeats.
+    ``given`` is a list of one group, or empty for the popularity rules. ``links`` has no repeats.
+    Every shared subscriber counts and every supported rule is kept, so two users with the same m
+    groups give m(m - 1) rules.
     """
-    sizes, order = materialize(links.groupBy("group_id").count()), [F.desc("score"), "group_id"]
-    together = neighbour_pairs(links, window).groupBy("a", "b").agg(F.count("*").alias("shared"))
-    supported = together.where(F.col("shared") >= _MIN_SUPPORT)
+    both_ways = "stack(2, group_a, size_a, group_b, group_b, size_b, group_a) AS (a, size, b)"
     associations = (
-        top_n(supported, per_group, [F.desc("shared"), "b"], ["a"], "rank")
-        .withColumn("rules", F.count("*").over(Window.partitionBy("a")))
-        .join(sizes.toDF("a", "size"), "a")
-        .selectExpr("array(a)", "b", f"shared / (size + {_CAUTION})", "rank", "rules")
+        shared_users(links, _MIN_SUPPORT)
+        .selectExpr("shared", both_ways)
+        .selectExpr("array(a) AS given", "b AS group_id", f"shared / (size + {_CAUTION}) AS score")
     )
     share = F.try_divide("count", links.select(F.count("*")).scalar())
-    popularity = sizes.select(_nothing().alias("given"), "group_id", share.alias("score"))
-    return materialize(with_position(popularity, order, "rank", size="rules").union(associations))
+    popularity = links.groupBy("group_id").count().select(_nothing(), "group_id", share)
+    rules, order = associations.union(popularity), [F.desc("score"), "group_id"]
+    return materialize(with_position(rules, order, "rank", ["given"], size="rules"))
 
 
 def _nothing() -> Column:

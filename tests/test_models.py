@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from itertools import permutations
 from random import Random
 
 import numpy as np
@@ -160,12 +161,23 @@ def test_recommendations(spark, tmp_path, odd_dir, is_sample):
     assert not is_sample or hits >= 1.25 * baseline_hits
 
 
-def test_pairs_grow_with_the_links_and_are_complete_for_small_accounts(frame):
-    for groups in (250, 500):
-        links = frame("group_id user_id", [(g, user) for g in range(groups) for user in (1, 2)])
-        assert recommend.neighbour_pairs(links, window=24).count() == 2 * groups * 24
-    pairs = recommend.neighbour_pairs(links.where("group_id < 4 AND user_id = 1"), window=24)
-    assert rows(pairs) == [(a, b) for a in range(4) for b in range(4) if a != b]
+def test_rules_and_advice_count_every_shared_subscriber_of_busy_accounts(frame):
+    random = Random(7)
+    groups = {user: set(random.sample(range(120), m)) for user, m in enumerate([3, 30, 60, 90] * 3)}
+    pairs = [(group, user) for user, own in groups.items() for group in own]
+    sizes = Counter(group for group, _ in pairs)
+    shared = Counter(pair for own in groups.values() for pair in permutations(own, 2))
+    scores = {((a,), b): n / (sizes[a] + 10) for (a, b), n in shared.items() if n >= 2}
+    scores |= {((), group): n / len(pairs) for group, n in sizes.items()}
+    links = frame("group_id user_id", pairs)
+    rules = recommend.learn_rules(links)
+    assert {(tuple(r.given), r.group_id): r.score for r in rules.collect()} == scores
+
+    ordered, expected = sorted(scores, key=lambda rule: (-scores[rule], rule[1])), []
+    for user, own in groups.items():
+        usable = (group for given, group in ordered if set(given) <= own and group not in own)
+        expected += [(user, n + 1, g) for n, g in enumerate(list(dict.fromkeys(usable))[:10])]
+    assert rows(recommend.recommend(links, rules), "user_id", "place", "group_id") == expected
 
 
 def test_reading_only_the_top_rules_gives_what_reading_all_would(frame):
