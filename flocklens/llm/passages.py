@@ -7,7 +7,8 @@
 3. Each source hands out the excerpts around its chains, once for all who ask.
 4. Each document is aligned with its excerpts; the long, similar stretches are its passages.
 5. A repeat can hide from these steps if all its seeds occur still earlier in other surroundings.
-   The few windows that have no seed of their own and lie in no passage are joined whole.
+   The few windows that have no seed of their own and are no known copy are joined whole; those
+   that are cut already serve as sources only.
 """
 
 from collections import defaultdict
@@ -98,12 +99,13 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings | None =
     aligned = annotate(
         named.join(work, "doc_id", "left"),
         partial(_align, settings=settings),
-        f"passages {_PASSAGES}, windows array<struct<position:int,seed:long>>",
+        f"passages {_PASSAGES}, windows array<struct<position:int,seed:long,is_open:boolean>>",
         [whole_text(), F.col("work")],
     )
     aligned = end_phase(aligned.drop("text", "work").where("size(passages) + size(windows) > 0"))
 
-    exact = _matches(aligned.select(*_TEXT, F.inline("windows"))).select(
+    repeats = _matches(aligned.select(*_TEXT, F.inline("windows")))
+    exact = repeats.where("is_open").select(
         *_TEXT, "position", F.lit(settings.min_words), "source_id", "source_position", F.lit(1.0)
     )
     passages = aligned.select(*_TEXT, F.inline("passages")).union(exact)
@@ -226,7 +228,7 @@ def _excerpts(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def _align(column: pa.Array, work: pa.Array, settings: PassageSettings) -> tuple:
     words, hashes = hashed_words(column)
     passages = [[]] * len(column)
-    is_cut, is_borrowed = np.zeros((2, len(hashes)), bool)
+    is_cut, is_borrowed, is_copy = np.zeros((3, len(hashes)), bool)
     for doc, excerpts in enumerate(work.to_pylist()):
         if excerpts:
             own = slice(*words.bounds[doc : doc + 2])
@@ -234,7 +236,19 @@ def _align(column: pa.Array, work: pa.Array, settings: PassageSettings) -> tuple
             passages[doc] = list(_passages(text, excerpts, is_cut[own], settings))
             for start, end, _ in (run for e in excerpts for chain in e["chains"] for run in chain):
                 is_borrowed[own][start : max(start, end - settings.seed_words + 1)] = True
-    return passages, _open_windows(words, hashes, is_cut, is_borrowed, settings)
+            for start, end in _long_copies(hashes[own], excerpts, settings.min_words):
+                is_copy[own][start : end - settings.min_words + 1] = True
+    return passages, _windows(words, hashes, is_cut, is_borrowed, is_copy, settings)
+
+
+def _long_copies(hashes: np.ndarray, excerpts: list[dict], min_words: int) -> Iterator[tuple]:
+    """The start and end of each run of ``min_words`` or more that its source has word for word."""
+    words = hashes.astype(np.uint32)
+    for excerpt in excerpts:
+        source = np.frombuffer(excerpt["words"], "<u4")
+        for x, end, y in (run for chain in excerpt["chains"] for run in chain):
+            if end - x >= min_words and np.array_equal(words[x:end], source[y : y + end - x]):
+                yield x, end
 
 
 def _passages(
@@ -269,14 +283,19 @@ def _stretches(
             yield match
 
 
-def _open_windows(
+def _windows(
     words: Runs,
     hashes: np.ndarray,
     is_cut: np.ndarray,
     is_borrowed: np.ndarray,
+    is_copy: np.ndarray,
     settings: PassageSettings,
 ) -> pa.Array:
-    """Each text's uncut windows of ``min_words`` words that hold no seed's first occurrence."""
+    """Each text's windows of ``min_words`` words that hold no seed's first occurrence.
+
+    One that is cut whole is not ``is_open``, but may still be the first of its kind. It is left out
+    only if ``is_copy`` says that an earlier document has it.
+    """
     hasher, size = SpanHasher(hashes), settings.min_words
     owners, positions, remaining = word_places(words)
     kmers, chosen = _minimizers(hasher, len(hashes), settings)
@@ -287,9 +306,11 @@ def _open_windows(
 
     starts = np.flatnonzero(remaining >= size)
     starts = starts[originals[starts + size - settings.seed_span + 1] == originals[starts]]
-    starts = starts[cuts[starts + size] - cuts[starts] < size]
+    is_open = cuts[starts + size] - cuts[starts] < size
+    is_needed = is_open | ~is_copy[starts]
+    starts, is_open = starts[is_needed], is_open[is_needed]
     fields = positions[starts].astype(np.int32), hasher(starts, starts + size).view(np.int64)
-    windows = pa.StructArray.from_arrays(fields, ["position", "seed"])
+    windows = pa.StructArray.from_arrays([*fields, is_open], ["position", "seed", "is_open"])
     return pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds).astype(np.int32), windows)
 
 

@@ -96,6 +96,14 @@ def test_passages_are_found_although_all_their_parts_are_older(spark):
     assert [removed for _, removed in found] == [0, 0, 0, 50] * 10
 
 
+def test_a_repeat_across_the_joint_of_two_cut_passages_is_found(spark):
+    left, right = prose(1, 60).split(), prose(2, 60, "south").split()
+    parts = [left, right, left[-22:] + right[:22], left + right, left[-40:] + right[:40]]
+    found = by_id(remove_repeated_passages(documents(spark, [" ".join(own) for own in parts])))
+    assert [found[n]["n_removed"] for n in range(5)] == [0, 0, 0, 120, 80]
+    assert [list(passage.values()) for passage in found[4]["passages"]] == [[0, 80, 3, 20, 1.0]]
+
+
 def test_a_very_common_passage_makes_one_match_per_document(spark):
     texts = [f"a{n} {prose(0, 60)} z{n}" for n in range(1500)]
     found = remove_repeated_passages(documents(spark, texts)).collect()
