@@ -20,6 +20,7 @@ from flocklens.llm.batches import annotate, whole_text
 from flocklens.llm.html_lines import Line, Role, text_lines
 from flocklens.llm.url_templates import host_of, path_of
 from flocklens.operators.ordering import with_position
+from flocklens.operators.skew import balanced_join
 from flocklens.sources.scratch import materialize
 
 _NEIGHBOURS = 4
@@ -30,8 +31,9 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` and ``n_shared_lines``, the lines deleted as shared.
 
     A line is deleted if two neighbours have it, or the only one. A paragraph of a marked article
-    must be in all four, because articles quote each other. A neighbour that has every line is a
-    copy of the page and is not heard. With ``use_markup`` off, differencing alone decides.
+    must be in all four, because articles quote each other. A host's pages with equal lines count
+    as one, at the first of their paths. A neighbour that has every line and more cannot tell text
+    from template and is not heard. With ``use_markup`` off, differencing alone decides.
 
     Null or empty ``html`` gives empty text, and pages of any length are read whole. A page whose
     ``url`` has no host has no neighbours. Equal paths are ordered by a hash of the row. A repeated
@@ -46,12 +48,21 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     outlines = annotate(pages, partial(_outlines, use_markup=use_markup), schema, [html]).select(
         "page", host_of(url).alias("host"), path_of(url).alias("path"), "lines", "is_prose"
     )
-    outlines = materialize(outlines.where("host <> '' AND size(lines) > 0").distinct())
-    ordered = with_position(outlines, ["host", "path", "page"], "position").drop("path")
+    outlines = outlines.where("host <> '' AND size(lines) > 0").distinct()
+    outlines = materialize(outlines.withColumn("outline", F.xxhash64("host", "lines")))
+    firsts = outlines.groupBy("outline", "host", "lines").agg(
+        F.min(F.struct("path", "page")).alias("first")
+    )
+    firsts = materialize(firsts.select("outline", "host", "lines", "first.*"))
+    ordered = with_position(firsts, ["host", "path", "page"], "position").drop("path", "page")
     reach, size = _NEIGHBOURS, _PAGES_PER_RUN
     runs = F.expr(f"sequence((position - {reach}) div {size}, (position + {reach}) div {size})")
     by_run = ordered.withColumn("run", F.explode(runs)).groupBy("run")
-    shared = materialize(by_run.applyInArrow(_difference, "page long, shared array<int>"))
+    schema = "outline long, shared array<int>, unanimous array<int>"
+    votes = materialize(by_run.applyInArrow(_difference, schema))
+    voted = balanced_join(outlines.select("page", "outline", "is_prose"), votes, "outline")
+    deleted = "array_union(filter(shared, line -> NOT is_prose[line]), unanimous) AS shared"
+    shared = materialize(voted.selectExpr("page", deleted))
 
     extracted = annotate(
         pages.join(shared, "page", "left"),
@@ -113,13 +124,16 @@ def _difference(run: pa.Table) -> pa.Table:
         near = [(abs(p["position"] - page["position"]), p["position"], p) for p in near]
         on_host = [p["lines"] for _, _, p in sorted(near) if p["host"] == page["host"]]
         neighbours = on_host[1 : 1 + _NEIGHBOURS]
-        if len(shared := _shared_lines(page["lines"], page["is_prose"], neighbours)):
-            found.append({"page": page["page"], "shared": shared.tolist()})
-    schema = pa.schema([("page", pa.int64()), ("shared", pa.list_(pa.int32()))])
+        shared, unanimous = _shared_lines(page["lines"], neighbours)
+        if shared:
+            found.append({"outline": page["outline"], "shared": shared, "unanimous": unanimous})
+    places = pa.list_(pa.int32())
+    schema = pa.schema([("outline", pa.int64()), ("shared", places), ("unanimous", places)])
     return pa.Table.from_pylist(found, schema)
 
 
-def _shared_lines(lines: list[int], is_prose: list[bool], neighbours: list[list]) -> np.ndarray:
+def _shared_lines(lines: list[int], neighbours: list[list]) -> tuple[list[int], list[int]]:
+    """The places with enough votes to delete an ordinary line, and with enough for prose."""
     votes, voters, known = np.zeros(len(lines), int), len(neighbours), set(lines)
     for other in neighbours:
         if not known.isdisjoint(other):
@@ -128,8 +142,8 @@ def _shared_lines(lines: list[int], is_prose: list[bool], neighbours: list[list]
                 voters -= 1
             else:
                 votes[common] += 1
-    needed = np.where(is_prose, _NEIGHBOURS, 1 if voters == 1 else 2)
-    return np.flatnonzero(votes >= needed)
+    needed = 1 if voters == 1 else 2
+    return np.flatnonzero(votes >= needed).tolist(), np.flatnonzero(votes == _NEIGHBOURS).tolist()
 
 
 def _remaining_text(column: pa.Array, shared: pa.Array, use_markup: bool) -> tuple:

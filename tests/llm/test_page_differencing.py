@@ -86,6 +86,16 @@ def test_copies_and_lone_pages_keep_their_text(spark):
     assert texts_of(spark, [(url, "<p>same<p>text") for url in urls]) == ["same text"] * len(urls)
 
 
+@pytest.mark.parametrize("tag, copies", [("div", 9), ("article", 1), ("article", 300)])
+def test_copies_do_not_take_the_places_of_neighbours(spark, as_if_large, tag, copies):
+    numbers = [*range(6), *[3] * copies]
+    pages = [
+        (f"x://a.test/{n}?visit={visit}", f"<{tag}><p>own {n}<p>Thank you</{tag}>")
+        for visit, n in enumerate(numbers)
+    ]
+    assert texts_of(spark, pages) == [f"own {n}" for n in numbers]
+
+
 def test_awkward_rows(spark):
     pages = [(f"x://a.test/{n}", html) for n, html in enumerate(AWKWARD_TEXTS)]
     assert texts_of(spark, pages) == [" ".join((html or "").split()) for html in AWKWARD_TEXTS]
