@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from flocklens.llm.batches import map_slices
 from flocklens.llm.texts import SpanHasher, cut_at, hashed_words, mix, word_places
-from flocklens.sources.scratch import end_phase
+from flocklens.sources.scratch import Store, end_phase
 
 # The cores are shuffled a share at a time, and each share's files are freed before the next.
 _PASSES = 3
@@ -46,12 +46,15 @@ class SeedShape(NamedTuple):
         return cls((words + 1) // 2, min(words // 2, 3), min(equal))
 
 
-def gapped_matches(docs: DataFrame, shape: SeedShape, n_words: int) -> DataFrame:
+def gapped_matches(
+    docs: DataFrame, shape: SeedShape, n_words: int, store: Store = end_phase
+) -> DataFrame:
     """The place of each seed's core, and of its first occurrence if an earlier document has it.
 
     ``n_words`` estimates the size of the corpus; it shapes the buckets but not the result.
     """
-    schema = "doc_id long, position int, source_id long, source_position int, is_echo boolean"
+    schema = "doc_id long, position int, source_id long, source_position int"
+    schema += ", is_echo boolean, has_echoes boolean"
     buckets, shares = n_words // (_PASSES * _CORES_PER_BUCKET) + 1, []
     buckets = max(buckets, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
@@ -61,12 +64,20 @@ def gapped_matches(docs: DataFrame, shape: SeedShape, n_words: int) -> DataFrame
     for share in range(_PASSES):
         pack = partial(_packed, shape=shape, share=share, buckets=buckets)
         packed = map_slices(docs, pack, "bucket long, cores binary, echoes binary")
-        shares.append(end_phase(packed.groupBy("bucket").applyInArrow(match, schema)))
+        shares.append(store(packed.groupBy("bucket").applyInArrow(match, schema)))
     found = reduce(DataFrame.union, shares)
-    matches, echoes = (found.where(kind).drop("is_echo") for kind in ("NOT is_echo", "is_echo"))
+    matches, echoes, heard = (
+        found.where(kind).select(*_ANCHOR.names)
+        for kind in ("NOT is_echo", "is_echo", "has_echoes")
+    )
     echoed = echoes.toDF("echo_id", "echo_position", "doc_id", "position")
-    echoed = echoed.join(matches, ["doc_id", "position"]).where("echo_id > source_id")
-    return matches.union(echoed.drop("doc_id", "position"))
+    echoed = echoed.join(heard, ["doc_id", "position"]).where("echo_id > source_id")
+    return matches.union(store(echoed.drop("doc_id", "position")))
+
+
+def letters_of(hashes: np.ndarray) -> np.ndarray:
+    """A byte for each hashed word. The byte 0 is left to stand for a word beyond the text's end."""
+    return np.maximum(hashes.astype(np.uint8), 1)
 
 
 def _cores(part: pa.RecordBatch, shape: SeedShape, share: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,8 +89,7 @@ def _cores(part: pa.RecordBatch, shape: SeedShape, share: int) -> tuple[np.ndarr
     chosen = np.flatnonzero(keys % _PASSES == share)
     starts, keys = starts[chosen], keys[chosen]
 
-    # The byte 0 stands for a word beyond the text's end.
-    letters, flanks = np.maximum(hashes.astype(np.uint8), 1), np.zeros((len(starts), 8), np.uint8)
+    letters, flanks = letters_of(hashes), np.zeros((len(starts), 8), np.uint8)
     before, after = positions[starts], remaining[starts] - shape.core
     for step in range(shape.flank + 1):
         flanks[:, step] = letters.take(starts - step - 1, mode="clip") * (step < before)
@@ -103,6 +113,7 @@ def _packed(
 
     Of equal cores with equal flanks only the first and the last go there, so that a common phrase
     floods no bucket. Those between are echoes: they are dealt evenly and get the last's matches.
+    A sent position is doubled, and odd if its core has echoes.
     """
     for part in parts:
         cores, lots = _cores(part, shape, share)
@@ -114,7 +125,10 @@ def _packed(
         differs = (np.diff(lots) | np.diff(cores["core"]) | np.diff(cores["flanks"])) != 0
         is_first, is_last = np.append(True, differs), np.append(differs, True)
         inner, lasts = np.flatnonzero(~is_first & ~is_last), np.flatnonzero(is_last)
-        echoes = _anchors(cores.take(inner), cores.take(lasts[np.searchsorted(lasts, inner)]))
+        heard = lasts[np.searchsorted(lasts, inner)]
+        echoes = _anchors(cores.take(inner), cores.take(heard))
+        cores["position"] <<= 1
+        cores["position"][heard] |= 1
 
         sent = np.flatnonzero(is_first | is_last)
         numbers, starts = np.unique(lots[sent] * buckets >> 32, return_index=True)
@@ -138,9 +152,14 @@ def _match_bucket(bucket: pa.Table, flank: int) -> pa.Table:
     holders = np.sort(np.hstack([_first_holders(cores["core"], side, flank) for side in sides]))
     is_earlier = cores["doc_id"][holders] < cores["doc_id"][:, None]
     own, seed = np.nonzero(is_earlier & (np.diff(holders, prepend=-1) > 0))
-    found = np.concatenate([_anchors(cores.take(own), cores.take(holders[own, seed])), echoes])
+    matches = _anchors(cores.take(own), cores.take(holders[own, seed]))
+    has_echoes = np.pad(matches["position"] & 1 == 1, (0, len(echoes)))
+    matches["position"] >>= 1
+    matches["source_position"] >>= 1
+    found = np.concatenate([matches, echoes])
     columns = {name: np.ascontiguousarray(found[name]) for name in _ANCHOR.names}
-    return pa.table({**columns, "is_echo": np.arange(len(found)) >= len(own)})
+    is_echo = np.arange(len(found)) >= len(own)
+    return pa.table({**columns, "is_echo": is_echo, "has_echoes": has_echoes})
 
 
 def _first_holders(cores: np.ndarray, flanks: np.ndarray, flank: int) -> np.ndarray:

@@ -3,7 +3,8 @@
 1. Seeds are the minimizers of each text's word k-mers and, at every word, the short seeds that any
    fuzzy passage keeps (see ``gapped_seeds``). Each is joined to its first occurrence in the corpus,
    so a passage in a million documents makes a million matches, not their pairs.
-2. The matches of each document with each of its sources are chained (see ``chaining``).
+2. The matches of each document with each of its sources are chained (see ``pair_chains``).
+   Short chains that cannot lie in a passage need no alignment (see ``screening``).
 3. Each source hands out the excerpts around its chains, once for all who ask.
 4. Each document is aligned with its excerpts; the long, similar stretches are its passages.
 5. A repeat can hide from these steps if all its seeds occur still earlier in other surroundings.
@@ -11,10 +12,9 @@
    that are cut already serve as sources only.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -24,21 +24,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flocklens.llm.batches import annotate, map_slices, whole_text
-from flocklens.llm.chaining import Aligner, Match, chains, exact_runs
-from flocklens.llm.gapped_seeds import SeedShape, gapped_matches
+from flocklens.llm.chaining import Aligner, Match
+from flocklens.llm.gapped_seeds import SeedShape, gapped_matches, letters_of
+from flocklens.llm.pair_chains import chain_matches
+from flocklens.llm.screening import screen_chains
 from flocklens.llm.spans import SPANS, without_spans
 from flocklens.llm.texts import (
     Runs,
     SpanHasher,
     Texts,
     covered,
+    cut_at,
     hashed_words,
     offsets_of,
     word_places,
 )
 from flocklens.operators.skew import balanced_join
-from flocklens.sources.scratch import end_phase
+from flocklens.sources.scratch import Store, end_phase, passing_tables
 
+_BYTES_PER_WORD = 6
 _REQUEST = ["source_id", "low", "high"]
 _TEXT = ["doc_id", "text_key"]
 _PASSAGES = "array<struct<word:int,n_words:int,source_id:long,source_word:int,identity:double>>"
@@ -119,7 +123,7 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings | None =
     return cut.withColumn("text", without_spans(F.col("text"), F.col("spans")))
 
 
-def _matches(seeds: DataFrame) -> DataFrame:
+def _matches(seeds: DataFrame, store: Store = end_phase) -> DataFrame:
     """Each ``seed`` that an earlier document has too, with its first occurrence."""
     firsts = seeds.groupBy("seed").agg(
         F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last")
@@ -127,27 +131,52 @@ def _matches(seeds: DataFrame) -> DataFrame:
     firsts = firsts.where("last > first.doc_id").selectExpr(
         "seed", "first.doc_id AS source_id", "first.position AS source_position"
     )
-    return balanced_join(seeds, end_phase(firsts), "seed").where("doc_id > source_id")
+    return balanced_join(seeds, store(firsts), "seed").where("doc_id > source_id")
 
 
-def _chains_with_excerpts(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each document's ``work``: its chains, with the words of their sources from ``low`` on."""
-    schema = "doc_id long, position int, seed long"
-    seeds = end_phase(map_slices(docs, partial(_seeds, settings=settings), schema))
+def _screened_chains(docs: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The chains that ``may_align``, and those that only tell that a minimizer is borrowed.
+
+    Each table with an entry per word is dropped as soon as the next step has been written.
+    """
+    n_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     shape = SeedShape.unavoidable(settings.min_words, settings.min_identity)
-    gapped = gapped_matches(docs, shape, seeds.count() * (settings.seed_window + 1) // 2)
-    matches = _matches(seeds).drop("seed").withColumn("size", F.lit(settings.seed_words))
-    matches = matches.unionByName(gapped.withColumn("size", F.lit(shape.core)))
-    anchor = F.array("position", "source_position", "size")
-    pairs = matches.groupBy("doc_id", "source_id").agg(F.collect_list(anchor))
-    schema = "doc_id long, source_id long, low int, high int, chains array<array<array<int>>>"
-    chained = end_phase(pairs.mapInArrow(partial(_chain_pairs, reach=settings.reach), schema))
+    schema = "seeds array<struct<position:int,seed:long>>, letters binary"
+    with passing_tables() as until_screened:
+        with passing_tables() as until_chained:
+            gapped = gapped_matches(docs, shape, n_bytes // _BYTES_PER_WORD, until_chained)
+            texts = annotate(docs, partial(_seeds_and_letters, settings=settings), schema)
+            texts = until_screened(texts.drop("text"))
+            matches = _matches(texts.select("doc_id", F.inline("seeds")), until_chained)
+            matches = until_chained(matches.drop("seed"))
+            matches = matches.withColumn("size", F.lit(settings.seed_words))
+            matches = matches.unionByName(gapped.withColumn("size", F.lit(shape.core)))
+            chained = until_screened(chain_matches(matches, settings.reach))
+
+        is_short = F.col("span") < settings.min_words
+        borrows = f"exists(flatten(chains), run -> run[1] - run[0] >= {settings.seed_words:d})"
+        limits = settings.min_words, settings.min_identity, settings.reach, n_bytes // 2
+        shares = screen_chains(chained.where(is_short), texts.drop("seeds"), *limits)
+        kept = [until_screened(share.where(f"may_align OR {borrows}")) for share in shares]
+        # Rows with the same id each give a verdict.
+        short = reduce(DataFrame.union, kept).distinct()
+        return end_phase(short.union(chained.where(~is_short).withColumn("may_align", F.lit(True))))
 
+
+def _chains_with_excerpts(docs: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Each document's ``work``: its chains, with the words of their sources from ``low`` on.
+
+    A chain that cannot lie in a passage gets no words.
+    """
+    screened = _screened_chains(docs, settings).select("doc_id", *_REQUEST, "chains", "may_align")
+    chained = screened.where("may_align")
     ranges = chained.groupBy("source_id").agg(F.collect_set(F.array("low", "high")).alias("ranges"))
     sources = docs.toDF("source_id", "text").join(ranges, "source_id")
     excerpts = map_slices(sources, _excerpts, "source_id long, low int, high int, words binary")
-    work = balanced_join(chained, end_phase(excerpts), _REQUEST).groupBy("doc_id")
-    return work.agg(F.collect_list(F.struct("source_id", "low", "words", "chains")).alias("work"))
+    wordless = screened.where("NOT may_align").withColumn("words", F.lit(b""))
+    work = balanced_join(chained, end_phase(excerpts), _REQUEST).unionByName(wordless)
+    item = F.struct("source_id", "low", "words", "chains")
+    return work.groupBy("doc_id").agg(F.collect_list(item).alias("work"))
 
 
 def _minimizers(hasher: SpanHasher, count: int, settings: PassageSettings) -> tuple:
@@ -157,17 +186,19 @@ def _minimizers(hasher: SpanHasher, count: int, settings: PassageSettings) -> tu
     return kmers, _window_minima(kmers, settings.seed_window)
 
 
-def _seeds(parts: Iterator[pa.RecordBatch], settings: PassageSettings) -> Iterator[tuple]:
-    for part in parts:
-        words, hashes = hashed_words(part["text"])
-        owners, positions, remaining = word_places(words)
-        kmers, chosen = _minimizers(SpanHasher(hashes), len(hashes), settings)
-        chosen = _distinct(chosen[remaining >= settings.seed_span])
-        # Where a text stutters, every position has the same seed, and one per window will do.
-        is_new = np.diff(chosen - positions[chosen] % settings.seed_window, prepend=-1) > 0
-        is_new[1:] |= np.diff(kmers[chosen]) != 0
-        chosen = chosen[is_new]
-        yield part["doc_id"].take(owners[chosen]), positions[chosen], kmers[chosen].view(np.int64)
+def _seeds_and_letters(column: pa.Array, settings: PassageSettings) -> tuple:
+    words, hashes = hashed_words(column)
+    _, positions, remaining = word_places(words)
+    kmers, chosen = _minimizers(SpanHasher(hashes), len(hashes), settings)
+    chosen = _distinct(chosen[remaining >= settings.seed_span])
+    # Where a text stutters, every position has the same seed, and one per window will do.
+    is_new = np.diff(chosen - positions[chosen] % settings.seed_window, prepend=-1) > 0
+    is_new[1:] |= np.diff(kmers[chosen]) != 0
+    chosen = chosen[is_new]
+    fields = positions[chosen].astype(np.int32), kmers[chosen].view(np.int64)
+    seeds = pa.StructArray.from_arrays(fields, ["position", "seed"])
+    bounds = np.searchsorted(chosen, words.bounds).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, seeds), cut_at(letters_of(hashes), words.bounds)
 
 
 def _distinct(ascending: np.ndarray) -> np.ndarray:
@@ -184,34 +215,6 @@ def _window_minima(values: np.ndarray, window: int) -> np.ndarray:
     return keys & 0xFFFFFFFF
 
 
-def _chain_pairs(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    nested = pa.list_(pa.list_(pa.list_(pa.int32())))
-    kind = pa.struct(
-        [("doc_id", pa.int64()), ("source_id", pa.int64())]
-        + [("low", pa.int32()), ("high", pa.int32()), ("chains", nested)]
-    )
-    for batch in batches:
-        rows = []
-        for doc_id, source_id, anchors in zip(*batch.columns, strict=True):
-            runs = exact_runs(anchors.values.flatten().to_numpy().reshape(-1, 3).tolist())
-            by_range = defaultdict(list)
-            for chain in chains(runs, 2 * reach):
-                low, high = _rounded(chain[0].source_start - reach, chain[-1].source_end + reach)
-                by_range[low, high].append([[*run[:2], run.source_start - low] for run in chain])
-            pair = doc_id.as_py(), source_id.as_py()
-            rows += ((*pair, *bounds, own) for bounds, own in by_range.items())
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, kind))
-
-
-def _rounded(low: int, high: int) -> tuple[int, int]:
-    """Widen a range to a grid that is as coarse as the range is long.
-
-    A source of n words then hands out O(n log n) words, however many documents ask.
-    """
-    step = 1 << max(0, (high - low).bit_length() - 3)
-    return max(0, low - low % step), high + -high % step
-
-
 def _excerpts(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for part in parts:
         words, hashes = hashed_words(part["text"])
@@ -232,11 +235,13 @@ def _align(column: pa.Array, work: pa.Array, settings: PassageSettings) -> tuple
     for doc, excerpts in enumerate(work.to_pylist()):
         if excerpts:
             own = slice(*words.bounds[doc : doc + 2])
-            text = hashes[own].astype(np.uint32).tolist()
-            passages[doc] = list(_passages(text, excerpts, is_cut[own], settings))
             for start, end, _ in (run for e in excerpts for chain in e["chains"] for run in chain):
                 is_borrowed[own][start : max(start, end - settings.seed_words + 1)] = True
-            for start, end in _long_copies(hashes[own], excerpts, settings.min_words):
+            if not (worded := [excerpt for excerpt in excerpts if excerpt["words"]]):
+                continue
+            text = hashes[own].astype(np.uint32).tolist()
+            passages[doc] = list(_passages(text, worded, is_cut[own], settings))
+            for start, end in _long_copies(hashes[own], worded, settings.min_words):
                 is_copy[own][start : end - settings.min_words + 1] = True
     return passages, _windows(words, hashes, is_cut, is_borrowed, is_copy, settings)
 

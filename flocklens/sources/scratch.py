@@ -6,12 +6,16 @@ when the application ends.
 """
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flocklens.sources import files
 
+Store = Callable[[DataFrame], DataFrame]
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -46,15 +50,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_to_own_folder(rows)[0]
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def end_phase(rows: DataFrame) -> DataFrame:
     """``materialize``, and let Spark free the shuffle files at once rather than some time later."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def passing_tables() -> Iterator[Store]:
+    """An ``end_phase`` whose tables are removed when the block ends, and must not be read after."""
+    own_folders = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        with _freeing_shuffles(rows.sparkSession):
+            written, folder = _write_to_own_folder(rows)
+        own_folders.append(files.locate(rows.sparkSession, folder))
+        return written
+
+    try:
+        yield store
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        for file_system, location in own_folders:
+            file_system.delete(location, True)
 
 
 class LoopTable:

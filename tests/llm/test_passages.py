@@ -6,9 +6,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from flocklens.llm import queries
+from flocklens.llm import queries, screening
 from flocklens.llm.chaining import Aligner, Match, chain_scores, chains, exact_runs
-from flocklens.llm.passages import remove_repeated_passages
+from flocklens.llm.passages import PassageSettings, _chains_with_excerpts, remove_repeated_passages
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose, stored
 from tests.support import rows, sample_dir
 
@@ -110,6 +110,38 @@ def test_a_very_common_passage_makes_one_match_per_document(spark):
     assert Counter(p.source_id for row in found for p in row.passages) == {0: 1499}
 
 
+def test_a_phrase_shared_by_chance_fetches_no_excerpt(spark):
+    phrases = [prose(n, 7 + n % 9, "east") for n in range(30)]
+    texts = [f"{prose(n, 80)} {phrases[n % 30]} {prose(n, 80, 'south')}" for n in range(60)]
+    work = _chains_with_excerpts(documents(spark, [*texts, texts[0]]), PassageSettings())
+    fetched = {(r.doc_id, e.source_id) for r in work.collect() for e in r.work if e.words}
+    assert fetched == {(60, 0)}
+
+
+def test_screening_in_shares_keeps_passages_at_the_borders_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(screening, "_LEAST_SHARE_BYTES", 1)
+    random, places = Random(2), [0, 1990, 2047, 2048, 2100, 4950]
+    source = bytes(random.choices(range(1, 128), k=5000))
+    texts, chained = [(0, source)], []
+    for n, place in enumerate(places, 1):
+        own = bytearray(random.choices(range(128, 256), k=5000))
+        for k in (k for k in range(50) if k % 5 != 2):
+            own[place + k] = source[places[-n] + k]
+        texts.append((n, bytes(own)))
+        chained += [(n, 0, place + k, places[-n] + k, 4) for k in (3, 43)]
+        chained.append((n, 0, place, 3000, 4))
+    shares = screening.screen_chains(
+        spark.createDataFrame(chained, "doc_id source_id position source_position span".split()),
+        spark.createDataFrame(texts, "doc_id long, letters binary"),
+        min_words=50,
+        min_identity=0.8,
+        reach=100,
+        share_bytes=3000,
+    )
+    first, second = map(rows, shares)
+    assert sorted(first + second) == sorted((*row, row[3] != 3000) for row in chained)
+
+
 def test_awkward_rows(spark):
     texts = [*AWKWARD_TEXTS, "la " * 400, prose(1, 60)]
     ids = [*range(len(texts)), *range(50, 49 + len(texts)), None, 9]
