@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from flocklens.operators.ordering import top_n, with_position
 from flocklens.operators.overlap import shared_users
-from flocklens.operators.skew import balanced_join, skew_join
+from flocklens.operators.parts import in_bounded_parts
+from flocklens.operators.skew import balanced_join
 from flocklens.sources.scratch import materialize
 
 # One shared subscriber is chance, not a rule.
 _MIN_SUPPORT = 2
 # A rule is weakened as if its group had this many more subscribers, which tames tiny groups.
 _CAUTION = 10
-_RULES_PER_PAGE = 8
+_RULES_PER_PAGE = 64
+_PAGES_PER_TASK = 250_000
 
 
 def hold_out(links: DataFrame, min_groups: int = 3) -> DataFrame:
@@ -55,24 +57,66 @@ def recommend(links: DataFrame, rules: DataFrame, n: int = 10) -> DataFrame:
     A user with m groups reads only the first m + n rules of each. That is exact: at least n of
     those name groups that they do not follow, and all of these beat any rule further down. Rules
     are fetched by page, so that a popular group's long list never meets all of its followers, and
-    even a user in every group reads each rule only once.
+    even a user in every group reads each rule only once. Most users need only first pages.
     """
-    depths = links.groupBy("user_id").agg((F.count("*") + n).alias("depth"))
-    readers = (
-        balanced_join(links, depths, "user_id")
-        .selectExpr("user_id", "depth", "array(group_id) AS given")
-        .union(depths.withColumn("given", _nothing()))
+    depths = materialize(links.groupBy("user_id").agg((F.count("*") + n).alias("depth")))
+    readers = materialize(balanced_join(links, depths, "user_id")).selectExpr(
+        "user_id", "depth", "array(group_id) AS given"
     )
-    lengths = rules.where("rank = 1").select("given", "rules")
+    rule = F.struct((-F.col("score")).alias("cost"), "group_id")
+    first_pages = materialize(
+        rules.where(F.col("rank") <= _RULES_PER_PAGE)
+        .groupBy("given", "rules")
+        .agg(F.sort_array(F.collect_list(rule)).alias("page"))
+        .select("given", "rules", "page.cost", "page.group_id")
+    )
+    readers = readers.union(depths.withColumn("given", _nothing()))
+    is_busy = F.col("depth") > _RULES_PER_PAGE
+    advice = _from_first_pages(readers.where(~is_busy), first_pages, n)
+    if depths.where(is_busy).isEmpty():
+        return advice
+    lengths = first_pages.select("given", "rules")
+    return advice.unionByName(_from_all_pages(readers.where(is_busy), rules, lengths, n))
+
+
+def _from_first_pages(readers: DataFrame, first_pages: DataFrame, n: int) -> DataFrame:
+    """Send each user their few pages whole, and rank them in one row: no rule is shuffled alone."""
+    read = (f"coalesce(slice({c}, 1, int(depth)), array()) AS {c}" for c in ("cost", "group_id"))
+    offers = balanced_join(readers, first_pages, "given", "left").selectExpr(
+        "user_id", "given", *read
+    )
+    ranked = "sort_array(arrays_zip(flatten(pages.cost), flatten(pages.group_id)))"
+    unfollowed = f"slice(array_except(ranked.group_id, followed), 1, {n:d})"
+    strongest = """coalesce(
+        element_at(ranked, int(array_position(ranked.group_id, group_id))),
+        filter(ranked, rule -> rule.group_id IS NULL)[0]
+    )"""
+    return (
+        in_bounded_parts(offers, readers.count(), _PAGES_PER_TASK, "user_id")
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("given", "cost", "group_id")).alias("pages"))
+        .selectExpr(
+            "user_id",
+            "array_compact(flatten(pages.given)) AS followed",
+            f"cast({ranked} AS array<struct<cost:double,group_id:bigint>>) AS ranked",
+        )
+        .selectExpr("user_id", "ranked", f"posexplode({unfollowed}) AS (before, group_id)")
+        .selectExpr("user_id", "group_id", f"-{strongest}.cost AS score", "before + 1 AS place")
+    )
+
+
+def _from_all_pages(readers: DataFrame, rules: DataFrame, lengths: DataFrame, n: int) -> DataFrame:
+    """Rank rule by rule, which spreads a user with very many groups over all tasks."""
+    followed = readers.select("user_id", F.explode("given").alias("group_id"))
     pages = f"explode(sequence(0, (least(depth, rules) - 1) div {_RULES_PER_PAGE}))"
-    wanted = materialize(skew_join(readers, lengths, "given")).withColumn("page", F.expr(pages))
+    wanted = materialize(balanced_join(readers, lengths, "given")).withColumn("page", F.expr(pages))
     paged = rules.drop("rules").withColumn("page", F.expr(f"(rank - 1) div {_RULES_PER_PAGE}"))
     candidates = (
         balanced_join(wanted, paged, ["given", "page"])
         .where("rank <= depth")
         .groupBy("user_id", "group_id")
         .agg(F.max("score").alias("score"))
-        .join(links, ["user_id", "group_id"], "left_anti")
+        .join(followed, ["user_id", "group_id"], "left_anti")
     )
     return top_n(candidates, n, [F.desc("score"), "group_id"], ["user_id"])
 

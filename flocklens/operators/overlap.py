@@ -60,13 +60,17 @@ def _overlaps(
         .groupBy(F.col("left").alias("group_a"), F.col("right").alias("group_b"))
         .agg(F.sum("copies").alias("shared"))
     )
+    # Where a group holds back one user at most, that user travels with its other facts.
+    holds_one = min_shared <= 2 and not max(min_jaccard, min_share)
+    carried = ["size", "max_load", "held_back"] + ["held_user"] * holds_one
+    limits = []
     for end, side in (("a", 0), ("b", side_b)):
         facts = groups.where(F.col("side") == side).selectExpr(
-            f"group_id AS group_{end}",
-            f"size AS size_{end}",
-            f"struct(max_load, held_back, side, group_id) AS {end}",
+            f"group_id AS group_{end}", *(f"{name} AS {name}_{end}" for name in carried)
         )
         pairs = skew_join(pairs, facts, f"group_{end}")
+        fields = ", ".join(f"{name}_{end} AS {name}" for name in carried[1:])
+        limits.append(F.expr(f"struct({fields}, {side} AS side, group_{end} AS group_id)"))
 
     def qualifies(shared: Column) -> Column:
         union = F.col("size_a") + F.col("size_b") - shared
@@ -74,10 +78,11 @@ def _overlaps(
         return (shared >= min_shared) & (shared >= needed - _SLACK)
 
     # Whoever the pairing missed was held back by the group with the lower limit.
-    pairs = pairs.withColumns({"stricter": F.least("a", "b"), "other": F.greatest("a", "b")})
+    pairs = pairs.withColumns({"stricter": F.least(*limits), "other": F.greatest(*limits)})
     candidates = pairs.where(qualifies(F.col("shared") + F.col("stricter.held_back")))
+    add_held_back = _add_held_user if holds_one else _add_held_back
     return (
-        _add_held_back(candidates, busy)
+        add_held_back(candidates, busy)
         .where(qualifies(F.col("shared")))
         .withColumn("jaccard", F.expr("shared / (size_a + size_b - shared)"))
     )
@@ -86,24 +91,39 @@ def _overlaps(
 def _load_limits(links: DataFrame, min_shared: int, min_share: float) -> DataFrame:
     """Per group: its ``size``, the ``max_load`` of the users it pairs, and how many it holds back.
 
-    The window sees one row per distinct load, not per user.
+    ``held_user`` is one of those, or null. The window sees one row per distinct load, not per user.
     """
     group = Window.partitionBy(*_GROUP)
     needed = F.greatest(F.lit(min_shared), min_share * F.col("size") - _SLACK)
     is_held_back = (F.col("load") > 0) & (F.col("at_least_as_busy") < needed)
     return (
         links.groupBy(*_GROUP, "load")
-        .count()
+        .agg(F.count("*").alias("count"), F.max("user_id").alias("user_id"))
         .withColumn("size", F.sum("count").over(group))
         .withColumn("at_least_as_busy", F.sum("count").over(group.orderBy(F.desc("load"))))
         .groupBy(*_GROUP, "size")
         .agg(
             F.max(F.when(is_held_back, 0).otherwise(F.col("load"))).alias("max_load"),
             F.sum(F.when(is_held_back, F.col("count")).otherwise(0)).alias("held_back"),
+            F.max(F.when(is_held_back, F.col("user_id"))).alias("held_user"),
         )
     )
 
 
+def _add_held_user(candidates: DataFrame, busy: DataFrame) -> DataFrame:
+    """``_add_held_back`` in a single join, for groups that hold back only their ``held_user``."""
+    pair = ["group_a", "group_b", "shared", "size_a", "size_b"]
+    lookups = candidates.selectExpr(
+        *pair, "other.side", "other.group_id", "stricter.held_user AS user_id"
+    )
+    present = busy.selectExpr(*_GROUP, "user_id", "1 AS found")
+    return (
+        lookups.join(present, [*_GROUP, "user_id"], "left")
+        .withColumn("shared", F.expr("shared + coalesce(found, 0)"))
+        .select(*pair)
+    )
+
+
 def _add_held_back(candidates: DataFrame, busy: DataFrame) -> DataFrame:
     """Add to ``shared`` the users that the ``stricter`` group held back and the ``other`` has."""
     pair = ["group_a", "group_b", "shared", "size_a", "size_b"]

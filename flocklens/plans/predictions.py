@@ -111,13 +111,14 @@ def recommend_groups(
     rules = recommend.learn_rules(visible)
     advice = (
         recommend.recommend(visible, rules, n)
-        .join(hidden, ["user_id", "group_id"], "left")
-        .selectExpr("user_id", "place", "group_id", "score", "is_hidden IS TRUE AS is_hidden")
+        .join(hidden.selectExpr("user_id", "group_id AS hidden_id"), "user_id", "left")
+        .withColumn("is_hidden", F.expr("(group_id = hidden_id) IS TRUE"))
+        .select("user_id", "place", "group_id", "score", "is_hidden")
     )
     advice = save(advice, f"{out_dir}/recommendations")
     popular = recommend.recommend(visible, rules.where("size(given) = 0"), n)
     rates = {
-        "hit_rate": recommend.hit_rate(advice, hidden),
+        "hit_rate": recommend.hit_rate(advice.where("is_hidden"), hidden),
         "baseline_hit_rate": recommend.hit_rate(popular, hidden),
     }
     report_figures(spark, rates, out_dir)

@@ -194,6 +194,23 @@ def test_reading_only_the_top_rules_gives_what_reading_all_would(frame):
     assert rows(recommend.recommend(links, rules, 3), "user_id", "place", "group_id") == expected
 
 
+def shuffled_rows(plan) -> int:
+    written, below = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(shuffled_rows(below.apply(n)) for n in range(below.size()))
+
+
+def test_advice_shuffles_rows_per_link_and_not_per_rule_read(frame, configure):
+    random = Random(8)
+    pairs = [(group, user) for user in range(60) for group in random.sample(range(300), 20)]
+    links = frame("group_id user_id", pairs + [(group, user + 60) for group, user in pairs])
+    rules = recommend.learn_rules(links)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    advice = recommend.recommend(links, rules)
+    assert len(advice.collect()) == 120 * 10
+    assert 0 < shuffled_rows(advice._jdf.queryExecution().executedPlan()) < 3 * links.count()
+
+
 def test_segments(spark, tmp_path, odd_dir, is_sample):
     folder = sample_dir("sf0.01") if is_sample else odd_dir
     found = rows(predictions.segment_audience(spark, folder, out_dir=str(tmp_path)))
