@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flocklens.functions.ids import reaction_wall
 from flocklens.operators.growth import first_scans
+from flocklens.operators.parts import in_bounded_parts
 from flocklens.operators.skew import skew_join
 from flocklens.sources.scratch import materialize
 
@@ -21,27 +22,34 @@ SIGNALS = ("groups_followed", "users_followed", "groups_joined", "groups_left",
 _NORMAL_IQR = 1.349
 # Where most accounts have the same small count, the spread would be 0 and anything else extreme.
 _MIN_SPREAD = 0.5
+_TOUCHES_PER_TASK = 1_000_000
 
 
 def account_activity(
     subscriptions: DataFrame, growth: DataFrame, reactions: DataFrame
 ) -> DataFrame:
-    """Per user, the number of distinct things that they touched for each of ``SIGNALS``."""
-    followed = subscriptions.selectExpr(
-        "user_id", "if(is_group = 1, 'groups_followed', 'users_followed')", "subscribed_on"
-    )
-    logged = growth.groupBy("group_id", "user_id", "action_type").agg(
-        F.max("action_dt").alias("last_dt")
+    """Per user, the number of distinct things that they touched for each of ``SIGNALS``.
+
+    Repeats are dropped after a shuffle into parts of bounded size, so no task's memory grows with
+    the tables, and a very busy user is spread over all tasks.
+    """
+    code = {signal: F.lit(number) for number, signal in enumerate(SIGNALS)}
+    follow = F.when(F.col("is_group") == 1, code["groups_followed"])
+    followed = subscriptions.select(
+        "user_id", follow.otherwise(code["users_followed"]), "subscribed_on"
     )
-    moves = skew_join(logged, first_scans(growth), "group_id").where("last_dt > first_scan_dt")
-    changed = moves.selectExpr(
-        "user_id", "if(action_type = 'enter', 'groups_joined', 'groups_left')", "group_id"
+    moves = skew_join(growth, materialize(first_scans(growth)), "group_id")
+    move = F.when(F.col("action_type") == "enter", code["groups_joined"])
+    changed = moves.where("action_dt > first_scan_dt").select(
+        "user_id", move.otherwise(code["groups_left"]), "group_id"
     )
     reacted = reactions.where("is_actor_a_user = 1").select(
-        "actor_id", F.lit("walls_reacted_on"), reaction_wall()
+        "actor_id", code["walls_reacted_on"], reaction_wall()
     )
-    touched = followed.union(changed).union(reacted).toDF("user_id", "signal", "thing").distinct()
-    counts = (F.count_if(F.col("signal") == signal).alias(signal) for signal in SIGNALS)
+    touches = followed.union(changed).union(reacted).toDF("user_id", "signal", "thing")
+    n_rows = sum(table.count() for table in (subscriptions, growth, reactions))
+    touched = in_bounded_parts(touches, n_rows, _TOUCHES_PER_TASK, *touches.columns).distinct()
+    counts = (F.count_if(F.col("signal") == code[signal]).alias(signal) for signal in SIGNALS)
     return touched.groupBy("user_id").agg(*counts)
 
 

@@ -6,6 +6,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from flocklens.models import suspicious
 from flocklens.operators import ordering
 from flocklens.operators.merge import member_changes
 from flocklens.operators.skew import balanced_join, skew_join, tiled_pairs, with_load
@@ -110,6 +111,19 @@ def test_the_pairs_of_one_heavy_key_are_spread_over_the_tasks(spark, fixed_parti
     assert largest_share(pairs) < 0.25
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 5])
+def test_more_account_activity_makes_more_tasks(spark, table, monkeypatch, tasks_per_core):
+    monkeypatch.setattr(suspicious, "_TOUCHES_PER_TASK", 10, raising=False)
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    subscriptions = table("subscriptions", [(7, 1, n // 2) for n in range(10 * tasks - 2)])
+    others = table("group_growth", []), table("reactions", [])
+    activity = suspicious.account_activity(subscriptions, *others)
+    first_shuffle = plan_of(activity).rpartition("Exchange hashpartitioning")[2]
+    assert f", {tasks}), REPARTITION_BY_NUM" in first_shuffle
+    assert "HashAggregate" not in first_shuffle
+    assert rows(activity) == [(7, 5 * tasks - 1, 0, 0, 0, 0)]
+
+
 def test_a_body_is_parsed_once_and_other_methods_are_not_read(spark, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(stages.recent_posts(spark, sample_dir("sf0.001")))
