@@ -4,11 +4,11 @@ import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flocklens.operators.graph import connected_components
-from flocklens.operators.skew import balanced_join
+from flocklens.operators.skew import fan_out, loop_join
 from flocklens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,8 @@ def find_communities(
         log.warning("only %.0f%% of the nodes could be settled", 100 * best.settled)
 
     # A tie that leaves its community becomes a loop, which keeps a lone node in the graph.
-    inner = _labelled(ties, best.labels).selectExpr("node", "if(community = theirs, other, node)")
+    labelled = _labelled(ties, best.labels, _hub_salts(ties))
+    inner = labelled.selectExpr("node", "if(community = theirs, other, node)")
     return connected_components(inner).toDF("node", "community")
 
 
@@ -89,8 +90,9 @@ def _anneal(ties: DataFrame, start: DataFrame, attempts: range) -> Iterator[list
     """Each attempt's division at the start and after every step."""
     total = start.select(F.sum("degree")).first()[0] or 1.0
     labels = start.withColumn("attempt", F.explode(F.lit(list(attempts))))
+    salts = _hub_salts(ties)
     for step, resolution in enumerate(_RESOLUTIONS):
-        pulls = materialize(_pulls(ties, labels, resolution / total))
+        pulls = materialize(_pulls(ties, labels, salts, resolution / total))
         state = pulls.select(*labels.columns)
         yield [
             _Division(settled, quality, state.where(F.col("attempt") == attempt))
@@ -102,22 +104,31 @@ def _anneal(ties: DataFrame, start: DataFrame, attempts: range) -> Iterator[list
         labels = pulls.withColumn("community", moved).select(*labels.columns)
 
 
-def _labelled(ties: DataFrame, labels: DataFrame, *their_columns: str) -> DataFrame:
+def _hub_salts(ties: DataFrame) -> dict[str, Column]:
+    return {end: fan_out(ties, end) for end in ("node", "other")}
+
+
+def _labelled(
+    ties: DataFrame, labels: DataFrame, salts: dict[str, Column], *their_columns: str
+) -> DataFrame:
     theirs = labels.selectExpr("attempt", "node AS other", "community AS theirs", *their_columns)
-    return balanced_join(balanced_join(ties, labels, "node"), theirs, ["attempt", "other"])
+    ours = loop_join(ties, labels, "node", salts=salts["node"])
+    return loop_join(ours, theirs, ["attempt", "other"], salts=salts["other"])
 
 
-def _pulls(ties: DataFrame, labels: DataFrame, crowding: float) -> DataFrame:
+def _pulls(
+    ties: DataFrame, labels: DataFrame, salts: dict[str, Column], crowding: float
+) -> DataFrame:
     """Each node's weight to its ``own`` community and to the ``strongest``, and its best move."""
     community = ["attempt", "community"]
     volumes = labels.groupBy(*community).agg(F.sum("degree").alias("volume"))
-    sized = materialize(balanced_join(labels, volumes, community))
+    sized = materialize(loop_join(labels, volumes, community))
     is_own, price = F.col("theirs") == F.col("community"), crowding * F.col("degree")
     gain = F.when(~is_own, F.col("pull") - price * F.col("their_volume"))
     own = F.sum(F.when(is_own, F.col("pull")).otherwise(0))
     staying = own - price * (F.col("volume") - F.col("degree"))
     return (
-        _labelled(ties, sized, "volume AS their_volume")
+        _labelled(ties, sized, salts, "volume AS their_volume")
         .groupBy(*sized.columns, "theirs", "their_volume")
         .agg(F.sum("weight").alias("pull"))
         .groupBy(*sized.columns)

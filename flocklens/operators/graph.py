@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flocklens.operators.skew import balanced_join, fan_out, skew_join
+from flocklens.operators.skew import balanced_join, fan_out, loop_join, skew_join
 from flocklens.sources.scratch import LoopTable, materialize
 
 # Steps that share one Spark job, and with it one shuffle of the edges.
@@ -65,7 +65,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count():
         merges.append(materialize(_merge_targets(edges, seed=step)))
         for end in ("a", "b"):
-            edges = balanced_join(edges, merges[-1].toDF(end, f"new_{end}"), end)
+            edges = loop_join(edges, merges[-1].toDF(end, f"new_{end}"), end)
         shrunken = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         edges = table.advance(shrunken.where("a <> b").distinct())
         if edges.isEmpty():
@@ -73,7 +73,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for merged in reversed(merges):
-        labels = balanced_join(merged, labels.toDF("component", "final"), "component", "left")
+        labels = loop_join(merged, labels.toDF("component", "final"), "component", "left")
         labels = labels.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
@@ -92,7 +92,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     paths = choices
     for _ in range(_HOOK_HOPS):
         paths = paths.selectExpr("node", "ahead AS behind")
-        paths = balanced_join(paths, choices.toDF("behind", "ahead"), "behind")
+        paths = loop_join(paths, choices.toDF("behind", "ahead"), "behind")
     lower = f"if(xxhash64(ahead, {seed}) < xxhash64(behind, {seed}), ahead, behind)"
     return paths.selectExpr("node", f"{lower} AS component")
 

@@ -10,6 +10,7 @@ SALTS = 16
 TILE_SIZE = 64
 # The sample that finds heavy keys has twice this many rows per shuffle partition.
 _SAMPLE_PER_SALT = 50
+_LOOP_BROADCAST_BYTES = 256 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -72,10 +73,36 @@ def balanced_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(per_key):
         return rows.join(per_key, keys, how)
+    dealt, copies = _salted(rows, per_key, keys, salts)
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def loop_join(
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    salts: Column | None = None,
+) -> DataFrame:
+    """``balanced_join`` for a ``per_key`` that a loop makes anew in every step.
+
+    Each broadcast is first gathered in one process, and a loop makes hundreds of them. So only a
+    tiny table may be broadcast; any other goes from executor to executor.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if estimated_bytes(per_key) <= _LOOP_BROADCAST_BYTES:
+        return balanced_join(rows, per_key, keys, how, salts)
+    dealt, copies = _salted(rows, per_key, keys, salts)
+    return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salted(
+    rows: DataFrame, per_key: DataFrame, keys: list[str], salts: Column | None
+) -> tuple[DataFrame, DataFrame]:
     salts = fan_out(rows, *keys) if salts is None else salts
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*keys, *_light_columns(rows)), salts))
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
-    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return dealt, copies
 
 
 def fan_out(rows: DataFrame, *keys: str) -> Column:

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from flocklens.operators import graph
+from flocklens.operators import communities, graph, skew
 from flocklens.plans import network
 from flocklens.plans.common_sql import LINKS
 from tests.support import rows, run_sql, sample_dir, sets_by_key, write_tables
@@ -83,6 +83,23 @@ def test_the_walk_is_within_a_percent_even_for_remote_groups(spark, tmp_path):
     assert [row[2] for row in found] == pytest.approx(exact, rel=0.01, abs=1e-12)
 
 
+def test_the_steps_of_graph_loops_broadcast_no_growing_table(frame, monkeypatch):
+    plans, materialize = [], graph.materialize
+
+    def recorded(step):
+        plans.append(step._jdf.queryExecution().executedPlan().toString())
+        return materialize(step)
+
+    monkeypatch.setattr(skew, "_LOOP_BROADCAST_BYTES", 0, raising=False)
+    for module in (communities, graph):
+        monkeypatch.setattr(module, "materialize", recorded)
+    edges = materialize(frame("a b weight", [(1, 2, 1), (3, 4, 1)]))
+    labels = materialize(graph.connected_components(edges.drop("weight")))
+    assert communities.modularity(edges, labels.toDF("node", "community")) == pytest.approx(0.5)
+    assert sum("SortMergeJoin" in plan for plan in plans) == 3
+    assert not any("Broadcast" in plan for plan in plans if "ahead" in plan or "volume" in plan)
+
+
 def write_dense_groups(folder, seed):
     """24 groups, a random third of whose pairs share 20 to 24 subscribers."""
     random, users = Random(seed), count(1)
