@@ -7,12 +7,18 @@ ends are aligned by greedy extension with an X-drop (Zhang, Schwartz, Wagner and
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
+from itertools import compress, count
+from operator import ne
 from typing import NamedTuple
 
 import numpy as np
 
 _GAP_COST = 0.125
 _EDITS_IN_A_ROW = 6
+_ROUNDING = 1e-6
+# A text that repeats itself has a chain in every period, each with the same words around it.
+_remembered = lru_cache(maxsize=512)
 
 
 class Match(NamedTuple):
@@ -108,8 +114,8 @@ def _gap(earlier: Match, later: Match) -> int:
 class Aligner:
     """Aligns chains between two word lists, at most ``reach`` words past their ends."""
 
-    def __init__(self, words: list, source: list, min_identity: float, reach: int):
-        self._words, self._source, self._reach = words, source, reach
+    def __init__(self, words: Sequence, source: Sequence, min_identity: float, reach: int):
+        self._words, self._source, self._reach = tuple(words), tuple(source), reach
         # At this price of an edit, a stretch scores above zero just if it is similar enough.
         self._edit_cost = 1 / max(1 - min_identity, 1e-9) - 1e-9
 
@@ -135,107 +141,181 @@ class Aligner:
         """
         if not self._is_exact(run):
             return None
-        sides = (self._words, *run[:2]), (self._source, *run[2:4])
-        before = [text[max(0, start - self._reach) : start] for text, start, _ in sides]
-        onward = [text[start : end + self._reach] for text, start, end in sides]
-        left, right = [side[::-1] for side in before], onward
-        left_bounds, right_bounds = self._score_bounds(*left), self._score_bounds(*right)
-        backs, aheads = np.nonzero(np.add.outer(left_bounds, right_bounds) >= 0)
-        if not (is_long := backs + aheads >= min_words).any():
+        x, end, y, source_end, _ = run
+        onward = self._words[x : end + self._reach], self._source[y : source_end + self._reach]
+        if not (ends := _best_ends(self._before(run), onward, min_words, self._edit_cost)):
             return None
-        floor = -self._top_score(before[0] + onward[0], before[1] + onward[1])
-        lefts = self._clean_ends(left[0][: backs[is_long].max()], left[1], floor)
-        rights = self._clean_ends(right[0][: aheads[is_long].max()], right[1], floor)
-        ends = [(a[0] + b[0], a, b) for a in lefts for b in rights if a[1] + b[1] >= min_words]
-        if not ends or max(ends)[0] < 0:
-            return None
-        _, (_, back, source_back, edits), (_, ahead, source_ahead, more) = max(ends)
-        x, y = run.start, run.source_start
+        (_, back, source_back, edits), (_, ahead, source_ahead, more) = ends
         return Match(x - back, x + ahead, y - source_back, y + source_ahead, edits + more)
 
-    def _score_bounds(self, words: list, source: list) -> np.ndarray:
-        """The most that each prefix of ``words`` can score, from its longest common subsequence.
-
-        The subsequences are counted bit-parallel (Hyyrö, 2004).
-        """
-        places: dict = {}
-        for place, word in enumerate(source):
-            places[word] = places.get(word, 0) | 1 << place
-        row, equal = -1, [0]
-        for word in words:
-            if hits := row & places.get(word, 0):
-                row = (row + hits) | (row - hits)
-            equal.append((~row).bit_count())
-        return equal - (self._edit_cost - 1) * (np.arange(len(equal)) - equal)
-
-    def _top_score(self, words: list, source: list) -> float:
-        """A bound for any stretch: only the words of a run beyond the price of an edit gain."""
-        size = min(int(self._edit_cost + 1e-6), len(words))
-        own, others = (zip(*(text[n:] for n in range(size))) for text in (words, source))
-        return self._edit_cost + (Counter(own) & Counter(others)).total()
-
-    def _clean_ends(self, words: list, source: list, floor: float) -> list[tuple]:
-        """For each x, the best point of the wavefront there that does not end in an edit.
-
-        A single equal word beyond several edits is chance, and no end.
-        """
-        points = list(self._wavefront(words, source, floor))
-        unedited, ends = points[0][1], {}
-        for score, x, y, edits in sorted(points):
-            is_supported = max(x, y) - edits - unedited >= min(edits, 2)
-            if not edits or (is_supported and words[x - 1] == source[y - 1]):
-                ends[x] = score, x, y, edits
-        return list(ends.values())
-
     def _is_exact(self, run: Match) -> bool:
         words = self._words[run.start : run.end]
         return len(words) == run.size and words == self._source[run.source_start : run.source_end]
 
+    def _before(self, run: Match) -> tuple[tuple, tuple]:
+        """The words in reach before a run on both sides, nearest first."""
+        words = self._words[max(0, run.start - self._reach) : run.start]
+        source = self._source[max(0, run.source_start - self._reach) : run.source_start]
+        return words[::-1], source[::-1]
+
     def _bridged(self, passage: Match, run: Match) -> Match | None:
-        words = self._words[passage.end : run.start]
-        source = self._source[passage.source_end : run.source_start]
-        for _, *corner, edits in self._wavefront(words, source):
-            if corner == [len(words), len(source)]:
-                edits += passage.edits
-                joined = passage._replace(end=run.end, source_end=run.source_end, edits=edits)
-                return joined if joined.size >= edits * self._edit_cost else None
-        return None
+        start, end, source_start, source_end, edits = passage
+        gaps = self._words[end : run.start], self._source[source_end : run.source_start]
+        if (more := _edits_between(*gaps, self._edit_cost)) is None:
+            return None
+        joined = Match(start, run.end, source_start, run.source_end, edits + more)
+        return joined if joined.size >= joined.edits * self._edit_cost else None
 
     def _extended_left(self, run: Match) -> Match:
-        words = self._words[max(0, run.start - self._reach) : run.start]
-        source = self._source[max(0, run.source_start - self._reach) : run.source_start]
-        _, x, y, edits = max(self._wavefront(words[::-1], source[::-1]))
+        x, y, edits = _extension(*self._before(run), self._edit_cost)
         return Match(run.start - x, run.end, run.source_start - y, run.source_end, edits)
 
     def _extended_right(self, passage: Match) -> Match:
         start, end, source_start, source_end, edits = passage
         words = self._words[end : end + self._reach]
         source = self._source[source_end : source_end + self._reach]
-        _, x, y, more = max(self._wavefront(words, source))
+        x, y, more = _extension(words, source, self._edit_cost)
         return Match(start, end + x, source_start, source_end + y, edits + more)
 
-    def _wavefront(
-        self, words: list, source: list, floor: float | None = None
-    ) -> Iterator[tuple[float, int, int, int]]:
-        """Yield (score, x, y, edits): how far each diagonal gets with each number of edits.
 
-        A path ends when its score is under ``floor`` or, without one, far under the best so far.
-        """
-        drop = _EDITS_IN_A_ROW * (self._edit_cost - 1)
-        front, edits, best = {0: 0}, 0, 0.0
-        while front:
-            following: dict[int, int] = {}
-            for diagonal, x in front.items():
-                y = x - diagonal
-                if x > len(words) or y > len(source):
-                    continue
-                while x < len(words) and y < len(source) and words[x] == source[y]:
-                    x, y = x + 1, y + 1
-                score = (x + y) / 2 - edits * self._edit_cost
-                best = max(best, score)
-                yield score, x, y, edits
-                if (best - score < drop) if floor is None else (score >= floor):
-                    for turn, reached in (-1, x), (0, x + 1), (1, x + 1):
-                        if following.get(diagonal + turn, -1) < reached:
-                            following[diagonal + turn] = reached
-            front, edits = following, edits + 1
+def _equal_start(words: tuple, source: tuple) -> int:
+    return next(compress(count(), map(ne, words, source)), min(len(words), len(source)))
+
+
+def _share_run(words: tuple, source: tuple, size: int) -> bool:
+    if size < 1:
+        return True
+    if size > min(len(words), len(source)) or set(words).isdisjoint(source):
+        return False
+    return size == 1 or not set(_grams(words, size)).isdisjoint(_grams(source, size))
+
+
+@_remembered
+def _edits_between(words: tuple, source: tuple, edit_cost: float) -> int | None:
+    """The edits that align both sides whole, or None if too many come in a row."""
+    points = _wavefront(words, source, edit_cost)
+    return next((edits for _, x, y, edits in points if x == len(words) and y == len(source)), None)
+
+
+@_remembered
+def _extension(words: tuple, source: tuple, edit_cost: float) -> tuple[int, int, int]:
+    """The words of each side and the edits in the best alignment of their beginnings."""
+    equal = _equal_start(words, source)
+    # Only a run of this many equal words makes up for the edit before it.
+    if not _share_run(words[equal:], source[equal:], int(edit_cost + _ROUNDING) - 1):
+        return equal, equal, 0
+    return max(_wavefront(words, source, edit_cost, goal=equal))[1:]
+
+
+@_remembered
+def _best_ends(left: tuple, right: tuple, min_words: int, edit_cost: float) -> tuple | None:
+    """The best two points, one each way, that are ``min_words`` apart and score zero or more."""
+    unedited = [(*sides, _equal_start(*sides)) for sides in (left, right)]
+    if sum(n for _, _, n in unedited) < min_words:
+        if not any(_share_run(words[n:], source[n:], 1) for words, source, n in unedited):
+            return None
+    left_bounds, right_bounds = _score_bounds(*left, edit_cost), _score_bounds(*right, edit_cost)
+    left_credit = _credit(right_bounds, len(left_bounds), min_words)
+    if not len(backs := np.flatnonzero(left_bounds + left_credit >= 0)):
+        return None
+    right_credit = _credit(left_bounds, len(right_bounds), min_words)
+    aheads = np.flatnonzero(right_bounds + right_credit >= 0)
+    floor = -_top_score(left[0][::-1] + right[0], left[1][::-1] + right[1], edit_cost)
+    lefts, rights = (
+        _clean_ends(words[:most], source, edit_cost, floor, -float(credit[most]))
+        for (words, source), most, credit in (
+            (left, backs[-1], left_credit),
+            (right, aheads[-1], right_credit),
+        )
+    )
+    ends = [(a[0] + b[0], a, b) for a in lefts for b in rights if a[1] + b[1] >= min_words]
+    return max(ends)[1:] if ends and max(ends)[0] >= 0 else None
+
+
+def _credit(others: np.ndarray, lengths: int, min_words: int) -> np.ndarray:
+    """For so many lengths of one side, the other's best bound where both have ``min_words``."""
+    best_from = np.append(np.maximum.accumulate(others[::-1])[::-1], -np.inf)
+    return best_from.take(np.arange(min_words, min_words - lengths, -1), mode="clip")
+
+
+def _score_bounds(words: tuple, source: tuple, edit_cost: float) -> np.ndarray:
+    """The most that each prefix of ``words`` can score, from its longest common subsequence.
+
+    The subsequences are counted bit-parallel (Hyyrö, 2004); a carry out of the row lengthens one.
+    """
+    places, carry = dict.fromkeys(words, 0), 1 << len(source)
+    for place, word in enumerate(source):
+        if word in places:
+            places[word] |= 1 << place
+    row, gains = carry - 1, bytearray(len(words) + 1)
+    for length, word in enumerate(words, 1):
+        if hits := row & places[word]:
+            row = (row + hits) | (row - hits)
+            if row >= carry:
+                row, gains[length] = row - carry, 1
+    equal = np.frombuffer(gains, np.uint8).cumsum(dtype=np.int64)
+    return equal - (edit_cost - 1) * (np.arange(len(equal)) - equal)
+
+
+def _grams(words: tuple, size: int) -> Iterator[tuple]:
+    return zip(*[words[n:] for n in range(size)])
+
+
+def _top_score(words: tuple, source: tuple, edit_cost: float) -> float:
+    """A bound for any stretch: only the words of a run beyond the price of an edit gain."""
+    size = min(int(edit_cost + _ROUNDING), len(words))
+    own, others = Counter(_grams(words, size)), Counter(_grams(source, size))
+    return edit_cost + sum(min(own[gram], others[gram]) for gram in own.keys() & others.keys())
+
+
+def _clean_ends(
+    words: tuple, source: tuple, edit_cost: float, floor: float, goal: float
+) -> list[tuple]:
+    """For each x, the best point of the wavefront there that does not end in an edit.
+
+    A single equal word beyond several edits is chance, and no end.
+    """
+    first, *points = _wavefront(words, source, edit_cost, floor, goal)
+    unedited, ends = first[1], {first[1]: first}
+    for point in points:
+        _, x, y, edits = point
+        if x and y and words[x - 1] == source[y - 1]:
+            if max(x, y) - edits - unedited >= min(edits, 2):
+                ends[x] = max(ends.get(x, point), point)
+    return list(ends.values())
+
+
+def _wavefront(
+    words: tuple, source: tuple, edit_cost: float, floor: float | None = None, goal: float = -np.inf
+) -> Iterator[tuple[float, int, int, int]]:
+    """Yield (score, x, y, edits): how far each diagonal gets with each number of edits.
+
+    A path ends when its score is under ``floor`` or, without one, far under the best so far. It
+    also ends when too few words are left to pay for another edit and still score ``goal``.
+    """
+    drop, width, height = _EDITS_IN_A_ROW * (edit_cost - 1), len(words), len(source)
+    front, edits, best = {0: 0}, 0, 0.0
+    while front:
+        following: dict[int, int] = {}
+        price = edits * edit_cost
+        needed = 2 * (goal + price + edit_cost - _ROUNDING) - 1
+        lowest, highest = needed - 2 * height, 2 * width - needed
+        for diagonal, x in front.items():
+            y = x - diagonal
+            if x > width or y > height:
+                continue
+            while x < width and y < height and words[x] == source[y]:
+                x, y = x + 1, y + 1
+            score = (x + y) / 2 - price
+            if score > best:
+                best = score
+            yield score, x, y, edits
+            is_alive = (best - score < drop) if floor is None else (score >= floor)
+            if is_alive and lowest <= diagonal <= highest:
+                if following.get(diagonal - 1, -1) < x:
+                    following[diagonal - 1] = x
+                if following.get(diagonal, -1) <= x:
+                    following[diagonal] = x + 1
+                # Diagonals come in ascending order, so the next one has no offer yet.
+                following[diagonal + 1] = x + 1
+        front, edits = following, edits + 1

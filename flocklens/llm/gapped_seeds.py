@@ -4,13 +4,11 @@ Ten edits leave 40 of 50 words in eleven runs, so two adjacent runs have seven w
 The first or the last four of these, the core, are intact; the other three are among the four words
 beside it, its flank. Every core of every text is sent, with a byte for each word of its flanks, to
 the bucket of its hash. There each flank is read with each of its words left out in turn, and each
-such seed is matched with its first occurrence.
-
-There is a core for every word, so they travel as packed arrays and not as rows.
+such seed is matched with its first occurrence (see ``seed_join``).
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
@@ -18,16 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from flocklens.llm.anchors import records
 from flocklens.llm.batches import map_slices
-from flocklens.llm.texts import SpanHasher, cut_at, hashed_words, mix, word_places
+from flocklens.llm.seed_join import CORE, DEALT, bucket_count, deal_cores, first_rows, join_cores
+from flocklens.llm.texts import SpanHasher, hashed_words
 from flocklens.sources.scratch import Store, end_phase
 
 # The cores are shuffled a share at a time, and each share's files are freed before the next.
 _PASSES = 3
-_CORES_PER_BUCKET = 1 << 18
-_PLACE = [("doc_id", "<i8"), ("position", "<i4")]
-_CORE = np.dtype([*_PLACE, ("core", "<u4"), ("flanks", "<u8")])
-_ANCHOR = np.dtype([*_PLACE, ("source_id", "<i8"), ("source_position", "<i4")])
 
 
 class SeedShape(NamedTuple):
@@ -49,30 +45,18 @@ class SeedShape(NamedTuple):
 def gapped_matches(
     docs: DataFrame, shape: SeedShape, n_words: int, store: Store = end_phase
 ) -> DataFrame:
-    """The place of each seed's core, and of its first occurrence if an earlier document has it.
+    """Anchors from each seed's core to its first occurrence, if an earlier document has it.
 
     ``n_words`` estimates the size of the corpus; it shapes the buckets but not the result.
     """
-    schema = "doc_id long, position int, source_id long, source_position int"
-    schema += ", is_echo boolean, has_echoes boolean"
-    buckets, shares = n_words // (_PASSES * _CORES_PER_BUCKET) + 1, []
-    buckets = max(buckets, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-    def match(bucket: pa.Table) -> pa.Table:
-        return _match_bucket(bucket, shape.flank)
-
-    for share in range(_PASSES):
-        pack = partial(_packed, shape=shape, share=share, buckets=buckets)
-        packed = map_slices(docs, pack, "bucket long, cores binary, echoes binary")
-        shares.append(store(packed.groupBy("bucket").applyInArrow(match, schema)))
-    found = reduce(DataFrame.union, shares)
-    matches, echoes, heard = (
-        found.where(kind).select(*_ANCHOR.names)
-        for kind in ("NOT is_echo", "is_echo", "has_echoes")
-    )
-    echoed = echoes.toDF("echo_id", "echo_position", "doc_id", "position")
-    echoed = echoed.join(heard, ["doc_id", "position"]).where("echo_id > source_id")
-    return matches.union(store(echoed.drop("doc_id", "position")))
+    buckets = bucket_count(docs, n_words // _PASSES)
+
+    def deal(parts: Iterator[pa.RecordBatch], share: int) -> Iterator[tuple]:
+        for part in parts:
+            yield from deal_cores(*_cores(part, shape, share), shape.core, buckets)
+
+    shares = (map_slices(docs, partial(deal, share=share), DEALT) for share in range(_PASSES))
+    return join_cores(shares, shape.core, partial(_holders, flank=shape.flank), store)
 
 
 def letters_of(hashes: np.ndarray) -> np.ndarray:
@@ -83,91 +67,33 @@ def letters_of(hashes: np.ndarray) -> np.ndarray:
 def _cores(part: pa.RecordBatch, shape: SeedShape, share: int) -> tuple[np.ndarray, np.ndarray]:
     """One share of the texts' cores, and 32 further bits of the hash of each."""
     words, hashes = hashed_words(part["text"])
-    owners, positions, remaining = word_places(words)
-    starts = np.flatnonzero((remaining >= shape.core) & (positions + remaining >= shape.shortest))
-    keys = SpanHasher(hashes)(starts, starts + shape.core)
-    chosen = np.flatnonzero(keys % _PASSES == share)
-    starts, keys = starts[chosen], keys[chosen]
-
-    letters, flanks = letters_of(hashes), np.zeros((len(starts), 8), np.uint8)
-    before, after = positions[starts], remaining[starts] - shape.core
-    for step in range(shape.flank + 1):
-        flanks[:, step] = letters.take(starts - step - 1, mode="clip") * (step < before)
-        flanks[:, 4 + step] = letters.take(starts + shape.core + step, mode="clip") * (step < after)
-    ids = part["doc_id"].to_numpy()[owners[starts]]
-    return _records(_CORE, ids, before, keys, flanks.view("<u8")[:, 0]), keys >> 32
-
+    keys = SpanHasher(hashes).windows(shape.core)
+    starts = np.flatnonzero(keys - keys // _PASSES * _PASSES == share)
+    counts = np.diff(np.searchsorted(starts, words.bounds))
+    before = starts - np.repeat(words.bounds[:-1], counts)
+    after = np.repeat(words.bounds[1:] - shape.core, counts) - starts
+    ids = np.repeat(part["doc_id"].to_numpy(), counts)
+    fits = (after >= 0) & (before + after >= shape.shortest - shape.core)
+    starts, before, after, ids = starts[fits], before[fits], after[fits], ids[fits]
 
-def _records(kind: np.dtype, *columns: np.ndarray) -> np.ndarray:
-    return np.asarray(np.rec.fromarrays(columns, kind))
+    # The four letters before each word, as one number. A flank has its nearest letter lowest.
+    fours = np.ndarray(len(hashes) + 5, "<u4", np.pad(letters_of(hashes), 4), strides=1)
+    masks = (1 << 8 * np.arange(shape.flank + 2, dtype=np.uint64)) - 1
+    left = fours.take(starts).byteswap() & masks.take(before, mode="clip")
+    right = fours.take(starts + shape.core + 4) & masks.take(after, mode="clip")
+    keys = keys.take(starts)
+    return records(CORE, ids, before, keys, right << 32 | left), keys >> 32
 
 
-def _anchors(own: np.ndarray, sources: np.ndarray) -> np.ndarray:
-    return _records(_ANCHOR, *(side[name] for side in (own, sources) for name, _ in _PLACE))
-
-
-def _packed(
-    parts: Iterator[pa.RecordBatch], shape: SeedShape, share: int, buckets: int
-) -> Iterator[tuple]:
-    """Pack each slice's cores by bucket.
-
-    Of equal cores with equal flanks only the first and the last go there, so that a common phrase
-    floods no bucket. Those between are echoes: they are dealt evenly and get the last's matches.
-    A sent position is doubled, and odd if its core has echoes.
-    """
-    for part in parts:
-        cores, lots = _cores(part, shape, share)
-        if not len(cores):
-            continue
-        contexts = lots << 32 | mix(cores["flanks"]) >> 32
-        order = np.lexsort((cores["position"], cores["doc_id"], contexts))
-        cores, lots = cores.take(order), lots[order]
-        differs = (np.diff(lots) | np.diff(cores["core"]) | np.diff(cores["flanks"])) != 0
-        is_first, is_last = np.append(True, differs), np.append(differs, True)
-        inner, lasts = np.flatnonzero(~is_first & ~is_last), np.flatnonzero(is_last)
-        heard = lasts[np.searchsorted(lasts, inner)]
-        echoes = _anchors(cores.take(inner), cores.take(heard))
-        cores["position"] <<= 1
-        cores["position"][heard] |= 1
-
-        sent = np.flatnonzero(is_first | is_last)
-        numbers, starts = np.unique(lots[sent] * buckets >> 32, return_index=True)
-        echo_edges = np.arange(len(numbers) + 1) * len(echoes) // len(numbers)
-        yield (
-            numbers.view(np.int64),
-            cut_at(cores.take(sent).view(np.uint8), np.append(starts, len(sent)) * _CORE.itemsize),
-            cut_at(echoes.view(np.uint8), echo_edges * _ANCHOR.itemsize),
-        )
-
-
-def _match_bucket(bucket: pa.Table, flank: int) -> pa.Table:
-    cores = np.frombuffer(b"".join(bucket["cores"].to_pylist()), _CORE)
-    echoes = np.frombuffer(b"".join(bucket["echoes"].to_pylist()), _ANCHOR)
-    ranked = np.sort(cores["core"].astype(np.int64) << 32 | np.arange(len(cores)))
-    repeats = np.diff(ranked >> 32) == 0
-    cores = cores.take(ranked[np.append(repeats, False) | np.append(False, repeats)] & 0xFFFFFFFF)
-    cores = cores.take(np.lexsort((cores["position"], cores["doc_id"], cores["core"])))
-
-    sides = cores["flanks"] & 0xFFFFFFFF, cores["flanks"] >> 32
-    holders = np.sort(np.hstack([_first_holders(cores["core"], side, flank) for side in sides]))
-    is_earlier = cores["doc_id"][holders] < cores["doc_id"][:, None]
-    own, seed = np.nonzero(is_earlier & (np.diff(holders, prepend=-1) > 0))
-    matches = _anchors(cores.take(own), cores.take(holders[own, seed]))
-    has_echoes = np.pad(matches["position"] & 1 == 1, (0, len(echoes)))
-    matches["position"] >>= 1
-    matches["source_position"] >>= 1
-    found = np.concatenate([matches, echoes])
-    columns = {name: np.ascontiguousarray(found[name]) for name in _ANCHOR.names}
-    is_echo = np.arange(len(found)) >= len(own)
-    return pa.table({**columns, "is_echo": is_echo, "has_echoes": has_echoes})
+def _holders(cores: np.ndarray, flank: int) -> np.ndarray:
+    sides = cores["flanks"].astype(np.uint32), (cores["flanks"] >> 32).astype(np.uint32)
+    return np.hstack([_first_holders(cores["core"], side, flank) for side in sides])
 
 
 def _first_holders(cores: np.ndarray, flanks: np.ndarray, flank: int) -> np.ndarray:
     """For each core and each word left out of its flank, the first core that gives that seed."""
-    below = (1 << 8 * np.arange(flank + 1, dtype=np.uint64)) - 1
-    kept = flanks[:, None] & below | flanks[:, None] >> 8 & ~below
-    seeds = cores[:, None].astype(np.uint64) << 32 | kept
-    codes = pa.array(seeds.ravel()).dictionary_encode().indices.to_numpy()
-    firsts = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1)) // (flank + 1)
+    belows = (1 << 8 * np.arange(flank + 1, dtype=np.uint32)) - 1
+    kept = np.column_stack([flanks & below | flanks >> 8 & ~below for below in belows])
+    firsts = first_rows(np.repeat(cores.astype(np.uint64)[:, None] << 32, flank + 1, 1) | kept)
     is_whole = kept >= 256**flank // 256
-    return np.where(is_whole, firsts[codes].reshape(seeds.shape), np.arange(len(cores))[:, None])
+    return np.where(is_whole, firsts, np.arange(len(cores), dtype=np.int32)[:, None])

@@ -6,22 +6,19 @@ pair, and are fused into runs there. Most pairs have a single run, which is its
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from flocklens.llm.anchors import ANCHOR, ANCHORS_PER_ROW, changes, pack, unpack
 from flocklens.llm.chaining import Match, chains
-from flocklens.llm.texts import cut_at
+from flocklens.llm.texts import mix, sort_order
 
 _ANCHORS_PER_BUCKET = 1 << 18
 _BUCKETS_PER_PARTITION = 4
-_BATCHES_PER_PACK = 32
 _PAIR = [("doc_id", "int64"), ("source_id", "int64")]
-_ANCHOR = np.dtype([*_PAIR, ("shift", "int32"), ("position", "int32"), ("size", "int32")])
 _CHAINED = pa.schema(
     _PAIR
     + [(name, "int32") for name in ("low", "high", "position", "source_position", "span")]
@@ -29,44 +26,42 @@ _CHAINED = pa.schema(
 )
 
 
-def chain_matches(matches: DataFrame, reach: int) -> DataFrame:
-    """Chain stored matches: ``size`` words at ``position``, and at ``source_position`` of a source.
+def chain_matches(anchors: DataFrame, reach: int) -> DataFrame:
+    """Chain a stored table of anchors.
 
     A row holds a pair's ``chains`` that need the source's words ``low:high``. Each run is a start,
     an end and a start in that excerpt. All lie within ``span`` words of the row's two positions.
     """
-    partitions = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(matches.count() // _ANCHORS_PER_BUCKET, _BUCKETS_PER_PARTITION * partitions)
-    anchors = matches.withColumn("shift", F.expr("source_position - position")).select(
-        F.pmod(F.xxhash64("doc_id", "source_id"), F.lit(buckets)), *_ANCHOR.names
-    )
+    partitions = int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = anchors.count() * ANCHORS_PER_ROW // _ANCHORS_PER_BUCKET
+    buckets = max(buckets, _BUCKETS_PER_PARTITION * partitions)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_dealt(unpack(batch["anchors"]), buckets) for batch in batches)
 
     def chain(bucket: pa.Table) -> pa.Table:
-        return _chain_bucket(np.frombuffer(b"".join(bucket["anchors"].to_pylist()), _ANCHOR), reach)
+        return _chain_bucket(unpack(bucket["anchors"]), reach)
 
-    packed = anchors.mapInArrow(_packed, "bucket long, anchors binary")
+    packed = anchors.mapInArrow(deal, "bucket long, anchors binary")
     return packed.groupBy("bucket").applyInArrow(chain, from_arrow_schema(_CHAINED))
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for some in batched(batches, _BATCHES_PER_PACK):
-        buckets, *fields = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
-        order = np.argsort(buckets)
-        starts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
-        anchors = np.asarray(np.rec.fromarrays([field[order] for field in fields], _ANCHOR))
-        packs = cut_at(anchors.view(np.uint8), np.append(starts, len(order)) * _ANCHOR.itemsize)
-        yield pa.record_batch({"bucket": buckets[order[starts]], "anchors": packs})
-
-
-def _changes(anchors: np.ndarray, *names: str) -> np.ndarray:
-    return np.append(True, np.any([np.diff(anchors[name]) != 0 for name in names], axis=0))
+def _dealt(anchors: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Pack the anchors by the bucket of their pair."""
+    pairs = mix(mix(anchors["doc_id"].view(np.uint64)) + anchors["source_id"].view(np.uint64))
+    numbers = ((pairs >> 32) * buckets >> 32).view(np.int64)
+    order = sort_order(numbers)
+    starts = np.flatnonzero(np.diff(numbers.take(order), prepend=-1))
+    packs = pack(anchors.take(order), starts)
+    return pa.record_batch({"bucket": numbers[order[starts]], "anchors": packs})
 
 
 def _runs(anchors: np.ndarray) -> np.ndarray:
     """``chaining.exact_runs`` for many pairs at once, in order of pair."""
-    keys = "doc_id", "source_id", "shift", "position"
-    anchors = anchors.take(np.lexsort([anchors[name] for name in reversed(keys)]))
-    starts = np.cumsum(_changes(anchors, *keys[:3])) << 32 | anchors["position"]
+    shifts = anchors["source_position"] - anchors["position"]
+    order = sort_order(anchors["doc_id"], anchors["source_id"], shifts, anchors["position"])
+    anchors, turns = anchors.take(order), np.diff(shifts.take(order), prepend=0) != 0
+    starts = np.cumsum(changes(anchors, "doc_id", "source_id") | turns) << 32 | anchors["position"]
     ends = np.maximum.accumulate(starts + anchors["size"])
     firsts = np.flatnonzero(np.append(True, starts[1:] > ends[:-1]))
     runs = anchors.take(firsts)
@@ -76,7 +71,7 @@ def _runs(anchors: np.ndarray) -> np.ndarray:
 
 def _chain_bucket(anchors: np.ndarray, reach: int) -> pa.Table:
     runs = _runs(anchors)
-    firsts = np.flatnonzero(_changes(runs, "doc_id", "source_id"))
+    firsts = np.flatnonzero(changes(runs, "doc_id", "source_id"))
     counts = np.diff(firsts, append=len(runs))
     rows = [
         row
@@ -88,7 +83,7 @@ def _chain_bucket(anchors: np.ndarray, reach: int) -> pa.Table:
 
 
 def _chain_pair(runs: list[tuple], reach: int) -> Iterator[tuple]:
-    matches = sorted(Match(x, x + size, x + shift, x + shift + size) for *_, shift, x, size in runs)
+    matches = sorted(Match(x, x + size, y, y + size) for _, _, y, size, x in runs)
     by_range = defaultdict(list)
     for chain in chains(matches, 2 * reach):
         low, high = chain[0].source_start - reach, chain[-1].source_end + reach
@@ -102,8 +97,8 @@ def _chain_pair(runs: list[tuple], reach: int) -> Iterator[tuple]:
 
 
 def _lone_chains(runs: np.ndarray, reach: int) -> pa.Table:
-    doc_ids, source_ids, shifts, x, sizes = (runs[name].copy() for name in _ANCHOR.names)
-    y, (_, bit_lengths) = x + shifts, np.frexp(sizes + 2 * reach)
+    doc_ids, source_ids, y, sizes, x = (runs[name].copy() for name in ANCHOR.names)
+    _, bit_lengths = np.frexp(sizes + 2 * reach)
     low, high = _rounded(y - reach, y + sizes + reach, np.maximum(0, bit_lengths - 3))
     low, one_each = np.maximum(0, low), np.arange(len(runs) + 1, dtype=np.int32)
     nested = np.column_stack([x, x + sizes, y - low]).ravel()

@@ -12,10 +12,12 @@
    that are cut already serve as sources only.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import batched, compress, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flocklens.llm.anchors import pack, records
 from flocklens.llm.batches import annotate, map_slices, whole_text
 from flocklens.llm.chaining import Aligner, Match
 from flocklens.llm.gapped_seeds import SeedShape, gapped_matches, letters_of
 from flocklens.llm.pair_chains import chain_matches
 from flocklens.llm.screening import screen_chains
+from flocklens.llm.seed_join import SEED, exact_matches
 from flocklens.llm.spans import SPANS, without_spans
 from flocklens.llm.texts import (
     Runs,
@@ -40,7 +44,7 @@ from flocklens.llm.texts import (
     word_places,
 )
 from flocklens.operators.skew import balanced_join
-from flocklens.sources.scratch import Store, end_phase, passing_tables
+from flocklens.sources.scratch import end_phase, passing_tables
 
 _BYTES_PER_WORD = 6
 _REQUEST = ["source_id", "low", "high"]
@@ -71,6 +75,11 @@ class PassageSettings:
         """Any so many equal words share a seed."""
         return self.seed_words + self.seed_window - 1
 
+    @property
+    def min_shared_words(self) -> int:
+        """How many words any passage leaves unedited."""
+        return int(self.min_words * self.min_identity)
+
     @property
     def min_shared_pairs(self) -> int:
         """How many pairs of adjacent words any passage leaves intact; an edit breaks two."""
@@ -123,7 +132,7 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings | None =
     return cut.withColumn("text", without_spans(F.col("text"), F.col("spans")))
 
 
-def _matches(seeds: DataFrame, store: Store = end_phase) -> DataFrame:
+def _matches(seeds: DataFrame) -> DataFrame:
     """Each ``seed`` that an earlier document has too, with its first occurrence."""
     firsts = seeds.groupBy("seed").agg(
         F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last")
@@ -131,7 +140,7 @@ def _matches(seeds: DataFrame, store: Store = end_phase) -> DataFrame:
     firsts = firsts.where("last > first.doc_id").selectExpr(
         "seed", "first.doc_id AS source_id", "first.position AS source_position"
     )
-    return balanced_join(seeds, store(firsts), "seed").where("doc_id > source_id")
+    return balanced_join(seeds, end_phase(firsts), "seed").where("doc_id > source_id")
 
 
 def _screened_chains(docs: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -141,17 +150,16 @@ def _screened_chains(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     """
     n_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     shape = SeedShape.unavoidable(settings.min_words, settings.min_identity)
-    schema = "seeds array<struct<position:int,seed:long>>, letters binary"
+    n_words = n_bytes // _BYTES_PER_WORD
+    n_seeds = 2 * n_words // (settings.seed_window + 1)
+    schema = "seeds binary, letters binary"
     with passing_tables() as until_screened:
         with passing_tables() as until_chained:
-            gapped = gapped_matches(docs, shape, n_bytes // _BYTES_PER_WORD, until_chained)
+            gapped = gapped_matches(docs, shape, n_words, until_chained)
             texts = annotate(docs, partial(_seeds_and_letters, settings=settings), schema)
             texts = until_screened(texts.drop("text"))
-            matches = _matches(texts.select("doc_id", F.inline("seeds")), until_chained)
-            matches = until_chained(matches.drop("seed"))
-            matches = matches.withColumn("size", F.lit(settings.seed_words))
-            matches = matches.unionByName(gapped.withColumn("size", F.lit(shape.core)))
-            chained = until_screened(chain_matches(matches, settings.reach))
+            exact = exact_matches(texts, settings.seed_words, n_seeds, until_chained)
+            chained = until_screened(chain_matches(exact.union(gapped), settings.reach))
 
         is_short = F.col("span") < settings.min_words
         borrows = f"exists(flatten(chains), run -> run[1] - run[0] >= {settings.seed_words:d})"
@@ -181,8 +189,8 @@ def _chains_with_excerpts(docs: DataFrame, settings: PassageSettings) -> DataFra
 
 def _minimizers(hasher: SpanHasher, count: int, settings: PassageSettings) -> tuple:
     """The k-mer that starts at each word, and the place of the least in the window from there."""
-    numbers = np.arange(count)
-    kmers = hasher(numbers, np.minimum(numbers + settings.seed_words, count))
+    kmers = hasher.windows(settings.seed_words)
+    kmers = np.pad(kmers, (0, count - len(kmers)))
     return kmers, _window_minima(kmers, settings.seed_window)
 
 
@@ -195,10 +203,9 @@ def _seeds_and_letters(column: pa.Array, settings: PassageSettings) -> tuple:
     is_new = np.diff(chosen - positions[chosen] % settings.seed_window, prepend=-1) > 0
     is_new[1:] |= np.diff(kmers[chosen]) != 0
     chosen = chosen[is_new]
-    fields = positions[chosen].astype(np.int32), kmers[chosen].view(np.int64)
-    seeds = pa.StructArray.from_arrays(fields, ["position", "seed"])
-    bounds = np.searchsorted(chosen, words.bounds).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, seeds), cut_at(letters_of(hashes), words.bounds)
+    seeds = records(SEED, positions[chosen], kmers[chosen])
+    starts = np.searchsorted(chosen, words.bounds[:-1])
+    return pack(seeds, starts), cut_at(letters_of(hashes), words.bounds)
 
 
 def _distinct(ascending: np.ndarray) -> np.ndarray:
@@ -228,63 +235,138 @@ def _excerpts(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield tuple(zip(*rows, strict=True))
 
 
+class _Excerpt(NamedTuple):
+    """A source's hashed ``words`` from ``low`` on, and the chains that lie in them."""
+
+    source_id: int
+    low: int
+    words: bytes
+    chains: list[list[list[int]]]
+
+
 def _align(column: pa.Array, work: pa.Array, settings: PassageSettings) -> tuple:
     words, hashes = hashed_words(column)
-    passages = [[]] * len(column)
-    is_cut, is_borrowed, is_copy = np.zeros((3, len(hashes)), bool)
-    for doc, excerpts in enumerate(work.to_pylist()):
-        if excerpts:
-            own = slice(*words.bounds[doc : doc + 2])
-            for start, end, _ in (run for e in excerpts for chain in e["chains"] for run in chain):
-                is_borrowed[own][start : max(start, end - settings.seed_words + 1)] = True
-            if not (worded := [excerpt for excerpt in excerpts if excerpt["words"]]):
-                continue
-            text = hashes[own].astype(np.uint32).tolist()
-            passages[doc] = list(_passages(text, worded, is_cut[own], settings))
-            for start, end in _long_copies(hashes[own], worded, settings.min_words):
-                is_copy[own][start : end - settings.min_words + 1] = True
+    passages, short_hashes = [[]] * len(column), hashes.astype("<u4")
+    is_cut, is_copy = np.zeros((2, len(hashes)), bool)
+    for doc, excerpts in _worded_excerpts(work).items():
+        own = slice(*words.bounds[doc : doc + 2])
+        cuts = bytearray(own.stop - own.start)
+        # A text that repeats itself has a passage in every period; only their union is handed on.
+        passages[doc] = _fused(sorted(_passages(short_hashes[own], excerpts, cuts, settings)))
+        is_cut[own] = np.frombuffer(cuts, bool)
+        for start, end in _long_copies(short_hashes[own], excerpts, settings.min_words):
+            is_copy[own][start : end - settings.min_words + 1] = True
+    is_borrowed = _borrowed(words, work, settings.seed_words)
     return passages, _windows(words, hashes, is_cut, is_borrowed, is_copy, settings)
 
 
-def _long_copies(hashes: np.ndarray, excerpts: list[dict], min_words: int) -> Iterator[tuple]:
+def _worded_excerpts(work: pa.Array) -> dict[int, list[_Excerpt]]:
+    """The excerpts that have words, by the number of their text."""
+    items, by_text = work.flatten(), defaultdict(list)
+    has_words = pc.binary_length(items.field("words")).to_numpy() > 0
+    *fields, chains = items.filter(has_words).flatten()
+    nested = list(batched(chains.flatten().flatten().flatten().to_numpy().tolist(), 3))
+    for lists in chains.flatten(), chains:
+        nested = [nested[a:b] for a, b in pairwise(offsets_of(_lengths(lists)).tolist())]
+    owners = np.repeat(np.arange(len(work)), _lengths(work))[has_words].tolist()
+    for doc, *excerpt in zip(owners, *(f.to_pylist() for f in fields), nested, strict=True):
+        by_text[doc].append(_Excerpt(*excerpt))
+    return by_text
+
+
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return lists.value_lengths().fill_null(0).to_numpy()
+
+
+def _borrowed(words: Runs, work: pa.Array, seed_words: int) -> np.ndarray:
+    """Whether the k-mer that starts at each word lies in a run of some chain."""
+    chains, owners = work.flatten().field("chains"), np.arange(len(work))
+    for lists in work, chains, chains.flatten():
+        owners = np.repeat(owners, _lengths(lists))
+    starts, ends, _ = chains.flatten().flatten().flatten().to_numpy().reshape(-1, 3).T
+    # Rows with the same id get each other's chains, which may lie beyond their end.
+    sizes = np.minimum(ends - seed_words + 1, words.counts[owners]) - starts
+    reach = np.zeros(len(words.starts), np.int64)
+    np.maximum.at(reach, (words.bounds[owners] + starts)[sizes > 0], sizes[sizes > 0])
+    return covered(reach)
+
+
+def _long_copies(words: np.ndarray, excerpts: list[_Excerpt], min_words: int) -> Iterator[tuple]:
     """The start and end of each run of ``min_words`` or more that its source has word for word."""
-    words = hashes.astype(np.uint32)
     for excerpt in excerpts:
-        source = np.frombuffer(excerpt["words"], "<u4")
-        for x, end, y in (run for chain in excerpt["chains"] for run in chain):
-            if end - x >= min_words and np.array_equal(words[x:end], source[y : y + end - x]):
+        source = np.frombuffer(excerpt.words, "<u4")
+        for x, end, y in (run for chain in excerpt.chains for run in chain):
+            if end - x >= min_words and words[x:end].tobytes() == source[y : y + end - x].tobytes():
                 yield x, end
 
 
 def _passages(
-    words: list[int], excerpts: list[dict], is_cut: np.ndarray, settings: PassageSettings
+    hashes: np.ndarray, excerpts: list[_Excerpt], cuts: bytearray, settings: PassageSettings
 ) -> Iterator[tuple]:
-    """Yield the passages that add words to ``is_cut``, and mark them there."""
-    pairs = set(pairwise(words))
-    for excerpt in sorted(excerpts, key=lambda e: (-len(e["words"]), *e.values())):
-        source = np.frombuffer(excerpt["words"], "<u4").tolist()
-        if sum(map(pairs.__contains__, pairwise(source))) < settings.min_shared_pairs:
+    """Yield the passages that add words to ``cuts``, and mark them there with a 1."""
+    words = tuple(hashes.tolist())
+    vocabulary, pairs = np.sort(hashes), np.sort(_word_pairs(hashes))
+    for excerpt in sorted(excerpts, key=lambda e: (-len(e.words), e)):
+        if 0 not in cuts:
+            return
+        source = np.frombuffer(excerpt.words, "<u4")
+        if _count_among(pairs, _word_pairs(source)) < settings.min_shared_pairs:
+            continue
+        if _count_among(vocabulary, source) < settings.min_shared_words:
             continue
+        source = source.tolist()
         aligner = Aligner(words, source, settings.min_identity, settings.reach)
-        for chain in excerpt["chains"]:
-            if is_cut[max(0, chain[0][0] - settings.reach) : chain[-1][1] + settings.reach].all():
-                continue
+        for chain in _promising(excerpt.chains, words, source, cuts, settings):
             runs = [Match(x, end, y, y + end - x) for x, end, y in chain]
-            for match in _stretches(aligner, runs, is_cut, settings.min_words):
+            for match in _stretches(aligner, runs, cuts, settings.min_words):
                 size = match.end - match.start
-                if size >= settings.min_words and not is_cut[match.start : match.end].all():
-                    is_cut[match.start : match.end] = True
-                    origin = excerpt["source_id"], excerpt["low"] + match.source_start
+                if size >= settings.min_words and not _is_cut(cuts, match.start, match.end):
+                    cuts[match.start : match.end] = b"\1" * size
+                    origin = excerpt.source_id, excerpt.low + match.source_start
                     yield match.start, size, *origin, match.identity
 
 
+def _word_pairs(hashes: np.ndarray) -> np.ndarray:
+    return hashes[:-1].astype(np.uint64) << 32 | hashes[1:]
+
+
+def _count_among(ascending: np.ndarray, values: np.ndarray) -> int:
+    if not len(ascending):
+        return 0
+    values = np.sort(values)
+    return np.count_nonzero(ascending.take(ascending.searchsorted(values), mode="clip") == values)
+
+
+def _promising(
+    chains: list, words: tuple, source: list, cuts: bytearray, settings: PassageSettings
+) -> Iterator[list]:
+    """The chains that could add to ``cuts`` as these stand when each chain's turn comes."""
+    known = None
+    for chain in chains:
+        start, end = max(0, chain[0][0] - settings.reach), chain[-1][1] + settings.reach
+        if _is_cut(cuts, start, end):
+            continue
+        if chain[-1][1] - chain[0][0] < settings.min_words:
+            # A passage begins and ends with words that its source has.
+            known, around = known or set(source), words[start:end]
+            places = range(start, start + len(around))
+            start = next(compress(places, map(known.__contains__, around)), end)
+            end = next(compress(places[::-1], map(known.__contains__, reversed(around))), -1) + 1
+        if end - start >= settings.min_words and not _is_cut(cuts, start, end):
+            yield chain
+
+
+def _is_cut(cuts: bytearray, start: int, end: int) -> bool:
+    return cuts.find(0, start, end) < 0
+
+
 def _stretches(
-    aligner: Aligner, runs: list[Match], is_cut: np.ndarray, min_words: int
+    aligner: Aligner, runs: list[Match], cuts: bytearray, min_words: int
 ) -> Iterator[Match]:
     """The chain's best stretches, and then a long one through each run that is still not cut."""
     yield from aligner.align(runs)
     for run in runs:
-        if not is_cut[run.start : run.end].all() and (match := aligner.through(run, min_words)):
+        if not _is_cut(cuts, run.start, run.end) and (match := aligner.through(run, min_words)):
             yield match
 
 
@@ -299,7 +381,7 @@ def _windows(
     """Each text's windows of ``min_words`` words that hold no seed's first occurrence.
 
     One that is cut whole is not ``is_open``, but may still be the first of its kind. It is left out
-    only if ``is_copy`` says that an earlier document has it.
+    only if its own text has given it before, or ``is_copy`` says that an earlier document has it.
     """
     hasher, size = SpanHasher(hashes), settings.min_words
     owners, positions, remaining = word_places(words)
@@ -314,7 +396,10 @@ def _windows(
     is_open = cuts[starts + size] - cuts[starts] < size
     is_needed = is_open | ~is_copy[starts]
     starts, is_open = starts[is_needed], is_open[is_needed]
-    fields = positions[starts].astype(np.int32), hasher(starts, starts + size).view(np.int64)
+    keys, is_needed = hasher(starts, starts + size), is_open.copy()
+    is_needed[np.unique(keys + owners[starts].view(np.uint64), True)[1]] = True
+    starts, is_open = starts[is_needed], is_open[is_needed]
+    fields = positions[starts].astype(np.int32), keys[is_needed].view(np.int64)
     windows = pa.StructArray.from_arrays([*fields, is_open], ["position", "seed", "is_open"])
     return pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds).astype(np.int32), windows)
 
@@ -325,7 +410,7 @@ def _cuts(column: pa.Array, found: pa.Array) -> tuple:
     removed, spans, passages = [0] * len(column), [[]] * len(column), [[]] * len(column)
     for doc, own in enumerate(found.to_pylist()):
         if own:
-            passages[doc] = _fused(own)
+            passages[doc] = _fused(passage.values() for passage in own)
             reach = np.zeros(words.bounds[doc + 1] - words.bounds[doc] + 1, np.int64)
             np.maximum.at(reach, [p["word"] for p in own], [p["n_words"] for p in own])
             cuts = np.flatnonzero(np.diff(covered(reach), prepend=False)).reshape(-1, 2)
@@ -333,14 +418,14 @@ def _cuts(column: pa.Array, found: pa.Array) -> tuple:
     return words.counts, removed, spans, passages
 
 
-def _fused(passages: list[dict]) -> list[dict]:
+def _fused(passages: Iterable[Iterable]) -> list[tuple]:
     """Join the exact passages that overlap and have one source. They come in order of position."""
-    fused = [dict(passages[0])]
-    for passage in passages[1:]:
-        last, offset = fused[-1], passage["word"] - fused[-1]["word"]
-        are_exact = last["identity"] == passage["identity"] == 1
-        if are_exact and last["source_id"] == passage["source_id"] and offset < last["n_words"]:
-            last["n_words"] = max(last["n_words"], offset + passage["n_words"])
-        else:
-            fused.append(dict(passage))
+    fused = []
+    for word, size, source_id, source_word, identity in passages:
+        if fused and identity == 1:
+            first, length, *origin, last_identity = fused[-1]
+            if last_identity == 1 and origin[0] == source_id and word < first + length:
+                fused[-1] = first, max(length, word + size - first), *origin, identity
+                continue
+        fused.append((word, size, source_id, source_word, identity))
     return fused

@@ -2,18 +2,19 @@
 
 import unicodedata
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-WHITE_SPACE = b" \t\n\v\f\r"
 LINE_BREAK, SPACE = ord("\n"), ord(" ")
 
 # An odd multiplier (2^64 over the golden ratio) and the two multipliers of SplitMix64.
 HASH_BASE = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+_KEPT_POWERS = 5 << 17
 
 
 def byte_set(members: bytes) -> np.ndarray:
@@ -23,9 +24,6 @@ def byte_set(members: bytes) -> np.ndarray:
     return table
 
 
-_NOT_WHITE = ~byte_set(WHITE_SPACE)
-
-
 class Runs(NamedTuple):
     """Stretches of a flat array. Those of text ``i`` are numbered ``bounds[i]:bounds[i + 1]``."""
 
@@ -84,7 +82,8 @@ class Texts(NamedTuple):
 
     def words(self) -> Runs:
         """The runs of bytes between ASCII white space."""
-        return self.runs(_NOT_WHITE.take(self.symbols))
+        is_no_break = (self.symbols < ord("\t")) | (self.symbols > ord("\r"))
+        return self.runs(is_no_break & (self.symbols != SPACE))
 
     def strings(self, runs: Runs) -> pa.Array:
         """The bytes of each run."""
@@ -148,31 +147,71 @@ class Tally(NamedTuple):
         return pa.ListArray.from_arrays(bounds.astype(np.int32), entries)
 
 
+def sort_order(*keys: np.ndarray) -> np.ndarray:
+    """The stable order by integer keys, the first foremost.
+
+    Sorting values is far quicker than ``np.lexsort``, so the bits in which the keys vary are packed
+    into as few 64-bit digits as leave room for each entry's number.
+    """
+    order = numbers = np.arange(len(keys[0]))
+    number_bits, digits, used = len(numbers).bit_length(), [], 64
+    for key in reversed(keys if len(numbers) else ()):
+        values = key.astype(np.uint64) - key.min().astype(np.uint64)
+        bits = int(values.max()).bit_length()
+        while bits:
+            if used == 64:
+                digits, used = [*digits, np.zeros_like(values)], number_bits
+            digits[-1] |= values << used
+            taken = min(bits, 64 - used)
+            values, bits, used = values >> taken, bits - taken, used + taken
+    for digit in digits:
+        ranked = np.sort(digit.take(order) | numbers.view(np.uint64))
+        order = order.take(ranked.view(np.int64) & (1 << number_bits) - 1)
+    return order
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values, so that every bit depends on all the others."""
     for multiplier in _MIXERS:
-        values = (values ^ (values >> np.uint64(30))) * np.uint64(multiplier)
-    return values ^ (values >> np.uint64(31))
+        values = (values >> np.uint64(30)) ^ values
+        values *= np.uint64(multiplier)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.broadcast_to(np.uint64(base), count))
 
 
+@cache
+def _kept_powers(base: int) -> np.ndarray:
+    """Enough powers for an ordinary slice of texts, computed once."""
+    return _powers(base, _KEPT_POWERS)
+
+
 class SpanHasher:
     """64-bit hashes of any spans of an array, each in constant time, from prefix sums."""
 
     def __init__(self, symbols: np.ndarray):
-        terms = _powers(HASH_BASE, len(symbols))
-        terms *= symbols
-        self._sums = np.zeros(len(symbols) + 1, np.uint64)
-        np.cumsum(terms, out=self._sums[1:])
-        self._inverses = _powers(pow(HASH_BASE, -1, 2**64), len(symbols) + 1)
+        count = len(symbols) + 1
+        powers, self._inverses = (
+            _kept_powers(base)[:count] if count <= _KEPT_POWERS else _powers(base, count)
+            for base in (HASH_BASE, pow(HASH_BASE, -1, 2**64))
+        )
+        self._sums = np.empty(count, np.uint64)
+        self._sums[0], self._sums[1:] = 0, symbols
+        self._sums[1:] *= powers[:-1]
+        np.cumsum(self._sums, out=self._sums)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        polynomial = (self._sums[ends] - self._sums[starts]) * self._inverses[starts]
+        polynomial = (self._sums.take(ends) - self._sums.take(starts)) * self._inverses.take(starts)
         return mix(polynomial * np.uint64(HASH_BASE) + (ends - starts).astype(np.uint64))
 
+    def windows(self, size: int) -> np.ndarray:
+        """The hashes of all spans of ``size`` symbols, in order."""
+        polynomial = (self._sums[size:] - self._sums[:-size]) * self._inverses[:-size]
+        return mix(polynomial * np.uint64(HASH_BASE) + np.uint64(size))
+
 
 def hashed_words(column: pa.Array) -> tuple[Runs, np.ndarray]:
     """The texts' words and a hash of each, without case (A-Z)."""

@@ -2,13 +2,23 @@ from collections import Counter
 from itertools import product
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from flocklens.llm import queries, screening
+from flocklens.llm.anchors import unpack
 from flocklens.llm.chaining import Aligner, Match, chain_scores, chains, exact_runs
-from flocklens.llm.passages import PassageSettings, _chains_with_excerpts, remove_repeated_passages
+from flocklens.llm.gapped_seeds import SeedShape, gapped_matches
+from flocklens.llm.passages import (
+    PassageSettings,
+    _align,
+    _chains_with_excerpts,
+    remove_repeated_passages,
+)
+from flocklens.llm.texts import SpanHasher, sort_order
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose, stored
 from tests.support import rows, sample_dir
 
@@ -110,6 +120,49 @@ def test_a_very_common_passage_makes_one_match_per_document(spark):
     assert Counter(p.source_id for row in found for p in row.passages) == {0: 1499}
 
 
+def aligned_passages(spark, source, text):
+    """The passages that the alignment hands on for a text that follows one source."""
+    settings = PassageSettings()
+    work = _chains_with_excerpts(documents(spark, [source, text]), settings).toArrow()["work"]
+    return _align(pa.array([text]), work.combine_chunks(), settings)[0][0]
+
+
+def test_a_text_that_repeats_itself_hands_on_one_passage_and_not_one_per_period(spark):
+    refrain = prose(0, 10) + " "
+    assert aligned_passages(spark, refrain * 8, refrain * 200) == [(0, 2000, 0, 0, 1.0)]
+
+
+def test_a_stutter_too_short_for_a_passage_is_not_aligned_at_every_word(spark, monkeypatch):
+    aligned, align = [], Aligner.align
+    monkeypatch.setattr(Aligner, "align", lambda *own: aligned.append(own) or align(*own))
+    for source_run, run in (35, 500), (500, 45):
+        source, text = "la " * source_run + prose(0, 60), "la " * run + prose(0, 60, "south")
+        assert aligned_passages(spark, source, text) == []
+    assert not aligned
+
+
+def test_copies_keep_a_match_for_every_word_in_far_fewer_rows(spark):
+    docs = documents(spark, [" ".join(f"w{n}" for n in range(100))] * 300).coalesce(1)
+    found = gapped_matches(docs, SeedShape.unavoidable(50, 0.8), 30_000).toArrow()
+    expected = [(doc_id, 0, n, 4, n) for doc_id in range(1, 300) for n in range(97)]
+    assert len(found) < len(expected) / 50
+    assert sorted(unpack(found["anchors"]).tolist()) == expected
+
+
+@given(st.lists(st.tuples(st.integers(-2, 2), st.integers(-(2**63), 2**63 - 1), st.integers(0, 9))))
+def test_the_packed_sort_equals_a_stable_sort(entries):
+    entries = [*entries, *((a, b, 5) for a, b, _ in entries)]
+    keys = np.array(entries, np.int64).reshape(-1, 3).T
+    assert sort_order(*keys).tolist() == sorted(range(len(entries)), key=entries.__getitem__)
+
+
+@pytest.mark.parametrize("count", [0, 3, 4, 1000, 700_000])
+def test_a_window_has_the_same_hash_wherever_it_lies(count):
+    symbols, starts = np.arange(count, dtype=np.uint64) % 7, np.arange(7)
+    expected = SpanHasher(np.arange(10, dtype=np.uint8) % 7)(starts, starts + 4)
+    assert np.array_equal(SpanHasher(symbols).windows(4), expected[symbols[:-3]])
+
+
 def test_a_phrase_shared_by_chance_fetches_no_excerpt(spark):
     phrases = [prose(n, 7 + n % 9, "east") for n in range(30)]
     texts = [f"{prose(n, 80)} {phrases[n % 30]} {prose(n, 80, 'south')}" for n in range(60)]
