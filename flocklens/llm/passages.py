@@ -44,7 +44,7 @@ from flocklens.llm.texts import (
     word_places,
 )
 from flocklens.operators.skew import balanced_join
-from flocklens.sources.scratch import end_phase, passing_tables
+from flocklens.sources.scratch import bucketed, end_phase, passing_tables
 
 _BYTES_PER_WORD = 6
 _REQUEST = ["source_id", "low", "high"]
@@ -108,7 +108,10 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings | None =
     settings = settings or PassageSettings()
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     named = docs.where("doc_id IS NOT NULL")
-    work = end_phase(_chains_with_excerpts(named.drop("text_key"), settings))
+    screened = _screened_chains(named.drop("text_key"), settings)
+    # Three joins need the texts by id. They are shuffled once, when the seeds have left the disk.
+    named = bucketed(named, "doc_id")
+    work = bucketed(_chains_with_excerpts(named.drop("text_key"), settings, screened), "doc_id")
     aligned = annotate(
         named.join(work, "doc_id", "left"),
         partial(_align, settings=settings),
@@ -123,8 +126,9 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings | None =
     )
     passages = aligned.select(*_TEXT, F.inline("passages")).union(exact)
     gathered = F.array_sort(F.collect_set(F.struct(*passages.drop(*_TEXT).columns)))
+    judged = _with_found(named, passages.groupBy(*_TEXT).agg(gathered.alias("found")))
     cut = annotate(
-        docs.join(end_phase(passages.groupBy(*_TEXT).agg(gathered.alias("found"))), _TEXT, "left"),
+        judged.unionByName(docs.where("doc_id IS NULL"), allowMissingColumns=True),
         _cuts,
         f"n_words long, n_removed long, spans {SPANS}, passages {_PASSAGES}",
         [whole_text(), F.col("found")],
@@ -132,6 +136,13 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings | None =
     return cut.withColumn("text", without_spans(F.col("text"), F.col("spans")))
 
 
+def _with_found(named: DataFrame, found: DataFrame) -> DataFrame:
+    """Give each text what was ``found`` in it. A join on the id alone leaves the texts in place."""
+    by_text = F.map_from_entries(F.collect_list(F.struct("text_key", "found"))).alias("found")
+    joined = named.join(end_phase(found.groupBy("doc_id").agg(by_text)), "doc_id", "left")
+    return joined.withColumn("found", F.try_element_at("found", "text_key"))
+
+
 def _matches(seeds: DataFrame) -> DataFrame:
     """Each ``seed`` that an earlier document has too, with its first occurrence."""
     firsts = seeds.groupBy("seed").agg(
@@ -171,12 +182,17 @@ def _screened_chains(docs: DataFrame, settings: PassageSettings) -> DataFrame:
         return end_phase(short.union(chained.where(~is_short).withColumn("may_align", F.lit(True))))
 
 
-def _chains_with_excerpts(docs: DataFrame, settings: PassageSettings) -> DataFrame:
+def _chains_with_excerpts(
+    docs: DataFrame, settings: PassageSettings, screened: DataFrame | None = None
+) -> DataFrame:
     """Each document's ``work``: its chains, with the words of their sources from ``low`` on.
 
-    A chain that cannot lie in a passage gets no words.
+    A chain that cannot lie in a passage gets no words. ``screened`` are the documents'
+    ``_screened_chains``, if the caller has them already.
     """
-    screened = _screened_chains(docs, settings).select("doc_id", *_REQUEST, "chains", "may_align")
+    if screened is None:
+        screened = _screened_chains(docs, settings)
+    screened = screened.select("doc_id", *_REQUEST, "chains", "may_align")
     chained = screened.where("may_align")
     ranges = chained.groupBy("source_id").agg(F.collect_set(F.array("low", "high")).alias("ranges"))
     sources = docs.toDF("source_id", "text").join(ranges, "source_id")

@@ -66,6 +66,26 @@ def end_phase(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """An ``end_phase`` whose table is not shuffled again by any join on ``key`` alone.
+
+    It has a bucket per shuffle partition. Spark learns of buckets only through its catalog, so the
+    table has a name there for a moment; dropping that name leaves the files.
+    """
+    spark, name = rows.sparkSession, f"spark_catalog.default.flocklens_{uuid4().hex}"
+    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    buckets, folder = min(int(spark.conf.get(n)) for n in limits), new_folder(spark, "table")
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    with _freeing_shuffles(spark):
+        writer.saveAsTable(name, format="parquet", path=files.qualify(spark, folder))
+    file_system, location = files.locate(spark, folder)
+    file_system.deleteOnExit(location)
+    try:
+        return spark.table(name).toDF(*rows.columns)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def passing_tables() -> Iterator[Store]:
     """An ``end_phase`` whose tables are removed when the block ends, and must not be read after."""

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from flocklens.llm import queries, screening
+from flocklens.llm import passages, queries, screening
 from flocklens.llm.anchors import unpack
 from flocklens.llm.chaining import Aligner, Match, chain_scores, chains, exact_runs
 from flocklens.llm.gapped_seeds import SeedShape, gapped_matches
@@ -205,6 +205,34 @@ def test_awkward_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
 
+def test_the_texts_are_joined_where_they_lie(spark, as_if_large, monkeypatch):
+    frames, end_phase = [], passages.end_phase
+    monkeypatch.setattr(passages, "end_phase", lambda own: frames.append(own) or end_phase(own))
+    tables = spark.catalog.listTables()
+    frames.append(remove_repeated_passages(documents(spark, [prose(0, 60)] * 2)))
+    assert rows(frames[-1], "doc_id", "n_removed") == [(0, 0), (1, 60)]
+    assert spark.catalog.listTables() == tables
+
+    def shuffled_columns(plan):
+        if plan.nodeName() == "Exchange":
+            yield from plan.schema().fieldNames()
+        for n in range(plan.children().size()):
+            yield from shuffled_columns(plan.children().apply(n))
+
+    plans = [frame._jdf.queryExecution().executedPlan().initialPlan() for frame in frames]
+    shuffled = {name for plan in plans for name in shuffled_columns(plan)}
+    assert "doc_id" in shuffled and not shuffled & {"text", "work"}
+
+
+def test_texts_with_one_id_or_none_each_keep_their_own_verdict(spark, as_if_large):
+    copy, other = prose(0, 60), prose(1, 70, "south")
+    given = [(0, copy), (1, copy), (1, copy), (1, f"é {copy} z"), (1, other), (1, None), (2, "")]
+    given += [(None, copy), (None, copy), (None, None)]
+    ids, texts = map(list, zip(*given, strict=True))
+    found = rows(remove_repeated_passages(documents(spark, texts, ids)), "doc_id", "text")
+    assert Counter(found) == Counter([given[0], (1, ""), (1, ""), (1, "é z"), *given[4:]])
+
+
 def test_no_fifty_words_of_the_sample_documents_survive_twice(spark):
     folder, first_holders = sample_dir("sf0.01"), {}
     found = by_id(queries.repeated_passages(spark, folder))
