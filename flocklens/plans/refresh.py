run_refresh_cycle: count changes from what the jobs already computed

Symptom: a cycle over ten times the sf0.1 tables read 62.7 million rows in 158 stages.
Evidence: the closing record alone read 33.2 million rows in 39 stages, because it looked up both versions of every table again, and each use of the chosen scans and reaction lists grouped their audit anew.
Fix: the jobs keep their chosen scans, logged changes and merged rows as staging tables, and the later steps and the record reuse them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1695 -> 1350 s, shuffle 7.26 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 4.64 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 604 -> 407 MB; at 6 GB of input CPU 7602 -> 5346 s, shuffle 47.60 -> 34.53 GB, spill 1.16 -> 1.14 GB, read 35.40 -> 28.13 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 1624 -> 1424 s, shuffle 6.92 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 4.74 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 671 -> 407 MB.

@@ -8,7 +8,6 @@ is finished by starting it again. ``first_scan`` spares a routine run from readi
 from collections.abc import Callable, Sequence
 from functools import reduce
 from hashlib import sha256
-from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from flocklens.operators.skew import within
 from flocklens.operators.targets import Targets
 from flocklens.operators.walls import with_reaction_counts
 from flocklens.plans import refresh_steps
-from flocklens.schemas import POST, REACTION_LIST, SUBSCRIPTION_SECTION
+from flocklens.schemas import POST, columns_of
 from flocklens.sources.sql import select_audience
 from flocklens.sources.state import Run, StateFolder, Steps
 from flocklens.sources.tables import Tables
@@ -32,7 +31,17 @@ EXTENSION_GROUPS = 20_000
 
 CYCLE_JOBS = ("members", "subscriptions", "groups", "walls")
 STATE = ("group_members", "group_growth", "subscriptions", "group_info", "posts", "reactions")
+_JOB_OF = {
+    "group_members": "members",
+    "group_growth": "members",
+    "subscriptions": "subscriptions",
+    "group_info": "groups",
+    "posts": "walls",
+    "reactions": "walls",
+}
 _NEVER_REPEATED = {"group_info", "reactions"}
+# These lose an input's repeats when they are first stored, so that copy is counted as it is.
+_STORED_DISTINCT = {"group_members", "subscriptions"}
 
 
 def refresh_members(
@@ -192,23 +201,16 @@ def extend_audience(
 
 
 def _changeable_rows(run: Run, table: str, jobs: Sequence[str]) -> list[DataFrame]:
-    """The part of a table that the staged scans can have changed, before and after the run."""
-    versions = run.before, run
-    job, staged, key = {
-        "group_members": ("members", refresh_steps.member_scope, ["group_id"]),
-        "group_growth": ("members", refresh_steps.member_scope, []),
-        "subscriptions": ("subscriptions", itemgetter("staging_sections"), SUBSCRIPTION_SECTION),
-        "group_info": ("groups", itemgetter("staging_groups"), ["group_id"]),
-        "posts": ("walls", itemgetter("staging_posts"), POST),
-        "reactions": ("walls", refresh_steps.reaction_scope, REACTION_LIST),
-    }[table]
+    """The rows that the run took out of a table and those that it put in, as its job left them."""
+    job, columns = _JOB_OF[table], columns_of(table)
     if job not in jobs:
         return [run[table].limit(0)] * 2
-    if key:
-        return [tables.lookup(table, staged(run).select(*key)) for tables in versions]
-    earliest = staged(run).select(F.min("run_time")).first()[0]
-    is_new_enough = F.col("action_dt") >= moment(earliest) if earliest else F.lit(False)
-    return [tables[table].where(is_new_enough) for tables in versions]
+    if job in ("members", "subscriptions"):
+        logged = run[f"staging_{job}_changes"]
+        return [logged.where(F.col("action_type") == a).select(*columns) for a in ("exit", "enter")]
+    old, new = run[f"staging_old_{table}"], run[f"staging_new_{table}"]
+    # A wall item without an id is no post that could be looked up, and is not counted.
+    return [old, new.dropna(subset=POST) if table == "posts" else new]
 
 
 def _layout(tables: Tables, table: str) -> str:
@@ -216,22 +218,41 @@ def _layout(tables: Tables, table: str) -> str:
     return sha256(repr(tables.folders(table)).encode()).hexdigest()
 
 
+def _count_merged(run: Run, table: str, jobs: Sequence[str], whole: bool) -> DataFrame:
+    """What a table gained and lost. With ``whole``, ``rows_before`` is that of all the table."""
+    changes = merge.count_changes(*_changeable_rows(run, table, jobs))
+    if not whole:
+        return changes
+    if table in _STORED_DISTINCT and run.before.locations[table].is_input:
+        rows_after = run[table].select(F.count("*")).scalar()
+        return changes.withColumn("rows_before", rows_after - F.expr("rows_added - rows_removed"))
+    stored = run.before[table] if table in _NEVER_REPEATED else run.before[table].distinct()
+    return changes.withColumn("rows_before", stored.select(F.count("*")).scalar())
+
+
+def _count_growth(run: Run, whole: bool) -> DataFrame:
+    """``_count_merged`` for the growth log, in one pass. It loses nothing, but may repeat a row."""
+    earliest = refresh_steps.member_scope(run).select(F.min("run_time")).first()[0]
+    is_new_enough = F.col("action_dt") >= moment(earliest) if earliest else F.lit(False)
+    stored, logged = run.before["group_growth"], run["staging_members_changes"].where(is_new_enough)
+    changes = merge.count_changes(stored if whole else stored.where(is_new_enough), logged)
+    return changes.withColumn("rows_removed", F.lit(0).cast("bigint"))
+
+
 def _count_changes(run: Run, table: str, jobs: Sequence[str]) -> DataFrame:
     """A table's row of the cycle's record. It is counted whole only if no cycle has left it so."""
     counted = None
     if "cycle_history" in run:
         counted = run["cycle_history"].where(F.col("layout") == _layout(run.before, table)).first()
-    if counted:
-        rows_before = F.lit(counted.rows_after).cast("bigint")
+    if table == "group_growth" and "members" in jobs:
+        changes = _count_growth(run, whole=not counted)
     else:
-        stored = run.before[table] if table in _NEVER_REPEATED else run.before[table].distinct()
-        rows_before = stored.select(F.count("*")).scalar()
-    return (
-        merge.count_changes(*_changeable_rows(run, table, jobs))
-        .withColumn("rows_before", rows_before)
-        .withColumn("rows_after", F.expr("rows_before + rows_added - rows_removed"))
-        .select(F.lit(table).alias("table_name"), "*", F.lit(_layout(run, table)).alias("layout"))
-    )
+        changes = _count_merged(run, table, jobs, whole=not counted)
+    if counted:
+        changes = changes.withColumn("rows_before", F.lit(counted.rows_after).cast("bigint"))
+    changes = changes.withColumn("rows_after", F.expr("rows_before + rows_added - rows_removed"))
+    layout = F.lit(_layout(run, table)).alias("layout")
+    return changes.select(F.lit(table).alias("table_name"), "*", layout)
 
 
 def cycle_steps(jobs: Sequence[str], home_group: int = HOME_GROUP) -> Steps:
@@ -241,8 +262,8 @@ def cycle_steps(jobs: Sequence[str], home_group: int = HOME_GROUP) -> Steps:
     steps_of = {
         "members": refresh_steps.member_steps(lambda run: None),
         "subscriptions": refresh_steps.subscription_steps(_members_of(home_group)),
-        "groups": refresh_steps.group_steps(ROUTINE_GROUPS),
-        "walls": refresh_steps.wall_steps(None),
+        "groups": refresh_steps.group_steps(ROUTINE_GROUPS, tracked=True),
+        "walls": refresh_steps.wall_steps(None, tracked=True),
     }
     chosen = [job for job in CYCLE_JOBS if job in jobs]
 

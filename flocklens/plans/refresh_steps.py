@@ -7,6 +7,7 @@ landed since.
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +39,25 @@ def _report(run: Run, table: str, failed: str, what: str) -> None:
         log.warning("%d %s and were not applied; see table %s", failures, what, table)
 
 
+def _merge_keys(
+    run: Run, table: str, keys: DataFrame, merged: Callable[[DataFrame], DataFrame], tracked: bool
+) -> None:
+    """Replace a table's rows under ``keys`` by what ``merged`` makes of them.
+
+    A ``tracked`` merge leaves those rows in ``staging_old_<table>`` and ``staging_new_<table>``,
+    where they can be compared without reading the table again.
+    """
+
+    def kept(side: str, rows: DataFrame) -> DataFrame:
+        return run.replace(f"staging_{side}_{table}", rows) if tracked else rows
+
+    old = kept("old", run.lookup(table, keys))
+    run.replace_keys(table, kept("new", merged(old)), keys)
+
+
 def member_scope(run: Run, name: str = "members") -> DataFrame:
     """The groups that a staged member refresh replaces."""
-    return audits.latest_complete_scans(run[f"{name}_audit"])
+    return run[f"staging_{name}_scans"]
 
 
 def member_steps(choose_groups: Callable[[Run], targets.Targets], name: str = "members") -> Steps:
@@ -57,13 +74,14 @@ def member_steps(choose_groups: Callable[[Run], targets.Targets], name: str = "m
         audit = audits.audit_members(batches)
         run.replace(audit_table, audits.with_unanswered(audit, answers, "members", "group_id"))
         _report(run, audit_table, "NOT is_complete", "member scans failed their audit")
+        run.replace(f"{staging}_scans", audits.latest_complete_scans(run[audit_table]))
         scans = member_scope(run, name).withColumnRenamed("group_id", "key_id")
         applied = within(batches, scans, ["key_id", "scan_id"])
         run.replace(staging, flatten.flatten_members(applied).select(*MEMBERSHIP).distinct())
 
     def log_changes(run: Run) -> None:
         changes = merge.member_changes(run["group_members"], run[staging], member_scope(run, name))
-        run.append("group_growth", changes)
+        run.append_as("group_growth", changes, f"{staging}_changes")
 
     def merge_staged(run: Run) -> None:
         applied = member_scope(run, name).withColumn("version", F.lit(run.version))
@@ -90,7 +108,7 @@ def subscription_steps(choose_users: Callable[[Run], DataFrame]) -> Steps:
         changes = merge.subscription_changes(
             run["subscriptions"], run["staging_subscriptions"], run["staging_sections"]
         )
-        run.append("subscription_changes", changes)
+        run.append_as("subscription_changes", changes, "staging_subscriptions_changes")
 
     def merge_staged(run: Run) -> None:
         sections = run["staging_sections"].select(*SUBSCRIPTION_SECTION)
@@ -103,7 +121,7 @@ def subscription_steps(choose_users: Callable[[Run], DataFrame]) -> Steps:
     }
 
 
-def group_steps(max_groups: int) -> Steps:
+def group_steps(max_groups: int, tracked: bool = False) -> Steps:
     """Stage the entries of the most subscribed groups and upsert them."""
 
     def stage(run: Run) -> None:
@@ -112,15 +130,16 @@ def group_steps(max_groups: int) -> Steps:
         run.replace("staging_groups", within(entries, wanted, ["group_id"], salts=1))
 
     def merge_staged(run: Run) -> None:
-        groups = run["staging_groups"].select("group_id")
-        merged = merge.merge_groups(run.lookup("group_info", groups), run["staging_groups"])
-        run.replace_keys("group_info", merged.drop("status"), groups)
+        def merged(stored: DataFrame) -> DataFrame:
+            return merge.merge_groups(stored, run["staging_groups"]).drop("status")
+
+        _merge_keys(run, "group_info", run["staging_groups"].select("group_id"), merged, tracked)
 
     return {"stage_groups": stage, "merge_groups": merge_staged}
 
 
 def _applied_lists(run: Run) -> DataFrame:
-    return audits.latest_gapless_lists(run["reactions_audit"])
+    return run["staging_reaction_lists"]
 
 
 def reaction_scope(run: Run) -> DataFrame:
@@ -133,19 +152,23 @@ def stage_reactions(run: Run, pages: DataFrame) -> None:
     pages = materialize(pages)
     run.replace("reactions_audit", audits.reaction_lists(pages))
     _report(run, "reactions_audit", "NOT is_gapless", "reaction lists have gaps")
+    run.replace("staging_reaction_lists", audits.latest_gapless_lists(run["reactions_audit"]))
     applied = within(pages, _applied_lists(run), audits.SCANNED_LIST, salts=1)
     run.replace("staging_reactions", flatten.flatten_reactions(applied).select(*REACTION))
 
 
-def merge_staged_reactions(run: Run) -> None:
+def merge_staged_reactions(run: Run, tracked: bool = False) -> None:
     """Replace the staged lists; the reactions to all other posts are not compared or rewritten."""
     scope = reaction_scope(run)
-    lists = scope.select(*REACTION_LIST)
-    merged = merge.merge_rescanned(run.lookup("reactions", lists), run["staging_reactions"], scope)
-    run.replace_keys("reactions", merged.where("status <> 'withdrawn'").drop("status"), lists)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        judged = merge.merge_rescanned(stored, run["staging_reactions"], scope)
+        return judged.where("status <> 'withdrawn'").drop("status")
+
+    _merge_keys(run, "reactions", scope.select(*REACTION_LIST), merged, tracked)
 
 
-def wall_steps(walls: targets.Targets, tz: str = "UTC") -> Steps:
+def wall_steps(walls: targets.Targets, tz: str = "UTC", tracked: bool = False) -> Steps:
     """Stage each wall's recent posts and their reactions, then merge the one and the other."""
 
     def stage(run: Run) -> None:
@@ -159,12 +182,11 @@ def wall_steps(walls: targets.Targets, tz: str = "UTC") -> Steps:
         stage_reactions(run, reactions_for_posts(pages, posts, same=["scan_id"]))
 
     def merge_posts(run: Run) -> None:
-        keys = run["staging_posts"].select(*POST)
-        merged = merge.merge_posts(run.lookup("posts", keys), run["staging_posts"])
-        run.replace_keys("posts", merged, keys)
+        merged = partial(merge.merge_posts, snapshot=run["staging_posts"])
+        _merge_keys(run, "posts", run["staging_posts"].select(*POST), merged, tracked)
 
     return {
         "stage_walls": stage,
         "merge_posts": merge_posts,
-        "merge_reactions": merge_staged_reactions,
+        "merge_reactions": partial(merge_staged_reactions, tracked=tracked),
     }

@@ -64,6 +64,16 @@ class Run(Tables):
         self.adopt(name)
         return self._swap(name, [], rows)
 
+    def append_as(self, name: str, rows: DataFrame, part: str) -> None:
+        """``append``, and let table ``part`` be just these rows. They are written only once."""
+        earlier = []
+        if name in self:
+            self.adopt(name)
+            earlier = self.locations[name].folders
+        self.append(name, rows)
+        added = sorted(set(self.locations[name].folders).difference(earlier))
+        self.locations[part] = replace(self.locations[name], folders=added, includes=[])
+
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, values: Iterable[object]
     ) -> None:

@@ -1,11 +1,14 @@
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from flocklens.cli import main
+from flocklens.operators import audits
 from flocklens.plans import refresh, refresh_steps
 from flocklens.sources.state import StateFolder
-from flocklens.sources.tables import open_tables
+from flocklens.sources.tables import Tables, open_tables
 from tests.support import Answers, at, entry, item, page, rows, write_tables
 
 SCAN_TIME = at("04-01 03:00")
@@ -76,6 +79,54 @@ def test_a_cycle_feeds_each_job_the_last_ones_result_and_repeats_idly(spark, dat
     assert rows(second, "rows_added", "rows_removed") == [(0, 0)] * 6
 
 
+def test_a_cycle_looks_up_each_table_and_chooses_its_scans_once(spark, data_dir, monkeypatch):
+    calls, lookup = Counter(), Tables.lookup
+    monkeypatch.setattr(Tables, "lookup", lambda *own: calls.update([own[1]]) or lookup(*own))
+    for choose in audits.latest_complete_scans, audits.latest_gapless_lists:
+        monkeypatch.setattr(
+            audits, choose.__name__, lambda audit, f=choose: calls.update([f.__name__]) or f(audit)
+        )
+    refresh.run_refresh_cycle(spark, data_dir)
+    once = ["group_info", "posts", "reactions", "latest_complete_scans", "latest_gapless_lists"]
+    assert calls == Counter(once)
+
+
+def test_a_restarted_cycle_counts_repeated_and_null_rows(spark, tmp_path, state_dir):
+    answers = landed()
+    # A made-up wall page whose item has no id.
+    answers.wall(1, -1, [item(None, "03-31")], offset=100)
+    post = (1, 0, 1, None, 1, None, -1, 0, 0, at("03-31"), None)
+    folder = write_tables(
+        tmp_path / "in",
+        responses=answers,
+        monitored_groups=[(1, 1, 1)],
+        group_members=[(1, 1), (1, 1), (1, 2), (1, None), (None, 4), (None, 4), (5, 5), (5, 5)],
+        group_growth=[(1, 1, "exit", SCAN_TIME)] * 2 + [(1, 2, "enter", None)],
+        subscriptions=[(2, 1, 9), (2, 1, None), (2, 0, 9), (2, 0, 9), (None, 1, 9)],
+        group_info=[(7, "m", None, None), (None, None, None, None)],
+        posts=[post, post],
+        reactions=[(1, 5, 1, 1, 1, 0, time) for time in (at("03-01"), at("03-02"))]
+        + [(1, None, 1, 1, 1, 0, None), (1, 5, 1, None, 1, 0, None)],
+    )
+    steps = {**refresh.cycle_steps(refresh.CYCLE_JOBS), "record": stop}
+    with pytest.raises(InterruptedError):
+        StateFolder(spark, state_dir, folder).apply("cycle", steps, 1)
+    assert rows(refresh.run_refresh_cycle(spark, folder, state_dir=state_dir)) == [
+        ("group_growth", 2, 4, 2, 0),
+        ("group_info", 2, 2, 1, 1),
+        ("group_members", 5, 4, 1, 2),
+        ("posts", 1, 1, 1, 1),
+        ("reactions", 4, 3, 1, 2),
+        ("subscriptions", 4, 4, 2, 2),
+    ]
+
+
+def test_a_cycle_counts_the_tables_of_the_jobs_that_it_leaves_out(spark, data_dir):
+    record = refresh.run_refresh_cycle(spark, data_dir, jobs=["groups"])
+    sizes = zip(refresh.STATE, (2, 1, 2, 0, 1, 3), strict=True)
+    assert rows(record) == sorted((table, size, size, 0, 0) for table, size in sizes)
+
+
 def test_a_cycle_writes_nothing_if_an_input_has_the_wrong_schema(spark, data_dir, tmp_path):
     pq.write_table(pa.table({"group_id": ["1"]}), f"{data_dir}/group_members.parquet")
     with pytest.raises(ValueError, match="group_id is string.*user_id is missing"):
