@@ -11,6 +11,11 @@ TILE_SIZE = 64
 # The sample that finds heavy keys has twice this many rows per shuffle partition.
 _SAMPLE_PER_SALT = 50
 _LOOP_BROADCAST_BYTES = 256 << 10
+# A row of ids takes a few bytes in a Parquet file and over a hundred in an aggregation's table.
+_AGGREGATION_GROWTH = 16
+_MOST_TASKS_PER_PARTITION = 8
+# A join's hash table cannot spill, so a shuffle partition gets at most this much of a file's keys.
+_HASHED_BYTES = 1 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -29,6 +34,32 @@ def affordable_salts(stored: DataFrame, per_key: DataFrame) -> int:
     return max(1, min(SALTS, estimated_bytes(stored) // (estimated_bytes(per_key) + 1)))
 
 
+def deal_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows read from files ahead of a grouping that has about as many groups as rows.
+
+    Otherwise each reading task would first hold all the groups of its file split. The partitions
+    grow in number with the files, and adaptive execution does not merge them.
+    """
+    split = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    most = _MOST_TASKS_PER_PARTITION * _shuffle_partitions(rows)
+    wanted = _AGGREGATION_GROWTH * estimated_bytes(rows) // split + 1
+    return rows.repartition(min(wanted, most), *keys)
+
+
+def hashed_if_few(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Mark ``keys`` for a hash join, which sorts no stored row, if they are few beside the table.
+
+    Few means that their salted copies come to a quarter of the table and to little per partition.
+    """
+    most = min(estimated_bytes(stored) // 4, _HASHED_BYTES * _shuffle_partitions(keys))
+    is_few = SALTS * estimated_bytes(keys) <= most
+    return keys.hint("shuffle_hash") if is_few and not fits_broadcast(keys) else keys
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def skew_join(
     rows: DataFrame,
     per_key: DataFrame,

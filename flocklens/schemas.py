@@ -41,6 +41,8 @@ BUCKET_BY = {
     "posts": ["source_id", "post_id div 256"],
     "reactions": ["target_id", "target_post_id div 256"],
 }
+# These are read by the bucket and never filtered by key, so an order within one would serve nobody.
+UNSORTED = {"posts", "reactions"}
 
 
 def columns_of(table: str) -> list[str]:

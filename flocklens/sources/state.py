@@ -17,8 +17,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flocklens.operators.skew import affordable_salts, estimated_bytes, outside
-from flocklens.schemas import BUCKET_BY, IDLE_REPEATS
+from flocklens.operators.skew import affordable_salts, estimated_bytes, hashed_if_few, outside
+from flocklens.schemas import BUCKET_BY, IDLE_REPEATS, UNSORTED
 from flocklens.sources import files
 from flocklens.sources.scratch import new_folder
 from flocklens.sources.tables import (
@@ -37,6 +37,8 @@ log = logging.getLogger(__name__)
 BUCKET_UNIT_BYTES = 32 * 2**10
 # Fewer buckets would spare less than it costs to find the touched ones.
 MIN_BUCKETS = 6
+# A task gets only a few buckets. With a file open for each, it need not sort its rows by bucket.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "32"
 
 
 class Run(Tables):
@@ -99,7 +101,7 @@ class Run(Tables):
         is_outgrown = self._rebucket(name, bucket_by)
         touched = self.folders(name) if is_outgrown else self._folders_with(name, keys)
         stored = self._read(name, touched)
-        salts = affordable_salts(stored, keys)
+        salts, keys = affordable_salts(stored, keys), hashed_if_few(stored, keys)
         kept = outside(self._without_idle_repeats(name, stored), keys, keys.columns, salts)
         self._swap(name, touched, kept.unionByName(rows), bucket_by)
 
@@ -154,8 +156,9 @@ class Run(Tables):
             if location.buckets > 1:
                 # Rebalancing gathers a small bucket in one file and splits a hot one over tasks.
                 rows = rows.hint("rebalance", "part")
-                rows = rows.sortWithinPartitions("part", *map(F.expr, order))
-            rows.write.partitionBy("part").parquet(folder)
+                _write_buckets(rows, folder, None if name in UNSORTED else order)
+            else:
+                rows.write.partitionBy("part").parquet(folder)
             new = files.folders_like(self.spark, f"{folder}/part=*")
         else:
             rows.write.parquet(folder)
@@ -169,6 +172,21 @@ class Run(Tables):
         return written
 
 
+def _write_buckets(rows: DataFrame, folder: str, order: Sequence[str] | None) -> None:
+    """Write a folder per ``part``. Without an order, the rows go to their files as they come."""
+    if order is not None:
+        rows = rows.sortWithinPartitions("part", *map(F.expr, order))
+        rows.write.partitionBy("part").parquet(folder)
+        return
+    conf = rows.sparkSession.conf
+    before = conf.get(_OPEN_FILES_SETTING)
+    conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        rows.write.partitionBy("part").parquet(folder)
+    finally:
+        conf.set(_OPEN_FILES_SETTING, before)
+
+
 def _identity(setting: object) -> object:
     """What tells one run's settings from another's. A DataFrame is known by its distinct rows."""
     if isinstance(setting, DataFrame):

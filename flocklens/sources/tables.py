@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flocklens.operators.skew import affordable_salts, within
+from flocklens.operators.skew import affordable_salts, hashed_if_few, within
 from flocklens.schemas import TABLES, columns_of
 from flocklens.sources import files
 
@@ -66,7 +66,8 @@ class Tables:
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
         """A table's rows under the ``wanted`` keys. Only the buckets of those keys are read."""
         stored = self._read(name, self._folders_with(name, wanted))
-        return within(stored, wanted, wanted.columns, affordable_salts(stored, wanted))
+        salts = affordable_salts(stored, wanted)
+        return within(stored, hashed_if_few(stored, wanted), wanted.columns, salts)
 
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         location = self.locations[name]

@@ -15,7 +15,7 @@ from flocklens.operators import flatten
 from flocklens.operators.audits import SCANNED_LIST, reaction_lists
 from flocklens.operators.merge import compare
 from flocklens.operators.replies import replies
-from flocklens.operators.skew import within
+from flocklens.operators.skew import deal_by, within
 from flocklens.operators.walls import WALL_POST, with_reaction_counts
 from flocklens.schemas import POST, REACTION, columns_of
 from flocklens.sources.state import Run, StateFolder
@@ -162,7 +162,7 @@ def _update(run: Run, batch: DataFrame) -> None:
     stored = run.lookup(_BASELINES["reactions"], lists.drop("scan_id"))
     first_seen = "if(bool_or(scan_id IS NULL), min(first_seen_dt), min(run_time)) AS first_seen_dt"
     ever_seen = (
-        listed.unionByName(stored, allowMissingColumns=True)
+        deal_by(listed.unionByName(stored, allowMissingColumns=True), REACTION)
         .groupBy(*REACTION)
         .agg(F.expr(first_seen), F.max("scan_id").alias("scan_id"))
     )
